@@ -1,0 +1,21 @@
+"""Categorical columns as model features: one indicator per factor and code."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NO_LIMIT = 2**31 - 1
+
+
+def levels(factors: Sequence[str]) -> Column:
+    """The column ``levels``: ``<factor>=<code>`` for each factor. A null is a level too, written ``<factor>``."""
+    return F.array(*(F.concat_ws("=", F.lit(factor), factor) for factor in factors)).alias("levels")
+
+
+def level_encoder() -> CountVectorizer:
+    """Turns ``levels`` into the sparse vector ``features``. A level that it was not fitted on sets nothing."""
+    return CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_NO_LIMIT)
