@@ -20,8 +20,8 @@ def sum_or_zero(value: Column | str) -> Column:
 
 
 def comparable(value: Column | str) -> Column:
-    """The value as rankings compare it."""
-    return F.round(value, COMPARED_DECIMALS)
+    """A sort key in which values tie if they are equal to ``COMPARED_DECIMALS`` decimals."""
+    return F.rint(F.try_multiply(value, F.lit(10.0**COMPARED_DECIMALS)))
 
 
 def round_half_even(value: Column | str, decimals: int) -> Column:

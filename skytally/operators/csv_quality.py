@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from skytally.sources import csv_format
 from skytally.sources.line_archive import is_record, year_file_lines
+from skytally.sources.schemas import FLIGHT_COLUMNS
 
 
 def quality_report(lines: DataFrame) -> DataFrame:
     """Per year file: whether its header is the standard one, its records, and how many have each fault."""
     faults = {
         "n_wrong_width": F.col("wrong_width"),
-        "n_bad_date": csv_format.first_invalid_field(["fl_date"]).isNotNull(),
-        "n_bad_number": csv_format.first_invalid_field(csv_format.NUMBER_FIELDS).isNotNull(),
-        "n_year_mismatch": F.year(csv_format.typed_field("fl_date")) != F.col("year"),
+        "n_bad_date": F.col("bad_date"),
+        "n_bad_number": F.col("bad_number").isNotNull(),
+        "n_year_mismatch": F.year("fl_date") != F.col("year"),
     }
     is_header = F.col("line_no") == 1
     return (
-        csv_format.split_fields(year_file_lines(lines))
+        csv_format.with_faults(csv_format.parse_lines(year_file_lines(lines)))
         .groupBy("file_path", "year")
         .agg(
             F.bool_or(is_header & (F.col("line_text") == csv_format.HEADER)).alias("header_ok"),
             F.count_if(~is_header & csv_format.is_blank("line_text")).alias("n_blank"),
             F.count_if(is_record()).alias("n_rows"),
-            *(F.count_if(is_record() & fault).alias(name) for name, fault in faults.items()),
+            *(F.count_if(fault & is_record()).alias(name) for name, fault in faults.items()),
         )
     )
 
@@ -35,13 +36,13 @@ def split_by_soundness(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The faults are ``wrong_width``, ``bad_date`` and ``bad_number``; the last two name a ``bad_column``.
     """
-    fields = csv_format.split_fields(year_file_lines(lines).where(is_record()))
-    bad_column = F.when(~F.col("wrong_width"), csv_format.first_invalid_field(["fl_date", *csv_format.NUMBER_FIELDS]))
-    is_malformed = F.col("wrong_width") | bad_column.isNotNull()
-    reason = F.when(F.col("wrong_width"), "wrong_width").when(F.col("bad_column") == "fl_date", "bad_date")
-    malformed = (
-        fields.where(is_malformed)
-        .withColumn("bad_column", bad_column)
-        .select("file_path", "line_no", "line_text", reason.otherwise("bad_number").alias("reason"), "bad_column", "year")
+    parsed = csv_format.parse_lines(year_file_lines(lines).where(is_record()))
+    malformed = csv_format.with_faults(parsed.where("is_malformed")).selectExpr(
+        "file_path",
+        "line_no",
+        "line_text",
+        "CASE WHEN wrong_width THEN 'wrong_width' WHEN bad_date THEN 'bad_date' ELSE 'bad_number' END AS reason",
+        "CASE WHEN wrong_width THEN NULL WHEN bad_date THEN 'fl_date' ELSE bad_number END AS bad_column",
+        "year",
     )
-    return csv_format.typed_flights(fields.where(~is_malformed), "year"), malformed
+    return parsed.where("NOT is_malformed").selectExpr(*FLIGHT_COLUMNS), malformed

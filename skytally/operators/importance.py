@@ -11,8 +11,6 @@ then corrects the scores by the combination of those hops that leaves the least.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +30,8 @@ def airport_importance(routes: DataFrame, damping: float = DAMPING, tolerance: f
     value, relative to that value.
     """
     scratch = ScratchFolder(routes.sparkSession, "importance")
-    share = damping * F.col("n_flights") / F.sum("n_flights").over(Window.partitionBy("origin"))
-    traffic = routes.where("origin != dest").groupBy(*ROUTE).agg(F.sum("n_flights").alias("n_flights"))
-    links = scratch.store("links", traffic.select(*ROUTE, share.alias("share")))
-
-    airports = links.select(F.explode(F.array(*ROUTE)).alias("airport")).distinct()
-    scores = airports.selectExpr("airport", "0D AS score", "1D AS residual")
+    links = scratch.store("links", _links(routes, damping))
+    scores = links.where("origin = dest").selectExpr("origin AS airport", "0D AS score", "1D AS residual")
     for correction in range(_MAX_CORRECTIONS):
         hops = scratch.store(f"hops-{correction}", _pass_along(scores, links))
         scratch.remove(f"hops-{correction - 1}")
@@ -48,15 +42,30 @@ def airport_importance(routes: DataFrame, damping: float = DAMPING, tolerance: f
     raise RuntimeError(f"the ranks did not settle to {tolerance}")
 
 
+def _links(routes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its origin's score that each route passes on.
+
+    Every airport also gets a link to itself with share 0, which carries its own row through a hop.
+    """
+    share = damping * F.try_divide("n_flights", F.sum("n_flights").over(Window.partitionBy("origin")))
+    return (
+        routes.where("origin != dest")
+        .selectExpr("stack(3, origin, dest, n_flights, origin, origin, 0L, dest, dest, 0L)")
+        .toDF(*ROUTE, "n_flights")
+        .groupBy(*ROUTE)
+        .agg(F.sum("n_flights").alias("n_flights"))
+        .select(*ROUTE, F.coalesce(share, F.lit(0.0)).alias("share"))
+    )
+
+
 def _pass_along(scores: DataFrame, links: DataFrame) -> DataFrame:
     """Per airport its ``score`` and ``hop_0``, ``hop_1``, ...: the residual that reaches it after that many hops."""
-    arrived = [scores.selectExpr("airport AS origin", "residual AS amount", "score")]
-    for _ in range(_HOPS):
-        flows = links.join(arrived[-1], "origin").selectExpr("dest AS origin", "share * amount AS amount")
-        arrived.append(flows.groupBy("origin").agg(F.sum("amount").alias("amount"), F.lit(0.0).alias("score")))
-    stacked = reduce(DataFrame.union, (amounts.withColumn("hop", F.lit(hop)) for hop, amounts in enumerate(arrived)))
-    per_hop = (F.expr(f"sum(IF(hop = {hop}, amount, 0)) AS hop_{hop}") for hop in range(_HOPS + 1))
-    return stacked.groupBy(F.col("origin").alias("airport")).agg(F.sum("score").alias("score"), *per_hop)
+    hops = scores.toDF("origin", "score", "hop_0")
+    for hop in range(_HOPS):
+        carried = (F.expr(f"sum(IF(origin = dest, {name}, 0)) AS {name}") for name in hops.columns[1:])
+        arriving = F.expr(f"sum(share * hop_{hop}) AS hop_{hop + 1}")
+        hops = hops.join(links, "origin").groupBy("dest").agg(*carried, arriving).withColumnRenamed("dest", "origin")
+    return hops.withColumnRenamed("origin", "airport")
 
 
 def _corrected(hops: DataFrame) -> DataFrame:

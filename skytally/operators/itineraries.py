@@ -39,10 +39,9 @@ def one_stop_trips(route_candidates: DataFrame) -> DataFrame:
     legs = materialize(_usable_legs(route_candidates), "carrier-legs")
     inbound = legs.toDF("origin", "via", "op_carrier", "first_risk")
     onward = legs.toDF("via", "dest", "op_carrier", "second_risk")
-    spread = inbound.repartition(shuffle_partitions(legs.sparkSession), "origin")
     safest = F.min_by(F.struct("via", "op_carrier", "total_risk"), risk.safest_first("total_risk", "via", "op_carrier"))
     return (
-        salted_join(spread, onward, ["via", "op_carrier"], spread_by="origin")
+        salted_join(inbound, onward, ["via", "op_carrier"], spread_by="origin")
         .where(F.col("origin") != F.col("dest"))
         .join(legs.select(*ROUTE), ROUTE, "left_anti")
         .withColumn("total_risk", F.col("first_risk") + F.col("second_risk"))

@@ -1,7 +1,10 @@
-"""Joining on keys that may hold a large share of the rows."""
+"""Joining and deduplicating on keys that may hold a large share of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,24 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by:
 
     A ``lookup`` row is copied only for the salts that its key really has, so rare keys cost nothing extra.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(*keys, "salt").distinct().join(lookup, keys)
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    salted_keys = [*keys, "salt"]
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_tasks)))
+    copies = salted.select(*salted_keys).distinct().join(lookup, keys)
+    # Left to itself, Spark sizes the tasks by the join's input, which can be far smaller than its output.
+    left, right = (side.repartition(n_tasks, *salted_keys) for side in (salted, copies))
+    return left.join(right, salted_keys, how).drop("salt")
+
+
+def drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Of a stream, the first row of each combination of ``keys``.
+
+    On a stream, Spark drops nothing before the shuffle, so all copies of a row would meet in one task.
+    Each task therefore first thins its own rows to one copy per Arrow batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)

@@ -1,70 +1,96 @@
 """The format of the yearly CSV files: their names, their fields and what counts as a valid value.
 
-The lenient load, the strict load and the quality report all take their rules from here, so they
-agree on every line. The rules are stricter than Spark's own conversions, which would accept
-``12f``, ``NaN`` or ``2013-1-5``.
+The lenient load, the strict load and the quality report all use Spark's CSV parser with the schema
+and dialect stated here, so they agree on every line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from skytally.sources.schemas import DATE, DOUBLE, INT, REPORTED_COLUMNS, STRING, schema_of
 
 YEAR_FILE_GLOB = "[0-9][0-9][0-9][0-9].csv"
-_YEAR_FILE_PATTERN = r"(?:^|/)([0-9]{4})\.csv\z"
+_YEAR_FILE_PATTERN = r"^[0-9]{4}\.csv\z"
 
 # Every line ends in a comma, which makes an empty 28th field. Its name in the header is an export artifact.
 HEADER = ",".join([*(name.upper() for name in REPORTED_COLUMNS), "Unnamed: 27"])
-RAW_SCHEMA = schema_of(dict.fromkeys([*REPORTED_COLUMNS, "trailing_field"], STRING))
+_FIELDS = {**REPORTED_COLUMNS, "trailing_field": STRING}
+RAW_SCHEMA = schema_of(_FIELDS)
 NUMBER_FIELDS = [name for name, data_type in REPORTED_COLUMNS.items() if data_type in (INT, DOUBLE)]
-DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_VALUE_PATTERNS = {
-    DATE: "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    INT: "^ *+[-+]?+[0-9]++ *+$",
-    DOUBLE: "^ *+[-+]?+[0-9.]++(?:[eE][-+]?+[0-9]++)?+ *+$",
+DIALECT = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "dateFormat": "yyyy-MM-dd",
+    "enableDateTimeParsingFallback": "false",
+    # The parser fails the whole job on a line with more fields than this, and junk can be all commas.
+    "maxColumns": str(1 << 20),
+}
+
+# What the parser accepts but no flight can hold: NaN, infinities, and years beyond four digits.
+_OUT_OF_RANGE = {
+    DOUBLE: "abs({0}) >= double('Infinity')",
+    DATE: "{0} NOT BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'",
+}
+_RANGE_CHECKS = {
+    name: _OUT_OF_RANGE[data_type].format(name)
+    for name, data_type in REPORTED_COLUMNS.items()
+    if data_type in _OUT_OF_RANGE
 }
 
 
 def file_year(path: Column | str) -> Column:
     """The year of a file named ``YYYY.csv``; null for any other file."""
-    return F.nullif(F.regexp_extract(path, _YEAR_FILE_PATTERN, 1), F.lit("")).cast("int")
+    name = F.substring_index(path, "/", -1)
+    return F.when(name.rlike(_YEAR_FILE_PATTERN), name.substr(1, 4).cast("int"))
 
 
 def is_blank(text: Column | str) -> Column:
     return F.trim(text) == ""
 
 
-def _typed_value(name: str) -> str:
-    """SQL that converts the text column ``name``, giving null for anything but a valid finite value."""
-    data_type = REPORTED_COLUMNS[name]
-    if data_type == STRING:
-        return name
-    value = f"try_cast(IF({name} RLIKE '{_VALUE_PATTERNS[data_type]}', {name}, NULL) AS {data_type.simpleString()})"
-    return f"IF(abs({value}) < double('Infinity'), {value}, NULL)" if data_type == DOUBLE else value
+def valid_values(parsed: DataFrame, *extra: Column | str) -> DataFrame:
+    """The 27 flight columns with null in place of values out of range, then ``extra``. No row is dropped."""
+    values = (
+        F.expr(f"IF({_RANGE_CHECKS[name]}, NULL, {name}) AS {name}") if name in _RANGE_CHECKS else name
+        for name in REPORTED_COLUMNS
+    )
+    return parsed.select(*values, *extra)
 
 
-def typed_field(name: str) -> Column:
-    return F.expr(f"{_typed_value(name)} AS {name}")
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the flight columns that a lenient load makes of ``line_text``, and whether the line ``is_malformed``."""
+    # A generator parses each line once; a plain projection would be copied into every later filter.
+    parsed = lines.select("*", F.inline(F.array(_parse(_FIELDS))))
+    is_malformed = F.expr(f"(misfit IS NOT NULL OR {' OR '.join(_RANGE_CHECKS.values())}) IS TRUE AS is_malformed")
+    return valid_values(parsed, *lines.columns, is_malformed)
 
 
-def typed_flights(fields: DataFrame, *extra: Column | str) -> DataFrame:
-    """Turn text fields into the 27 typed flight columns, followed by ``extra``. No row is dropped."""
-    return fields.select(*map(typed_field, REPORTED_COLUMNS), *extra)
+def with_faults(parsed: DataFrame) -> DataFrame:
+    """Add to :func:`parse_lines` what is wrong: ``wrong_width``, ``bad_date`` and the leftmost ``bad_number``.
 
+    Only malformed lines are read a second time, as text, to tell an empty field from an invalid one.
+    """
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Add the text fields of ``line_text`` as columns, and ``wrong_width`` if there are not exactly 28."""
-    layout = ", ".join(f"{name} STRING" for name in [*RAW_SCHEMA.names, "misfit"])
-    record = F.from_csv("line_text", layout, {**DIALECT, "columnNameOfCorruptRecord": "misfit"})
-    # A generator parses each line once; a plain projection would be copied into every later filter.
-    fields = lines.select("*", F.inline(F.array(record)))
-    return fields.withColumn("wrong_width", F.col("misfit").isNotNull()).drop("misfit", "trailing_field")
+    def is_invalid(name: str) -> str:
+        return f"as_text.{name} IS NOT NULL AND {name} IS NULL"
+
+    bad_numbers = " ".join(f"WHEN {is_invalid(name)} THEN '{name}'" for name in NUMBER_FIELDS)
+    as_text = F.when(F.col("is_malformed"), _parse(dict.fromkeys(_FIELDS, STRING)))
+    return parsed.select("*", F.explode(F.array(as_text)).alias("as_text")).selectExpr(
+        *parsed.columns,
+        "as_text.misfit IS NOT NULL AS wrong_width",
+        f"{is_invalid('fl_date')} AS bad_date",
+        f"CASE {bad_numbers} END AS bad_number",
+    )
 
 
-def first_invalid_field(names: list[str]) -> Column:
-    """Name of the leftmost of these text fields that is filled but does not convert; null if none."""
-    cases = " ".join(f"WHEN {name} IS NOT NULL AND {_typed_value(name)} IS NULL THEN '{name}'" for name in names)
-    return F.expr(f"CASE {cases} END")
+def _parse(fields: dict[str, DataType]) -> Column:
+    """``line_text`` as a struct. ``misfit`` is filled if there are not 28 fields, or if one does not convert."""
+    layout = ", ".join(f"{name} {data_type.simpleString()}" for name, data_type in fields.items())
+    return F.from_csv("line_text", f"{layout}, misfit STRING", {**DIALECT, "columnNameOfCorruptRecord": "misfit"})

@@ -38,7 +38,7 @@ def read_years(spark: SparkSession, raw_dir: str, years: Iterable[int]) -> DataF
     """
     names = ",".join(f"{year:04d}.csv" for year in years)
     reader = spark.read.schema(csv_format.RAW_SCHEMA).options(**_READ_OPTIONS, pathGlobFilter=f"{{{names}}}")
-    return csv_format.typed_flights(reader.csv(raw_dir), _year_of_file())
+    return csv_format.valid_values(reader.csv(raw_dir), _year_of_file())
 
 
 def stream_years(spark: SparkSession, raw_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_years(spark: SparkSession, raw_dir: str, files_per_batch: int | None
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_path = _relative_path(spark, raw_dir, "_metadata.file_path").alias("file_path")
-    return csv_format.typed_flights(reader.csv(raw_dir), _year_of_file(), file_path)
+    return csv_format.valid_values(reader.csv(raw_dir), _year_of_file(), file_path)
 
 
 def read_lines(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from skytally.functions.flight import all_present, is_cancelled
 from skytally.functions.numeric import percentage
 from skytally.operators import recommendation
 from skytally.operators.marts import ROUTE_CARRIER_STATS, Mart
+from skytally.operators.skew import drop_repeats
 from skytally.settings import DEFAULT_WEIGHTS, MIN_ROUTE_CARRIER_FLIGHTS, RiskWeights
 from skytally.sources.mart_store import mart_table
 from skytally.sources.schemas import BIGINT, DATE, DOUBLE, INT, REPORTED_COLUMNS, ROUTE_CARRIER, STRING, schema_of
@@ -79,10 +80,11 @@ def maintain_weekly_cancellations(
     def store(weeks: DataFrame, batch_id: int) -> None:
         upsert_batch(weeks, table_dir, ["origin", "week_start"])
 
+    fingerprinted = flights.where(all_present("origin", "fl_date")).select(
+        "origin", "fl_date", "cancelled", _fingerprint(1).alias("high"), _fingerprint(2).alias("low")
+    )
     weeks = (
-        flights.where(all_present("origin", "fl_date"))
-        .select("origin", "fl_date", "cancelled", _fingerprint(1).alias("high"), _fingerprint(2).alias("low"))
-        .dropDuplicates(["origin", "fl_date", "high", "low"])
+        drop_repeats(fingerprinted, ["origin", "fl_date", "high", "low"])
         .groupBy("origin", F.trunc("fl_date", "week").alias("week_start"))
         .agg(F.count("*").alias("n_flights"), F.count_if(is_cancelled()).alias("n_cancelled"))
         .withColumns({"pct_cancelled": percentage("n_cancelled", "n_flights"), "year": F.year("week_start")})

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators.marts import ROUTE_CARRIER_STATS
 from skytally.operators.requests import answer_requests
+from skytally.operators.skew import drop_repeats
 from skytally.sources.mart_store import read_mart
 from skytally.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
 from skytally.streaming.runner import STATE_ON_DISK, start_batches
@@ -31,5 +32,5 @@ def answer_arriving_requests(
         finally:
             fresh.unpersist()
 
-    first_tries = requests.dropDuplicates(["request_id"])
+    first_tries = drop_repeats(requests, ["request_id"])
     return start_batches(first_tries, "append", store, table_dir, checkpoint_dir, every, STATE_ON_DISK)
