@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 
-import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import all_present
-from skytally.models.encoding import level_encoder, levels
+from skytally.models.effects import fit_effects
 from skytally.operators.marts import ROUTE_CARRIER_STATS
 from skytally.sources.scratch import materialize
 
@@ -30,39 +29,28 @@ def delay_effects(stats: DataFrame, penalty: float = PENALTY, max_direct_levels:
     """
     merged = ROUTE_CARRIER_STATS.merge_years(stats, FACTORS, None).where(all_present("avg_arr_delay"))
     cells = materialize(merged.selectExpr(*FACTORS, "avg_arr_delay AS label", "n_with_delay_data AS weight"), "cells")
-    effects = _fit(cells.select(levels(FACTORS), "label", "weight"), penalty, max_direct_levels)
-    fitted = stats.sparkSession.createDataFrame(
-        pa.table({"level": pa.array(effects, pa.string()), "effect": pa.array(effects.values(), pa.float64())})
-    )
-    return (
-        cells.unpivot("weight", FACTORS, "factor", "code")
-        .groupBy("factor", "code")
-        .agg(F.sum("weight").alias("n_flights"))
-        .join(fitted, F.concat_ws("=", "factor", "code") == F.col("level"), "left")
-        .selectExpr("factor", "code", "n_flights", "coalesce(effect, 0) AS effect_minutes")
-    )
-
-
-def _fit(cells: DataFrame, penalty: float, max_direct_levels: int) -> dict[str, float]:
-    """The effect of each level; nothing if the cells do not differ, since all effects are then 0."""
+    per_code = cells.unpivot("weight", FACTORS, "factor", "code").groupBy("factor", "code")
+    codes = per_code.agg(F.sum("weight").alias("n_flights"))
     total, squared_weights, mean, varies = cells.selectExpr(
         "sum(weight)", "sum(pow(weight, 2))", "sum(weight * label) / sum(weight)", "max(label) > min(label)"
     ).first()
     if not varies:
-        return {}
+        return codes.withColumn("effect_minutes", F.lit(0.0))
     squares = cells.agg(F.sum(F.col("weight") * (F.col("label") - mean) ** 2)).first()[0]
-    encoder = level_encoder().fit(cells)
-    vocabulary = encoder.vocabulary
-    direct = len(vocabulary) <= max_direct_levels
-    # Spark minimises the mean squared error and divides regParam by the labels' standard deviation:
-    # that of the population in the direct solver, the unbiased one in the iterative solver.
-    deviation = math.sqrt(squares / (total if direct else total - squared_weights / total))
-    ridge = LinearRegression(
-        weightCol="weight",
-        regParam=penalty * deviation / total,
-        standardization=False,
-        solver="normal" if direct else "l-bfgs",
-        tol=1e-15,
-        maxIter=5000,
-    )
-    return dict(zip(vocabulary, ridge.fit(encoder.transform(cells)).coefficients.toArray().tolist()))
+
+    def ridge(n_effects: int) -> LinearRegression:
+        direct = n_effects <= max_direct_levels
+        # Spark minimises the mean squared error and divides regParam by the labels' standard deviation:
+        # that of the population in the direct solver, the unbiased one in the iterative solver.
+        deviation = math.sqrt(squares / (total if direct else total - squared_weights / total))
+        return LinearRegression(
+            weightCol="weight",
+            regParam=penalty * deviation / total,
+            standardization=False,
+            solver="normal" if direct else "l-bfgs",
+            tol=1e-15,
+            maxIter=5000,
+        )
+
+    effects = fit_effects(cells, FACTORS, ridge)
+    return codes.join(effects, ["factor", "code"]).withColumnRenamed("effect", "effect_minutes")

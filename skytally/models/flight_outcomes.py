@@ -10,15 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import clock_hour, delayed
-from skytally.models.encoding import level_encoder, levels
+from skytally.models.effects import EFFECTS, fit_effects, with_summed_effects
 from skytally.sources.scratch import ScratchFolder
 
 SHORTEST_PREDICTED_MINUTES = 1.0
@@ -57,10 +56,11 @@ TAXI_OUT = Outcome(
     is_event=False,
     shrinkage=5,
 )
+OUTCOMES = {"late-arrival": LATE_ARRIVAL, "cancellation": CANCELLATION, "taxi-out": TAXI_OUT}
 
 
 def train(outcome: Outcome, flights: DataFrame, model_dir: str) -> None:
-    """Learn the outcome from ``flights`` and store the model in ``model_dir``, which must not exist yet."""
+    """Learn the outcome from ``flights`` and store its table of effects in ``model_dir``, which must be new."""
     labelled = _with_timetable_factors(flights).select(*outcome.factors, outcome.label().alias("value"))
     # A logistic fit takes the flights with and without the event apart; a linear one needs only their mean.
     cell = [*outcome.factors, "value"] if outcome.is_event else outcome.factors
@@ -74,18 +74,16 @@ def train(outcome: Outcome, flights: DataFrame, model_dir: str) -> None:
         n_flights = cells.agg(F.sum("weight")).first()[0]
         if not n_flights:
             raise ValueError(f"no flight to learn {outcome.prediction} from")
-        stages = [level_encoder(), _regression(outcome, n_flights)]
-        Pipeline(stages=stages).fit(cells.select(levels(outcome.factors), "label", "weight")).save(model_dir)
+        effects = fit_effects(cells, outcome.factors, lambda n_effects: _regression(outcome, n_flights))
+    effects.coalesce(1).write.parquet(model_dir)
 
 
 def predict(outcome: Outcome, flights: DataFrame, model_dir: str) -> DataFrame:
-    """``flights`` with the stored model's prediction for every row. Needs no shuffle."""
-    scored = PipelineModel.load(model_dir).transform(_with_timetable_factors(flights).select("*", levels(outcome.factors)))
-    if outcome.is_event:
-        prediction = vector_to_array(F.col("probability"))[1]
-    else:
-        prediction = F.greatest("prediction", F.lit(SHORTEST_PREDICTED_MINUTES))
-    return scored.withColumn(outcome.prediction, prediction).selectExpr(*flights.columns, outcome.prediction)
+    """``flights`` with the stored model's prediction for every row."""
+    effects = flights.sparkSession.read.schema(EFFECTS).parquet(model_dir)
+    scored = with_summed_effects(_with_timetable_factors(flights), effects, outcome.factors, "score")
+    prediction = "1 / (1 + exp(-score))" if outcome.is_event else f"greatest(score, {SHORTEST_PREDICTED_MINUTES}D)"
+    return scored.selectExpr(*flights.columns, f"{prediction} AS {outcome.prediction}")
 
 
 def _with_timetable_factors(flights: DataFrame) -> DataFrame:

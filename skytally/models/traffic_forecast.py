@@ -1,16 +1,18 @@
 """Forecasting each route's monthly flights a year ahead.
 
-A forecast is the route's level times the whole network's seasonal factor for the month. The level is
-a mix of averages that forget the past at different speeds. Thin routes call for a long memory and
-changing ones for a short one, so the mix is the one that would have forecast the last years best.
+There are four simple forecasts. Three multiply the whole network's seasonal factor for the month by
+an average of the route's traffic that forgets the past quickly, steadily or slowly. The fourth is the
+route's same month a year before. Thin routes call for a long memory, changing ones for a short one,
+and those with seasons of their own for last year's month. The four are mixed in the way that would
+have forecast the last years best.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from statistics import fmean
+from collections.abc import Sequence
+from statistics import fmean, median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import all_present
@@ -19,9 +21,10 @@ from skytally.sources.schemas import ROUTE
 from skytally.sources.scratch import materialize
 
 # After how many months a flight counts half in each average.
-HALF_LIVES = {"fast": 2, "steady": 8, "slow": 32}
+HALF_LIVES = {"quick": 2, "steady": 8, "slow": 32}
 TRIAL_YEARS = 3
 
+_SIMPLE_FORECASTS = [*HALF_LIVES, "double(n_previous)"]
 _MONTHS = range(1, 13)
 
 
@@ -36,64 +39,55 @@ def forecast_route_traffic(flights: DataFrame, year: int) -> DataFrame:
         .agg(F.count("*").alias("n")),
         "monthly-traffic",
     )
-    past = monthly.where(F.col("year") < year).groupBy("year", "month").sum("n")
-    network = {(row_year, month): n for row_year, month, n in past.collect()}
-    seasons = _seasonal_factors(network)
-
-    # The mix is fitted as a change to the steady average, which stands if there is no year to try it on.
-    trials = _route_levels(monthly, range(year - TRIAL_YEARS, year), network, seasons)
-    change = mixed(HALF_LIVES, best_mix(trials, list(HALF_LIVES), "outcome - steady"))
-    return (
-        _route_levels(monthly, range(year, year + 1), network, seasons)
-        .selectExpr(*ROUTE, f"greatest(steady + {change}, 0) AS level", "inline(months)")
-        .select(*ROUTE, "month", "n_previous", "n_actual", (F.col("level") * _season(seasons)).alias("n_forecast"))
+    calendar = _Calendar(monthly.where(F.col("year") < year))
+    # The mix is fitted as a change to the steady forecast, which stands if there is no year to try it on.
+    trials = _simple_forecasts(monthly, range(year - TRIAL_YEARS, year), calendar)
+    change = mixed(_SIMPLE_FORECASTS, best_mix(trials, _SIMPLE_FORECASTS, "n_actual - steady"))
+    return _simple_forecasts(monthly, [year], calendar).selectExpr(
+        *ROUTE, "month", "n_previous", "n_actual", f"greatest(steady + {change}, 0) AS n_forecast"
     )
 
 
-def _seasonal_factors(network: dict[tuple[int, int], int]) -> dict[int, float]:
-    """Each calendar month's mean traffic relative to that of all months; 1 for a month never seen."""
-    by_month = defaultdict(list)
-    for (_, month), n in network.items():
-        by_month[month].append(n)
-    means = {month: fmean(counts) for month, counts in by_month.items()}
-    return {month: means[month] / fmean(means.values()) if month in means else 1.0 for month in _MONTHS}
+class _Calendar:
+    """What the whole network's monthly totals tell: which months have data, and how busy each month of a year is."""
 
+    def __init__(self, monthly: DataFrame):
+        self._totals = {(year, month): n for year, month, n in monthly.groupBy("year", "month").sum("n").collect()}
+        counts = {month: [n for (_, other), n in self._totals.items() if other == month] for month in _MONTHS}
+        usual = {month: median(values) for month, values in counts.items() if values}
+        self.season = {month: usual[month] / fmean(usual.values()) if month in usual else 1.0 for month in _MONTHS}
 
-def _season(seasons: dict[int, float]) -> Column:
-    return F.expr(f"element_at(array({', '.join(f'{seasons[month]!r}D' for month in _MONTHS)}), month)")
+    def exposure(self, target: int, half_life: int) -> float:
+        """The weighted flights before the year ``target`` of a route that has one flight in an average month."""
+        past = ((year, month) for year, month in self._totals if year < target)
+        return sum(self.season[month] * 0.5 ** (((target - year) * 12 - month) / half_life) for year, month in past)
 
 
-def _route_levels(
-    monthly: DataFrame, targets: range, network: dict[tuple[int, int], int], seasons: dict[int, float]
-) -> DataFrame:
-    """Per target year and route flown the year before: the averages up to then, and what happened next.
+def _simple_forecasts(monthly: DataFrame, targets: Sequence[int], calendar: _Calendar) -> DataFrame:
+    """Per target year, route flown the year before it and month: the simple forecasts and ``n_actual``."""
 
-    ``outcome`` is the level that would have fitted the target year best.
-    """
-
-    def average(half_life: int) -> str:
-        # The weighted flights of a route at level 1, over the months for which there is any data.
-        exposure = {
-            target: sum(seasons[m] * 0.5 ** (((target - y) * 12 - m) / half_life) for y, m in network if y < target)
-            for target in targets
-        }
-        of_target = " ".join(f"WHEN {target} THEN {value!r}D" for target, value in exposure.items())
+    def level(half_life: int) -> str:
+        exposures = " ".join(f"WHEN {target} THEN {calendar.exposure(target, half_life)!r}D" for target in targets)
         weighted = f"sum(IF(year < target, n * pow(0.5D, ((target - year) * 12 - month) / {half_life}), 0))"
-        return f"{weighted} / CASE target {of_target} END"
+        return f"try_divide({weighted}, CASE target {exposures} END)"
 
     def flights_in(month: int, years_back: int) -> str:
         return f"sum(IF(year = target - {years_back} AND month = {month}, n, 0))"
 
-    months = (f"struct({m} AS month, {flights_in(m, 1)} AS n_previous, {flights_in(m, 0)} AS n_actual)" for m in _MONTHS)
-    outcome = F.sum(F.expr("IF(year = target, n, 0)") * _season(seasons)) / sum(s * s for s in seasons.values())
+    months = ", ".join(
+        f"struct({month} AS month, {calendar.season[month]!r}D AS season, "
+        f"{flights_in(month, 1)} AS n_previous, {flights_in(month, 0)} AS n_actual)"
+        for month in _MONTHS
+    )
     return (
         monthly.withColumn("target", F.explode(F.lit(list(targets))))
         .groupBy(*ROUTE, "target")
         .agg(
             F.expr("bool_or(year = target - 1) AS is_active"),
-            *(F.expr(f"IF(bool_or(year < target), {average(life)}, 0) AS {name}") for name, life in HALF_LIVES.items()),
-            outcome.alias("outcome"),
-            F.expr(f"array({', '.join(months)}) AS months"),
+            F.expr(f"array({months}) AS months"),
+            *(F.expr(level(half_life)).alias(name) for name, half_life in HALF_LIVES.items()),
         )
         .where("is_active")
+        .select(*ROUTE, *HALF_LIVES, F.inline("months"))
+        .withColumns({name: F.col(name) * F.col("season") for name in HALF_LIVES})
     )

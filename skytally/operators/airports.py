@@ -30,12 +30,20 @@ def _one_row_per_cause(sums: DataFrame, *kept: Column | str) -> DataFrame:
     return sums.unpivot(list(kept), minutes, "cause", "delay_minutes")
 
 
-def cause_shares(
-    airport_delay_causes: DataFrame, years: YearRange = DEFAULT_YEARS, airport: str | None = None
-) -> DataFrame:
-    """Delay minutes and share of each of the five causes, at one airport or at every one."""
-    if airport is not None:
-        airport_delay_causes = airport_delay_causes.where(F.col("origin") == airport)
+def at_airport(airport_mart: DataFrame, preferred: str) -> DataFrame:
+    """The yearly rows of the ``preferred`` origin or, if it has none, of the first origin by code."""
+    return (
+        airport_mart.where(all_present("origin"))
+        .groupBy("origin")
+        .agg(F.collect_list(F.struct(*airport_mart.columns)).alias("years"))
+        .orderBy(F.col("origin") != preferred, "origin")
+        .limit(1)
+        .select(F.inline("years"))
+    )
+
+
+def cause_shares(airport_delay_causes: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+    """Delay minutes and share of each of the five causes, per airport."""
     merged = AIRPORT_DELAY_CAUSES.merge_years(airport_delay_causes, ["origin"], years)
     all_minutes = F.expr(" + ".join(f"sum_{column}" for column in DELAY_CAUSES)).alias("all_minutes")
     return _one_row_per_cause(merged, "origin", all_minutes).select(
@@ -43,10 +51,9 @@ def cause_shares(
     )
 
 
-def causes_by_year(airport_delay_causes: DataFrame, airport: str, years: YearRange = DEFAULT_YEARS) -> DataFrame:
-    """One airport's delay minutes per year and cause; null where a year reports none."""
-    chosen = airport_delay_causes.where(in_years(years) & (F.col("origin") == airport))
-    return _one_row_per_cause(chosen, "origin", "year")
+def causes_by_year(airport_delay_causes: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+    """Delay minutes per airport, year and cause; null where a year reports none."""
+    return _one_row_per_cause(airport_delay_causes.where(in_years(years)), "origin", "year")
 
 
 def scorecard(flights: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
@@ -54,41 +61,42 @@ def scorecard(flights: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame
 
     Unlike in the marts, taxi-in time and late arrivals are credited to the airport where they happen.
     """
-    chosen = flights.where(in_years(years))
-    largest = F.greatest(*DELAY_CAUSES)
-    main_cause = F.when(largest > 0, F.coalesce(*(F.when(F.col(cause) == largest, cause) for cause in DELAY_CAUSES)))
-    departures = (
-        chosen.where(all_present("origin"))
-        # Two distinct counts would triple every input row, so they are taken from route totals.
+    services = (
+        flights.where(in_years(years))
         .groupBy(*ROUTE_CARRIER)
         .agg(
             F.count("*").alias("n_flights"),
-            F.count("taxi_out").alias("n_taxi_out"),
-            *(sum_or_zero(column).alias(column) for column in ["taxi_out", "cancelled", *DELAY_CAUSES]),
-        )
-        .groupBy(F.col("origin").alias("airport"))
-        .agg(
-            F.sum("n_flights").alias("n_departures"),
-            F.count_distinct("dest").alias("n_destinations"),
-            F.count_distinct("op_carrier").alias("n_carriers"),
-            F.try_divide(F.sum("taxi_out"), F.sum("n_taxi_out")).alias("avg_taxi_out"),
-            percentage(F.sum("cancelled"), F.sum("n_flights")).alias("pct_cancelled"),
-            *(F.sum(cause).alias(cause) for cause in DELAY_CAUSES),
+            F.sum(delayed()).alias("n_delayed"),
+            *(F.count(column).alias(f"n_{column}") for column in ["taxi_out", "taxi_in", "arr_delay"]),
+            *(sum_or_zero(column).alias(column) for column in ["taxi_out", "taxi_in", "cancelled", *DELAY_CAUSES]),
         )
-        .withColumn("main_cause", main_cause)
-        .drop(*DELAY_CAUSES)
     )
-    arrivals = (
-        chosen.where(all_present("dest"))
-        .groupBy(F.col("dest").alias("airport"))
+
+    def leaving(total: str) -> Column:
+        return F.expr(f"sum({total}) FILTER (WHERE leaves)")
+
+    def arriving(total: str) -> Column:
+        return F.expr(f"sum({total}) FILTER (WHERE NOT leaves)")
+
+    largest = F.greatest(*map(leaving, DELAY_CAUSES))
+    main_cause = F.coalesce(*(F.when(leaving(cause) == largest, cause) for cause in DELAY_CAUSES))
+    # Each route's totals, not its flights, are copied for its two ends and for the distinct counts.
+    return (
+        services.selectExpr("*", "stack(2, origin, true, dest, false) AS (airport, leaves)")
+        .where(all_present("airport"))
+        .groupBy("airport")
         .agg(
-            F.count("*").alias("n_arrivals"),
-            F.avg("taxi_in").alias("avg_taxi_in"),
-            percentage(F.sum(delayed()), F.count("arr_delay")).alias("pct_arrivals_delayed"),
+            F.coalesce(leaving("n_flights"), F.lit(0)).alias("n_departures"),
+            F.expr("count(DISTINCT dest) FILTER (WHERE leaves) AS n_destinations"),
+            F.expr("count(DISTINCT op_carrier) FILTER (WHERE leaves) AS n_carriers"),
+            F.try_divide(leaving("taxi_out"), leaving("n_taxi_out")).alias("avg_taxi_out"),
+            percentage(leaving("cancelled"), leaving("n_flights")).alias("pct_cancelled"),
+            F.when(largest > 0, main_cause).alias("main_cause"),
+            F.coalesce(arriving("n_flights"), F.lit(0)).alias("n_arrivals"),
+            F.try_divide(arriving("taxi_in"), arriving("n_taxi_in")).alias("avg_taxi_in"),
+            percentage(arriving("n_delayed"), arriving("n_arr_delay")).alias("pct_arrivals_delayed"),
         )
     )
-    counts = ["n_departures", "n_destinations", "n_carriers", "n_arrivals"]
-    return departures.join(arrivals, "airport", "full").fillna(0, counts)
 
 
 def delay_by_departure_hour(flights: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skytally.sources import csv_format
 from skytally.sources.line_archive import is_record, year_file_lines
-from skytally.sources.schemas import FLIGHT_COLUMNS
 
 
 def quality_report(lines: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def quality_report(lines: DataFrame) -> DataFrame:
     }
     is_header = F.col("line_no") == 1
     return (
-        csv_format.with_faults(csv_format.parse_lines(year_file_lines(lines)))
+        csv_format.with_faults(year_file_lines(lines))
         .groupBy("file_path", "year")
         .agg(
             F.bool_or(is_header & (F.col("line_text") == csv_format.HEADER)).alias("header_ok"),
@@ -36,8 +35,9 @@ def split_by_soundness(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The faults are ``wrong_width``, ``bad_date`` and ``bad_number``; the last two name a ``bad_column``.
     """
-    parsed = csv_format.parse_lines(year_file_lines(lines).where(is_record()))
-    malformed = csv_format.with_faults(parsed.where("is_malformed")).selectExpr(
+    records = year_file_lines(lines).where(is_record())
+    faulty = csv_format.with_faults(records).where("wrong_width OR bad_date OR bad_number IS NOT NULL")
+    malformed = faulty.selectExpr(
         "file_path",
         "line_no",
         "line_text",
@@ -45,4 +45,4 @@ def split_by_soundness(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "CASE WHEN wrong_width THEN NULL WHEN bad_date THEN 'fl_date' ELSE bad_number END AS bad_column",
         "year",
     )
-    return parsed.where("NOT is_malformed").selectExpr(*FLIGHT_COLUMNS), malformed
+    return csv_format.well_formed_flights(records, "year"), malformed

@@ -48,7 +48,8 @@ def column_profile(flights: DataFrame) -> DataFrame:
     def profile(name: str) -> str:
         is_number = REPORTED_COLUMNS[name] in (INT, DOUBLE)
         low, high = (f"min({name})", f"max({name})") if is_number else ("NULL", "NULL")
-        return f"struct('{name}' AS column_name, count({name}) AS n_filled, double({low}) AS low, double({high}) AS high)"
+        figures = f"count({name}) AS n_filled, double({low}) AS low, double({high}) AS high"
+        return f"struct('{name}' AS column_name, {figures})"
 
     return (
         flights.groupBy("year")

@@ -102,7 +102,7 @@ def _search_per_origin(legs: DataFrame) -> DataFrame:
 
 def _extend_by_joins(legs: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """Bellman-Ford from all origins at once. Only the chains that improved in a step are extended in the next."""
-    onward = legs.toDF("dest", "next_stop", "cost")
+    onward = legs.toDF("dest", "stop", "cost")
     known = legs.selectExpr(
         *ROUTE, "1 AS fewest_legs", "cost AS total_risk", "true AS improved", "array(origin, dest) AS stops"
     )
@@ -112,15 +112,16 @@ def _extend_by_joins(legs: DataFrame, scratch: ScratchFolder) -> DataFrame:
             break
         extended = (
             salted_join(frontier, onward, ["dest"], spread_by="origin")
-            .where("NOT array_contains(stops, next_stop)")
-            .selectExpr("origin", "next_stop", f"{n_legs}", "total_risk + cost", "true", "array_append(stops, next_stop)")
+            .where("NOT array_contains(stops, stop)")
+            .selectExpr("origin", "stop", f"{n_legs}", "total_risk + cost", "true", "array_append(stops, stop)")
         )
         # At equal risk the known chain wins, since false sorts before true.
+        best = F.min(F.struct("total_risk", "improved", "stops"))
         merged = (
             known.withColumn("improved", F.lit(False))
             .union(extended)
             .groupBy(*ROUTE)
-            .agg(F.min("fewest_legs").alias("fewest_legs"), F.min(F.struct("total_risk", "improved", "stops")).alias("best"))
+            .agg(F.min("fewest_legs").alias("fewest_legs"), best.alias("best"))
             .select(*ROUTE, "fewest_legs", "best.*")
         )
         known = scratch.store(f"chains-{n_legs}", merged)

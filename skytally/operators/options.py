@@ -25,10 +25,11 @@ def _is_default(column: str, preferred: str, *within: str) -> Column:
     return F.row_number().over(Window.partitionBy(*within).orderBy(F.col(column) != preferred, column)) == 1
 
 
-def default_choice(rows: DataFrame, column: str, preferred: str) -> str:
-    """``preferred`` if it occurs in the column, else the first code that does, if any."""
-    code = F.col(column)
-    return rows.agg(F.coalesce(F.min(F.when(code == preferred, code)), F.min(code), F.lit(preferred))).first()[0]
+def default_route(route_mart: DataFrame, origin: str, dest: str) -> tuple[str, str]:
+    """The route that :func:`route_options` marks as the default; the preferred one if the mart has no route."""
+    by_preference = [F.col("origin") != origin, "origin", F.col("dest") != dest, "dest"]
+    first = route_mart.where(all_present(*ROUTE)).select(*ROUTE).orderBy(*by_preference).first()
+    return tuple(first) if first else (origin, dest)
 
 
 def carrier_options(carrier_delays: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -52,11 +53,10 @@ def airport_options(airport_mart: DataFrame, preferred: str) -> DataFrame:
 
 def route_options(route_mart: DataFrame, preferred_origin: str, preferred_dest: str) -> DataFrame:
     """The origins as in :func:`airport_options`, each with its own numbered destinations and default."""
-    routes = _codes(route_mart, *ROUTE)
-    return routes.join(airport_options(routes, preferred_origin), "origin").select(
-        *ROUTE,
-        "origin_position",
-        _position("dest", "origin").alias("dest_position"),
-        "default_origin",
-        _is_default("dest", preferred_dest, "origin").alias("default_dest"),
+    routes = _codes(route_mart, *ROUTE).withColumns(
+        {"dest_position": _position("dest", "origin"), "default_dest": _is_default("dest", preferred_dest, "origin")}
+    )
+    origins = airport_options(routes.where("dest_position = 1"), preferred_origin)
+    return routes.join(origins, "origin").select(
+        *ROUTE, "origin_position", "dest_position", "default_origin", "default_dest"
     )

@@ -108,7 +108,7 @@ def backtest(
     ``actual_risk`` is the pick's risk in that year, null if it did not fly; ``route_risk`` is that of
     all the route's flights, which a useful recommendation should beat.
     """
-    stats = stats.where(all_present(*ROUTE_CARRIER))
+    stats = stats.where(all_present(*ROUTE_CARRIER, "year"))
     score = risk.risk_score(weights)
     history = Window.partitionBy(*ROUTE_CARRIER).orderBy("year")
 

@@ -32,7 +32,8 @@ def answer_requests(requests: DataFrame, stats: DataFrame) -> DataFrame:
     asked = _as_understood(requests)
     listed = salted_join(asked, _carrier_lists(asked, stats), _SELECTION, spread_by="request_id", how="left")
     eligible = F.filter("carriers", lambda carrier: carrier.n_flights >= F.col("min_flights"))
-    return listed.select("request_id", F.transform(eligible, _ranked).alias("ranked")).selectExpr(
+    ranked = F.transform(F.transform(eligible, _scored), _sort_key)
+    return listed.select("request_id", ranked.alias("ranked")).selectExpr(
         "request_id",
         "bigint(coalesce(array_size(ranked), 0)) AS n_candidates",
         "array_min(ranked).op_carrier AS op_carrier",
@@ -70,7 +71,11 @@ def _carrier_lists(asked: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(carrier: Column) -> Column:
+def _scored(carrier: Column) -> Column:
     weights = (F.col("w_delay"), F.col("w_cancel"), F.col("w_avg"))
     score = risk.weighted_risk(weights, carrier.p_delayed, carrier.p_cancelled, carrier.avg_arr_delay)
-    return risk.safest_first(score, carrier.op_carrier.alias("op_carrier"), score.alias("risk_score"))
+    return F.struct(carrier.op_carrier.alias("op_carrier"), score.alias("risk_score"))
+
+
+def _sort_key(scored: Column) -> Column:
+    return risk.safest_first(scored.risk_score, *(scored[name].alias(name) for name in ("op_carrier", "risk_score")))

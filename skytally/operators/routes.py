@@ -12,6 +12,7 @@ from skytally.functions.labels import route_label
 from skytally.functions.numeric import percentage
 from skytally.operators.marts import ROUTES
 from skytally.operators.ranking import top_ranked
+from skytally.operators.skew import with_running_total
 from skytally.settings import DEFAULT_YEARS, TOP_ROUTES, YearRange
 from skytally.sources.schemas import ROUTE, ROUTE_CARRIER
 
@@ -107,42 +108,39 @@ def competition(route_carrier_stats: DataFrame) -> DataFrame:
 
 def network_changes(route_carrier_stats: DataFrame) -> DataFrame:
     """The routes that each carrier opened or closed, in every year that follows another year with data."""
-    served = route_carrier_stats.where(all_present(*ROUTE_CARRIER))
-    year = F.col("year")
-    years = served.select("year").distinct()
-    comparable_years = years.intersect(years.select(year + 1))
     # Service in a year suggests an opening then and a closing a year later; unbroken service cancels both.
-    suggested = F.array(
-        F.struct(year, F.lit("opened").alias("change_type")),
-        F.struct((year + 1).alias("year"), F.lit("closed").alias("change_type")),
+    suggested = (
+        route_carrier_stats.where(all_present(*ROUTE_CARRIER))
+        .selectExpr(*ROUTE_CARRIER, "stack(2, year, n_flights, 0L, year + 1, 0L, n_flights) AS (year, now, before)")
+        .groupBy(*ROUTE_CARRIER, "year")
+        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )
+    comparable_years = suggested.groupBy("year").agg(F.expr("max(now) > 0 AND max(before) > 0 AS comparable"))
+    # Were this tested before the join, the two sides would differ and Spark would compute the mart twice.
+    changed = F.expr("IF(comparable, now = 0 OR before = 0, false)")
     return (
-        served.select(*ROUTE_CARRIER, "n_flights", F.inline(suggested))
-        .withColumn("n_suggested", F.count("*").over(Window.partitionBy(*ROUTE_CARRIER, "year")))
-        .where(F.col("n_suggested") == 1)
-        .join(comparable_years, "year", "left_semi")
-        .select("year", "op_carrier", *ROUTE, "change_type", "n_flights")
+        suggested.join(comparable_years, "year")
+        .where(changed)
+        .selectExpr(
+            "year", "op_carrier", *ROUTE, "IF(now > 0, 'opened', 'closed') AS change_type", "now + before AS n_flights"
+        )
     )
 
 
 def delay_percentiles(flights: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of the arrival delay of each carrier on each route, without interpolation.
 
-    Flights are counted per delay first. Delays are whole minutes, so even the busiest route leaves
-    only a few thousand rows to put in order.
+    Flights are counted per delay first, which leaves few rows as long as delays are whole minutes.
+    Where they are not, the many delays of a busy route are shared between tasks.
     """
-    group = Window.partitionBy(*ROUTE_CARRIER)
 
     def percentile(percent: int) -> Column:
-        reached = F.col("n_at_or_below") * 100 >= F.col("n_in_group") * percent
+        reached = F.col("running_total") * 100 >= F.col("group_total") * percent
         return F.min(F.when(reached, F.col("arr_delay"))).alias(f"p{percent}")
 
+    per_delay = flights.where(all_present(*ROUTE_CARRIER, "arr_delay")).groupBy(*ROUTE_CARRIER, "arr_delay").count()
     return (
-        flights.where(all_present(*ROUTE_CARRIER, "arr_delay"))
-        .groupBy(*ROUTE_CARRIER, "arr_delay")
-        .count()
-        .withColumn("n_at_or_below", F.sum("count").over(group.orderBy("arr_delay")))
-        .withColumn("n_in_group", F.sum("count").over(group))
+        with_running_total(per_delay, ROUTE_CARRIER, "arr_delay", "count")
         .groupBy(*ROUTE_CARRIER)
         .agg(
             F.sum("count").alias("n_with_delay_data"),

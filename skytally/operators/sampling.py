@@ -37,7 +37,8 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0, spar
         .join(groups, group)
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "first_copy")
         .withColumn("copy", F.explode(F.sequence("first_copy", chunk_end)))
-        .select(*rows.columns, "n_in_group", (F.xxhash64(F.lit(seed), *identity, "copy") / 2.0**64 + 0.5).alias("ticket"))
+        .withColumn("ticket", F.xxhash64(F.lit(seed), *identity, "copy") / 2.0**64 + 0.5)
+        .select(*rows.columns, "n_in_group", "ticket")
     )
     wanted = groups.agg(F.sum(F.least("n_in_group", F.lit(size)))).first()[0] or 0
     admitted = size + (8 * math.isqrt(size) + 32 if spare is None else spare)

@@ -1,14 +1,14 @@
-"""Joining and deduplicating on keys that may hold a large share of the rows."""
+"""Joins and running totals over keys that may hold a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.session import shuffle_partitions
+from skytally.sources.scratch import materialize
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
@@ -25,15 +25,27 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by:
     return left.join(right, salted_keys, how).drop("salt")
 
 
-def drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Of a stream, the first row of each combination of ``keys``.
+def with_running_total(rows: DataFrame, group: Sequence[str], order_by: str, value: str) -> DataFrame:
+    """Add the ``running_total`` and the ``group_total`` of ``value`` within each group, none of whose keys is null.
 
-    On a stream, Spark drops nothing before the shuffle, so all copies of a row would meet in one task.
-    Each task therefore first thins its own rows to one copy per Arrow batch.
+    A plain window would put a whole group into one task. Here the ordered rows are cut into ranges of
+    equal size, so that a large group spans many. Each range adds up its own rows, starting from the
+    total of the group's earlier ranges.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    piece = [*group, "range_id"]
+    # The cuts come from a sample, so they are stored for both readers to see the same ones.
+    ranges = materialize(
+        rows.repartitionByRange(*group, order_by).withColumn("range_id", F.spark_partition_id()), "ranges"
+    )
+    pieces = Window.partitionBy(*group).orderBy("range_id")
+    offsets = (
+        ranges.groupBy(*piece)
+        .agg(F.sum(value).alias("own"))
+        .select(
+            *piece,
+            (F.sum("own").over(pieces) - F.col("own")).alias("earlier"),
+            F.sum("own").over(Window.partitionBy(*group)).alias("group_total"),
+        )
+    )
+    running_total = F.col("earlier") + F.sum(value).over(Window.partitionBy(*piece).orderBy(order_by))
+    return ranges.join(offsets, piece).select(*rows.columns, running_total.alias("running_total"), "group_total")

@@ -34,11 +34,12 @@ def taxi_out_percentiles(
     summaries: DataFrame, years: YearRange = DEFAULT_YEARS, percents: Sequence[int] = (50, 90, 95)
 ) -> DataFrame:
     """Estimated percentiles per origin over ``years``, from :func:`summarize_taxi_out`."""
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
     estimates = (F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias(f"p{p}") for p in percents)
     return (
         summaries.where(in_years(years))
         .groupBy("origin")
-        .agg(F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(F.sum("n_values").alias("n_values"), merged.alias("sketch"))
         .select("origin", "n_values", *estimates)
     )
 
@@ -55,8 +56,9 @@ def summarize_services(flights: DataFrame) -> DataFrame:
 
 def distinct_services(summaries: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
     """Estimated number of different services per origin over ``years``, from :func:`summarize_services`."""
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         summaries.where(in_years(years))
         .groupBy("origin")
-        .agg(F.sum("n_flights").alias("n_flights"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_services"))
+        .agg(F.sum("n_flights").alias("n_flights"), estimate.alias("n_services"))
     )

@@ -113,10 +113,10 @@ class Dashboard:
         return options.airport_options(self._read(marts.AIRPORT_DELAY_CAUSES), self._choices.airport)
 
     def airport_causes(self) -> DataFrame:
-        return airports.cause_shares(self._read(marts.AIRPORT_DELAY_CAUSES), self._years, self._airport)
+        return airports.cause_shares(self._causes_at_airport(), self._years)
 
     def airport_causes_by_year(self) -> DataFrame:
-        return airports.causes_by_year(self._read(marts.AIRPORT_DELAY_CAUSES), self._airport, self._years)
+        return airports.causes_by_year(self._causes_at_airport(), self._years)
 
     def haul_mix(self) -> DataFrame:
         mart = self._read(marts.DISTANCE_CARRIERS)
@@ -145,15 +145,12 @@ class Dashboard:
     def _read(self, mart: marts.Mart) -> DataFrame:
         return read_mart(self._spark, self._marts_dir, mart)
 
-    @cached_property
-    def _airport(self) -> str:
-        return options.default_choice(self._read(marts.AIRPORT_DELAY_CAUSES), "origin", self._choices.airport)
+    def _causes_at_airport(self) -> DataFrame:
+        return airports.at_airport(self._read(marts.AIRPORT_DELAY_CAUSES), self._choices.airport)
 
     @cached_property
     def _route(self) -> tuple[str, str]:
-        flown = self._read(marts.ROUTE_CARRIER_STATS).where(F.col("dest").isNotNull())
-        origin = options.default_choice(flown, "origin", self._choices.origin)
-        return origin, options.default_choice(flown.where(F.col("origin") == origin), "dest", self._choices.dest)
+        return options.default_route(self._read(marts.ROUTE_CARRIER_STATS), self._choices.origin, self._choices.dest)
 
     def _route_candidates(self) -> DataFrame:
         stats = recommendation.on_route(self._read(marts.ROUTE_CARRIER_STATS), *self._route)

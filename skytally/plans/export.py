@@ -42,13 +42,11 @@ def export_marts(spark: SparkSession, results_dir: str, export_dir: str) -> None
 
 def export_inventory(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per exported file, the rows read back from it and its size."""
-    rows = (
-        read_mart(spark, export_dir, mart).selectExpr(f"'{export_name(mart)}' AS file_name", "1 AS n_rows", "0 AS n_bytes")
-        for mart in ALL_MARTS
-    )
+    rows = (read_mart(spark, export_dir, mart).selectExpr(f"'{export_name(mart)}'", "1", "0") for mart in ALL_MARTS)
     sizes = files.list_data_files(spark, export_dir).selectExpr("substring_index(path, '/', -1)", "0", "length")
     return (
         reduce(DataFrame.union, [*rows, sizes])
+        .toDF("file_name", "n_rows", "n_bytes")
         .groupBy("file_name")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_bytes").alias("n_bytes"))
     )

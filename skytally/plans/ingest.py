@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from skytally.operators.csv_quality import split_by_soundness
 from skytally.operators.flight_quality import control_totals
 from skytally.sources import raw_folder
+from skytally.sources.flight_table import FlightTable
 from skytally.sources.line_archive import StagedFiles, year_file_lines
-from skytally.sources.year_table import FlightTable, YearTable, distinct_years
+from skytally.sources.year_table import YearTable, distinct_years
 
 log = logging.getLogger(__name__)
 

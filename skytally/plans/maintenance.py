@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from skytally.operators import revisions
 from skytally.sources import files
+from skytally.sources.flight_table import DataFile, FlightTable
 from skytally.sources.scratch import ScratchFolder
-from skytally.sources.year_table import FlightTable, distinct_years
+from skytally.sources.year_table import distinct_years
 
 
 def apply_reloads(reloads: DataFrame, table_dir: str) -> list[int]:
@@ -19,10 +20,11 @@ def apply_reloads(reloads: DataFrame, table_dir: str) -> list[int]:
 
 
 def merge_corrections(corrections: DataFrame, table_dir: str, rejected_dir: str) -> list[int]:
-    """Replace, add or remove single flights, rewriting only the years that change. Returns those years.
+    """Replace, add or remove single flights, and return the years that changed.
 
-    Corrections that name no flight go to ``rejected_dir``, in place of an earlier run's. A merge that
-    was stopped at any point can be run again.
+    A scan of the key columns finds the files that hold a corrected flight, and only those are
+    rewritten. Corrections that name no flight go to ``rejected_dir``, in place of an earlier run's.
+    A merge that was stopped at any point can be run again.
     """
     spark = corrections.sparkSession
     table = FlightTable(spark, table_dir)
@@ -30,10 +32,10 @@ def merge_corrections(corrections: DataFrame, table_dir: str, rejected_dir: str)
     revisions.rejected_corrections(corrections).write.mode("overwrite").parquet(rejected_dir)
     with ScratchFolder(spark, "corrections") as scratch:
         winners = scratch.store("winners", revisions.winning_corrections(corrections))
-        changed = revisions.superseded_flights(table.read(), winners).unionByName(revisions.restated_flights(winners))
-        years = distinct_years(changed)
-        table.rewrite_years(revisions.apply_corrections(table.read(years), winners), years)
-    return years
+        superseded = revisions.superseded_flights(table.read_with_file_names(), winners)
+        outdated = [DataFile(*row) for row in superseded.select(*DataFile._fields).distinct().collect()]
+        table.replace_files(outdated, revisions.apply_corrections(table.read_files(outdated), winners))
+        return sorted({old.year for old in outdated}.union(distinct_years(revisions.restated_flights(winners))))
 
 
 def size_report(spark: SparkSession, table_dir: str) -> DataFrame:

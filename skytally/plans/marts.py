@@ -5,22 +5,26 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.marts import ALL_MARTS, MART_FAMILIES, Mart, shared_totals
 from skytally.session import run_concurrently
+from skytally.sources.flight_table import FlightTable
 from skytally.sources.mart_store import mart_table, read_mart
-from skytally.sources.scratch import ScratchFolder
-from skytally.sources.year_table import FlightTable
+from skytally.sources.scratch import ScratchFolder, materialize
 
 log = logging.getLogger(__name__)
 
+# Sums of doubles may differ by this share with the order of the rows.
+_NOISE = 1e-9
+
 
 def compute_marts(spark: SparkSession, table_dir: str, results_dir: str, years: Collection[int] | None = None) -> None:
     """:func:`save_marts` for the flight table stored in ``table_dir``."""
-    save_marts(FlightTable(spark, table_dir).read(), results_dir, years)
+    save_marts(FlightTable(spark, table_dir).read_settled(), results_dir, years)
 
 
 def save_marts(flights: DataFrame, results_dir: str, years: Collection[int] | None = None) -> None:
@@ -59,6 +63,47 @@ def mart_inventory(spark: SparkSession, results_dir: str) -> DataFrame:
     )
 
 
+def audit_marts(flights: DataFrame, results_dir: str) -> DataFrame:
+    """Per mart and year, how the stored groups differ from those that ``flights`` give now.
+
+    Groups are counted as missing from the stored mart, as surplus in it, or as changed in a measure.
+    A year that has none of these ``is_current``; the others are the ones to refresh.
+    """
+    spark = flights.sparkSession
+
+    def compare_family(marts: Sequence[Mart]) -> DataFrame:
+        totals = materialize(shared_totals(flights, marts), "mart-totals")
+        sides = ((mart, mart.of_shared_totals(totals), read_mart(spark, results_dir, mart)) for mart in marts)
+        return reduce(DataFrame.union, starmap(_verdicts, sides))
+
+    faults = (F.count_if(F.col("verdict") == fault).alias(f"n_{fault}") for fault in ("missing", "surplus", "changed"))
+    return (
+        reduce(DataFrame.union, run_concurrently(spark, compare_family, MART_FAMILIES))
+        .groupBy("mart", "year")
+        .agg(*faults, (F.count("verdict") == 0).alias("is_current"))
+    )
+
+
+def _verdicts(mart: Mart, fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each group of either side, what is wrong with it in the stored mart; null if nothing is."""
+    same_group = " AND ".join(f"fresh.{key} <=> stored.{key}" for key in mart.keys)
+    same_measures = " AND ".join(
+        f"(fresh.{name} <=> stored.{name} OR abs(fresh.{name} - stored.{name}) <= {_NOISE} * (1 + abs(fresh.{name})))"
+        for name in (measure.name for measure in mart.measures)
+    )
+    return (
+        fresh.alias("fresh")
+        .join(stored.alias("stored"), F.expr(same_group), "full")
+        .selectExpr(
+            f"'{mart.name}' AS mart",
+            "coalesce(fresh.year, stored.year) AS year",
+            f"""CASE WHEN stored.{mart.row_count} IS NULL THEN 'missing'
+                     WHEN fresh.{mart.row_count} IS NULL THEN 'surplus'
+                     WHEN ({same_measures}) IS NOT TRUE THEN 'changed' END AS verdict""",
+        )
+    )
+
+
 def _save(mart: Mart, rows: DataFrame, results_dir: str, years: Collection[int] | None) -> None:
     table = mart_table(rows.sparkSession, results_dir, mart)
     # One file per year while the mart is small, and as many as its size calls for beyond that.

@@ -75,8 +75,7 @@ def airport_cause_shares(
     spark: SparkSession, data_dir: str, preferred: str = PREFERRED_AIRPORT, years: YearRange = DEFAULT_YEARS
 ) -> DataFrame:
     """One airport's delay minutes by cause: the preferred one's, or the first's if that has no departures."""
-    mart = _delay_causes(spark, data_dir)
-    return airports.cause_shares(mart, years, options.default_choice(mart, "origin", preferred))
+    return airports.cause_shares(airports.at_airport(_delay_causes(spark, data_dir), preferred), years)
 
 
 AIRPORT_CAUSE_SHARES_SQL = f"SELECT * FROM ({CAUSE_SHARES_ALL_AIRPORTS_SQL}) WHERE origin = ({_CHOSEN_AIRPORT_SQL})"
@@ -86,8 +85,7 @@ def airport_causes_by_year(
     spark: SparkSession, data_dir: str, preferred: str = PREFERRED_AIRPORT, years: YearRange = DEFAULT_YEARS
 ) -> DataFrame:
     """One airport's delay minutes by cause and year, chosen as in :func:`airport_cause_shares`."""
-    mart = _delay_causes(spark, data_dir)
-    return airports.causes_by_year(mart, options.default_choice(mart, "origin", preferred), years)
+    return airports.causes_by_year(airports.at_airport(_delay_causes(spark, data_dir), preferred), years)
 
 
 AIRPORT_CAUSES_BY_YEAR_SQL = f"""
@@ -105,7 +103,8 @@ AIRPORT_SCORECARD_SQL = """
 WITH departures AS (
     SELECT origin AS airport, count(*) AS n, count(DISTINCT dest) AS n_dests, count(DISTINCT op_carrier) AS n_codes,
            avg(taxi_out) AS avg_taxi_out, 100 * avg(coalesce(cancelled, 0)) AS pct_cancelled,
-           [sum(carrier_delay), sum(weather_delay), sum(nas_delay), sum(security_delay), sum(late_aircraft_delay)] AS sums
+           [sum(carrier_delay), sum(weather_delay), sum(nas_delay), sum(security_delay),
+            sum(late_aircraft_delay)] AS sums
     FROM flights WHERE year BETWEEN 2009 AND 2018 AND origin IS NOT NULL GROUP BY origin),
 arrivals AS (
     SELECT dest AS airport, count(*) AS n, avg(taxi_in) AS avg_taxi_in,

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.operators import revisions
 from skytally.plans import maintenance
 from skytally.sources.dataset import read_flights, read_table
+from skytally.sources.flight_table import FlightTable
 from skytally.sources.scratch import ScratchFolder
-from skytally.sources.year_table import FlightTable
 
 _LATEST_DELIVERIES_SQL = """
 SELECT * EXCLUDE (revision) FROM flight_reloads QUALIFY revision = max(revision) OVER (PARTITION BY year)

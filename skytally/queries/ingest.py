@@ -9,10 +9,10 @@ from skytally.plans import end_to_end, ingest
 from skytally.queries.routes import BUSIEST_ROUTES_SQL
 from skytally.sources.csv_format import HEADER, NUMBER_FIELDS
 from skytally.sources.dataset import read_table
+from skytally.sources.flight_table import FlightTable
 from skytally.sources.line_archive import StagedFiles
 from skytally.sources.schemas import DATE, DOUBLE, INT, REPORTED_COLUMNS, STRING
 from skytally.sources.scratch import ScratchFolder
-from skytally.sources.year_table import FlightTable
 
 _LINES_SQL = r"""
 SELECT file_path, line_no, line_text, right(file_path, 8)[:4]::INT AS year,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators import marts, revisions, routes
 from skytally.plans import export
-from skytally.plans.marts import compute_marts, mart_inventory, save_mart, save_marts
+from skytally.plans.marts import audit_marts, compute_marts, mart_inventory, save_mart, save_marts
 from skytally.queries.flight_table import RELOADED_FLIGHTS_SQL, stored_flights
 from skytally.settings import YearRange
 from skytally.sources.dataset import read_flights, read_table
@@ -172,6 +172,39 @@ FROM (WITH flights AS (FROM reloaded) {MART_ROUTE_CARRIER_STATS_SQL})
 """
 
 
+def stale_mart_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts and audit them against the flights as the reloads leave them: which years need a refresh?"""
+    delivered, years = revisions.latest_deliveries(read_table(spark, data_dir, "flight_reloads"))
+    current = read_flights(spark, data_dir).where(~F.col("year").isin(*years)).unionByName(delivered)
+    return audit_marts(current, stored_marts(spark, data_dir))
+
+
+_MART_GROUPS_SQL = " UNION ALL ".join(
+    f"SELECT '{mart.name}' AS mart, year, row({', '.join(mart.keys)})::VARCHAR AS mart_key, m::VARCHAR AS content "
+    f"FROM ({sql}) m"
+    for mart, sql in [
+        (marts.CARRIER_DELAYS, MART_CARRIER_DELAYS_SQL),
+        (marts.CANCELLATIONS_TIME, MART_CANCELLATIONS_TIME_SQL),
+        (marts.CANCELLATION_CAUSES, MART_CANCELLATION_CAUSES_SQL),
+        (marts.AIRPORT_TAXI_OUT, MART_AIRPORT_TAXI_OUT_SQL),
+        (marts.AIRPORT_DELAY_CAUSES, MART_AIRPORT_DELAY_CAUSES_SQL),
+        (marts.DISTANCE_CARRIERS, MART_DISTANCE_CARRIERS_SQL),
+        (marts.ROUTES, MART_ROUTES_SQL),
+        (marts.ROUTE_CARRIER_STATS, MART_ROUTE_CARRIER_STATS_SQL),
+    ]
+)
+STALE_MART_YEARS_SQL = f"""
+WITH reloaded AS ({RELOADED_FLIGHTS_SQL}),
+stored AS ({_MART_GROUPS_SQL}),
+fresh AS (WITH flights AS (FROM reloaded) {_MART_GROUPS_SQL})
+SELECT mart, year, count(*) FILTER (stored.content IS NULL) AS n_missing,
+       count(*) FILTER (fresh.content IS NULL) AS n_surplus,
+       count(*) FILTER (stored.content <> fresh.content) AS n_changed,
+       n_missing + n_surplus + n_changed = 0 AS is_current
+FROM stored FULL JOIN fresh USING (mart, year, mart_key) GROUP BY mart, year
+"""
+
+
 def merge_route_carrier_years(spark: SparkSession, data_dir: str, years: YearRange = MERGED_YEARS) -> DataFrame:
     """Fold the yearly figures of every route and carrier over a range of years."""
     mart = marts.ROUTE_CARRIER_STATS
@@ -203,3 +236,43 @@ FROM (SELECT *, avg(arr_delay) OVER route_year AS yearly_delay, avg(distance) OV
 WHERE year BETWEEN 2011 AND 2015 AND origin IS NOT NULL AND dest IS NOT NULL
 GROUP BY ALL
 """
+
+
+def merge_carrier_years_exact(spark: SparkSession, data_dir: str, years: YearRange = MERGED_YEARS) -> DataFrame:
+    """Each carrier's true mean departure delay over a range of years, beside the one that its ranking shows."""
+    mart = marts.CARRIER_DELAYS.with_exact_means()
+    merged = mart.merge_years(mart.of(read_flights(spark, data_dir)), ["op_carrier"], years)
+    return merged.selectExpr("op_carrier", "n_flights", "exact_dep_delay", "avg_dep_delay AS weighted_dep_delay")
+
+
+EXACT_AND_WEIGHTED_DEPARTURE_DELAYS_SQL = """
+SELECT op_carrier, count(*) AS n_flights, avg(dep_delay) AS exact_dep_delay,
+       avg(coalesce(yearly_delay, 0)) FILTER (arr_delay IS NOT NULL) AS weighted_dep_delay
+FROM (SELECT *, avg(dep_delay) OVER (PARTITION BY op_carrier, year) AS yearly_delay FROM flights)
+WHERE year BETWEEN 2011 AND 2015 AND op_carrier IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def merge_airport_years_exact(spark: SparkSession, data_dir: str, years: YearRange = MERGED_YEARS) -> DataFrame:
+    """Each origin's true mean taxi times over a range of years, beside the ones that the taxi-out list shows."""
+    mart = marts.AIRPORT_TAXI_OUT.with_exact_means()
+    return mart.merge_years(mart.of(read_flights(spark, data_dir)), ["origin"], years).selectExpr(
+        "origin",
+        "n_flights",
+        "exact_taxi_out",
+        "avg_taxi_out AS weighted_taxi_out",
+        "exact_taxi_in",
+        "avg_taxi_in AS weighted_taxi_in",
+    )
+
+
+EXACT_AND_WEIGHTED_TAXI_TIMES_SQL = """
+SELECT origin, count(*) AS n_flights,
+       avg(taxi_out) AS exact_taxi_out, avg(coalesce(yearly_out, 0)) AS weighted_taxi_out,
+       avg(taxi_in) AS exact_taxi_in, avg(coalesce(yearly_in, 0)) AS weighted_taxi_in
+FROM (SELECT *, avg(taxi_out) OVER airport_year AS yearly_out, avg(taxi_in) OVER airport_year AS yearly_in
+      FROM flights WINDOW airport_year AS (PARTITION BY origin, year))
+WHERE year BETWEEN 2011 AND 2015 AND origin IS NOT NULL
+GROUP BY ALL
+"""

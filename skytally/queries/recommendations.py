@@ -129,7 +129,9 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY round(risk_score, 9)
 """
 
 
-def recommendation_weight_sensitivity(spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+def recommendation_weight_sensitivity(
+    spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS
+) -> DataFrame:
     """Under how many of all weight settings each candidate is its route's recommendation."""
     return sensitivity.weight_sensitivity(recommendation.candidates(_stats(spark, data_dir), years))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skytally.operators.marts import CARRIER_DELAYS, ROUTE_CARRIER_STATS
 from skytally.plans.marts import save_mart
@@ -14,14 +15,16 @@ from skytally.sources import raw_folder
 from skytally.sources.dataset import TABLE_SCHEMAS, read_flights, read_table, table_path
 from skytally.sources.line_archive import StagedFiles
 from skytally.sources.mart_store import read_mart
-from skytally.sources.schemas import FLIGHT_KEY
+from skytally.sources.schemas import FLIGHT_KEY, ROUTE_CARRIER
 from skytally.sources.scratch import ScratchFolder
 from skytally.sources.year_table import read_stored
 from skytally.streaming import corrections, feeds, flights, ingest, requests
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return feeds.replay_table(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
+def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+    """The table as a stream: the named columns, or all."""
+    schema = StructType([field for field in TABLE_SCHEMAS[table] if field.name in columns or not columns])
+    return feeds.replay_table(spark, table_path(data_dir, table), schema)
 
 
 def _new_folders(spark: SparkSession) -> tuple[str, str]:
@@ -42,7 +45,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ``carrier_delays`` mart current as the flights arrive."""
     results_dir, checkpoint_dir = _new_folders(spark)
-    arriving = _replay(spark, data_dir, "flights")
+    arriving = _replay(spark, data_dir, "flights", "op_carrier", "year", "dep_delay", "arr_delay", "cancelled")
     flights.maintain_mart(arriving, CARRIER_DELAYS, results_dir, checkpoint_dir).awaitTermination()
     return read_mart(spark, results_dir, CARRIER_DELAYS)
 
@@ -50,7 +53,8 @@ def stream_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_best_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each route's recommended carrier current as the flights arrive."""
     table_dir, checkpoint_dir = _new_folders(spark)
-    flights.maintain_best_carriers(_replay(spark, data_dir, "flights"), table_dir, checkpoint_dir).awaitTermination()
+    arriving = _replay(spark, data_dir, "flights", *ROUTE_CARRIER, "arr_delay", "cancelled")
+    flights.maintain_best_carriers(arriving, table_dir, checkpoint_dir).awaitTermination()
     return read_stored(spark, table_dir, flights.BEST_CARRIERS)
 
 

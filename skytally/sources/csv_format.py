@@ -43,6 +43,16 @@ _RANGE_CHECKS = {
     if data_type in _OUT_OF_RANGE
 }
 
+# Lines of this plain form are well-formed if their date is real. Most lines have it, and testing for it
+# costs far less than parsing.
+_PLAIN_FIELD = {
+    DATE: "[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}",
+    STRING: '[^",]*+',
+    INT: "[0-9]{0,9}+",
+    DOUBLE: r"(?:-?[0-9]{1,15}+(?:\.[0-9]++)?+)?+",
+}
+_PLAIN_LINE = "^" + ",".join(_PLAIN_FIELD[data_type] for data_type in _FIELDS.values()) + r"\z"
+
 
 def file_year(path: Column | str) -> Column:
     """The year of a file named ``YYYY.csv``; null for any other file."""
@@ -63,33 +73,46 @@ def valid_values(parsed: DataFrame, *extra: Column | str) -> DataFrame:
     return parsed.select(*values, *extra)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the flight columns that a lenient load makes of ``line_text``, and whether the line ``is_malformed``."""
-    # A generator parses each line once; a plain projection would be copied into every later filter.
-    parsed = lines.select("*", F.inline(F.array(_parse(_FIELDS))))
-    is_malformed = F.expr(f"(misfit IS NOT NULL OR {' OR '.join(_RANGE_CHECKS.values())}) IS TRUE AS is_malformed")
-    return valid_values(parsed, *lines.columns, is_malformed)
+def well_formed_flights(lines: DataFrame, *kept: str) -> DataFrame:
+    """The flight columns, then ``kept``, of the lines in which :func:`with_faults` finds no fault."""
+    # A generator parses each line once; a plain projection would be copied into the filter.
+    parsed = lines.select(*kept, F.inline(F.array(_parse(_FIELDS))))
+    is_malformed = f"misfit IS NOT NULL OR {' OR '.join(_RANGE_CHECKS.values())}"
+    return parsed.where(f"({is_malformed}) IS NOT TRUE").selectExpr(*REPORTED_COLUMNS, *kept)
 
 
-def with_faults(parsed: DataFrame) -> DataFrame:
-    """Add to :func:`parse_lines` what is wrong: ``wrong_width``, ``bad_date`` and the leftmost ``bad_number``.
+def with_faults(lines: DataFrame) -> DataFrame:
+    """Add the ``fl_date`` in ``line_text`` and its faults: ``wrong_width``, ``bad_date``, the leftmost ``bad_number``.
 
-    Only malformed lines are read a second time, as text, to tell an empty field from an invalid one.
+    A line that is not plain is parsed twice, typed and as text, to tell an empty field from an invalid one.
     """
 
     def is_invalid(name: str) -> str:
         return f"as_text.{name} IS NOT NULL AND {name} IS NULL"
 
+    plain_date = F.when(F.col("line_text").rlike(_PLAIN_LINE), F.substring("line_text", 1, 10).try_cast("date"))
+    typed, as_text = (F.when(F.isnull("plain_date"), _parse(form)) for form in (_FIELDS, dict.fromkeys(_FIELDS, STRING)))
+    parsed = (
+        lines.withColumn("plain_date", _evaluated_once(plain_date))
+        .withColumn("typed", _evaluated_once(typed))
+        .withColumn("as_text", _evaluated_once(as_text))
+        .select(*lines.columns, "plain_date", "as_text", "typed.*")
+    )
     bad_numbers = " ".join(f"WHEN {is_invalid(name)} THEN '{name}'" for name in NUMBER_FIELDS)
-    as_text = F.when(F.col("is_malformed"), _parse(dict.fromkeys(_FIELDS, STRING)))
-    return parsed.select("*", F.explode(F.array(as_text)).alias("as_text")).selectExpr(
-        *parsed.columns,
+    return valid_values(parsed, *lines.columns, "plain_date", "as_text").selectExpr(
+        *lines.columns,
+        "coalesce(plain_date, fl_date) AS fl_date",
         "as_text.misfit IS NOT NULL AS wrong_width",
         f"{is_invalid('fl_date')} AS bad_date",
-        f"CASE {bad_numbers} END AS bad_number",
+        f"CASE WHEN as_text IS NULL THEN NULL {bad_numbers} END AS bad_number",
     )
 
 
+def _evaluated_once(value: Column) -> Column:
+    """``value`` as a generator of one row, which the optimizer cannot copy into every expression that uses it."""
+    return F.explode(F.array(value))
+
+
 def _parse(fields: dict[str, DataType]) -> Column:
     """``line_text`` as a struct. ``misfit`` is filled if there are not 28 fields, or if one does not convert."""
     layout = ", ".join(f"{name} {data_type.simpleString()}" for name, data_type in fields.items())

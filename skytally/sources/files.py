@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,6 +50,19 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location).close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write a small text file, such as a list of file names."""
+    filesystem, location = hadoop_path(spark, path)
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").write(filesystem, location, "\n".join(lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """Read what :func:`write_lines` wrote."""
+    filesystem, location = hadoop_path(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
 def move(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
     """Rename a file within one file system. An existing target is an error unless ``replace`` is set."""
     filesystem, source_location = hadoop_path(spark, source)

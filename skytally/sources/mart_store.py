@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators.marts import Mart
+from skytally.operators.marts import ALL_MARTS, Mart
 from skytally.sources import files
+from skytally.sources.scratch import kept_in_memory
 from skytally.sources.year_table import YearTable
 
 
@@ -24,3 +28,12 @@ def read_mart(spark: SparkSession, folder: str, mart: Mart) -> DataFrame:
     if files.exists(spark, exported):
         return spark.read.schema(mart.schema).parquet(exported)
     return mart_table(spark, folder, mart).read()
+
+
+@contextmanager
+def marts_in_memory(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Within the block each mart of ``folder`` is loaded once, however many questions are asked of it."""
+    with ExitStack() as cached:
+        for mart in ALL_MARTS:
+            cached.enter_context(kept_in_memory(read_mart(spark, folder, mart)))
+        yield

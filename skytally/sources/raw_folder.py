@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.sources import csv_format, files
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import ScratchFolder
 
 _READ_OPTIONS = {**csv_format.DIALECT, "header": True, "recursiveFileLookup": True}
 
@@ -52,21 +52,22 @@ def stream_years(spark: SparkSession, raw_dir: str, files_per_batch: int | None
     return csv_format.valid_values(reader.csv(raw_dir), _year_of_file(), file_path)
 
 
-def read_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+def read_lines(raw_dir: str, scratch: ScratchFolder) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of every line of the year files.
 
-    Lines are stored with their position in the split they were read from, then shifted by the lines
-    of the file's earlier splits, so no file has to be sorted or to pass through one task.
+    Lines are stored in ``scratch`` with their position in the split they were read from, then shifted by
+    the lines of the file's earlier splits, so no file has to be sorted or to pass through one task.
     """
+    spark = scratch.spark
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=csv_format.YEAR_FILE_GLOB)
-    lines = materialize(
+    lines = scratch.store(
+        "lines",
         reader.text(raw_dir).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         ),
-        "raw-lines",
     )
     lines_before = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split")) - F.col("n_lines")
     splits = (
@@ -79,6 +80,6 @@ def read_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
             (lines_before + 1 - F.col("first_position")).alias("shift"),
         )
     )
-    return lines.join(materialize(splits, "raw-splits"), ["uri", "split"]).select(
+    return lines.join(scratch.store("splits", splits), ["uri", "split"]).select(
         "file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )

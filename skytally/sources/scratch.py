@@ -1,9 +1,11 @@
-"""Working folders on storage that every executor can reach."""
+"""Intermediate results: in working folders that every executor can reach, or in memory."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +65,13 @@ class ScratchFolder:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """:meth:`ScratchFolder.store` in a folder of its own, which stays."""
     return ScratchFolder(rows.sparkSession, purpose).store("rows", rows)
+
+
+@contextmanager
+def kept_in_memory(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the block. They keep their lineage, so what a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -5,24 +5,14 @@ A table has one writer at a time. Any Parquet reader can read it.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.sources import files, schemas
-from skytally.sources.scratch import ScratchFolder
-
-log = logging.getLogger(__name__)
-
-_REWRITE_FOLDER = "_rewrite"
-_READY, _PUBLISHED, _FINISHED = "_READY", "_PUBLISHED", "_FINISHED"
-
-
-class VerificationError(RuntimeError):
-    """What is stored differs from what was written."""
+from skytally.sources import files
+from skytally.sources.two_step import TwoStepChange
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,12 +31,16 @@ class YearTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._rewrite = TwoStepChange(spark, path, "rewrite", self._publish_years)
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The whole table, or only the folders of ``years``."""
         rows = read_stored(self.spark, self.path, self.schema)
         return rows if years is None else rows.where(F.col("year").isin(*years))
 
+    def year_folder(self, year: int) -> str:
+        return f"{self.path}/year={year:d}"
+
     def stored_years(self) -> set[int]:
         """The years that have a folder, whatever is in it."""
         names = files.visible_names(self.spark, self.path)
@@ -74,40 +68,26 @@ class YearTable:
             self._swap_in(rows, years)
 
     def rewrite_years(self, rows: DataFrame, years: Collection[int]) -> None:
-        """Like :meth:`replace_years`, for ``rows`` that are derived from the table itself.
-
-        A stop in the middle of the swap could lose the only copy of a year, so the new content is
-        first written in full beside the table, from where :meth:`recover` can finish the job.
-        """
+        """Like :meth:`replace_years`, for ``rows`` that are derived from the table itself."""
         if self.stored_years().isdisjoint(years):
             self.replace_years(rows, years)
-            return
-        folder = ScratchFolder(self.spark, _REWRITE_FOLDER, parent=self.path)
-        try:
-            YearTable(self.spark, folder / "rows", self.schema).replace_years(rows, years)
-        except Exception:
-            folder.remove()
-            raise
-        files.touch(self.spark, folder / _READY)
-        self._publish(folder.path)
-        folder.remove()
+        else:
+            self._rewrite.run(lambda folder: self._prepared_in(folder).replace_years(rows, years))
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped during its swap. Call this before reading rows to rewrite."""
-        for name in files.child_names(self.spark, self.path):
-            folder = f"{self.path}/{name}"
-            if name.startswith(_REWRITE_FOLDER) and files.exists(self.spark, f"{folder}/{_READY}"):
-                self._publish(folder)
-                log.warning("finished an interrupted rewrite; %s is no longer needed", folder)
+        """Finish a change that was stopped while it was published. Call this before reading rows to rewrite."""
+        self._rewrite.finish_pending()
 
     def empty_year(self, year: int) -> None:
         """Replace the content of a year with no rows."""
-        self._no_rows().drop("year").write.mode("overwrite").parquet(self._year_folder(year))
+        self._no_rows().drop("year").write.mode("overwrite").parquet(self.year_folder(year))
+
+    def _prepared_in(self, folder: str) -> YearTable:
+        return YearTable(self.spark, f"{folder}/rows", self.schema)
 
-    def _publish(self, folder: str) -> None:
-        prepared = YearTable(self.spark, f"{folder}/rows", self.schema)
+    def _publish_years(self, folder: str) -> None:
+        prepared = self._prepared_in(folder)
         self._swap_in(prepared.read(), prepared.stored_years())
-        files.move(self.spark, f"{folder}/{_READY}", f"{folder}/{_PUBLISHED}")
 
     def _swap_in(self, rows: DataFrame, years: Collection[int]) -> dict[int, int]:
         """Overwrite ``years`` and return how many rows were written to each."""
@@ -121,46 +101,15 @@ class YearTable:
                 self.empty_year(year)
         return written
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str):
-        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
-            raise RuntimeError(f"{self.path} is written by a stream, whose readers would not see this change")
+    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+        self._refuse_if_streamed()
         writer = rows.selectExpr(*self.schema.names).write.mode("overwrite").partitionBy("year")
         return writer.option("partitionOverwriteMode", overwrite_mode)
 
-    def _year_folder(self, year: int) -> str:
-        return f"{self.path}/year={year:d}"
+    def _refuse_if_streamed(self) -> None:
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise RuntimeError(f"{self.path} is written by a stream, whose readers would not see this change")
 
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
         return self.spark.range(0).selectExpr(*nulls)
-
-
-class FlightTable(YearTable):
-    """The stored flights. A year is finished once it carries a marker, which it gets after verification.
-
-    The marker lies inside the year's folder, so it goes whenever the year's content is replaced.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.FLIGHTS)
-
-    def finished_years(self) -> set[int]:
-        return {year for year in self.stored_years() if files.exists(self.spark, self._marker(year))}
-
-    def overwrite(self, rows: DataFrame) -> None:
-        super().overwrite(rows)
-        for year in self.stored_years():
-            files.touch(self.spark, self._marker(year))
-
-    def _swap_in(self, rows: DataFrame, years: Collection[int]) -> dict[int, int]:
-        written = super()._swap_in(rows, years)
-        stored = self.row_counts(years)
-        for year in sorted(years):
-            if stored[year] != written[year]:
-                raise VerificationError(f"wrote {written[year]} flights of {year}, but {stored[year]} are stored")
-            files.touch(self.spark, self._marker(year))
-            log.info("year %d: %d flights stored and verified", year, stored[year])
-        return written
-
-    def _marker(self, year: int) -> str:
-        return f"{self._year_folder(year)}/{_FINISHED}"

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skytally.functions.flight import all_present
 from skytally.operators.revisions import winning_corrections
-from skytally.sources.schemas import CORRECTION_COLUMNS, INT, schema_of
+from skytally.sources.schemas import CORRECTION_COLUMNS, FLIGHT_KEY, INT, schema_of
 from skytally.streaming.runner import merge_batch, start_batches
 
 LATEST_CORRECTIONS = schema_of({**CORRECTION_COLUMNS, "reported_year": INT})
@@ -18,17 +19,16 @@ def maintain_latest_corrections(
 ) -> StreamingQuery:
     """Keep one row per corrected flight. A withdrawal keeps its row, so that an older correction cannot undo it.
 
-    The table itself is the state: a batch's winners compete with the stored ones. It is partitioned by
+    The table itself is the state: new corrections compete with the stored winners. It is partitioned by
     the year of ``fl_date``, which all corrections of a flight share; a correction's own year is kept
     as ``reported_year``.
     """
 
+    def upsert(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return winning_corrections(stored.unionByName(arrived)).hint("rebalance", "year")
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        winners = winning_corrections(batch).withColumnRenamed("year", "reported_year")
-        merge_batch(
-            winners.withColumn("year", F.year("fl_date")),
-            table_dir,
-            lambda stored, arrived: winning_corrections(stored.unionByName(arrived)),
-        )
+        named = batch.where(all_present(*FLIGHT_KEY)).withColumnRenamed("year", "reported_year")
+        merge_batch(named.withColumn("year", F.year("fl_date")), table_dir, upsert)
 
     return start_batches(corrections, "append", store, table_dir, checkpoint_dir, every)

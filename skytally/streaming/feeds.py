@@ -23,7 +23,8 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
 def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to fill a streaming job with history.
 
-    A table with enough files is streamed where it lies. One with fewer is first split into a copy.
+    A table with enough files is streamed where it lies. One with fewer is first split into a copy,
+    which holds only the columns of ``schema``.
     """
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:

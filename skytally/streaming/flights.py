@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,11 +12,12 @@ from skytally.functions.flight import all_present, is_cancelled
 from skytally.functions.numeric import percentage
 from skytally.operators import recommendation
 from skytally.operators.marts import ROUTE_CARRIER_STATS, Mart
-from skytally.operators.skew import drop_repeats
 from skytally.settings import DEFAULT_WEIGHTS, MIN_ROUTE_CARRIER_FLIGHTS, RiskWeights
 from skytally.sources.mart_store import mart_table
 from skytally.sources.schemas import BIGINT, DATE, DOUBLE, INT, REPORTED_COLUMNS, ROUTE_CARRIER, STRING, schema_of
-from skytally.streaming.runner import STATE_ON_DISK, start_batches, upsert_batch
+from skytally.sources.year_table import YearTable
+from skytally.streaming.ledger import record_batch
+from skytally.streaming.runner import merge_batch, start_batches
 
 BEST_CARRIERS = schema_of(
     {"origin": STRING, "dest": STRING, "op_carrier": STRING, "n_flights": BIGINT, "risk_score": DOUBLE}
@@ -39,9 +42,15 @@ def maintain_mart(
     The state holds each group's totals, and a batch stores the new totals of the groups it changed.
     """
     table_dir = mart_table(flights.sparkSession, results_dir, mart).path
+    same_group = " AND ".join(f"stored.{key} <=> changed.{key}" for key in mart.keys)
+
+    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        unchanged = stored.alias("stored").join(changed.alias("changed"), F.expr(same_group), "left_anti")
+        # Spark does not merge small partitions in a stream with state, so ask for one file per year.
+        return unchanged.unionByName(changed).repartition("year")
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        upsert_batch(changed, table_dir, mart.keys)
+        merge_batch(changed, table_dir, upsert)
 
     return start_batches(mart.of(flights), "update", store, table_dir, checkpoint_dir, every)
 
@@ -57,14 +66,14 @@ def maintain_best_carriers(
     """Keep a table of each route's safest carrier over all years.
 
     A winner can be displaced by a carrier that had no new flights, so every batch ranks all the totals
-    in the state. They grow with routes, carriers and years, not with flights.
+    in the state. They grow with routes and carriers, not with flights.
     """
 
     def store(stats: DataFrame, batch_id: int) -> None:
         best = recommendation.safest_per_route(recommendation.candidates(stats, None, min_flights, weights))
         best.select(*BEST_CARRIERS.names).write.mode("overwrite").parquet(table_dir)
 
-    stats = ROUTE_CARRIER_STATS.of(flights.where(all_present(*ROUTE_CARRIER)))
+    stats = replace(ROUTE_CARRIER_STATS, keys=tuple(ROUTE_CARRIER)).of(flights.where(all_present(*ROUTE_CARRIER)))
     return start_batches(stats, "complete", store, table_dir, checkpoint_dir, every)
 
 
@@ -74,22 +83,28 @@ def maintain_weekly_cancellations(
     """Keep each airport's cancellations per Monday-to-Sunday week, partitioned by the year of that Monday.
 
     A row that is sent again counts once, even under another ``year``. To know that at any later time,
-    the state keeps a 128-bit fingerprint of every row within its airport and day.
+    the stream's ledger keeps a 128-bit fingerprint of every row within its airport and week. The years
+    that a batch touches are counted again from the ledger, which revises the weeks of late rows.
     """
 
-    def store(weeks: DataFrame, batch_id: int) -> None:
-        upsert_batch(weeks, table_dir, ["origin", "week_start"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        seen = record_batch(batch, batch_id, checkpoint_dir, ["high", "low", "origin", "week_start"], "week_start")
+        weeks = (
+            seen.rows.groupBy("year", "origin", "week_start")
+            .agg(F.count("*").alias("n_flights"), F.count_if("is_cancelled").alias("n_cancelled"))
+            .withColumn("pct_cancelled", percentage("n_cancelled", "n_flights"))
+            .hint("rebalance", "year")
+        )
+        YearTable(batch.sparkSession, table_dir, WEEKLY_CANCELLATIONS).replace_years(weeks, seen.years)
 
     fingerprinted = flights.where(all_present("origin", "fl_date")).select(
-        "origin", "fl_date", "cancelled", _fingerprint(1).alias("high"), _fingerprint(2).alias("low")
-    )
-    weeks = (
-        drop_repeats(fingerprinted, ["origin", "fl_date", "high", "low"])
-        .groupBy("origin", F.trunc("fl_date", "week").alias("week_start"))
-        .agg(F.count("*").alias("n_flights"), F.count_if(is_cancelled()).alias("n_cancelled"))
-        .withColumns({"pct_cancelled": percentage("n_cancelled", "n_flights"), "year": F.year("week_start")})
+        "origin",
+        F.trunc("fl_date", "week").alias("week_start"),
+        is_cancelled().alias("is_cancelled"),
+        _fingerprint(1).alias("high"),
+        _fingerprint(2).alias("low"),
     )
-    return start_batches(weeks, "update", store, table_dir, checkpoint_dir, every, STATE_ON_DISK)
+    return start_batches(fingerprinted, "append", store, table_dir, checkpoint_dir, every)
 
 
 def _fingerprint(seed: int) -> Column:

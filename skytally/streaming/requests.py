@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators.marts import ROUTE_CARRIER_STATS
 from skytally.operators.requests import answer_requests
-from skytally.operators.skew import drop_repeats
 from skytally.sources.mart_store import read_mart
 from skytally.sources.schemas import BIGINT, DOUBLE, STRING, schema_of
-from skytally.streaming.runner import STATE_ON_DISK, start_batches
+from skytally.streaming.ledger import record_batch
+from skytally.streaming.runner import start_batches
 
 ANSWERS = schema_of({"request_id": BIGINT, "n_candidates": BIGINT, "op_carrier": STRING, "risk_score": DOUBLE})
 
@@ -20,17 +21,14 @@ def answer_arriving_requests(
 ) -> StreamingQuery:
     """Append one answer per request id, from the stored marts as they are when the request arrives.
 
-    The state remembers every id, so a retry is dropped however late it comes. Each batch has its own
+    A retry, which repeats the whole request, is dropped however late it comes. Each batch has its own
     partition ``batch=<id>``, so a batch that is replayed after a stop replaces its own answers.
     """
 
-    def store(fresh: DataFrame, batch_id: int) -> None:
-        stats = read_mart(fresh.sparkSession, marts_dir, ROUTE_CARRIER_STATS)
-        fresh.persist()
-        try:
-            answer_requests(fresh, stats).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
-        finally:
-            fresh.unpersist()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        first_tries = record_batch(batch, batch_id, checkpoint_dir, ["request_id"], "utc_day").new
+        stats = read_mart(batch.sparkSession, marts_dir, ROUTE_CARRIER_STATS)
+        answer_requests(first_tries, stats).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
-    first_tries = drop_repeats(requests, ["request_id"])
-    return start_batches(first_tries, "append", store, table_dir, checkpoint_dir, every, STATE_ON_DISK)
+    utc_day = F.expr("date_from_unix_date(int(coalesce(unix_seconds(requested_at), 0) div 86400))")
+    return start_batches(requests.withColumn("utc_day", utc_day), "append", store, table_dir, checkpoint_dir, every)

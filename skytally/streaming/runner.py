@@ -2,25 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally.sources import files
+from skytally.sources.scratch import kept_in_memory
 from skytally.sources.year_table import YearTable, distinct_years
 
-# State with an entry per flight or request outgrows the heap, so it is kept on the executors' disks.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def checkpointed(rows: DataFrame, checkpoint_dir: str, every: str | None) -> DataStreamWriter:
     """A writer that runs at intervals such as ``"5 minutes"``, or with ``None`` takes what is there and stops."""
@@ -35,52 +25,16 @@ def start_batches(
     table_dir: str,
     checkpoint_dir: str,
     every: str | None,
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start handing the batches of ``rows`` to ``write_batch``. ``settings`` hold for this query only.
-
-    The table exists, empty, even before the first batch.
-    """
+    """Start handing the batches of ``rows`` to ``write_batch``. The table exists, empty, even before the first."""
     files.make_folder(rows.sparkSession, table_dir)
-    with _session_settings(rows.sparkSession, settings or {}):
-        return checkpointed(rows, checkpoint_dir, every).outputMode(mode).foreachBatch(write_batch).start()
+    return checkpointed(rows, checkpoint_dir, every).outputMode(mode).foreachBatch(write_batch).start()
 
 
 def merge_batch(batch: DataFrame, table_dir: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Rewrite the years that ``batch`` touches as ``merge(stored rows, batch)``, which must be idempotent."""
     table = YearTable(batch.sparkSession, table_dir, batch.schema)
     table.recover()
-    batch.persist()
-    try:
+    with kept_in_memory(batch):
         years = distinct_years(batch)
-        is_new = table.stored_years().isdisjoint(years)
-        rows = batch if is_new else merge(table.read(years), batch)
-        table.rewrite_years(rows.hint("rebalance", "year"), years)
-    finally:
-        batch.unpersist()
-
-
-def upsert_batch(batch: DataFrame, table_dir: str, keys: Sequence[str]) -> None:
-    """Put the rows of ``batch`` in place of the stored rows with the same keys. Null keys match each other."""
-    same_key = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in keys))
-
-    def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.alias("stored").join(changed.alias("changed"), same_key, "left_anti").unionByName(changed)
-
-    merge_batch(batch, table_dir, replace)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back right afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        table.rewrite_years(merge(table.read(years), batch), years)
