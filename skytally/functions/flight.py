@@ -42,5 +42,6 @@ def distance_bucket() -> Column:
 
 def clock_hour(hhmm: str) -> Column:
     """The hour, 0 to 23, of a local time written as hhmm with midnight as 2400; null if it is no such time."""
-    valid = f"{hhmm} BETWEEN 0 AND 2400 AND {hhmm} = int({hhmm}) AND int({hhmm}) % 100 < 60"
-    return F.expr(f"IF({valid}, int({hhmm} / 100) % 24, NULL)")
+    hour = f"IF({hhmm} = int({hhmm}) AND int({hhmm}) % 100 < 60, int({hhmm} / 100) % 24, NULL)"
+    # The range has a condition of its own, since casting a huge number to int is an error.
+    return F.expr(f"IF({hhmm} BETWEEN 0 AND 2400, {hour}, NULL)")

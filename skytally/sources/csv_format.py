@@ -91,11 +91,11 @@ def with_faults(lines: DataFrame) -> DataFrame:
         return f"as_text.{name} IS NOT NULL AND {name} IS NULL"
 
     plain_date = F.when(F.col("line_text").rlike(_PLAIN_LINE), F.substring("line_text", 1, 10).try_cast("date"))
-    typed, as_text = (F.when(F.isnull("plain_date"), _parse(form)) for form in (_FIELDS, dict.fromkeys(_FIELDS, STRING)))
+    not_plain = F.isnull("plain_date")
     parsed = (
         lines.withColumn("plain_date", _evaluated_once(plain_date))
-        .withColumn("typed", _evaluated_once(typed))
-        .withColumn("as_text", _evaluated_once(as_text))
+        .withColumn("typed", _evaluated_once(F.when(not_plain, _parse(_FIELDS))))
+        .withColumn("as_text", _evaluated_once(F.when(not_plain, _parse(dict.fromkeys(_FIELDS, STRING)))))
         .select(*lines.columns, "plain_date", "as_text", "typed.*")
     )
     bad_numbers = " ".join(f"WHEN {is_invalid(name)} THEN '{name}'" for name in NUMBER_FIELDS)
