@@ -24,10 +24,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """``result`` has the columns, types and rows of ``sql``, which must have rows for that to mean anything."""
     expected = connect(data_dir).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows
+    assert_same_rows(result, rows)
 
 
 def assert_same_rows(actual, expected) -> None:
