@@ -4,23 +4,21 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import Model
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import all_present
-from skytally.models.effects import fit_effects
+from skytally.models.effects import MAX_DIRECT_EFFECTS, fit_effects
 from skytally.operators.marts import ROUTE_CARRIER_STATS
 from skytally.sources.scratch import materialize
 
 FACTORS = ["op_carrier", "origin", "dest"]
 PENALTY = 50.0
 
-# Spark solves the normal equations directly up to this many features.
-MAX_DIRECT_LEVELS = 4096
 
-
-def delay_effects(stats: DataFrame, penalty: float = PENALTY, max_direct_levels: int = MAX_DIRECT_LEVELS) -> DataFrame:
+def delay_effects(stats: DataFrame, penalty: float = PENALTY, max_direct: int = MAX_DIRECT_EFFECTS) -> DataFrame:
     """Per carrier, origin and destination its effect in minutes, over all years of ``route_carrier_stats``.
 
     A flight's delay is fitted as a free base plus its three effects, minimising the squared errors
@@ -38,8 +36,8 @@ def delay_effects(stats: DataFrame, penalty: float = PENALTY, max_direct_levels:
         return codes.withColumn("effect_minutes", F.lit(0.0))
     squares = cells.agg(F.sum(F.col("weight") * (F.col("label") - mean) ** 2)).first()[0]
 
-    def ridge(n_effects: int) -> LinearRegression:
-        direct = n_effects <= max_direct_levels
+    def fit_ridge(encoded: DataFrame, n_effects: int) -> Model:
+        direct = n_effects <= max_direct
         # Spark minimises the mean squared error and divides regParam by the labels' standard deviation:
         # that of the population in the direct solver, the unbiased one in the iterative solver.
         deviation = math.sqrt(squares / (total if direct else total - squared_weights / total))
@@ -50,7 +48,7 @@ def delay_effects(stats: DataFrame, penalty: float = PENALTY, max_direct_levels:
             solver="normal" if direct else "l-bfgs",
             tol=1e-15,
             maxIter=5000,
-        )
+        ).fit(encoded)
 
-    effects = fit_effects(cells, FACTORS, ridge)
+    effects = fit_effects(cells, FACTORS, fit_ridge)
     return codes.join(effects, ["factor", "code"]).withColumnRenamed("effect", "effect_minutes")

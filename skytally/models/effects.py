@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.ml import Estimator
+from pyspark.ml import Model
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.sources.schemas import DOUBLE, STRING, schema_of
+from skytally.sources.scratch import kept_in_memory
 
 EFFECTS = schema_of({"factor": STRING, "code": STRING, "effect": DOUBLE})
 BASE = "base"
 
+# Spark solves the normal equations directly for up to this many effects.
+MAX_DIRECT_EFFECTS = 4096
 _NO_LIMIT = 2**31 - 1
 
 
-def fit_effects(cells: DataFrame, factors: Sequence[str], regression: Callable[[int], Estimator]) -> DataFrame:
+def fit_effects(cells: DataFrame, factors: Sequence[str], fit: Callable[[DataFrame, int], Model]) -> DataFrame:
     """The ``EFFECTS`` that explain the ``label`` of ``cells``, each of which counts by its ``weight``.
 
-    ``regression`` makes the linear estimator, given the number of effects. A null is a code too.
+    ``fit`` gives the linear model for the cells with their ``features``, whose number it is told.
+    A null is a code too.
     """
     levels = F.array(*(F.concat_ws("=", F.lit(factor), factor) for factor in factors))
     rows = cells.select(levels.alias("levels"), "label", "weight")
     encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_NO_LIMIT).fit(rows)
-    parts = [level.partition("=") for level in [*encoder.vocabulary, BASE]]
-    model = regression(len(parts) - 1).fit(encoder.transform(rows))
-    columns = [
-        [factor for factor, _, _ in parts],
-        pa.array([code if has_code else None for _, has_code, code in parts], pa.string()),
-        [*model.coefficients.toArray().tolist(), model.intercept],
-    ]
-    return cells.sparkSession.createDataFrame(pa.table(columns, EFFECTS.names))
+    names = [level.partition("=") for level in encoder.vocabulary]
+    codes = [(factor, code if has_code else None) for factor, has_code, code in names]
+    with kept_in_memory(encoder.transform(rows).drop("levels")) as encoded:
+        model = fit(encoded, len(codes))
+    return effects_table(cells.sparkSession, model.intercept, dict(zip(codes, model.coefficients.toArray())))
+
+
+def effects_table(spark: SparkSession, base: float, effects: Mapping[tuple[str, str | None], float]) -> DataFrame:
+    """The base and the effect of each factor and code, as ``EFFECTS``."""
+    factors, codes = zip((BASE, None), *effects)
+    columns = [pa.array(factors), pa.array(codes, pa.string()), pa.array([base, *effects.values()])]
+    return spark.createDataFrame(pa.table(columns, EFFECTS.names))
 
 
 def with_summed_effects(rows: DataFrame, effects: DataFrame, factors: Sequence[str], name: str) -> DataFrame:

@@ -7,20 +7,24 @@ all factors are trained on as one weighted row, so the cost of fitting stops gro
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import clock_hour, delayed
-from skytally.models.effects import EFFECTS, fit_effects, with_summed_effects
+from skytally.models.effects import EFFECTS, MAX_DIRECT_EFFECTS, effects_table, fit_effects, with_summed_effects
 from skytally.sources.scratch import ScratchFolder
 
+log = logging.getLogger(__name__)
+
 SHORTEST_PREDICTED_MINUTES = 1.0
+_MAX_NEWTON_STEPS = 15
 
 
 @dataclass(frozen=True)
@@ -59,22 +63,16 @@ TAXI_OUT = Outcome(
 OUTCOMES = {"late-arrival": LATE_ARRIVAL, "cancellation": CANCELLATION, "taxi-out": TAXI_OUT}
 
 
-def train(outcome: Outcome, flights: DataFrame, model_dir: str) -> None:
+def train(outcome: Outcome, flights: DataFrame, model_dir: str, max_direct: int = MAX_DIRECT_EFFECTS) -> None:
     """Learn the outcome from ``flights`` and store its table of effects in ``model_dir``, which must be new."""
     labelled = _with_timetable_factors(flights).select(*outcome.factors, outcome.label().alias("value"))
-    # A logistic fit takes the flights with and without the event apart; a linear one needs only their mean.
-    cell = [*outcome.factors, "value"] if outcome.is_event else outcome.factors
+    cells = (
+        labelled.where("value IS NOT NULL")
+        .groupBy(*outcome.factors)
+        .agg(F.avg("value").alias("label"), F.count("*").alias("weight"))
+    )
     with ScratchFolder(flights.sparkSession, "training") as scratch:
-        cells = scratch.store(
-            "cells",
-            labelled.where("value IS NOT NULL")
-            .groupBy(*cell)
-            .agg(F.avg("value").alias("label"), F.count("*").alias("weight")),
-        )
-        n_flights = cells.agg(F.sum("weight")).first()[0]
-        if not n_flights:
-            raise ValueError(f"no flight to learn {outcome.prediction} from")
-        effects = fit_effects(cells, outcome.factors, lambda n_effects: _regression(outcome, n_flights))
+        effects = _fitted_effects(outcome, scratch.store("cells", cells), max_direct)
     effects.coalesce(1).write.parquet(model_dir)
 
 
@@ -92,6 +90,26 @@ def _with_timetable_factors(flights: DataFrame) -> DataFrame:
     )
 
 
-def _regression(outcome: Outcome, n_flights: int) -> Estimator:
-    common = {"weightCol": "weight", "regParam": outcome.shrinkage / n_flights, "standardization": False}
-    return LogisticRegression(family="binomial", tol=1e-5, **common) if outcome.is_event else LinearRegression(**common)
+def _fitted_effects(outcome: Outcome, cells: DataFrame, max_direct: int) -> DataFrame:
+    n_flights, mean = cells.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
+    if not n_flights:
+        log.warning("no flight to learn %s from: the model will say the same of every flight", outcome.prediction)
+        return effects_table(cells.sparkSession, base=0.0, effects={})
+    penalty = outcome.shrinkage / n_flights
+
+    def fit_minutes(encoded: DataFrame, n_effects: int) -> Model:
+        return LinearRegression(weightCol="weight", regParam=penalty, standardization=False).fit(encoded)
+
+    def fit_chances(encoded: DataFrame, n_effects: int) -> Model:
+        """Newton's method needs a tenth of the passes, but only the search after it is sure to settle."""
+        if n_effects <= max_direct and 0 < mean < 1:
+            # This solver weighs the penalty against the variance of the event.
+            newton = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-3)
+            model = newton.setRegParam(penalty / (mean * (1 - mean))).setMaxIter(_MAX_NEWTON_STEPS).fit(encoded)
+            if model.summary.numIterations < _MAX_NEWTON_STEPS:
+                return model
+        with_and_without = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+        search = LogisticRegression(family="binomial", weightCol="weight", regParam=penalty, standardization=False)
+        return search.fit(encoded.selectExpr("features", with_and_without).where("weight > 0"))
+
+    return fit_effects(cells, outcome.factors, fit_chances if outcome.is_event else fit_minutes)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import all_present
-from skytally.session import shuffle_partitions
+from skytally.session import one_task_per_core
 from skytally.sources.schemas import ROUTE
 from skytally.sources.scratch import ScratchFolder
 
@@ -61,7 +61,7 @@ def _label_each_day(links: DataFrame) -> DataFrame:
         )
 
     return (
-        links.repartition(shuffle_partitions(links.sparkSession), "fl_date")
+        links.repartition(one_task_per_core(links.sparkSession), "fl_date")
         .groupBy("fl_date")
         .applyInArrow(label_day, "fl_date DATE, airport STRING, component STRING, component_size BIGINT")
     )

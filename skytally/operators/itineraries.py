@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skytally.functions import risk
 from skytally.functions.flight import all_present
 from skytally.operators.skew import salted_join
-from skytally.session import shuffle_partitions
+from skytally.session import one_task_per_core
 from skytally.sources.schemas import ROUTE, ROUTE_CARRIER
 from skytally.sources.scratch import ScratchFolder, materialize
 
@@ -41,7 +41,7 @@ def one_stop_trips(route_candidates: DataFrame) -> DataFrame:
     onward = legs.toDF("via", "dest", "op_carrier", "second_risk")
     safest = F.min_by(F.struct("via", "op_carrier", "total_risk"), risk.safest_first("total_risk", "via", "op_carrier"))
     return (
-        salted_join(inbound, onward, ["via", "op_carrier"], spread_by="origin")
+        salted_join(inbound, onward, ["via", "op_carrier"], spread_by="origin", fans_out=True)
         .where(F.col("origin") != F.col("dest"))
         .join(legs.select(*ROUTE), ROUTE, "left_anti")
         .withColumn("total_risk", F.col("first_risk") + F.col("second_risk"))
@@ -96,7 +96,7 @@ def _search_per_origin(legs: DataFrame) -> DataFrame:
                 }
             )
 
-    origins = legs.select("origin").repartition(shuffle_partitions(spark), "origin").distinct()
+    origins = legs.select("origin").repartition(one_task_per_core(spark), "origin").distinct()
     return origins.mapInArrow(search, _ITINERARY_COLUMNS)
 
 
@@ -111,7 +111,7 @@ def _extend_by_joins(legs: DataFrame, scratch: ScratchFolder) -> DataFrame:
         if frontier.isEmpty():
             break
         extended = (
-            salted_join(frontier, onward, ["dest"], spread_by="origin")
+            salted_join(frontier, onward, ["dest"], spread_by="origin", fans_out=True)
             .where("NOT array_contains(stops, stop)")
             .selectExpr("origin", "stop", f"{n_legs}", "total_risk + cost", "true", "array_append(stops, stop)")
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skytally.functions import risk
 from skytally.functions.flight import all_present
 from skytally.functions.numeric import COMPARED_DECIMALS
-from skytally.session import shuffle_partitions
+from skytally.session import one_task_per_core
 from skytally.settings import RiskWeights
 from skytally.sources.schemas import ROUTE
 
@@ -39,9 +39,14 @@ def weight_sensitivity(
         def wins(rivals: list[dict]) -> np.ndarray:
             if len(rivals) == 1:
                 return np.array([n_settings])
-            risks = [w_delay * r["p_delayed"] + w_cancel * r["p_cancelled"] + w_average * r["lateness"] for r in rivals]
-            # Rivals come in order of their codes, and argmin takes the first of equals.
-            return np.bincount(np.round(risks, COMPARED_DECIMALS).argmin(axis=0).ravel(), minlength=len(rivals))
+            lowest, winner = np.full(n_settings, np.inf), np.zeros(n_settings, int)
+            for position, rival in enumerate(rivals):
+                risks = w_delay * rival["p_delayed"] + w_cancel * rival["p_cancelled"] + w_average * rival["lateness"]
+                risks = risks.ravel().round(COMPARED_DECIMALS)
+                # Rivals come in order of their codes, so a tie stays with the earlier one.
+                winner[risks < lowest] = position
+                np.minimum(lowest, risks, out=lowest)
+            return np.bincount(winner, minlength=len(rivals))
 
         for batch in batches:
             counted = [wins(rivals) for rivals in batch["rivals"].to_pylist()]
@@ -50,7 +55,7 @@ def weight_sensitivity(
     rival = F.struct("op_carrier", "p_delayed", "p_cancelled", risk.lateness(F.col("avg_arr_delay")).alias("lateness"))
     routes = (
         route_candidates.where(all_present("risk_score"))
-        .repartition(shuffle_partitions(route_candidates.sparkSession), *ROUTE)
+        .repartition(one_task_per_core(route_candidates.sparkSession), *ROUTE)
         .groupBy(*ROUTE)
         .agg(F.sort_array(F.collect_list(rival)).alias("rivals"))
     )

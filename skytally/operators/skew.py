@@ -11,18 +11,21 @@ from skytally.session import shuffle_partitions
 from skytally.sources.scratch import materialize
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str = "inner", fans_out: bool = False
+) -> DataFrame:
     """An inner or left join in which the ``rows`` of one key are spread over all tasks by ``spread_by``.
 
-    A ``lookup`` row is copied only for the salts that its key really has, so rare keys cost nothing extra.
+    A ``lookup`` row is copied only for the salts that its key really has, so rare keys cost nothing
+    extra. Spark sizes tasks by a join's input; one that ``fans_out`` to far more rows keeps all its tasks.
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
     salted_keys = [*keys, "salt"]
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_tasks)))
     copies = salted.select(*salted_keys).distinct().join(lookup, keys)
-    # Left to itself, Spark sizes the tasks by the join's input, which can be far smaller than its output.
-    left, right = (side.repartition(n_tasks, *salted_keys) for side in (salted, copies))
-    return left.join(right, salted_keys, how).drop("salt")
+    if fans_out:
+        salted, copies = (side.repartition(n_tasks, *salted_keys) for side in (salted, copies))
+    return salted.join(copies, salted_keys, how).drop("salt")
 
 
 def with_running_total(rows: DataFrame, group: Sequence[str], order_by: str, value: str) -> DataFrame:

@@ -53,7 +53,7 @@ def ingest_pending_years(
     longer needed.
     """
     table = FlightTable(spark, table_dir)
-    table.recover()
+    table.open_for_change()
     finished = table.finished_years()
     delivered = raw_folder.bytes_per_year(spark, raw_dir)
     _clear_leftovers(table, table.stored_years() - finished - set(delivered), discard_leftovers)

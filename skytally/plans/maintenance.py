@@ -28,7 +28,7 @@ def merge_corrections(corrections: DataFrame, table_dir: str, rejected_dir: str)
     """
     spark = corrections.sparkSession
     table = FlightTable(spark, table_dir)
-    table.recover()
+    table.open_for_change()
     revisions.rejected_corrections(corrections).write.mode("overwrite").parquet(rejected_dir)
     with ScratchFolder(spark, "corrections") as scratch:
         winners = scratch.store("winners", revisions.winning_corrections(corrections))

@@ -13,6 +13,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# A cluster that adds executors on demand may have none yet when a job is planned.
+_FEWEST_CORES = 8
 
 
 def session_builder(app_name: str = "skytally") -> SparkSession.Builder:
@@ -30,7 +34,12 @@ def session_builder(app_name: str = "skytally") -> SparkSession.Builder:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the session splits a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
+def one_task_per_core(spark: SparkSession) -> int:
+    """Into how many tasks to split work on totals, whose size calls for no more tasks than can run at once."""
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, _FEWEST_CORES))
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

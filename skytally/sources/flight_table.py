@@ -72,7 +72,6 @@ class FlightTable(YearTable):
         The rows are written once and then moved in. The files they replace are kept below
         ``_superseded``, where Spark's readers do not look, until the table's owner drops them.
         """
-        self._refuse_if_streamed()
 
         def prepare(folder: str) -> None:
             self._prepared_in(folder).overwrite(rows)
@@ -80,8 +79,8 @@ class FlightTable(YearTable):
 
         self._merge.run(prepare)
 
-    def recover(self) -> None:
-        super().recover()
+    def open_for_change(self) -> None:
+        super().open_for_change()
         self._merge.finish_pending()
 
     def _publish_files(self, folder: str) -> None:

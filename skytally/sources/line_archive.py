@@ -8,11 +8,13 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.session import run_concurrently
+from skytally.session import one_task_per_core, run_concurrently
 from skytally.sources import csv_format, files
 from skytally.sources.scratch import ScratchFolder
 
-LINES_PER_PIECE = 500_000
+# Pieces are sized to give each core several, within these bounds.
+_PIECES_PER_CORE = 4
+_FEWEST_LINES_PER_PIECE, _MOST_LINES_PER_PIECE = 10_000, 1_000_000
 
 
 def year_file_lines(lines: DataFrame) -> DataFrame:
@@ -33,11 +35,11 @@ class StagedFiles:
     folder names only in hexadecimal: ``year=2013/file=<hex>/piece=0/2013.csv``.
     """
 
-    def __init__(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE):
+    def __init__(self, lines: DataFrame, lines_per_piece: int | None = None):
         self._spark = lines.sparkSession
         self._folder = ScratchFolder(self._spark, "staged-csv")
         self.path = self._folder.path
-        self._write_pieces(year_file_lines(lines), lines_per_piece)
+        self._write_pieces(year_file_lines(lines), lines_per_piece or self._piece_size(lines.count()))
         written = self._spark.read.option("recursiveFileLookup", True).text(self.path).inputFiles()
         self.n_files = len(written)
         run_concurrently(self._spark, self._name_after_year, map(unquote, written))
@@ -59,6 +61,10 @@ class StagedFiles:
         """The archive's ``file_path`` of a staged copy."""
         return F.unhex(F.regexp_extract(staged_path, "/file=([0-9A-F]+)/", 1)).cast("string")
 
+    def _piece_size(self, n_lines: int) -> int:
+        even_share = n_lines // (_PIECES_PER_CORE * one_task_per_core(self._spark))
+        return min(max(even_share, _FEWEST_LINES_PER_PIECE), _MOST_LINES_PER_PIECE)
+
     def _write_pieces(self, lines: DataFrame, lines_per_piece: int) -> None:
         piece = ["year", "file", "piece"]
         order = ["follows_header", "line_no"]

@@ -62,8 +62,7 @@ class YearTable:
         Spark swaps the year folders only after all tasks have succeeded. ``rows`` must not be read
         from this table; :meth:`rewrite_years` does that safely.
         """
-        files.make_folder(self.spark, self.path)
-        self.recover()
+        self.open_for_change()
         if years:
             self._swap_in(rows, years)
 
@@ -74,8 +73,10 @@ class YearTable:
         else:
             self._rewrite.run(lambda folder: self._prepared_in(folder).replace_years(rows, years))
 
-    def recover(self) -> None:
-        """Finish a change that was stopped while it was published. Call this before reading rows to rewrite."""
+    def open_for_change(self) -> None:
+        """Create the table if it is new and finish any stopped change. Do this before reading rows to rewrite."""
+        self._refuse_if_streamed()
+        files.make_folder(self.spark, self.path)
         self._rewrite.finish_pending()
 
     def empty_year(self, year: int) -> None:

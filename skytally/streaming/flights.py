@@ -17,7 +17,7 @@ from skytally.sources.mart_store import mart_table
 from skytally.sources.schemas import BIGINT, DATE, DOUBLE, INT, REPORTED_COLUMNS, ROUTE_CARRIER, STRING, schema_of
 from skytally.sources.year_table import YearTable
 from skytally.streaming.ledger import record_batch
-from skytally.streaming.runner import merge_batch, start_batches
+from skytally.streaming.runner import merge_batch, small_state, start_batches
 
 BEST_CARRIERS = schema_of(
     {"origin": STRING, "dest": STRING, "op_carrier": STRING, "n_flights": BIGINT, "risk_score": DOUBLE}
@@ -52,7 +52,8 @@ def maintain_mart(
     def store(changed: DataFrame, batch_id: int) -> None:
         merge_batch(changed, table_dir, upsert)
 
-    return start_batches(mart.of(flights), "update", store, table_dir, checkpoint_dir, every)
+    with small_state(flights.sparkSession):
+        return start_batches(mart.of(flights), "update", store, table_dir, checkpoint_dir, every)
 
 
 def maintain_best_carriers(
@@ -74,7 +75,8 @@ def maintain_best_carriers(
         best.select(*BEST_CARRIERS.names).write.mode("overwrite").parquet(table_dir)
 
     stats = replace(ROUTE_CARRIER_STATS, keys=tuple(ROUTE_CARRIER)).of(flights.where(all_present(*ROUTE_CARRIER)))
-    return start_batches(stats, "complete", store, table_dir, checkpoint_dir, every)
+    with small_state(flights.sparkSession):
+        return start_batches(stats, "complete", store, table_dir, checkpoint_dir, every)
 
 
 def maintain_weekly_cancellations(

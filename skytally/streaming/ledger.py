@@ -6,7 +6,6 @@ the executors' state stores, which would have to hold an entry for every row the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,7 +24,7 @@ class Recorded(NamedTuple):
     new: DataFrame
 
 
-def record_batch(batch: DataFrame, batch_id: int, checkpoint_dir: str, keys: Sequence[str], day: str) -> Recorded:
+def record_batch(batch: DataFrame, batch_id: int, checkpoint_dir: str, keys: list[str], day: str) -> Recorded:
     """Add to the stream's ledger the rows whose ``keys`` no earlier batch brought.
 
     Rows with equal keys must be copies, and neither the keys nor the date column ``day`` may be null.
@@ -34,14 +33,14 @@ def record_batch(batch: DataFrame, batch_id: int, checkpoint_dir: str, keys: Seq
     """
     spark, ledger_dir = batch.sparkSession, f"{checkpoint_dir}/ledger"
     files.make_folder(spark, ledger_dir)
-    with kept_in_memory(batch.distinct().withColumns({"year": F.year(day), "batch": F.lit(batch_id)})) as arrived:
+    with kept_in_memory(batch.withColumns({"year": F.year(day), "batch": F.lit(batch_id)})) as arrived:
         spans = arrived.groupBy("year").agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).collect()
         in_spans = " OR ".join(
             f"year = {year} AND {day} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
             for year, first, last in spans
         )
         earlier = read_stored(spark, ledger_dir, arrived.schema).where(F.col("batch") < batch_id)
-        unseen = arrived.join(earlier.where(in_spans or "false"), list(keys), "left_anti")
+        unseen = arrived.dropDuplicates(keys).join(earlier.where(in_spans or "false"), keys, "left_anti")
         writer = unseen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("year", "batch").parquet(ledger_dir)
     years = sorted(span.year for span in spans)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skytally.session import SHUFFLE_PARTITIONS_SETTING, one_task_per_core, shuffle_partitions
 from skytally.sources import files
 from skytally.sources.scratch import kept_in_memory
 from skytally.sources.year_table import YearTable, distinct_years
 
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def checkpointed(rows: DataFrame, checkpoint_dir: str, every: str | None) -> DataStreamWriter:
     """A writer that runs at intervals such as ``"5 minutes"``, or with ``None`` takes what is there and stops."""
@@ -31,10 +36,26 @@ def start_batches(
     return checkpointed(rows, checkpoint_dir, every).outputMode(mode).foreachBatch(write_batch).start()
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """A query started in the block has one state store per core, instead of one per shuffle partition.
+
+    Every store writes checkpoint files in every batch, however little it holds. A query copies the
+    session's settings when it starts, so the setting is put back right afterwards.
+    """
+    with _CHANGING_SETTINGS:
+        before = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, one_task_per_core(spark))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, before)
+
+
 def merge_batch(batch: DataFrame, table_dir: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Rewrite the years that ``batch`` touches as ``merge(stored rows, batch)``, which must be idempotent."""
     table = YearTable(batch.sparkSession, table_dir, batch.schema)
-    table.recover()
+    table.open_for_change()
     with kept_in_memory(batch):
         years = distinct_years(batch)
         table.rewrite_years(merge(table.read(years), batch), years)

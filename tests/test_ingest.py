@@ -110,6 +110,12 @@ def test_leftovers_without_files_go_only_on_request(spark, raw, table):
     assert_same_rows(table.read(), values([flight()]))
 
 
+def test_a_raw_folder_without_year_files_gives_an_empty_table(spark, raw, table):
+    write_csv(raw / "2013.csv.tmp", csv_line())
+    assert ingest.ingest_pending_years(spark, str(raw), table.path) == ([], [])
+    assert table.read().isEmpty()
+
+
 def test_large_years_are_finished_one_by_one(spark, raw, table):
     for year in (2011, 2012):
         write_csv(raw / f"{year}.csv", csv_line())

@@ -130,7 +130,7 @@ def test_a_rewrite_that_is_stopped_with_a_year_gone_gets_it_back(spark, tmp_path
         patch.setattr(YearTable, "_publish_years", lose_the_year)
         changed = table.read([2013]).withColumn("dest", F.lit("NEW"))
         YearTable(spark, table.path, table.schema).rewrite_years(changed, [2013])
-    table.recover()
+    table.open_for_change()
     assert_same_rows(table.read(), values([flight(2012), flight(2013, dest="NEW")]))
 
 

@@ -71,6 +71,28 @@ def test_odd_flights_get_a_prediction_that_later_outcomes_do_not_affect(spark, t
     assert len(predicted) == len(later) and 0 < at["GOOD"] < at["UNSEEN"] < at["BAD"] and at[None] > 0
 
 
+def test_the_solver_for_many_codes_gives_nearly_the_same_chances(spark, odd_dir, tmp_path):
+    flights, outcome = read_flights(spark, odd_dir), flight_outcomes.LATE_ARRIVAL
+
+    def chances(max_direct: int) -> list[float]:
+        model_dir = str(tmp_path / f"model-{max_direct}")
+        flight_outcomes.train(outcome, flights, model_dir, max_direct)
+        return [row[0] for row in flight_outcomes.predict(outcome, flights, model_dir).select("p_delayed").collect()]
+
+    assert chances(max_direct=0) == pytest.approx(chances(max_direct=1000), abs=1e-3)
+
+
+def test_many_copies_and_one_hot_flight_do_not_derail_the_fit(spark, sample_dir, tmp_path):
+    flights, outcome, model_dir = read_flights(spark, sample_dir), flight_outcomes.CANCELLATION, str(tmp_path / "model")
+    hot = frame(spark, [flight()] * 49 + [flight(cancelled=1.0)]).selectExpr("*", "explode(sequence(1, 10000))")
+    past = flights.where("year < 2017").selectExpr("*", "explode(sequence(1, 40))").union(hot)
+    flight_outcomes.train(outcome, past, model_dir)
+    held_out = flights.where("year >= 2017 AND cancelled IN (0, 1)")
+    later = flight_outcomes.predict(outcome, held_out, model_dir).toPandas()
+    assert area_under_curve(later.cancelled, later.p_cancelled) >= 0.58
+    assert abs(later.p_cancelled.mean() - later.cancelled.mean()) <= 0.01
+
+
 def test_an_event_that_never_happened_has_no_chance(spark, tmp_path):
     flights, model_dir = frame(spark, [flight(), flight(origin="BBB")]), str(tmp_path / "model")
     flight_outcomes.train(flight_outcomes.CANCELLATION, flights, model_dir)
@@ -78,9 +100,10 @@ def test_an_event_that_never_happened_has_no_chance(spark, tmp_path):
     assert [row.p_cancelled for row in scored.collect()] == pytest.approx([0, 0], abs=1e-6)
 
 
-def test_training_without_known_outcomes_is_an_error(spark, tmp_path):
-    with pytest.raises(ValueError, match="no flight to learn"):
-        flight_outcomes.train(flight_outcomes.TAXI_OUT, frame(spark, [flight(taxi_out=-1.0)]), str(tmp_path / "model"))
+def test_training_without_known_outcomes_warns_and_gives_even_odds(spark, tmp_path, caplog):
+    write_rows(tmp_path / "flights.parquet", [flight(arr_delay=None), flight(2017)])
+    assert models.predict_late_arrival(spark, str(tmp_path)).first().p_delayed == 0.5
+    assert "no flight to learn p_delayed from" in caplog.text
 
 
 @pytest.mark.parametrize("dataset", ["odd_dir", "sample_dir"])
@@ -91,7 +114,7 @@ def test_delay_effects_are_the_ridge_solution(spark, request, dataset):
 
 
 def test_the_solver_for_many_codes_finds_the_same_effects(spark, odd_dir):
-    result = delay_effects.delay_effects(ROUTE_CARRIER_STATS.of(read_flights(spark, odd_dir)), max_direct_levels=0)
+    result = delay_effects.delay_effects(ROUTE_CARRIER_STATS.of(read_flights(spark, odd_dir)), max_direct=0)
     assert {row[:3]: row.effect_minutes for row in result.collect()} == pytest.approx(solved_effects(odd_dir), abs=1e-5)
 
 
