@@ -13,12 +13,14 @@ from skytally.sources import raw_folder, schemas
 from skytally.sources.flight_table import FlightTable
 from skytally.sources.scratch import ScratchFolder
 from skytally.sources.year_table import read_stored
+from skytally.streaming.corrections import read_corrections
 
 
 def add_commands(commands) -> None:
     load = add_command(commands, "ingest", _ingest, "raw_dir", "table_dir")
     load.add_argument("--year", type=int, help="load only this year, even if it is loaded already")
     load.add_argument("--discard-leftovers", action="store_true", help="empty unfinished years that have no files")
+    add_command(commands, "ingest-archive", _ingest_archive, "lines_dir", "table_dir")
     add_command(commands, "ingest-strict", _ingest_strict, "raw_dir", "table_dir", "quarantine_dir", has_result=True)
     add_command(commands, "check-raw", _check_raw, "raw_dir", has_result=True)
     add_command(commands, "sizes", _sizes, "table_dir", has_result=True)
@@ -45,6 +47,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         ingest.ingest_year(spark, args.year, args.raw_dir, args.table_dir)
 
 
+def _ingest_archive(spark: SparkSession, args: Namespace) -> None:
+    """Load the pending years from a Parquet table that holds the raw files line by line."""
+    ingest.ingest_archived_lines(read_stored(spark, args.lines_dir, schemas.CSV_LINES), args.table_dir)
+
+
 def _ingest_strict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load only well-formed lines, set the others aside, and count those by reason."""
     with ScratchFolder(spark, "raw-lines") as scratch:
@@ -100,7 +107,7 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Merge corrections of single flights into the flight table."""
-    corrections = read_stored(spark, args.corrections_dir, schemas.CORRECTIONS)
+    corrections = read_corrections(spark, args.corrections_dir)
     _refresh(spark, args, maintenance.merge_corrections(corrections, args.table_dir, args.rejected_dir))
 
 

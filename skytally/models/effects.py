@@ -18,6 +18,8 @@ BASE = "base"
 
 # Spark solves the normal equations directly for up to this many effects.
 MAX_DIRECT_EFFECTS = 4096
+# A model of up to this many effects, some fifty megabytes, is sent to every executor.
+MAX_BROADCAST_EFFECTS = 1_000_000
 _NO_LIMIT = 2**31 - 1
 
 
@@ -47,9 +49,10 @@ def effects_table(spark: SparkSession, base: float, effects: Mapping[tuple[str,
 def with_summed_effects(rows: DataFrame, effects: DataFrame, factors: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``: the base plus the effects of the row's codes. An unseen code adds nothing.
 
-    Spark knows the size of stored ``effects`` and broadcasts them while they are small, so that
-    ``rows`` are not shuffled.
+    The stored ``effects`` are counted and, unless there are too many, broadcast, so that ``rows`` are
+    not shuffled.
     """
+    strategy = "broadcast" if effects.count() <= MAX_BROADCAST_EFFECTS else "merge"
     total = effects.where(F.col("factor") == BASE).select("effect").scalar()
     joined = rows
     for factor in factors:
@@ -57,6 +60,6 @@ def with_summed_effects(rows: DataFrame, effects: DataFrame, factors: Sequence[s
         of_factor = effects.where(F.col("factor") == factor).select(
             F.col("code").try_cast(rows.schema[factor].dataType).alias(code), F.col("effect").alias(effect)
         )
-        joined = joined.join(of_factor, F.col(factor).eqNullSafe(F.col(code)), "left")
+        joined = joined.join(of_factor.hint(strategy), F.col(factor).eqNullSafe(F.col(code)), "left")
         total += F.coalesce(effect, F.lit(0.0))
     return joined.withColumn(name, total).selectExpr(*rows.columns, name)

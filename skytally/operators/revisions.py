@@ -65,11 +65,20 @@ def restated_flights(winners: DataFrame) -> DataFrame:
     return winners.where("NOT withdrawn").selectExpr(*FLIGHT_COLUMNS)
 
 
-def superseded_flights(flights: DataFrame, winners: DataFrame) -> DataFrame:
-    """The flights that :func:`winning_corrections` take out, in whatever year they are stored."""
-    return flights.join(winners.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
+def superseded_flights(located: DataFrame, winners: DataFrame) -> DataFrame:
+    """The keys that :func:`winning_corrections` take out, each with the files and blocks that hold it.
+
+    ``located`` are stored flights with their ``file_name`` and ``block``. A key's copies are reduced to
+    one per block before they meet the corrections.
+    """
+    places = located.select(*FLIGHT_KEY, "year", "file_name", "block").distinct()
+    return places.join(winners.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
 
 
-def apply_corrections(flights: DataFrame, winners: DataFrame) -> DataFrame:
-    """``flights`` after :func:`winning_corrections`. Applying them again changes nothing."""
-    return flights.join(winners.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti").unionByName(restated_flights(winners))
+def apply_corrections(located: DataFrame, superseded: DataFrame, winners: DataFrame) -> DataFrame:
+    """``located`` without the :func:`superseded_flights` and with the restated ones.
+
+    The block serves as salt, so the copies of one flight are spread over the tasks.
+    """
+    remaining = located.join(superseded, [*FLIGHT_KEY, "block"], "left_anti")
+    return remaining.selectExpr(*FLIGHT_COLUMNS).unionByName(restated_flights(winners))

@@ -9,7 +9,7 @@ from skytally.operators import revisions
 from skytally.sources import files
 from skytally.sources.flight_table import DataFile, FlightTable
 from skytally.sources.scratch import ScratchFolder
-from skytally.sources.year_table import distinct_years
+from skytally.sources.year_table import distinct_years, read_stored
 
 
 def apply_reloads(reloads: DataFrame, table_dir: str) -> list[int]:
@@ -23,21 +23,29 @@ def merge_corrections(corrections: DataFrame, table_dir: str, rejected_dir: str)
     """Replace, add or remove single flights, and return the years that changed.
 
     A scan of the key columns finds the files that hold a corrected flight, and only those are
-    rewritten. Corrections that name no flight go to ``rejected_dir``, in place of an earlier run's.
-    A merge that was stopped at any point can be run again.
+    rewritten. Corrections that name no flight are added to ``rejected_dir``. A merge that was stopped
+    at any point can be run again. The table does not remember corrections, so a later merge overrides
+    an earlier one whenever its corrections were issued.
     """
     spark = corrections.sparkSession
     table = FlightTable(spark, table_dir)
     table.open_for_change()
-    revisions.rejected_corrections(corrections).write.mode("overwrite").parquet(rejected_dir)
+    _add_rejected(revisions.rejected_corrections(corrections), rejected_dir)
     with ScratchFolder(spark, "corrections") as scratch:
         winners = scratch.store("winners", revisions.winning_corrections(corrections))
-        superseded = revisions.superseded_flights(table.read_with_file_names(), winners)
+        superseded = scratch.store("superseded", revisions.superseded_flights(table.read_located(), winners))
         outdated = [DataFile(*row) for row in superseded.select(*DataFile._fields).distinct().collect()]
-        table.replace_files(outdated, revisions.apply_corrections(table.read_files(outdated), winners))
+        table.replace_files(outdated, revisions.apply_corrections(table.read_located(outdated), superseded, winners))
         return sorted({old.year for old in outdated}.union(distinct_years(revisions.restated_flights(winners))))
 
 
+def _add_rejected(rejected: DataFrame, rejected_dir: str) -> None:
+    """Append each rejected correction once, however often it is sent."""
+    files.make_folder(rejected.sparkSession, rejected_dir)
+    known = read_stored(rejected.sparkSession, rejected_dir, rejected.schema)
+    rejected.distinct().join(known, "correction_id", "left_anti").write.mode("append").parquet(rejected_dir)
+
+
 def size_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows, data files and bytes of each stored year, and a row labelled ``total``."""
     folder_year = F.regexp_extract("path", "/year=([^/]+)/[^/]+$", 1)

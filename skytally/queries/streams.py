@@ -87,7 +87,7 @@ def stream_latest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir, checkpoint_dir = _new_folders(spark)
     arriving = _replay(spark, data_dir, "flight_corrections")
     corrections.maintain_latest_corrections(arriving, table_dir, checkpoint_dir).awaitTermination()
-    stored = read_stored(spark, table_dir, corrections.LATEST_CORRECTIONS)
+    stored = corrections.read_corrections(spark, table_dir)
     return stored.select(*FLIGHT_KEY, "correction_id", "withdrawn", "arr_delay", "cancelled")
 
 

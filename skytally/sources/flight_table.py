@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 SUPERSEDED_FOLDER = "_superseded"
 _FINISHED = "_FINISHED"
+_ROWS_PER_BLOCK = 10_000
 
 
 class VerificationError(RuntimeError):
@@ -51,15 +52,17 @@ class FlightTable(YearTable):
             raise RuntimeError(f"a merge into {self.path} was stopped; run it again first")
         return self.read()
 
-    def read_with_file_names(self) -> DataFrame:
-        """The whole table with the column ``file_name``, which with ``year`` makes a row's ``DataFile``."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select("*", "_metadata.file_name")
+    def read_located(self, data_files: Collection[DataFile] | None = None) -> DataFrame:
+        """The rows of ``data_files``, or of all files, with their ``file_name`` and their ``block``.
 
-    def read_files(self, data_files: Collection[DataFile]) -> DataFrame:
-        if not data_files:
-            return self._no_rows()
-        paths = (f"{self.path}/{data_file.relative_path}" for data_file in data_files)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        A block is a number shared by a short run of rows in one file. It is the same in every reading.
+        """
+        if data_files is not None and not data_files:
+            return self.read_located().where("false")
+        paths = [f"{self.path}/{data_file.relative_path}" for data_file in data_files] if data_files else [self.path]
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        block = f"hash(_metadata.file_name, _metadata.row_index div {_ROWS_PER_BLOCK}) AS block"
+        return rows.selectExpr("*", "_metadata.file_name", block)
 
     def overwrite(self, rows: DataFrame) -> None:
         super().overwrite(rows)

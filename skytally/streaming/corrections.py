@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.flight import all_present
 from skytally.operators.revisions import winning_corrections
 from skytally.sources.schemas import CORRECTION_COLUMNS, FLIGHT_KEY, INT, schema_of
+from skytally.sources.year_table import read_stored
 from skytally.streaming.runner import merge_batch, start_batches
 
 LATEST_CORRECTIONS = schema_of({**CORRECTION_COLUMNS, "reported_year": INT})
@@ -32,3 +33,9 @@ def maintain_latest_corrections(
         merge_batch(named.withColumn("year", F.year("fl_date")), table_dir, upsert)
 
     return start_batches(corrections, "append", store, table_dir, checkpoint_dir, every)
+
+
+def read_corrections(spark: SparkSession, path: str) -> DataFrame:
+    """Corrections as they were issued, from a plain table of them or from :func:`maintain_latest_corrections`."""
+    stored = read_stored(spark, path, LATEST_CORRECTIONS)
+    return stored.withColumn("year", F.coalesce("reported_year", "year")).drop("reported_year")

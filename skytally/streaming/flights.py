@@ -72,7 +72,9 @@ def maintain_best_carriers(
 
     def store(stats: DataFrame, batch_id: int) -> None:
         best = recommendation.safest_per_route(recommendation.candidates(stats, None, min_flights, weights))
-        best.select(*BEST_CARRIERS.names).write.mode("overwrite").parquet(table_dir)
+        # As a partition, the earlier winners stay readable until the new ones are completely written.
+        writer = best.select(*BEST_CARRIERS.names, F.lit("latest").alias("edition")).write.partitionBy("edition")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_dir)
 
     stats = replace(ROUTE_CARRIER_STATS, keys=tuple(ROUTE_CARRIER)).of(flights.where(all_present(*ROUTE_CARRIER)))
     with small_state(flights.sparkSession):

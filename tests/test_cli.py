@@ -8,7 +8,7 @@ from skytally.cli import main
 from skytally.queries import models, routes
 from skytally.queries.catalog import all_queries
 from skytally.sources import schemas
-from tests.rows import correction, csv_line, flight, route_request, write_csv, write_rows
+from tests.rows import archived, correction, csv_line, flight, route_request, write_csv, write_rows
 
 
 @pytest.fixture
@@ -68,8 +68,15 @@ def test_checking_and_strictly_loading_a_raw_folder(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "quarantine")).first().line_no == 4
 
 
+def test_loading_archived_lines(spark, run, tmp_path):
+    write_rows(tmp_path / "lines/1.parquet", archived("a/2015.csv", "header", csv_line()), schemas.CSV_LINES)
+    run("ingest-archive @lines @table")
+    assert spark.read.parquet(str(tmp_path / "table")).select("origin", "year").collect() == [("QAV", 2015)]
+
+
 def test_training_and_scoring_a_bare_timetable(run, tmp_path):
-    write_rows(tmp_path / "table/1.parquet", [flight(taxi_out=10.0), flight(taxi_out=20.0), flight(2017, taxi_out=99.0)])
+    flown = [flight(taxi_out=10.0), flight(taxi_out=20.0), flight(2017, taxi_out=99.0)]
+    write_rows(tmp_path / "table/1.parquet", flown)
     timetable = {name: schemas.FLIGHT_COLUMNS[name] for name in [*schemas.FLIGHT_KEY, "crs_dep_time"]}
     write_rows(tmp_path / "timetable/1.parquet", [flight(2020)], schemas.schema_of(timetable))
     run("train @table @model taxi-out --until 2016")

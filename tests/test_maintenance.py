@@ -78,6 +78,15 @@ def test_corrections_replace_add_and_remove_flights(spark, table, merge, tmp_pat
     assert spark.read.parquet(str(tmp_path / "rejected")).select("correction_id").collect() == [(5,)]
 
 
+def test_corrections_of_unknown_flights_fill_a_new_table(spark, tmp_path):
+    table = FlightTable(spark, str(tmp_path / "new"))
+    for number, dest in enumerate(["BBB", "CCC"]):
+        new = frame(spark, [correction(number, dest=dest), correction(10 + number, dest=None)], schemas.CORRECTIONS)
+        assert maintenance.merge_corrections(new, table.path, str(tmp_path / "rejected")) == [2013]
+    assert_same_rows(table.read(), values([flight(dest="BBB"), flight(dest="CCC")]))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rejected")).select("correction_id"), [(10,), (11,)])
+
+
 def test_a_merge_rewrites_only_files_with_corrected_flights_and_keeps_the_old_ones(table, merge):
     before, untouched = snapshot(table.path), snapshot(table.year_folder(2011))
     merge()

@@ -12,12 +12,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators import marts
+from skytally.operators import flight_quality, marts, revisions
 from skytally.operators.routes import busiest_routes
 from skytally.operators.skew import salted_join, with_running_total
 from skytally.queries.catalog import all_queries
+from skytally.queries.quality import REPEATED_FLIGHTS_SQL
+from skytally.sources import schemas
+from skytally.sources.dataset import read_flights
+from skytally.sources.flight_table import FlightTable
 from skytally.sources.mart_store import read_mart
 from skytally.sources.scratch import SHARED_FOLDER_SETTING, ScratchFolder, shared_folder
+from tests.compare import assert_matches_sql
+from tests.rows import correction, flight, frame
 
 
 @pytest.fixture
@@ -110,6 +116,22 @@ def test_running_totals_of_a_hot_group_are_shared_between_tasks(large_scale):
     assert largest_task_share(totals.select("running_total")) < 0.5
 
 
+def test_the_copies_of_a_hot_flight_are_shared_between_tasks_in_a_merge(large_scale, tmp_path):
+    table = FlightTable(large_scale, str(tmp_path))
+    copies = "explode(sequence(1, IF(dest = 'HOT', 200000, 30000)))"
+    table.overwrite(frame(large_scale, [flight(dest="HOT"), flight(dest="FIXED")]).selectExpr("*", copies))
+    winners = frame(large_scale, [correction(1, dest="FIXED")], schemas.CORRECTIONS)
+    superseded = revisions.superseded_flights(table.read_located(), winners)
+    merged = revisions.apply_corrections(table.read_located(), superseded, winners)
+    assert dict(merged.groupBy("dest").count().collect()) == {"HOT": 200_000, "FIXED": 1}
+    assert largest_task_share(merged) < 0.5
+
+
+def test_repeated_flights_are_found_when_the_suspects_are_too_many_to_broadcast(large_scale, odd_dir):
+    repeated = flight_quality.repeated_flights(read_flights(large_scale, odd_dir), max_broadcast=0)
+    assert_matches_sql(repeated, REPEATED_FLIGHTS_SQL, odd_dir)
+
+
 def test_a_scratch_folder_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = ScratchFolder(spark, "test")
     with ScratchFolder(spark, "test") as scratch:
@@ -120,7 +142,8 @@ def test_a_scratch_folder_lies_in_the_shared_folder_and_removes_only_itself(spar
 
 def test_a_cluster_must_name_its_shared_folder():
     def on_cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(on_cluster({SHARED_FOLDER_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

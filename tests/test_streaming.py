@@ -102,9 +102,9 @@ def test_an_older_correction_cannot_revive_a_withdrawn_flight(spark, tmp_path):
     stream.deliver([correction(1, hour=5, withdrawn=True), correction(2, dest="BBB"), correction(3, dest="CCC")])
     same_flight_next_year = correction(4, dest="BBB", year=2014, fl_date=date(2013, 6, 1))
     stream.deliver([correction(9, hour=4), same_flight_next_year, correction(5, dest=None)], crash=True)
-    stored = read_stored(spark, stream.table, corrections.LATEST_CORRECTIONS)
+    stored = corrections.read_corrections(spark, stream.table)
     assert_same_rows(
-        stored.select("dest", "correction_id", "withdrawn", "reported_year"),
+        stored.select("dest", "correction_id", "withdrawn", "year"),
         [("XLO", 1, True, 2013), ("BBB", 4, False, 2014), ("CCC", 3, False, 2013)],
     )
 
