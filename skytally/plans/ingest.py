@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from skytally.sources.year_table import YearTable, distinct_years
 
 log = logging.getLogger(__name__)
 
-# Small years share a Spark job, to fill the cluster. Beyond this much CSV the next year gets a job of
-# its own, so that a stop costs little finished work.
+# Small years are loaded side by side, to fill the cluster. Beyond this much CSV the next year waits
+# until the others are verified, so that a stop costs little finished work.
 BYTES_PER_COMMIT = 256 << 30
 
 
@@ -32,10 +33,15 @@ class IngestReport(NamedTuple):
 
 def ingest_year(spark: SparkSession, year: int, raw_dir: str, table_dir: str) -> None:
     """Load one year from all its files, in place of whatever the table holds for that year."""
-    flights = raw_folder.read_years(spark, raw_dir, [year])
+    flights = raw_folder.read_year(spark, raw_dir, year)
     if not flights.inputFiles():
         raise FileNotFoundError(f"no file named {year:04d}.csv below {raw_dir}")
-    FlightTable(spark, table_dir).replace_years(flights, [year])
+    table = FlightTable(spark, table_dir)
+    table.open_for_change()
+    if year in table.stored_years():
+        table.replace_years(flights, [year])
+    else:
+        table.fill_years([year], lambda _: flights)
 
 
 def ingest_pending_years(
@@ -63,7 +69,7 @@ def ingest_pending_years(
         on_verified(year)
     pending = {year: size for year, size in sorted(delivered.items()) if year not in finished}
     for years in _commit_groups(pending, bytes_per_commit):
-        table.replace_years(raw_folder.read_years(spark, raw_dir, years), years)
+        table.fill_years(years, partial(raw_folder.read_year, spark, raw_dir))
         for year in years:
             on_verified(year)
     return IngestReport(sorted(finished), list(pending))

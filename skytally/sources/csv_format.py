@@ -64,13 +64,13 @@ def is_blank(text: Column | str) -> Column:
     return F.trim(text) == ""
 
 
-def valid_values(parsed: DataFrame, *extra: Column | str) -> DataFrame:
-    """The 27 flight columns with null in place of values out of range, then ``extra``. No row is dropped."""
+def valid_values(parsed: DataFrame, *extra: str) -> DataFrame:
+    """The 27 flight columns with null in place of values out of range, then the SQL expressions ``extra``."""
     values = (
-        F.expr(f"IF({_RANGE_CHECKS[name]}, NULL, {name}) AS {name}") if name in _RANGE_CHECKS else name
+        f"IF({_RANGE_CHECKS[name]}, NULL, {name}) AS {name}" if name in _RANGE_CHECKS else name
         for name in REPORTED_COLUMNS
     )
-    return parsed.select(*values, *extra)
+    return parsed.selectExpr(*values, *extra)
 
 
 def well_formed_flights(lines: DataFrame, *kept: str) -> DataFrame:

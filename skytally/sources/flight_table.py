@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.session import run_concurrently
 from skytally.sources import files, schemas
@@ -69,6 +70,21 @@ class FlightTable(YearTable):
         for year in self.stored_years():
             files.touch(self.spark, self._marker(year))
 
+    def fill_years(self, years: Collection[int], rows_of: Callable[[int], DataFrame]) -> None:
+        """Write years that are not finished, side by side, and verify them.
+
+        Each goes straight into its folder, over any leftovers. That is quicker than
+        :meth:`replace_years`, which sorts rows by year and keeps the old ones until the last moment.
+        """
+
+        def write(year: int) -> tuple[int, int]:
+            tally = Observation()
+            rows = rows_of(year).drop("year").observe(tally, F.count("*").alias("n_rows"))
+            rows.write.mode("overwrite").parquet(self.year_folder(year))
+            return year, tally.get["n_rows"]
+
+        self._verify(dict(run_concurrently(self.spark, write, years)))
+
     def replace_files(self, data_files: Collection[DataFile], rows: DataFrame) -> None:
         """Put ``rows``, of any years, in place of ``data_files``, and touch no other file.
 
@@ -106,13 +122,17 @@ class FlightTable(YearTable):
 
     def _swap_in(self, rows: DataFrame, years: Collection[int]) -> dict[int, int]:
         written = super()._swap_in(rows, years)
-        stored = self.row_counts(years)
-        for year in sorted(years):
+        self._verify(written)
+        return written
+
+    def _verify(self, written: dict[int, int]) -> None:
+        """Mark each year as finished if as many rows are stored as were ``written``."""
+        stored = self.row_counts(written)
+        for year in sorted(written):
             if stored[year] != written[year]:
                 raise VerificationError(f"wrote {written[year]} flights of {year}, but {stored[year]} are stored")
             files.touch(self.spark, self._marker(year))
             log.info("year %d: %d flights stored and verified", year, stored[year])
-        return written
 
     def _marker(self, year: int) -> str:
         return f"{self.year_folder(year)}/{_FINISHED}"

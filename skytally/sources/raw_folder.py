@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +11,6 @@ from skytally.sources.scratch import ScratchFolder
 _READ_OPTIONS = {**csv_format.DIALECT, "header": True, "recursiveFileLookup": True}
 
 
-def _year_of_file() -> Column:
-    return F.substring("_metadata.file_name", 1, 4).cast("int").alias("year")
-
-
 def _relative_path(spark: SparkSession, raw_dir: str, uri: str) -> Column:
     """The plain path below ``raw_dir`` of the file whose URI is in the column ``uri``."""
     prefix = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{files.depth(spark, raw_dir)}}}/"
@@ -30,26 +24,26 @@ def bytes_per_year(spark: SparkSession, raw_dir: str) -> dict[int, int]:
     return dict(listing.groupBy(csv_format.file_year("path")).sum("length").collect())
 
 
-def read_years(spark: SparkSession, raw_dir: str, years: Iterable[int]) -> DataFrame:
-    """The typed flights in the files of these years.
+def read_year(spark: SparkSession, raw_dir: str, year: int) -> DataFrame:
+    """The typed flights in the files of one year.
 
     Each file's header and blank lines are skipped. Fields go by position, values that do not convert
-    become null, and ``year`` comes from the file name. Large files are split between tasks.
+    become null, and ``year`` is that of the file name. Large files are split between tasks.
     """
-    names = ",".join(f"{year:04d}.csv" for year in years)
-    reader = spark.read.schema(csv_format.RAW_SCHEMA).options(**_READ_OPTIONS, pathGlobFilter=f"{{{names}}}")
-    return csv_format.valid_values(reader.csv(raw_dir), _year_of_file())
+    reader = spark.read.schema(csv_format.RAW_SCHEMA).options(**_READ_OPTIONS, pathGlobFilter=f"{year:04d}.csv")
+    return csv_format.valid_values(reader.csv(raw_dir), f"{year:d} AS year")
 
 
 def stream_years(spark: SparkSession, raw_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_years`, as a stream of every year file that arrives, with its ``file_path``."""
+    """Like :func:`read_year`, as a stream of every year file that arrives, with its ``file_path``."""
     reader = spark.readStream.schema(csv_format.RAW_SCHEMA).options(
         **_READ_OPTIONS, pathGlobFilter=csv_format.YEAR_FILE_GLOB, maxFileAge="36500d"
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    file_path = _relative_path(spark, raw_dir, "_metadata.file_path").alias("file_path")
-    return csv_format.valid_values(reader.csv(raw_dir), _year_of_file(), file_path)
+    of_file = ["int(left(_metadata.file_name, 4)) AS year", "_metadata.file_path"]
+    flights = csv_format.valid_values(reader.csv(raw_dir), *of_file)
+    return flights.withColumn("file_path", _relative_path(spark, raw_dir, "file_path"))
 
 
 def read_lines(raw_dir: str, scratch: ScratchFolder) -> DataFrame:

@@ -157,7 +157,7 @@ def test_a_long_archived_file_is_staged_in_pieces_without_loss(spark):
     lines = archived("2013.csv", HEADER, "", "", "", "", *(csv_line(**row) for row in flights))
     with StagedFiles(frame(spark, lines, schemas.CSV_LINES), lines_per_piece=5) as staged:
         assert staged.n_files == 6
-        assert_same_rows(raw_folder.read_years(spark, staged.path, [2013]), values(flights))
+        assert_same_rows(raw_folder.read_year(spark, staged.path, 2013), values(flights))
 
 
 def test_a_strict_load_accounts_for_every_line_however_often_it_runs(spark, table, tmp_path):
