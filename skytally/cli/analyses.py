@@ -31,7 +31,9 @@ def add_commands(commands) -> None:
 
     train = add_command(commands, "train", _train, "table_dir", "model_dir")
     train.add_argument("--until", type=int, metavar="YEAR", help="learn only from the years up to this one")
-    for model in (train, add_command(commands, "predict", _predict, "timetable_dir", "model_dir", has_result=True)):
+    evaluate = add_command(commands, "evaluate", _evaluate, "table_dir", "model_dir", has_result=True)
+    predict = add_command(commands, "predict", _predict, "timetable_dir", "model_dir", has_result=True)
+    for model in (train, evaluate, predict):
         model.add_argument("outcome", choices=flight_outcomes.OUTCOMES)
 
     query = add_command(commands, "query", _query, "data_dir", has_result=True)
@@ -91,6 +93,12 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     flight_outcomes.train(flight_outcomes.OUTCOMES[args.outcome], flights, args.model_dir)
 
 
+def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a stored model's error in each year of the flight table."""
+    flights = FlightTable(spark, args.table_dir).read_settled()
+    return flight_outcomes.evaluate(flight_outcomes.OUTCOMES[args.outcome], flights, args.model_dir).orderBy("year")
+
+
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add a stored model's prediction to scheduled flights."""
     timetable = spark.read.parquet(args.timetable_dir)

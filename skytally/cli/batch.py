@@ -23,6 +23,7 @@ def add_commands(commands) -> None:
     add_command(commands, "ingest-archive", _ingest_archive, "lines_dir", "table_dir")
     add_command(commands, "ingest-strict", _ingest_strict, "raw_dir", "table_dir", "quarantine_dir", has_result=True)
     add_command(commands, "check-raw", _check_raw, "raw_dir", has_result=True)
+    add_command(commands, "adopt", _adopt, "table_dir").add_argument("years", type=int, nargs="+", metavar="year")
     add_command(commands, "sizes", _sizes, "table_dir", has_result=True)
 
     aggregate = add_command(commands, "marts", _marts, "table_dir", "results_dir")
@@ -66,6 +67,11 @@ def _check_raw(spark: SparkSession, args: Namespace) -> DataFrame:
     return csv_quality.quality_report(lines).orderBy("file_path")
 
 
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Accept years that another tool has written to the flight table as loaded."""
+    FlightTable(spark, args.table_dir).adopt_years(args.years)
+
+
 def _sizes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report rows, files and bytes of each year of the flight table."""
     return maintenance.size_report(spark, args.table_dir).orderBy("year_label")

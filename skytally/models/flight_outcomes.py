@@ -84,6 +84,26 @@ def predict(outcome: Outcome, flights: DataFrame, model_dir: str) -> DataFrame:
     return scored.selectExpr(*flights.columns, f"{prediction} AS {outcome.prediction}")
 
 
+def evaluate(outcome: Outcome, flights: DataFrame, model_dir: str) -> DataFrame:
+    """Per year, how the stored model does on the flights whose outcome is known.
+
+    The model is of use while its root mean squared ``error`` is below ``flat_error``, that of
+    predicting the year's own mean for every flight.
+    """
+    known = flights.withColumn("actual", outcome.label()).where("actual IS NOT NULL")
+    return (
+        predict(outcome, known, model_dir)
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("n_flights"),
+            F.avg("actual").alias("mean_actual"),
+            F.avg(outcome.prediction).alias("mean_predicted"),
+            F.sqrt(F.avg((F.col(outcome.prediction) - F.col("actual")) ** 2)).alias("error"),
+            F.stddev_pop("actual").alias("flat_error"),
+        )
+    )
+
+
 def _with_timetable_factors(flights: DataFrame) -> DataFrame:
     return flights.withColumns(
         {"month": F.month("fl_date"), "day_of_week": F.dayofweek("fl_date"), "dep_hour": clock_hour("crs_dep_time")}

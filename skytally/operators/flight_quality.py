@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import all_present
 from skytally.functions.labels import CANCELLATION_CAUSES, DELAY_CAUSES
-from skytally.sources.schemas import DOUBLE, FLIGHT_KEY, INT, REPORTED_COLUMNS
+from skytally.sources.schemas import DOUBLE, FLIGHT_KEY, INT, REPORTED_COLUMNS, ROUTE_CARRIER
 from skytally.sources.scratch import materialize
 
 # Up to this many hashes of keys, some hundred megabytes, are sent to every executor.
@@ -93,3 +93,20 @@ def repeated_flights(flights: DataFrame, max_broadcast: int = MAX_BROADCAST_SUSP
         )
         .where("n_rows > 1")
     )
+
+
+def code_variants(route_carrier_stats: DataFrame) -> DataFrame:
+    """The carrier and airport codes that are padded or not upper-case, with the flights under each spelling.
+
+    The marts keep such a code apart from its ``standard_code``, so it can enter a ranking as if it
+    were a carrier or an airport of its own.
+    """
+    is_standard = F.col("code") == F.col("standard_code")
+    spellings = Window.partitionBy("column_name", "standard_code")
+    return (
+        route_carrier_stats.unpivot("n_flights", ROUTE_CARRIER, "column_name", "code")
+        .groupBy("column_name", "code", F.upper(F.trim("code")).alias("standard_code"))
+        .agg(F.sum("n_flights").alias("n_flights"))
+        .withColumn("n_standard_flights", F.sum(F.when(is_standard, F.col("n_flights")).otherwise(0)).over(spellings))
+        .where(~is_standard)
+    )

@@ -34,7 +34,8 @@ def one_stop_trips(route_candidates: DataFrame) -> DataFrame:
     """For airports without a direct candidate, the safest trip with one stop on a single carrier.
 
     Legs are one row per route and carrier, whatever the number of flights. The legs into a hub are
-    spread by their origin, so a hub's trips are not all built in one task.
+    spread by their origin, so a hub's trips are not all built in one task, and each task reduces its
+    trips to one per pair of airports before any is shuffled.
     """
     legs = materialize(_usable_legs(route_candidates), "carrier-legs")
     inbound = legs.toDF("origin", "via", "op_carrier", "first_risk")
@@ -43,10 +44,10 @@ def one_stop_trips(route_candidates: DataFrame) -> DataFrame:
     return (
         salted_join(inbound, onward, ["via", "op_carrier"], spread_by="origin", fans_out=True)
         .where(F.col("origin") != F.col("dest"))
-        .join(legs.select(*ROUTE), ROUTE, "left_anti")
         .withColumn("total_risk", F.col("first_risk") + F.col("second_risk"))
         .groupBy(*ROUTE)
         .agg(F.count("*").alias("n_trips"), safest.alias("safest"))
+        .join(legs.select(*ROUTE), ROUTE, "left_anti")
         .select(*ROUTE, "n_trips", "safest.*")
     )
 

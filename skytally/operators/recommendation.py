@@ -35,7 +35,7 @@ def candidates(
         .withColumns(
             {"p_delayed": risk.p_delayed(), "p_cancelled": risk.p_cancelled(), "risk_score": risk.risk_score(weights)}
         )
-        .select(*ROUTE_CARRIER, *_FIGURES)
+        .select(*ROUTE_CARRIER, *_FIGURES, "n_with_delay_data")
     )
 
 
@@ -66,6 +66,28 @@ def best_carriers(route_candidates: DataFrame, carriers: DataFrame) -> DataFrame
     return labelled.select(*ROUTE, "n_candidates", "op_carrier", "carrier", *_FIGURES)
 
 
+def margins(route_candidates: DataFrame) -> DataFrame:
+    """How far the safest carrier leads the runner-up, on each route with two :func:`candidates` of known risk.
+
+    ``delay_z`` is the lead in the share of delayed flights, in standard errors of a two-proportion
+    test. Below about 2, chance alone could explain it. It is null if all or none of the flights were late.
+    """
+    order = Window.partitionBy(*ROUTE).orderBy(risk.safest_first("risk_score", "op_carrier"))
+    own = F.expr("struct(op_carrier, risk_score, p_delayed AS p, n_with_delay_data AS n)")
+    return (
+        route_candidates.where(all_present("risk_score"))
+        .withColumns({"place": F.row_number().over(order), "best": own, "next": F.lead(own).over(order)})
+        .where("place = 1 AND next IS NOT NULL")
+        .withColumn("pooled", F.expr("(best.p * best.n + next.p * next.n) / (best.n + next.n)"))
+        .selectExpr(
+            *ROUTE_CARRIER,
+            "next.op_carrier AS runner_up",
+            "next.risk_score - best.risk_score AS risk_lead",
+            "try_divide(next.p - best.p, sqrt(pooled * (1 - pooled) * (1 / best.n + 1 / next.n))) AS delay_z",
+        )
+    )
+
+
 def _shown_percentages() -> list[Column]:
     return [
         round_half_even(F.col("p_delayed") * 100, 1).alias("pct_delayed"),

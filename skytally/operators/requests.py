@@ -24,7 +24,32 @@ _SELECTION = [*ROUTE, "year_from", "year_to"]
 
 
 def answer_requests(requests: DataFrame, stats: DataFrame) -> DataFrame:
-    """One answer per row of ``requests``: the number of candidates, the safest one and its risk.
+    """One answer per row of ``requests``: the number of candidates, the safest one and its risk."""
+    return _with_candidates(requests, stats).selectExpr(
+        "request_id",
+        "bigint(coalesce(array_size(candidates), 0)) AS n_candidates",
+        "array_min(candidates).op_carrier AS op_carrier",
+        "array_min(candidates).risk_score AS risk_score",
+    )
+
+
+def unanswered_requests(requests: DataFrame, stats: DataFrame) -> DataFrame:
+    """How many rows of ``requests`` find no candidate, per route asked for and first ``reason`` that applies."""
+    reason = """
+        CASE WHEN coalesce(origin, '') = '' OR coalesce(dest, '') = '' THEN 'airport_missing'
+             WHEN year_from > year_to THEN 'years_reversed'
+             WHEN carriers IS NULL THEN 'not_flown'
+             ELSE 'too_few_flights' END"""
+    return (
+        _with_candidates(requests, stats)
+        .where("coalesce(array_size(candidates), 0) = 0")
+        .groupBy(*ROUTE, F.expr(reason).alias("reason"))
+        .agg(F.count("*").alias("n_requests"))
+    )
+
+
+def _with_candidates(requests: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each request with the ``carriers`` of its route and years, and its ``candidates``, of which the least is safest.
 
     Years are merged once for each route and range that anybody asked for, however many did. Each
     request then picks from that short list of carriers with its own threshold and weights.
@@ -32,13 +57,7 @@ def answer_requests(requests: DataFrame, stats: DataFrame) -> DataFrame:
     asked = _as_understood(requests)
     listed = salted_join(asked, _carrier_lists(asked, stats), _SELECTION, spread_by="request_id", how="left")
     eligible = F.filter("carriers", lambda carrier: carrier.n_flights >= F.col("min_flights"))
-    ranked = F.transform(F.transform(eligible, _scored), _sort_key)
-    return listed.select("request_id", ranked.alias("ranked")).selectExpr(
-        "request_id",
-        "bigint(coalesce(array_size(ranked), 0)) AS n_candidates",
-        "array_min(ranked).op_carrier AS op_carrier",
-        "array_min(ranked).risk_score AS risk_score",
-    )
+    return listed.withColumn("candidates", F.transform(F.transform(eligible, _scored), _sort_key))
 
 
 def _as_understood(requests: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def ingest_strictly(lines: DataFrame, table_dir: str, quarantine_dir: str) -> Da
 def _clear_leftovers(table: FlightTable, years: set[int], allowed: bool) -> None:
     leftovers = sorted(year for year, n_rows in table.row_counts(years).items() if n_rows) if years else []
     if leftovers and not allowed:
-        raise RuntimeError(f"{table.path} holds unfinished years {leftovers}, which have no files to load them from")
+        raise RuntimeError(f"{table.path} holds unfinished years {leftovers} without raw files: adopt or discard them")
     for year in leftovers:
         log.warning("year %d: unfinished and without files, emptied", year)
         table.empty_year(year)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import flight_quality
+from skytally.operators.marts import ROUTE_CARRIER_STATS
 from skytally.sources.csv_format import NUMBER_FIELDS
 from skytally.sources.dataset import read_flights
 from skytally.sources.schemas import REPORTED_COLUMNS
@@ -72,3 +73,21 @@ WHERE fl_date IS NOT NULL AND op_carrier IS NOT NULL AND op_carrier_fl_num IS NO
   AND origin IS NOT NULL AND dest IS NOT NULL
 GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oddly spelled carrier and airport codes that the marts count apart from the standard ones."""
+    return flight_quality.code_variants(ROUTE_CARRIER_STATS.of(read_flights(spark, data_dir)))
+
+
+CODE_VARIANTS_SQL = """
+WITH counted AS (
+    SELECT column_name, code, upper(trim(code, ' ')) AS standard_code, count(*) AS n_flights
+    FROM (SELECT unnest(['origin', 'dest', 'op_carrier']) AS column_name, unnest([origin, dest, op_carrier]) AS code
+          FROM flights)
+    GROUP BY ALL)
+SELECT odd.*, coalesce(standard.n_flights, 0) AS n_standard_flights
+FROM counted odd
+LEFT JOIN counted standard ON standard.column_name = odd.column_name AND standard.code = odd.standard_code
+WHERE odd.code <> odd.standard_code
+"""

@@ -13,6 +13,8 @@ from skytally.sources.schemas import ROUTE
 
 MIN_LEG_FLIGHTS = 10
 
+# Spark upper-cases a sharp s to SS, as Unicode does; DuckDB has to be told.
+_TYPED_CODE_SQL = "upper(replace(trim({}, ' '), 'ß', 'SS'))"
 RISK_SQL = "avg((arr_delay >= 15)::INT) + 2 * avg(coalesce(cancelled, 0)) + 0.5 * greatest(avg(arr_delay), 0) / 30"
 ROUTE_CARRIER_RISKS_SQL = f"""
 SELECT origin, dest, op_carrier, count(*) AS n_flights, avg((arr_delay >= 15)::INT) AS p_delayed,
@@ -111,14 +113,15 @@ def answer_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_requests(read_table(spark, data_dir, "route_requests").distinct(), _stats(spark, data_dir))
 
 
-REQUEST_ANSWERS_SQL = """
+REQUEST_ANSWERS_SQL = f"""
 WITH asked AS (SELECT DISTINCT * FROM route_requests),
 scored AS (
     SELECT request_id, op_carrier,
            coalesce(w_delay, 1) * avg((arr_delay >= 15)::INT) + coalesce(w_cancel, 2) * avg(coalesce(cancelled, 0))
            + coalesce(w_avg, 0.5) * greatest(avg(arr_delay), 0) / 30 AS risk_score
     FROM asked JOIN flights
-      ON flights.origin = upper(trim(asked.origin, ' ')) AND flights.dest = upper(trim(asked.dest, ' '))
+      ON flights.origin = {_TYPED_CODE_SQL.format("asked.origin")}
+     AND flights.dest = {_TYPED_CODE_SQL.format("asked.dest")}
      AND year BETWEEN coalesce(year_from, 2009) AND coalesce(year_to, 2018)
     WHERE op_carrier IS NOT NULL
     GROUP BY request_id, op_carrier, min_flights, w_delay, w_cancel, w_avg
@@ -129,6 +132,49 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY round(risk_score, 9)
 """
 
 
+def unanswered_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes for which users got no recommendation, why, and how often."""
+    asked = read_table(spark, data_dir, "route_requests").distinct()
+    return requests.unanswered_requests(asked, _stats(spark, data_dir))
+
+
+UNANSWERED_REQUESTS_SQL = f"""
+WITH unanswered AS (
+    SELECT DISTINCT request_id, {_TYPED_CODE_SQL.format("origin")} AS origin, {_TYPED_CODE_SQL.format("dest")} AS dest,
+           coalesce(year_from, 2009) AS first_year, coalesce(year_to, 2018) AS last_year
+    FROM route_requests JOIN ({REQUEST_ANSWERS_SQL}) USING (request_id) WHERE n_candidates = 0),
+flown AS (
+    SELECT request_id FROM unanswered JOIN flights USING (origin, dest)
+    WHERE year BETWEEN first_year AND last_year AND op_carrier IS NOT NULL)
+SELECT origin, dest, reason, count(*) AS n_requests
+FROM (SELECT *, CASE WHEN (origin <> '' AND dest <> '') IS NOT TRUE THEN 'airport_missing'
+                     WHEN last_year < first_year THEN 'years_reversed'
+                     WHEN request_id IN (FROM flown) THEN 'too_few_flights' ELSE 'not_flown' END AS reason
+      FROM unanswered)
+GROUP BY ALL
+"""
+
+
+def recommendation_margins(spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+    """By how much each route's recommended carrier beats the runner-up, and whether that could be chance."""
+    return recommendation.margins(recommendation.candidates(_stats(spark, data_dir), years))
+
+
+RECOMMENDATION_MARGINS_SQL = f"""
+WITH two_safest AS (
+    SELECT origin, dest, arg_min(op_carrier, risk_rank) AS best, arg_max(op_carrier, risk_rank) AS runner_up,
+           arg_max(risk_score, risk_rank) - arg_min(risk_score, risk_rank) AS risk_lead,
+           arg_max(p_delayed, risk_rank) - arg_min(p_delayed, risk_rank) AS delay_lead,
+           var_pop((arr_delay >= 15)::INT) AS spread,
+           count(arr_delay) FILTER (risk_rank = 1) AS n_best, count(arr_delay) FILTER (risk_rank = 2) AS n_next
+    FROM ({_RANKED_CANDIDATES_SQL}) JOIN flights USING (origin, dest, op_carrier)
+    WHERE risk_rank <= 2 AND year BETWEEN 2009 AND 2018 GROUP BY origin, dest)
+SELECT origin, dest, best AS op_carrier, runner_up, risk_lead,
+       delay_lead / nullif(sqrt(spread / n_best + spread / n_next), 0) AS delay_z
+FROM two_safest WHERE n_next > 0
+"""
+
+
 def recommendation_weight_sensitivity(
     spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS
 ) -> DataFrame:

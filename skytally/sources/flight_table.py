@@ -85,6 +85,13 @@ class FlightTable(YearTable):
 
         self._verify(dict(run_concurrently(self.spark, write, years)))
 
+    def adopt_years(self, years: Collection[int]) -> None:
+        """Mark years that another tool wrote as finished. The caller vouches that they are complete."""
+        if empty := sorted(year for year, n_rows in self.row_counts(years).items() if not n_rows):
+            raise VerificationError(f"{self.path} holds no flights of {empty}")
+        for year in years:
+            files.touch(self.spark, self._marker(year))
+
     def replace_files(self, data_files: Collection[DataFile], rows: DataFrame) -> None:
         """Put ``rows``, of any years, in place of ``data_files``, and touch no other file.
 

@@ -8,7 +8,8 @@ from skytally.cli import main
 from skytally.queries import models, routes
 from skytally.queries.catalog import all_queries
 from skytally.sources import schemas
-from tests.rows import archived, correction, csv_line, flight, route_request, write_csv, write_rows
+from skytally.sources.flight_table import VerificationError
+from tests.rows import archived, correction, csv_line, flight, frame, route_request, write_csv, write_rows
 
 
 @pytest.fixture
@@ -68,6 +69,17 @@ def test_checking_and_strictly_loading_a_raw_folder(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "quarantine")).first().line_no == 4
 
 
+def test_taking_over_a_table_that_another_tool_wrote_with_upper_case_columns(spark, run, tmp_path):
+    theirs = frame(spark, [flight(2012)]).drop("year").toDF(*map(str.upper, schemas.REPORTED_COLUMNS))
+    theirs.write.parquet(str(tmp_path / "data/flights.parquet/year=2012"))
+    write_csv(tmp_path / "raw/2013.csv", csv_line())
+    with pytest.raises(VerificationError, match="2011"):
+        run("adopt @data/flights.parquet 2011 2012")
+    run("adopt @data/flights.parquet 2012")
+    run("ingest @raw @data/flights.parquet")
+    assert run("query @data busiest_routes")[0][3:5] == ["QAV -> XLO", "2"]
+
+
 def test_loading_archived_lines(spark, run, tmp_path):
     write_rows(tmp_path / "lines/1.parquet", archived("a/2015.csv", "header", csv_line()), schemas.CSV_LINES)
     run("ingest-archive @lines @table")
@@ -81,6 +93,10 @@ def test_training_and_scoring_a_bare_timetable(run, tmp_path):
     write_rows(tmp_path / "timetable/1.parquet", [flight(2020)], schemas.schema_of(timetable))
     run("train @table @model taxi-out --until 2016")
     assert run("predict @timetable @model taxi-out")[0][-1] == "15.0"
+    assert run("evaluate @table @model taxi-out") == [
+        ["2013", "2", "15.0", "15.0", "5.0", "5.0"],
+        ["2017", "1", "99.0", "15.0", "84.0", "0.0"],
+    ]
 
 
 @pytest.mark.parametrize(

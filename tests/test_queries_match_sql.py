@@ -32,6 +32,7 @@ SQL_OF = {
     quality.flight_column_profile: quality.FLIGHT_COLUMN_PROFILE_SQL,
     quality.flight_rule_violations: quality.FLIGHT_RULE_VIOLATIONS_SQL,
     quality.repeated_flights: quality.REPEATED_FLIGHTS_SQL,
+    quality.code_variants: quality.CODE_VARIANTS_SQL,
     marts.mart_carrier_delays: marts.MART_CARRIER_DELAYS_SQL,
     marts.mart_cancellations_time: marts.MART_CANCELLATIONS_TIME_SQL,
     marts.mart_cancellation_causes: marts.MART_CANCELLATION_CAUSES_SQL,
@@ -80,6 +81,8 @@ SQL_OF = {
     recommendations.recommendation_tables: recommendations.RECOMMENDATION_TABLES_SQL,
     recommendations.recommendation_messages: recommendations.RECOMMENDATION_MESSAGES_SQL,
     recommendations.answer_route_requests: recommendations.REQUEST_ANSWERS_SQL,
+    recommendations.unanswered_route_requests: recommendations.UNANSWERED_REQUESTS_SQL,
+    recommendations.recommendation_margins: recommendations.RECOMMENDATION_MARGINS_SQL,
     recommendations.recommendation_weight_sensitivity: recommendations.RECOMMENDATION_WEIGHT_SENSITIVITY_SQL,
     recommendations.recommendation_backtest: recommendations.RECOMMENDATION_BACKTEST_SQL,
     recommendations.one_stop_recommendations: recommendations.ONE_STOP_RECOMMENDATIONS_SQL,
