@@ -7,9 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skytally.session import one_task_per_core
 from skytally.sources.scratch import ScratchFolder
 
 REPLAY_BATCHES = 3
+_ROWS_WORTH_A_FILE = 25_000
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -29,6 +31,12 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
         path = ScratchFolder(spark, "replay").path
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path, mode="append")
+        table.write.option("maxRecordsPerFile", _rows_per_file(table, batches)).parquet(path, mode="append")
         table = spark.read.schema(schema).parquet(path)
     return read_feed(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+
+
+def _rows_per_file(table: DataFrame, batches: int) -> int:
+    """Few enough for every batch to have a file, and for a large batch to have one for each core."""
+    per_batch = math.ceil(table.count() / batches)
+    return min(per_batch, max(math.ceil(per_batch / one_task_per_core(table.sparkSession)), _ROWS_WORTH_A_FILE))

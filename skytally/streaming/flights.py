@@ -112,5 +112,6 @@ def maintain_weekly_cancellations(
 
 
 def _fingerprint(seed: int) -> Column:
-    """A hash of the reported columns. Hashes pass over nulls, so each value is followed by whether it is null."""
-    return F.expr(f"xxhash64({seed}, {', '.join(f'{name}, {name} IS NULL' for name in REPORTED_COLUMNS)})")
+    """A hash of the reported columns. Hashes pass over nulls, so it also covers which of the columns are null."""
+    null_bits = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(REPORTED_COLUMNS))
+    return F.expr(f"xxhash64({seed}, {null_bits}, {', '.join(REPORTED_COLUMNS)})")

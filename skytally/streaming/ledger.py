@@ -28,21 +28,23 @@ def record_batch(batch: DataFrame, batch_id: int, checkpoint_dir: str, keys: lis
     """Add to the stream's ledger the rows whose ``keys`` no earlier batch brought.
 
     Rows with equal keys must be copies, and neither the keys nor the date column ``day`` may be null.
-    Each task drops its own copies before the shuffle, and only the days that the batch spans in each
-    year are looked up. A batch has its own folders, so a replay replaces what it wrote before.
+    Each task drops its own copies before the shuffle, and only the days that occur in the batch are
+    looked up. A batch has its own folders, so a replay replaces what it wrote before.
     """
     spark, ledger_dir = batch.sparkSession, f"{checkpoint_dir}/ledger"
     files.make_folder(spark, ledger_dir)
-    with kept_in_memory(batch.withColumns({"year": F.year(day), "batch": F.lit(batch_id)})) as arrived:
-        spans = arrived.groupBy("year").agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).collect()
-        in_spans = " OR ".join(
-            f"year = {year} AND {day} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-            for year, first, last in spans
-        )
-        earlier = read_stored(spark, ledger_dir, arrived.schema).where(F.col("batch") < batch_id)
-        unseen = arrived.dropDuplicates(keys).join(earlier.where(in_spans or "false"), keys, "left_anti")
+    arrived = batch.withColumns({"year": F.year(day), "batch": F.lit(batch_id)})
+
+    def read_years(years: list[int]) -> DataFrame:
+        return read_stored(spark, ledger_dir, arrived.schema).where(F.col("year").isin(*years))
+
+    with kept_in_memory(arrived):
+        days = arrived.select("year", F.unix_date(day)).distinct().collect()
+        years = sorted({year for year, _ in days})
+        same_days = f"{day} IN ({', '.join(f'date_from_unix_date({number})' for _, number in days) or 'NULL'})"
+        earlier = read_years(years).where(f"batch < {batch_id:d} AND {same_days}")
+        unseen = arrived.dropDuplicates(keys).join(earlier, keys, "left_anti")
         writer = unseen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("year", "batch").parquet(ledger_dir)
-    years = sorted(span.year for span in spans)
-    rows = read_stored(spark, ledger_dir, arrived.schema).where(F.col("year").isin(*years))
+    rows = read_years(years)
     return Recorded(years, rows, rows.where(F.col("batch") == batch_id))
