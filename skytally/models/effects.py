@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.sources.schemas import DOUBLE, STRING, schema_of
-from skytally.sources.scratch import kept_in_memory
+from skytally.sources.scratch import broadcast_if_small, kept_in_memory
 
 EFFECTS = schema_of({"factor": STRING, "code": STRING, "effect": DOUBLE})
 BASE = "base"
 
 # Spark solves the normal equations directly for up to this many effects.
 MAX_DIRECT_EFFECTS = 4096
-# A model of up to this many effects, some fifty megabytes, is sent to every executor.
-MAX_BROADCAST_EFFECTS = 1_000_000
 _NO_LIMIT = 2**31 - 1
 
 
@@ -52,14 +50,13 @@ def with_summed_effects(rows: DataFrame, effects: DataFrame, factors: Sequence[s
     The stored ``effects`` are counted and, unless there are too many, broadcast, so that ``rows`` are
     not shuffled.
     """
-    strategy = "broadcast" if effects.count() <= MAX_BROADCAST_EFFECTS else "merge"
     total = effects.where(F.col("factor") == BASE).select("effect").scalar()
-    joined = rows
+    lookup, joined = broadcast_if_small(effects), rows
     for factor in factors:
         code, effect = f"{factor}_code", f"{factor}_effect"
-        of_factor = effects.where(F.col("factor") == factor).select(
+        of_factor = lookup.where(F.col("factor") == factor).select(
             F.col("code").try_cast(rows.schema[factor].dataType).alias(code), F.col("effect").alias(effect)
         )
-        joined = joined.join(of_factor.hint(strategy), F.col(factor).eqNullSafe(F.col(code)), "left")
+        joined = joined.join(of_factor, F.col(factor).eqNullSafe(F.col(code)), "left")
         total += F.coalesce(effect, F.lit(0.0))
     return joined.withColumn(name, total).selectExpr(*rows.columns, name)

@@ -55,12 +55,13 @@ def one_stop_trips(route_candidates: DataFrame) -> DataFrame:
 def least_risk_itineraries(route_candidates: DataFrame, max_broadcast_legs: int = MAX_BROADCAST_LEGS) -> DataFrame:
     """For every two connected airports, the fewest legs between them and the chain of least total risk.
 
-    A leg costs the risk of its safest carrier, which must not be negative. If the counted legs are
+    A leg costs the risk of its safest carrier, but not less than 0. If the counted legs are
     few enough to broadcast, the origins are spread over the tasks and searched independently.
     A larger network stays distributed and is extended by one leg per join.
     """
     scratch = ScratchFolder(route_candidates.sparkSession, "itineraries")
-    legs = scratch.store("legs", _usable_legs(route_candidates).groupBy(*ROUTE).agg(F.min("risk_score").alias("cost")))
+    cost = F.greatest(F.min("risk_score"), F.lit(0.0)).alias("cost")
+    legs = scratch.store("legs", _usable_legs(route_candidates).groupBy(*ROUTE).agg(cost))
     return _search_per_origin(legs) if legs.count() <= max_broadcast_legs else _extend_by_joins(legs, scratch)
 
 

@@ -37,8 +37,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir, checkpoint_dir = _new_folders(spark)
     with StagedFiles(read_table(spark, data_dir, "flight_csv_lines")) as staged:
         arriving = raw_folder.stream_years(spark, staged.path, math.ceil(staged.n_files / feeds.REPLAY_BATCHES))
-        named = arriving.withColumn("file_path", staged.archived_path("file_path"))
-        ingest.append_flights(named, table_dir, checkpoint_dir).awaitTermination()
+        ingest.append_flights(staged.with_archived_paths(arriving), table_dir, checkpoint_dir).awaitTermination()
     return read_stored(spark, table_dir, ingest.APPENDED_FLIGHTS)
 
 

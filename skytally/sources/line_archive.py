@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.session import one_task_per_core, run_concurrently
 from skytally.sources import csv_format, files
-from skytally.sources.scratch import ScratchFolder
+from skytally.sources.scratch import ScratchFolder, broadcast_if_small
 
 # Pieces are sized to give each core several, within these bounds.
 _PIECES_PER_CORE = 4
@@ -27,19 +27,24 @@ def is_record() -> Column:
     return (F.col("line_no") != 1) & ~csv_format.is_blank("line_text")
 
 
+def _file_id() -> Column:
+    return F.xxhash64("file_path").alias("file")
+
+
 class StagedFiles:
     """CSV copies of the archived year files in a scratch folder, which serves as a raw folder.
 
-    A long file is staged in pieces, each with a header, so that no task writes more than
-    ``lines_per_piece`` lines of it. Archived paths are data and may hold anything, so they enter
-    folder names only in hexadecimal: ``year=2013/file=<hex>/piece=0/2013.csv``.
+    A long file is staged in pieces, each under the standard header, so that no task has to write all of it.
+    Archived paths are data and may hold anything, so only their hashes enter the names of folders:
+    ``year=2013/file=<hash>/piece=0/2013.csv``.
     """
 
     def __init__(self, lines: DataFrame, lines_per_piece: int | None = None):
+        self._lines = lines
         self._spark = lines.sparkSession
         self._folder = ScratchFolder(self._spark, "staged-csv")
         self.path = self._folder.path
-        self._write_pieces(year_file_lines(lines), lines_per_piece or self._piece_size(lines.count()))
+        self._write_pieces(lines_per_piece or self._piece_size())
         written = self._spark.read.option("recursiveFileLookup", True).text(self.path).inputFiles()
         self.n_files = len(written)
         run_concurrently(self._spark, self._name_after_year, map(unquote, written))
@@ -56,33 +61,26 @@ class StagedFiles:
         """Free the space of one year's copies."""
         self._folder.remove(f"year={year:d}")
 
-    @staticmethod
-    def archived_path(staged_path: Column | str) -> Column:
-        """The archive's ``file_path`` of a staged copy."""
-        return F.unhex(F.regexp_extract(staged_path, "/file=([0-9A-F]+)/", 1)).cast("string")
+    def with_archived_paths(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``file_path`` of a staged copy with that of its file in the archive."""
+        paths = self._folder.store("paths", self._lines.select(_file_id(), "file_path").distinct())
+        staged_id = F.regexp_extract("file_path", r"/file=(-?\d+)/", 1).cast("bigint")
+        return rows.withColumn("file", staged_id).drop("file_path").join(broadcast_if_small(paths), "file").drop("file")
 
-    def _piece_size(self, n_lines: int) -> int:
-        even_share = n_lines // (_PIECES_PER_CORE * one_task_per_core(self._spark))
+    def _piece_size(self) -> int:
+        even_share = self._lines.count() // (_PIECES_PER_CORE * one_task_per_core(self._spark))
         return min(max(even_share, _FEWEST_LINES_PER_PIECE), _MOST_LINES_PER_PIECE)
 
-    def _write_pieces(self, lines: DataFrame, lines_per_piece: int) -> None:
+    def _write_pieces(self, lines_per_piece: int) -> None:
         piece = ["year", "file", "piece"]
-        order = ["follows_header", "line_no"]
+        opens_piece = F.row_number().over(Window.partitionBy(*piece).orderBy("line_no")) == 1
         # Spark's reader would take a line of tabs for a blank one; an extra empty field keeps it a record.
-        text = F.regexp_replace("line_text", r"^( *+[\x00-\x20]++)$", "$1,")
-        opens_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(*order)) == 1
-        lacks_header = opens_piece & (F.col("follows_header") | csv_format.is_blank("line_text"))
+        record = F.regexp_replace("line_text", r"^([\x00-\x20]++)\z", "$1,")
         (
-            lines.select(
-                "year",
-                F.hex("file_path").alias("file"),
-                F.floor(F.col("line_no") / lines_per_piece).alias("piece"),
-                (F.col("line_no") != 1).alias("follows_header"),
-                "line_no",
-                "line_text",
-            )
-            .withColumn("value", F.concat_ws("\n", F.when(lacks_header, csv_format.HEADER), text))
-            .sortWithinPartitions(*piece, *order)
+            year_file_lines(self._lines)
+            .select("year", _file_id(), F.expr(f"line_no div {lines_per_piece:d} AS piece"), "line_no", "line_text")
+            .withColumn("value", F.concat_ws("\n", F.when(opens_piece, csv_format.HEADER), F.when(is_record(), record)))
+            .sortWithinPartitions(*piece, "line_no")
             .select(*piece, "value")
             .write.mode("append")
             .partitionBy(*piece)
@@ -90,5 +88,5 @@ class StagedFiles:
         )
 
     def _name_after_year(self, path: str) -> None:
-        folder, year = re.fullmatch(r"(.*/year=(\d+)/file=\w+/piece=[^/]+)/[^/]+", path).groups()
+        folder, year = re.fullmatch(r"(.*/year=(\d+)/file=[^/]+/piece=[^/]+)/[^/]+", path).groups()
         files.move(self._spark, path, f"{folder}/{int(year):04d}.csv")

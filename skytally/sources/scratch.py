@@ -13,6 +13,9 @@ from skytally.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# This many short rows take some hundred megabytes on an executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -67,6 +70,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return ScratchFolder(rows.sparkSession, purpose).store("rows", rows)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored table of short rows and, if they are few enough, mark it for broadcast in joins."""
+    return stored.hint("broadcast") if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 @contextmanager
 def kept_in_memory(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. They keep their lineage, so what a lost executor held is computed again."""

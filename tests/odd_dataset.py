@@ -99,7 +99,8 @@ def tables() -> dict[str, list[dict]]:
         *archived("a/2013.csv", HEADER, *ODD_LINES, *(csv_line(**row) for row in flights[:300])),
         *archived("b c/ü+%41/2013.csv", *(csv_line(**row) for row in flights[300:400])),
         *archived("../2014.csv", "", HEADER, csv_line()),
-        *archived("2015.csv", HEADER.lower()),
+        *archived("2015.csv", HEADER.lower()) * 2,
+        *archived("long/" * 300 + "2017.csv", HEADER, csv_line()),
         *archived("a/2016.csv", HEADER, csv_line(), csv_line())[1:],
         *(line for stray in ["a/2013.csv.tmp", "a/12013.csv", "2013.csv/notes"] for line in archived(stray, "", "x")),
     ]

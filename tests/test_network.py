@@ -96,6 +96,12 @@ def test_itineraries_are_the_safest_whether_or_not_the_legs_are_broadcast(spark,
     assert_least_risk(itineraries.least_risk_itineraries(candidates, max_broadcast_legs), network_dir, min_flights=1)
 
 
+def test_a_leg_never_costs_less_than_nothing(spark):
+    flights = frame(spark, [flight(cancelled=-1.0)])
+    candidates = recommendation.candidates(ROUTE_CARRIER_STATS.of(flights), min_flights=1)
+    assert itineraries.least_risk_itineraries(candidates).collect() == [("QAV", "XLO", 1, 0.0, "QAV -> XLO")]
+
+
 def test_itineraries_on_odd_rows(spark, odd_dir):
     assert_least_risk(recommendations.least_risk_itineraries(spark, odd_dir), odd_dir, min_flights=10)
 

@@ -100,6 +100,11 @@ def test_a_view_reads_only_the_chosen_years_and_origin_of_a_stored_mart(large_sc
     assert "EqualTo(origin,QAV)" in scan
 
 
+def test_scoring_flights_needs_no_shuffle(large_scale, odd_dir):
+    plan = "".join(executed_plan(all_queries()["predict_taxi_out"](large_scale, odd_dir)))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(large_scale):
     rows = large_scale.range(9000).selectExpr("id", "CASE WHEN id < 8000 THEN 0 WHEN id < 8990 THEN id END AS code")
     lookup = large_scale.range(0, 8500).selectExpr("id AS code", "-id AS found")
