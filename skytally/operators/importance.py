@@ -6,11 +6,14 @@ a damped score along the routes, and they need to be scaled to a total of 1 only
 
 Repeating ``flow`` takes about a hundred joins to settle. Restarted GMRES (Saad and Schultz, 1986)
 needs a third of them: it passes what the equation still lacks, the residual, along a few hops, and
-then corrects the scores by the combination of those hops that leaves the least.
+then corrects the scores by the combination of those hops that leaves the least. Should that ever
+leave more than the plain sum of the hops, the plain sum is taken, which always makes progress.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +23,6 @@ from skytally.sources.scratch import ScratchFolder
 
 DAMPING = 0.85
 _HOPS = 8
-_MAX_CORRECTIONS = 200
 
 
 def airport_importance(routes: DataFrame, damping: float = DAMPING, tolerance: float = 1e-7) -> DataFrame:
@@ -29,17 +31,18 @@ def airport_importance(routes: DataFrame, damping: float = DAMPING, tolerance: f
     Flights that return to their origin are left out. Every score is within ``tolerance`` of its true
     value, relative to that value.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     scratch = ScratchFolder(routes.sparkSession, "importance")
     links = scratch.store("links", _links(routes, damping))
     scores = links.where("origin = dest").selectExpr("origin AS airport", "0D AS score", "1D AS residual")
-    for correction in range(_MAX_CORRECTIONS):
+    for correction in itertools.count():
         hops = scratch.store(f"hops-{correction}", _pass_along(scores, links))
         scratch.remove(f"hops-{correction - 1}")
-        scores = _corrected(hops)
-        worst, total = scores.selectExpr("coalesce(max(abs(residual)), 0)", "sum(score)").first()
-        if worst <= tolerance:
+        scores, largest_residual = _corrected(hops)
+        if largest_residual <= tolerance:
+            total = scores.agg(F.sum("score")).scalar()
             return scores.select("airport", (F.col("score") / total).alias("importance"))
-    raise RuntimeError(f"the ranks did not settle to {tolerance}")
 
 
 def _links(routes: DataFrame, damping: float) -> DataFrame:
@@ -68,11 +71,21 @@ def _pass_along(scores: DataFrame, links: DataFrame) -> DataFrame:
     return hops.withColumnRenamed("origin", "airport")
 
 
-def _corrected(hops: DataFrame) -> DataFrame:
-    """Adding ``hop_i`` to the scores lowers the residual by ``hop_i - hop_(i+1)``. Apply the least-squares mix."""
+def _corrected(hops: DataFrame) -> tuple[DataFrame, float]:
+    """The next scores with their residuals, and the largest of those.
+
+    Adding ``hop_i`` to the scores lowers the residual by ``hop_i - hop_(i+1)``.
+    """
     additions = [f"hop_{hop}" for hop in range(_HOPS)]
     gains = [f"hop_{hop} - hop_{hop + 1}" for hop in range(_HOPS)]
-    mix = best_mix(hops, gains, "hop_0")
-    return hops.selectExpr(
-        "airport", f"score + {mixed(additions, mix)} AS score", f"hop_0 - {mixed(gains, mix)} AS residual"
-    )
+
+    def residual(mix: list[float]) -> str:
+        return f"hop_0 - {mixed(gains, mix)}"
+
+    def what_is_left(mix: list[float]) -> str:
+        return f"struct(coalesce(sum(abs({residual(mix)})), 0), coalesce(max(abs({residual(mix)})), 0))"
+
+    mixes = [best_mix(hops, gains, "hop_0"), [1.0] * _HOPS]
+    (_, largest), mix = min(zip(hops.selectExpr(*map(what_is_left, mixes)).first(), mixes))
+    score = f"score + {mixed(additions, mix)}"
+    return hops.selectExpr("airport", f"{score} AS score", f"{residual(mix)} AS residual"), largest

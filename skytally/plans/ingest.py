@@ -62,7 +62,7 @@ def ingest_pending_years(
     table.open_for_change()
     finished = table.finished_years()
     delivered = raw_folder.bytes_per_year(spark, raw_dir)
-    _clear_leftovers(table, table.stored_years() - finished - set(delivered), discard_leftovers)
+    _clear_leftovers(table, table.unfinished_years() - set(delivered), discard_leftovers)
 
     for year in sorted(finished):
         log.info("year %d: already loaded", year)

@@ -17,7 +17,7 @@ from skytally.sources.year_table import YearTable
 log = logging.getLogger(__name__)
 
 SUPERSEDED_FOLDER = "_superseded"
-_FINISHED = "_FINISHED"
+_FINISHED, _ONLY_MERGED = "_FINISHED", "_ONLY_MERGED"
 _ROWS_PER_BLOCK = 10_000
 
 
@@ -37,7 +37,8 @@ class DataFile(NamedTuple):
 class FlightTable(YearTable):
     """A year is finished once it carries a marker, which it gets after verification.
 
-    The marker lies inside the year's folder, so it goes whenever the year's content is replaced.
+    A year that a merge has opened carries another marker: its rows are sound, but it has yet to be loaded.
+    Markers lie inside the year's folder, so they go whenever the year's content is replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,12 +46,18 @@ class FlightTable(YearTable):
         self._merge = TwoStepChange(spark, path, "merge", self._publish_files)
 
     def finished_years(self) -> set[int]:
-        return {year for year in self.stored_years() if files.exists(self.spark, self._marker(year))}
+        return self._marked_years(_FINISHED)
+
+    def unfinished_years(self) -> set[int]:
+        """The years whose folders may hold only part of a load."""
+        return self.stored_years() - self.finished_years() - self._marked_years(_ONLY_MERGED)
 
     def read_settled(self) -> DataFrame:
         """The whole table, unless a stopped merge has left it half changed."""
         if self._merge.pending():
             raise RuntimeError(f"a merge into {self.path} was stopped; run it again first")
+        if unfinished := self.unfinished_years():
+            log.warning("the years %s of %s were never verified and may be incomplete", sorted(unfinished), self.path)
         return self.read()
 
     def read_located(self, data_files: Collection[DataFile] | None = None) -> DataFrame:
@@ -120,7 +127,7 @@ class FlightTable(YearTable):
 
         def move_in(year: int) -> None:
             if not files.exists(self.spark, self.year_folder(year)):
-                files.touch(self.spark, self._marker(year))
+                files.touch(self.spark, self._marker(year, _ONLY_MERGED))
             for name in files.visible_names(self.spark, prepared.year_folder(year)):
                 files.move(self.spark, f"{prepared.year_folder(year)}/{name}", f"{self.year_folder(year)}/{name}")
 
@@ -141,5 +148,8 @@ class FlightTable(YearTable):
             files.touch(self.spark, self._marker(year))
             log.info("year %d: %d flights stored and verified", year, stored[year])
 
-    def _marker(self, year: int) -> str:
-        return f"{self.year_folder(year)}/{_FINISHED}"
+    def _marked_years(self, marker: str) -> set[int]:
+        return {year for year in self.stored_years() if files.exists(self.spark, self._marker(year, marker))}
+
+    def _marker(self, year: int, marker: str = _FINISHED) -> str:
+        return f"{self.year_folder(year)}/{marker}"

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.plans import maintenance
+from skytally.plans.ingest import ingest_pending_years
 from skytally.plans.marts import compute_marts
 from skytally.queries.flight_table import partition_size_report
 from skytally.sources import files, schemas
@@ -17,7 +18,7 @@ from skytally.sources.dataset import read_flights
 from skytally.sources.flight_table import SUPERSEDED_FOLDER, FlightTable
 from skytally.sources.year_table import YearTable
 from tests.compare import assert_same_rows
-from tests.rows import correction, flight, frame, snapshot, values
+from tests.rows import correction, csv_line, flight, frame, snapshot, values, write_csv
 
 STORED = [
     flight(2011, origin="KEPT"),
@@ -72,12 +73,29 @@ def test_reloads_replace_their_years_with_the_highest_revision(spark, table):
 def test_corrections_replace_add_and_remove_flights(spark, table, merge, tmp_path):
     assert merge() == [2011, 2012, 2013, 2014]
     assert_same_rows(table.read(), values(CORRECTED))
-    assert table.finished_years() == {2011, 2012, 2013, 2014}
+    assert (table.finished_years(), table.unfinished_years()) == ({2011, 2012, 2013}, set())
     merge()
     assert_same_rows(table.read(), values(CORRECTED))
     assert spark.read.parquet(str(tmp_path / "rejected")).select("correction_id").collect() == [(5,)]
 
 
+def test_a_year_opened_by_a_correction_is_still_loaded_when_its_file_arrives(spark, table, merge, tmp_path):
+    merge()
+    write_csv(tmp_path / "raw/2013.csv", csv_line())
+    assert ingest_pending_years(spark, str(tmp_path / "raw"), table.path, discard_leftovers=True).loaded == []
+    assert_same_rows(table.read(), values(CORRECTED))
+    write_csv(tmp_path / "raw/2014.csv", csv_line(year=2014))
+    assert ingest_pending_years(spark, str(tmp_path / "raw"), table.path).loaded == [2014]
+    merge()
+    assert_same_rows(table.read(), values([*CORRECTED, flight(2014)]))
+
+
+def test_reading_an_unverified_year_gives_a_warning(spark, table, caplog):
+    frame(spark, [flight(2015)]).write.mode("append").partitionBy("year").parquet(table.path)
+    table.read_settled()
+    assert "[2015]" in caplog.text
+
+
 def test_corrections_of_unknown_flights_fill_a_new_table(spark, tmp_path):
     table = FlightTable(spark, str(tmp_path / "new"))
     for number, dest in enumerate(["BBB", "CCC"]):

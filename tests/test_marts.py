@@ -75,6 +75,12 @@ def test_the_audit_finds_the_stale_years_and_a_refresh_touches_only_those(spark,
     assert [snapshot(tmp_path / mart.name / "year=2012") for mart in marts.ALL_MARTS] == other_year
 
 
+def test_a_mart_that_was_stored_empty_gets_its_first_year_from_a_refresh(spark, tmp_path):
+    save_marts(frame(spark, [flight(2012)]), str(tmp_path))
+    save_marts(frame(spark, [flight(2013, cancelled=1.0)]), str(tmp_path), [2013])
+    assert read_mart(spark, str(tmp_path), marts.CANCELLATION_CAUSES).collect() == [(2013, None, 1)]
+
+
 def test_a_new_run_and_export_leave_nothing_of_the_earlier_ones(spark, tmp_path):
     results, export = str(tmp_path / "results"), str(tmp_path / "export")
     for row in (flight(2012, cancelled=1.0), flight(2013)):

@@ -86,6 +86,14 @@ def test_importance_is_the_solution_of_the_pagerank_equations(spark, request, da
     assert ranks == pytest.approx(solved_pagerank(data_dir), rel=1e-7)
 
 
+def test_importance_settles_where_many_airports_funnel_into_a_long_cycle(spark, tmp_path):
+    funnel = [(f"T{number}", f"T{number // 2}") for number in range(2, 1024)]
+    cycle = itertools.pairwise(["T1", *(f"C{number}" for number in range(30)), "T1"])
+    write_rows(tmp_path / "flights.parquet", [flight(origin=origin, dest=dest) for origin, dest in [*funnel, *cycle]])
+    ranks = dict(network.airport_importance(spark, str(tmp_path)).collect())
+    assert ranks == pytest.approx(solved_pagerank(str(tmp_path)), rel=1e-7)
+
+
 def test_a_network_without_routes_has_no_ranks(spark):
     assert importance.airport_importance(ROUTES.of(frame(spark, [flight(dest="QAV")]))).collect() == []
 
