@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from skytally.models import flight_outcomes
 from skytally.operators.marts import ROUTE_CARRIER_STATS
 from skytally.operators.requests import answer_requests
 from skytally.plans.dashboard import VIEWS, Choices, Dashboard
-from skytally.queries.catalog import all_queries
+from skytally.queries.catalog import all_queries, typed_parameters
 from skytally.settings import RiskWeights, YearRange
 from skytally.sources import schemas
 from skytally.sources.carrier_names import read_carriers
@@ -37,7 +37,10 @@ def add_commands(commands) -> None:
         model.add_argument("outcome", choices=flight_outcomes.OUTCOMES)
 
     query = add_command(commands, "query", _query, "data_dir", has_result=True)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="e.g. years=2015,2018")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())
 
 
 def _add_choices(parser: ArgumentParser) -> None:
@@ -107,4 +110,6 @@ def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a dataset folder."""
-    return all_queries()[args.name](spark, args.data_dir)
+    query = all_queries()[args.name]
+    given = dict(setting.split("=", 1) for setting in args.set)
+    return query(spark, args.data_dir, **typed_parameters(query, given))

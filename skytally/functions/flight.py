@@ -12,7 +12,7 @@ DELAYED_FROM_MINUTES = 15
 
 # Haul lengths: where the medium and long hauls begin, in miles, and the labels of the three.
 MEDIUM_HAUL_FROM, LONG_HAUL_FROM = 500, 1500
-SHORT_HAUL, MEDIUM_HAUL, LONG_HAUL = "short (<500 mi)", "medium (500-1500 mi)", "long (>1500 mi)"
+HAUL_LABELS = {0: "short (<500 mi)", 1: "medium (500-1500 mi)", 2: "long (>1500 mi)"}
 
 
 def in_years(years: YearRange | None) -> Column:
@@ -34,10 +34,10 @@ def is_cancelled() -> Column:
     return F.col("cancelled") == 1
 
 
-def distance_bucket() -> Column:
-    """The haul label. A flight of unknown distance counts as long haul."""
+def haul() -> Column:
+    """The haul length as a key of ``HAUL_LABELS``. A flight of unknown distance counts as long haul."""
     miles = F.col("distance")
-    return F.when(miles < MEDIUM_HAUL_FROM, SHORT_HAUL).when(miles < LONG_HAUL_FROM, MEDIUM_HAUL).otherwise(LONG_HAUL)
+    return F.when(miles < MEDIUM_HAUL_FROM, 0).when(miles < LONG_HAUL_FROM, 1).otherwise(2)
 
 
 def clock_hour(hhmm: str) -> Column:

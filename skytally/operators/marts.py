@@ -7,7 +7,7 @@ large share of the flights weighs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.functions import flight
-from skytally.functions.labels import DELAY_CAUSES
+from skytally.functions.labels import DELAY_CAUSES, label_of
 from skytally.operators.measures import Count, Mean, Measure, Sum
 from skytally.settings import YearRange
 from skytally.sources.schemas import BIGINT, FLIGHT_COLUMNS, INT, STRING, schema_of
 
 _DERIVED_COLUMNS = {
-    "month": lambda: F.month("fl_date"),
-    "day_of_week": lambda: F.dayofweek("fl_date"),
-    "distance_bucket": flight.distance_bucket,
     "delayed": flight.delayed,
     "is_cancelled": flight.is_cancelled,
+    "haul": flight.haul,
+    "distance_bucket": lambda: label_of("haul", flight.HAUL_LABELS),
+    "month": lambda: F.month("fl_date"),
+    "day_of_week": lambda: F.dayofweek("fl_date"),
 }
+# These keys follow from a column that is cheaper to group by, and are then worked out once per group.
+_GROUPED_THROUGH = {"distance_bucket": "haul", "month": "fl_date", "day_of_week": "fl_date"}
 _KEY_TYPES = {**FLIGHT_COLUMNS, "month": INT, "day_of_week": INT, "distance_bucket": STRING}
 
 
@@ -52,10 +55,12 @@ class Mart:
         return next(measure.name for measure in self.measures if measure.column is None)
 
     def of(self, flights: DataFrame) -> DataFrame:
-        """Compute this mart alone."""
-        rows = self._own_rows(_with_derived_columns(flights, [self]))
-        totals = [F.expr(f"{total} AS {name}") for name, total in _totals([self]).items()]
-        return self._finish(rows.groupBy(*self.keys).agg(*totals))
+        """Compute this mart alone, from a table or a stream."""
+        # A stream may aggregate only once.
+        if _cheap_keys(self.keys) != list(self.keys) and not flights.isStreaming:
+            return self.of_shared_totals(shared_totals(flights, [self]))
+        rows = _derive(self._own_rows(_with_inputs(flights, [self])), self.keys)
+        return self._finish(rows.groupBy(*self.keys).agg(*_aggregates([self])))
 
     def of_shared_totals(self, totals: DataFrame) -> DataFrame:
         """Compute this mart from :func:`shared_totals` that were built for it among others."""
@@ -93,18 +98,32 @@ class Mart:
 
 def shared_totals(flights: DataFrame, marts: Sequence[Mart]) -> DataFrame:
     """One aggregation fine enough for all of ``marts`` to be rolled up from it."""
-    keys = dict.fromkeys(key for mart in marts for key in (*mart.keys, mart.only) if key)
-    totals = [F.expr(f"{total} AS {name}") for name, total in _totals(marts).items()]
-    return _with_derived_columns(flights, marts).groupBy(*keys).agg(*totals)
+    keys = [key for mart in marts for key in (*mart.keys, mart.only) if key]
+    totals = _with_inputs(flights, marts).groupBy(*_cheap_keys(keys)).agg(*_aggregates(marts))
+    return _derive(totals, _GROUPED_THROUGH.keys() & keys)
 
 
 def _totals(marts: Sequence[Mart]) -> dict[str, str]:
     return {name: total for mart in marts for measure in mart.measures for name, total in measure.totals().items()}
 
 
-def _with_derived_columns(flights: DataFrame, marts: Sequence[Mart]) -> DataFrame:
-    used = {name for mart in marts for name in (*mart.keys, mart.only, *(m.column for m in mart.measures))}
-    return flights.withColumns({name: build() for name, build in _DERIVED_COLUMNS.items() if name in used})
+def _aggregates(marts: Sequence[Mart]) -> list[Column]:
+    return [F.expr(f"{total} AS {name}") for name, total in _totals(marts).items()]
+
+
+def _cheap_keys(keys: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(_GROUPED_THROUGH.get(key, key) for key in keys))
+
+
+def _with_inputs(flights: DataFrame, marts: Sequence[Mart]) -> DataFrame:
+    """Add what ``marts`` need to know of every single flight."""
+    inputs = ([*_cheap_keys(mart.keys), mart.only, *(measure.column for measure in mart.measures)] for mart in marts)
+    return _derive(flights, set().union(*inputs))
+
+
+def _derive(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    """Add those of ``names`` that are derived columns."""
+    return rows.withColumns({name: build() for name, build in _DERIVED_COLUMNS.items() if name in names})
 
 
 _FLIGHTS = Count("n_flights")

@@ -84,7 +84,7 @@ AIRPORT_CAUSE_SHARES_SQL = f"SELECT * FROM ({CAUSE_SHARES_ALL_AIRPORTS_SQL}) WHE
 def airport_causes_by_year(
     spark: SparkSession, data_dir: str, preferred: str = PREFERRED_AIRPORT, years: YearRange = DEFAULT_YEARS
 ) -> DataFrame:
-    """One airport's delay minutes by cause and year, chosen as in :func:`airport_cause_shares`."""
+    """One airport's delay minutes by cause and year: the preferred one's, or else the first's."""
     return airports.causes_by_year(airports.at_airport(_delay_causes(spark, data_dir), preferred), years)
 
 

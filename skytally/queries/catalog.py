@@ -5,14 +5,23 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import queries
+from skytally.settings import RiskWeights, YearRange
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_FROM_TEXT = {
+    int: int,
+    str: str,
+    Iterable[str]: lambda text: text.split(","),
+    YearRange: lambda text: YearRange(*map(int, text.split(","))),
+    RiskWeights: lambda text: RiskWeights(*map(float, text.split(","))),
+}
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function of this package that takes a session and a dataset folder and gives a DataFrame."""
@@ -24,6 +33,15 @@ def all_queries() -> dict[str, Query]:
     return dict(sorted(found.items()))
 
 
+def typed_parameters(query: Query, given: Mapping[str, str]) -> dict:
+    """Parameters given as text, such as ``{"years": "2015,2018"}``, in the types that ``query`` takes."""
+    _, _, *parameters = inspect.signature(query, eval_str=True).parameters.values()
+    known = {each.name: _FROM_TEXT[each.annotation] for each in parameters if each.annotation in _FROM_TEXT}
+    if unknown := sorted(given.keys() - known.keys()):
+        raise ValueError(f"{query.__name__} has no parameter {unknown}; it takes {list(known)}")
+    return {name: known[name](text) for name, text in given.items()}
+
+
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function, eval_str=True)
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

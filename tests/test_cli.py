@@ -125,6 +125,13 @@ def test_a_query_is_printed_or_stored(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
 
 
+def test_a_query_takes_parameters(run, odd_dir):
+    trend = run(f"query {odd_dir} carrier_trend --set codes=QV,ZK --set years=2013,2015")
+    assert [row[:2] for row in trend] == [["QV", "2013"], ["ZK", "2013"]]
+    with pytest.raises(ValueError, match=r"it takes \['codes', 'years'\]"):
+        run(f"query {odd_dir} carrier_trend --set top_n=3")
+
+
 def test_the_catalog_lists_queries_but_not_their_helpers():
     found = all_queries()
     assert found["busiest_routes"] is routes.busiest_routes and found["predict_taxi_out"] is models.predict_taxi_out

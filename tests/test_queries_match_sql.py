@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skytally.queries import (
@@ -94,14 +96,25 @@ SQL_OF = {
     streams.stream_latest_corrections: streams.LATEST_CORRECTIONS_SQL,
     streams.stream_answer_requests: recommendations.REQUEST_ANSWERS_SQL,
 }
-every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
 
-@every_query
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), SQL_OF[query], odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side, since each alone leaves most cores idle."""
+
+    def compare(query, data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["dataset"]): pool.submit(compare, case["query"], request.getfixturevalue(case["dataset"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL_OF[query], sample_dir)
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("dataset", ["odd_dir", "sample_dir"])
+def test_query_matches_its_sql(comparisons, query, dataset):
+    comparisons[query, dataset].result()

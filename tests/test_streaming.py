@@ -55,7 +55,9 @@ class Stream:
             self._catch_up()
 
 
-@pytest.mark.parametrize("mart", [marts.CARRIER_DELAYS, marts.CANCELLATION_CAUSES], ids=lambda mart: mart.name)
+@pytest.mark.parametrize(
+    "mart", [marts.CARRIER_DELAYS, marts.DISTANCE_CARRIERS, *marts.CALENDAR_MARTS], ids=lambda mart: mart.name
+)
 def test_a_streamed_mart_equals_the_batch_mart_and_rewrites_only_changed_years(spark, tmp_path, mart):
     def start_job(rows, *folders):
         return flights.maintain_mart(rows, mart, *folders)
