@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skytally.functions.flight import all_present, delayed
 from skytally.functions.numeric import percentage
 from skytally.session import shuffle_partitions
-from skytally.sources.scratch import ScratchFolder
+from skytally.sources.scratch import ScratchFolder, broadcast_if_small
 
 SAMPLE_SIZE = 2000
 _COPIES_PER_CHUNK = 1 << 16
@@ -34,7 +34,7 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0, spar
     identity = [part for name in rows.columns for part in (name, F.isnull(name))]
     tickets = (
         counted.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_CHUNK))))
-        .join(groups, group)
+        .join(broadcast_if_small(groups), group)
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "first_copy")
         .withColumn("copy", F.explode(F.sequence("first_copy", chunk_end)))
         .withColumn("ticket", F.xxhash64(F.lit(seed), *identity, "copy") / 2.0**64 + 0.5)

@@ -50,6 +50,8 @@ class FlightTable(YearTable):
 
     def unfinished_years(self) -> set[int]:
         """The years whose folders may hold only part of a load."""
+        if self.is_streamed():
+            return set()
         return self.stored_years() - self.finished_years() - self._marked_years(_ONLY_MERGED)
 
     def read_settled(self) -> DataFrame:

@@ -41,6 +41,10 @@ class YearTable:
     def year_folder(self, year: int) -> str:
         return f"{self.path}/year={year:d}"
 
+    def is_streamed(self) -> bool:
+        """Whether a stream appends to the table. Its log then decides which files Spark reads."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def stored_years(self) -> set[int]:
         """The years that have a folder, whatever is in it."""
         names = files.visible_names(self.spark, self.path)
@@ -108,7 +112,7 @@ class YearTable:
         return writer.option("partitionOverwriteMode", overwrite_mode)
 
     def _refuse_if_streamed(self) -> None:
-        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+        if self.is_streamed():
             raise RuntimeError(f"{self.path} is written by a stream, whose readers would not see this change")
 
     def _no_rows(self) -> DataFrame:

@@ -13,6 +13,7 @@ from skytally.operators import marts
 from skytally.plans.ingest import ingest_year
 from skytally.plans.marts import save_mart
 from skytally.sources import raw_folder, schemas
+from skytally.sources.flight_table import FlightTable
 from skytally.sources.mart_store import read_mart
 from skytally.sources.year_table import read_stored
 from skytally.streaming import corrections, feeds, flights, ingest, requests
@@ -126,7 +127,7 @@ def test_a_request_is_answered_once_from_the_marts_as_they_then_are(spark, tmp_p
     assert_same_rows(read_stored(spark, stream.table, requests.ANSWERS), expected)
 
 
-def test_each_arriving_file_is_appended_once_and_batch_jobs_keep_off_the_table(spark, tmp_path):
+def test_each_arriving_file_is_appended_once_and_batch_jobs_only_read_the_table(spark, tmp_path):
     raw, table, checkpoint = tmp_path / "raw", str(tmp_path / "table"), str(tmp_path / "checkpoint")
 
     def catch_up() -> list:
@@ -138,6 +139,8 @@ def test_each_arriving_file_is_appended_once_and_batch_jobs_keep_off_the_table(s
     assert catch_up() == [("a/2012.csv", 2012)]
     write_csv(raw / "b +ü/2012.csv", csv_line())
     assert catch_up() == catch_up() == [("a/2012.csv", 2012), ("b +ü/2012.csv", 2012)]
+    assert FlightTable(spark, table).unfinished_years() == set()
+    assert marts.ROUTES.of(FlightTable(spark, table).read_settled()).first().n_flights == 2
     with pytest.raises(RuntimeError, match="written by a stream"):
         ingest_year(spark, 2012, str(raw), table)
 
