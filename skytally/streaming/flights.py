@@ -17,7 +17,7 @@ from skytally.sources.mart_store import mart_table
 from skytally.sources.schemas import BIGINT, DATE, DOUBLE, INT, REPORTED_COLUMNS, ROUTE_CARRIER, STRING, schema_of
 from skytally.sources.year_table import YearTable
 from skytally.streaming.ledger import record_batch
-from skytally.streaming.runner import merge_batch, small_state, start_batches
+from skytally.streaming.runner import small_state, start_batches, upsert_totals
 
 BEST_CARRIERS = schema_of(
     {"origin": STRING, "dest": STRING, "op_carrier": STRING, "n_flights": BIGINT, "risk_score": DOUBLE}
@@ -42,15 +42,9 @@ def maintain_mart(
     The state holds each group's totals, and a batch stores the new totals of the groups it changed.
     """
     table_dir = mart_table(flights.sparkSession, results_dir, mart).path
-    same_group = " AND ".join(f"stored.{key} <=> changed.{key}" for key in mart.keys)
-
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        unchanged = stored.alias("stored").join(changed.alias("changed"), F.expr(same_group), "left_anti")
-        # Spark does not merge small partitions in a stream with state, so ask for one file per year.
-        return unchanged.unionByName(changed).repartition("year")
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        merge_batch(changed, table_dir, upsert)
+        upsert_totals(changed, table_dir, mart.keys)
 
     with small_state(flights.sparkSession):
         return start_batches(mart.of(flights), "update", store, table_dir, checkpoint_dir, every)
@@ -87,8 +81,8 @@ def maintain_weekly_cancellations(
     """Keep each airport's cancellations per Monday-to-Sunday week, partitioned by the year of that Monday.
 
     A row that is sent again counts once, even under another ``year``. To know that at any later time,
-    the stream's ledger keeps a 128-bit fingerprint of every row within its airport and week. The years
-    that a batch touches are counted again from the ledger, which revises the weeks of late rows.
+    the stream's ledger keeps a 128-bit fingerprint of every row within its airport and week. The weeks
+    that a batch touches are counted again from the ledger, which is how late rows revise theirs.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -97,9 +91,11 @@ def maintain_weekly_cancellations(
             seen.rows.groupBy("year", "origin", "week_start")
             .agg(F.count("*").alias("n_flights"), F.count_if("is_cancelled").alias("n_cancelled"))
             .withColumn("pct_cancelled", percentage("n_cancelled", "n_flights"))
-            .hint("rebalance", "year")
         )
-        YearTable(batch.sparkSession, table_dir, WEEKLY_CANCELLATIONS).replace_years(weeks, seen.years)
+        table = YearTable(batch.sparkSession, table_dir, WEEKLY_CANCELLATIONS)
+        table.open_for_change()
+        other_weeks = table.read(seen.years).where(~seen.days)
+        table.rewrite_years(other_weeks.unionByName(weeks).hint("rebalance", "year"), seen.years)
 
     fingerprinted = flights.where(all_present("origin", "fl_date")).select(
         "origin",

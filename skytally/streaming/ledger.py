@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.sources import files
@@ -17,9 +17,10 @@ from skytally.sources.year_table import read_stored
 
 
 class Recorded(NamedTuple):
-    """The ``years`` that a batch touched, all distinct ``rows`` of those years so far, and the ``new`` ones."""
+    """A batch's ``years``, a filter for its ``days``, all distinct ``rows`` of those days, and the ``new`` ones."""
 
     years: list[int]
+    days: Column
     rows: DataFrame
     new: DataFrame
 
@@ -34,17 +35,19 @@ def record_batch(batch: DataFrame, batch_id: int, checkpoint_dir: str, keys: lis
     spark, ledger_dir = batch.sparkSession, f"{checkpoint_dir}/ledger"
     files.make_folder(spark, ledger_dir)
     arrived = batch.withColumns({"year": F.year(day), "batch": F.lit(batch_id)})
-
-    def read_years(years: list[int]) -> DataFrame:
-        return read_stored(spark, ledger_dir, arrived.schema).where(F.col("year").isin(*years))
-
     with kept_in_memory(arrived):
-        days = arrived.select("year", F.unix_date(day)).distinct().collect()
-        years = sorted({year for year, _ in days})
-        same_days = f"{day} IN ({', '.join(f'date_from_unix_date({number})' for _, number in days) or 'NULL'})"
-        earlier = read_years(years).where(f"batch < {batch_id:d} AND {same_days}")
+        years, same_days = _calendar_of(arrived, day)
+        earlier = read_stored(spark, ledger_dir, arrived.schema).where(same_days & (F.col("batch") < batch_id))
         unseen = arrived.dropDuplicates(keys).join(earlier, keys, "left_anti")
         writer = unseen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("year", "batch").parquet(ledger_dir)
-    rows = read_years(years)
-    return Recorded(years, rows, rows.where(F.col("batch") == batch_id))
+    rows = read_stored(spark, ledger_dir, arrived.schema).where(same_days)
+    return Recorded(years, same_days, rows, rows.where(F.col("batch") == batch_id))
+
+
+def _calendar_of(rows: DataFrame, day: str) -> tuple[list[int], Column]:
+    """The years of ``rows``, and their days as a plain filter, by which a scan can skip folders and files."""
+    days = rows.select("year", F.unix_date(day)).distinct().collect()
+    years = sorted({year for year, _ in days})
+    dates = ", ".join(f"date_from_unix_date({number})" for _, number in days)
+    return years, F.col("year").isin(*years) & F.expr(f"{day} IN ({dates or 'NULL'})")

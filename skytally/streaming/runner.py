@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally.session import SHUFFLE_PARTITIONS_SETTING, one_task_per_core, shuffle_partitions
@@ -59,3 +60,15 @@ def merge_batch(batch: DataFrame, table_dir: str, merge: Callable[[DataFrame, Da
     with kept_in_memory(batch):
         years = distinct_years(batch)
         table.rewrite_years(merge(table.read(years), batch), years)
+
+
+def upsert_totals(changed: DataFrame, table_dir: str, keys: Sequence[str]) -> None:
+    """Put the ``changed`` groups in place of the stored ones with the same keys. Null keys match each other."""
+    same_group = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in keys))
+
+    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        unchanged = stored.alias("stored").join(changed.alias("changed"), same_group, "left_anti")
+        # Totals do not grow with the flights, so one file per year is enough.
+        return unchanged.unionByName(changed).repartition("year")
+
+    merge_batch(changed, table_dir, upsert)

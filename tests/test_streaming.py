@@ -89,14 +89,15 @@ def test_a_winner_is_displaced_by_a_carrier_without_new_flights(spark, tmp_path)
 def test_late_rows_revise_their_week_and_resent_rows_count_once(spark, tmp_path):
     monday, sunday = date(2012, 12, 31), date(2013, 1, 6)
     stream = Stream(spark, tmp_path, schemas.FLIGHTS, flights.maintain_weekly_cancellations)
-    stream.deliver([flight(fl_date=sunday, wheels_on=5.0)] * 3 + [flight(2018, fl_date=date(2018, 1, 1))])
+    other_weeks = [date(2012, 1, 2), date(2018, 1, 1)]
+    stream.deliver([flight(fl_date=sunday, wheels_on=5.0)] * 3 + [flight(fl_date=day) for day in other_weeks])
     stream.deliver([flight(origin=None), flight(fl_date=None)])
     resent, nearly_equal = flight(2014, fl_date=sunday, wheels_on=5.0), flight(fl_date=sunday, wheels_off=5.0)
     late = [flight(fl_date=monday, cancelled=cancelled) for cancelled in (1.0, None)]
     stream.deliver([resent, nearly_equal, *late], crash=True)
     assert_same_rows(
         read_stored(spark, stream.table, flights.WEEKLY_CANCELLATIONS),
-        [("QAV", monday, 4, 1, 25.0, 2012), ("QAV", date(2018, 1, 1), 1, 0, 0.0, 2018)],
+        [("QAV", monday, 4, 1, 25.0, 2012), *(("QAV", day, 1, 0, 0.0, day.year) for day in other_weeks)],
     )
 
 
