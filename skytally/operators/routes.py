@@ -65,9 +65,12 @@ def dominant_routes(routes: DataFrame, min_share: float = 0.005) -> DataFrame:
 
     The counts are exact: routes are so few that counting all of them is cheaper than a sketch.
     """
+    named = routes.where(all_present(*ROUTE))
+    # A window would put all routes of a year into one task.
+    totals = named.groupBy("year").agg(F.sum("n_flights").alias("year_flights"))
     return (
-        routes.where(all_present(*ROUTE))
-        .select("year", *ROUTE, F.sum("n_flights").over(Window.partitionBy("year")).alias("year_flights"), "n_flights")
+        named.join(totals, "year")
+        .select("year", *ROUTE, "year_flights", "n_flights")
         .where(F.try_divide("n_flights", "year_flights") >= min_share)
     )
 

@@ -39,7 +39,9 @@ def record_batch(batch: DataFrame, batch_id: int, checkpoint_dir: str, keys: lis
         years, same_days = _calendar_of(arrived, day)
         earlier = read_stored(spark, ledger_dir, arrived.schema).where(same_days & (F.col("batch") < batch_id))
         unseen = arrived.dropDuplicates(keys).join(earlier, keys, "left_anti")
-        writer = unseen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # In order of days, so that later batches can skip the pages and row groups of other days.
+        by_day = unseen.sortWithinPartitions("year", "batch", day)
+        writer = by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("year", "batch").parquet(ledger_dir)
     rows = read_stored(spark, ledger_dir, arrived.schema).where(same_days)
     return Recorded(years, same_days, rows, rows.where(F.col("batch") == batch_id))
