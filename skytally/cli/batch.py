@@ -11,7 +11,7 @@ from skytally.operators import csv_quality, revisions
 from skytally.plans import end_to_end, export, ingest, maintenance, marts
 from skytally.sources import raw_folder, schemas
 from skytally.sources.flight_table import FlightTable
-from skytally.sources.scratch import ScratchFolder
+from skytally.sources.scratch import ScratchFolder, materialize
 from skytally.sources.year_table import read_stored
 from skytally.streaming.corrections import read_corrections
 
@@ -32,7 +32,9 @@ def add_commands(commands) -> None:
     add_command(commands, "export", _export, "results_dir", "export_dir", has_result=True)
     add_command(commands, "run-all", _run_all, "raw_dir", "work_dir", has_result=True)
 
+    add_command(commands, "check-reload", _check_reload, "reloads_dir", "table_dir", has_result=True)
     add_command(commands, "compare-reload", _compare_reload, "reloads_dir", "table_dir", has_result=True)
+    add_command(commands, "check-corrections", _check_corrections, "corrections_dir", "table_dir", has_result=True)
     for change in (
         add_command(commands, "reload", _reload, "reloads_dir", "table_dir"),
         add_command(commands, "correct", _correct, "corrections_dir", "table_dir", "rejected_dir"),
@@ -99,6 +101,13 @@ def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return end_to_end.raw_to_busiest_routes(spark, args.raw_dir, args.work_dir)
 
 
+def _check_reload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the days that each delivery covers and the stored days that it would lose."""
+    stored = FlightTable(spark, args.table_dir).read_settled()
+    reloads = read_stored(spark, args.reloads_dir, schemas.RELOADS)
+    return revisions.reload_coverage(stored, reloads).orderBy("year", "revision")
+
+
 def _compare_reload(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the flights that a reload would add, remove or change."""
     stored = FlightTable(spark, args.table_dir).read_settled()
@@ -111,6 +120,13 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
     _refresh(spark, args, maintenance.apply_reloads(reloads, args.table_dir))
 
 
+def _check_corrections(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how corrections would move each carrier's yearly totals."""
+    stored = FlightTable(spark, args.table_dir).read_settled()
+    winners = materialize(revisions.winning_corrections(read_corrections(spark, args.corrections_dir)), "winners")
+    return revisions.correction_impact(stored, winners).orderBy("year", "op_carrier")
+
+
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Merge corrections of single flights into the flight table."""
     corrections = read_corrections(spark, args.corrections_dir)

@@ -14,6 +14,10 @@ DELAYED_FROM_MINUTES = 15
 MEDIUM_HAUL_FROM, LONG_HAUL_FROM = 500, 1500
 HAUL_LABELS = {0: "short (<500 mi)", 1: "medium (500-1500 mi)", 2: "long (>1500 mi)"}
 
+MINUTES_PER_DAY = 24 * 60
+# The quarters of a day, from midnight on.
+DAY_PARTS = {0: "night", 1: "morning", 2: "afternoon", 3: "evening"}
+
 
 def in_years(years: YearRange | None) -> Column:
     """Whether ``year`` lies in the range; ``None`` stands for all years."""
@@ -40,8 +44,18 @@ def haul() -> Column:
     return F.when(miles < MEDIUM_HAUL_FROM, 0).when(miles < LONG_HAUL_FROM, 1).otherwise(2)
 
 
+def clock_minute(hhmm: str) -> Column:
+    """The minute of the day of a local time written as hhmm, where 2400 ends the day; null if it is no such time."""
+    minute = f"IF({hhmm} = int({hhmm}) AND int({hhmm}) % 100 < 60, int({hhmm} / 100) * 60 + int({hhmm}) % 100, NULL)"
+    # The range has a condition of its own, since casting a huge number to int is an error.
+    return F.expr(f"IF({hhmm} BETWEEN 0 AND 2400, {minute}, NULL)")
+
+
 def clock_hour(hhmm: str) -> Column:
     """The hour, 0 to 23, of a local time written as hhmm with midnight as 2400; null if it is no such time."""
-    hour = f"IF({hhmm} = int({hhmm}) AND int({hhmm}) % 100 < 60, int({hhmm} / 100) % 24, NULL)"
-    # The range has a condition of its own, since casting a huge number to int is an error.
-    return F.expr(f"IF({hhmm} BETWEEN 0 AND 2400, {hour}, NULL)")
+    return (clock_minute(hhmm) / 60).cast("int") % 24
+
+
+def day_quarter() -> Column:
+    """The six hours in which a flight is scheduled to leave, as a key of ``DAY_PARTS``."""
+    return (clock_hour("crs_dep_time") / 6).cast("int")

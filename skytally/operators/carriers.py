@@ -124,3 +124,31 @@ def route_adjusted_delay(route_carrier_stats: DataFrame) -> DataFrame:
         )
         .withColumn("excess_delay", F.col("avg_arr_delay") - F.col("avg_rival_delay"))
     )
+
+
+def delay_change_split(route_carrier_stats: DataFrame) -> DataFrame:
+    """The change of each carrier's mean arrival delay since the year before, split in two.
+
+    ``same_routes_change`` is what it gained or lost on the routes flown in both years, at this year's traffic.
+    ``network_change`` is the rest: the effect of opening, closing, growing and shrinking routes.
+    """
+    # Each row stands once in its own year, and once in the next as the year before.
+    both_roles = """stack(2, year, n_with_delay_data, avg_arr_delay, NULL, NULL,
+                             year + 1, NULL, NULL, n_with_delay_data, avg_arr_delay)"""
+    figures = ["n_now", "delay_now", "n_before", "delay_before"]
+    return (
+        route_carrier_stats.where(all_present("op_carrier", "avg_arr_delay"))
+        .selectExpr(*ROUTE_CARRIER, f"{both_roles} AS (year, {', '.join(figures)})")
+        .groupBy(*ROUTE_CARRIER, "year")
+        .agg(*(F.max(figure).alias(figure) for figure in figures))
+        .groupBy("op_carrier", "year")
+        .agg(
+            F.expr("sum(n_now * delay_now) / sum(n_now) AS avg_arr_delay"),
+            F.expr("sum(n_before * delay_before) / sum(n_before) AS avg_before"),
+            F.expr("coalesce(sum(n_now * (delay_now - delay_before)), 0) / sum(n_now) AS same_routes_change"),
+        )
+        .where(all_present("avg_arr_delay", "avg_before"))
+        .withColumn("delay_change", F.col("avg_arr_delay") - F.col("avg_before"))
+        .withColumn("network_change", F.col("delay_change") - F.col("same_routes_change"))
+        .select("op_carrier", "year", "avg_arr_delay", "delay_change", "same_routes_change", "network_change")
+    )

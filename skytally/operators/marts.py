@@ -25,12 +25,14 @@ _DERIVED_COLUMNS = {
     "is_cancelled": flight.is_cancelled,
     "haul": flight.haul,
     "distance_bucket": lambda: label_of("haul", flight.HAUL_LABELS),
+    "day_quarter": flight.day_quarter,
+    "day_part": lambda: label_of("day_quarter", flight.DAY_PARTS),
     "month": lambda: F.month("fl_date"),
     "day_of_week": lambda: F.dayofweek("fl_date"),
 }
 # These keys follow from a column that is cheaper to group by, and are then worked out once per group.
-_GROUPED_THROUGH = {"distance_bucket": "haul", "month": "fl_date", "day_of_week": "fl_date"}
-_KEY_TYPES = {**FLIGHT_COLUMNS, "month": INT, "day_of_week": INT, "distance_bucket": STRING}
+_GROUPED_THROUGH = {"distance_bucket": "haul", "day_part": "day_quarter", "month": "fl_date", "day_of_week": "fl_date"}
+_KEY_TYPES = {**FLIGHT_COLUMNS, "month": INT, "day_of_week": INT, "distance_bucket": STRING, "day_part": STRING}
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.flight import all_present
+from skytally.functions.flight import all_present, delayed
+from skytally.functions.numeric import sum_or_zero
 from skytally.sources.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 
 
@@ -44,6 +45,32 @@ def reload_differences(flights: DataFrame, reloads: DataFrame) -> DataFrame:
     )
 
 
+def reload_coverage(flights: DataFrame, reloads: DataFrame) -> DataFrame:
+    """Per delivery of a year, the days that it covers, and the stored days and flights that it has no day for.
+
+    A delivery that was cut short shows by its lost days. Both sides are reduced to days before they meet.
+    """
+    _, years = latest_deliveries(reloads)
+    stored = flights.where(F.col("year").isin(*years) & all_present("fl_date"))
+    stored_days = stored.groupBy("year", "fl_date").agg(F.count("*").alias("n_stored"))
+    stored_years = stored_days.groupBy("year").agg(F.count("*").alias("all_days"), F.sum("n_stored").alias("all_rows"))
+    return (
+        reloads.groupBy("year", "revision", "fl_date")
+        .agg(F.count("*").alias("n_flights"))
+        .join(stored_days, ["year", "fl_date"], "left")
+        .join(stored_years, "year", "left")
+        .groupBy("year", "revision")
+        .agg(
+            F.sum("n_flights").alias("n_flights"),
+            F.min("fl_date").alias("first_date"),
+            F.max("fl_date").alias("last_date"),
+            F.count("fl_date").alias("n_days"),
+            F.expr("coalesce(max(all_days), 0) - count(n_stored) AS n_days_lost"),
+            F.expr("coalesce(max(all_rows), 0) - coalesce(sum(n_stored), 0) AS n_flights_lost"),
+        )
+    )
+
+
 def rejected_corrections(corrections: DataFrame) -> DataFrame:
     """The corrections that name no flight, because part of their key is null."""
     return corrections.where(~all_present(*FLIGHT_KEY))
@@ -65,6 +92,31 @@ def restated_flights(winners: DataFrame) -> DataFrame:
     return winners.where("NOT withdrawn").selectExpr(*FLIGHT_COLUMNS)
 
 
+def correction_impact(flights: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per carrier and year, the rows that :func:`winning_corrections` take out and put in, and how its totals move.
+
+    A key's copies are added up before they meet the corrections. If those are few enough for Spark to
+    broadcast, it drops all other flights first.
+    """
+    totals = {"delayed_change": delayed(), "cancelled_change": "cancelled", "delay_minutes_change": "arr_delay"}
+
+    def per_flight(rows: DataFrame, sign: int) -> DataFrame:
+        changes = ((sign * sum_or_zero(value)).alias(name) for name, value in totals.items())
+        return rows.groupBy(*FLIGHT_KEY, "year").agg((sign * F.count("*")).alias("n_rows"), *changes)
+
+    return (
+        per_flight(flights, -1)
+        .join(winners.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
+        .unionByName(per_flight(restated_flights(winners), 1))
+        .groupBy("op_carrier", "year")
+        .agg(
+            F.expr("sum(greatest(-n_rows, 0)) AS n_removed"),
+            F.expr("sum(greatest(n_rows, 0)) AS n_added"),
+            *(F.sum(name).alias(name) for name in totals),
+        )
+    )
+
+
 def superseded_flights(located: DataFrame, winners: DataFrame) -> DataFrame:
     """The keys that :func:`winning_corrections` take out, each with the files and blocks that hold it.
 

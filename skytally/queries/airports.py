@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import airports, options, summaries
+from skytally.operators import airports, ground_times, options, summaries
 from skytally.operators.marts import AIRPORT_DELAY_CAUSES, AIRPORT_TAXI_OUT
 from skytally.settings import DEFAULT_YEARS, TOP_AIRPORTS, YearRange
 from skytally.sources.dataset import read_flights
@@ -12,6 +12,7 @@ from skytally.sources.scratch import materialize
 
 PREFERRED_AIRPORT = "QAV"
 
+VALID_DEPARTURE_TIME_SQL = "crs_dep_time BETWEEN 0 AND 2400 AND crs_dep_time % 1 = 0 AND crs_dep_time % 100 < 60"
 _CHOSEN_AIRPORT_SQL = "SELECT origin FROM flights WHERE origin IS NOT NULL ORDER BY origin <> 'QAV', origin LIMIT 1"
 _CAUSE_MINUTES_SQL = """
 SELECT origin, year,
@@ -158,3 +159,49 @@ def approx_distinct_services(spark: SparkSession, data_dir: str, years: YearRang
     """Store a sketch of the services per airport and year, and estimate their number from those alone."""
     stored = materialize(summaries.summarize_services(read_flights(spark, data_dir)), "service-summaries")
     return summaries.distinct_services(stored, years)
+
+
+def taxi_out_by_queue_length(spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+    """How each airport's taxi-out time grows with the number of aircraft that are already taxiing."""
+    return ground_times.taxi_out_by_queue_length(read_flights(spark, data_dir), years)
+
+
+TAXI_OUT_BY_QUEUE_LENGTH_SQL = f"""
+WITH taxiing AS MATERIALIZED (
+    SELECT origin, taxi_out,
+           (fl_date - DATE '1970-01-01') * 1440 + floor(crs_dep_time / 100) * 60 + crs_dep_time % 100
+               + dep_delay AS leaves
+    FROM flights WHERE year BETWEEN 2009 AND 2018 AND origin IS NOT NULL AND {VALID_DEPARTURE_TIME_SQL})
+SELECT origin, queue_length, count(*) AS n_flights, avg(taxi_out) AS avg_taxi_out
+FROM (SELECT *, (SELECT count(*) FROM taxiing other
+                 WHERE other.origin = own.origin AND other.leaves < own.leaves
+                   AND other.leaves + other.taxi_out > own.leaves) AS queue_length
+      FROM taxiing own WHERE leaves + taxi_out > leaves)
+GROUP BY origin, queue_length
+"""
+
+
+def missed_connection_risk(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearRange = DEFAULT_YEARS,
+    transfer_minutes: int = ground_times.TRANSFER_MINUTES,
+) -> DataFrame:
+    """The chance of missing a carrier's onward flight at each airport, for layovers of half an hour to two hours."""
+    return ground_times.missed_connection_risk(read_flights(spark, data_dir), years, transfer_minutes=transfer_minutes)
+
+
+MISSED_CONNECTION_RISK_SQL = """
+WITH inbound AS (
+    SELECT dest AS airport, op_carrier, arr_delay, count(*) AS n_in,
+           sum(n_in) OVER (PARTITION BY dest, op_carrier)::BIGINT AS n_arrivals
+    FROM flights WHERE year BETWEEN 2009 AND 2018 AND arr_delay IS NOT NULL GROUP BY dest, op_carrier, arr_delay),
+onward AS (
+    SELECT origin AS airport, op_carrier, dep_delay, count(*) AS n_out,
+           sum(n_out) OVER (PARTITION BY origin, op_carrier)::BIGINT AS n_departures
+    FROM flights WHERE year BETWEEN 2009 AND 2018 AND dep_delay IS NOT NULL GROUP BY origin, op_carrier, dep_delay)
+SELECT airport, op_carrier, layover, n_arrivals, n_departures,
+       sum(n_in * n_out * (arr_delay + (25 - layover) > dep_delay)::INT) / sum(n_in * n_out) AS p_missed
+FROM (SELECT *, unnest([30, 45, 60, 90, 120]) AS layover FROM inbound) JOIN onward USING (airport, op_carrier)
+GROUP BY ALL
+"""

@@ -162,3 +162,22 @@ def sampled_carrier_punctuality(
 ) -> DataFrame:
     """Each carrier's share of delayed flights in a random sample of its arrivals."""
     return sampling.sampled_punctuality(read_flights(spark, data_dir), size, seed)
+
+
+def carrier_delay_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each carrier's yearly change in delay came from the same routes, and how much from its network."""
+    return carriers.delay_change_split(ROUTE_CARRIER_STATS.of(read_flights(spark, data_dir)))
+
+
+CARRIER_DELAY_CHANGE_SPLIT_SQL = """
+WITH arrivals AS (SELECT * FROM flights WHERE op_carrier IS NOT NULL AND arr_delay IS NOT NULL),
+carrier_before AS (SELECT op_carrier, year + 1 AS next_year, avg(arr_delay) AS mean FROM arrivals GROUP BY ALL),
+route_before AS (
+    SELECT op_carrier, origin, dest, year + 1 AS next_year, avg(arr_delay) AS mean FROM arrivals GROUP BY ALL)
+SELECT a.op_carrier, year, avg(arr_delay) AS avg_arr_delay, avg(arr_delay - c.mean) AS delay_change,
+       avg(coalesce(arr_delay - r.mean, 0)) AS same_routes_change, delay_change - same_routes_change AS network_change
+FROM arrivals a JOIN carrier_before c ON c.op_carrier = a.op_carrier AND c.next_year = year
+LEFT JOIN route_before r ON r.op_carrier = a.op_carrier AND r.next_year = year
+                        AND r.origin IS NOT DISTINCT FROM a.origin AND r.dest IS NOT DISTINCT FROM a.dest
+GROUP BY a.op_carrier, year
+"""

@@ -8,7 +8,7 @@ from skytally.operators import revisions
 from skytally.plans import maintenance
 from skytally.sources.dataset import read_flights, read_table
 from skytally.sources.flight_table import FlightTable
-from skytally.sources.scratch import ScratchFolder
+from skytally.sources.scratch import ScratchFolder, materialize
 
 _LATEST_DELIVERIES_SQL = """
 SELECT * EXCLUDE (revision) FROM flight_reloads QUALIFY revision = max(revision) OVER (PARTITION BY year)
@@ -68,6 +68,44 @@ HAVING list(content ORDER BY content) FILTER (is_new)
 """
 
 
+def reload_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each delivery of a year covers and the stored days that it lacks, to spot one that is cut short."""
+    return revisions.reload_coverage(read_flights(spark, data_dir), read_table(spark, data_dir, "flight_reloads"))
+
+
+RELOAD_COVERAGE_SQL = """
+WITH deliveries AS (
+    SELECT year, revision, count(*) AS n_flights, min(fl_date) AS first_date, max(fl_date) AS last_date,
+           count(DISTINCT fl_date) AS n_days
+    FROM flight_reloads GROUP BY year, revision),
+lost AS (
+    SELECT year, revision, fl_date
+    FROM flights JOIN deliveries USING (year) ANTI JOIN flight_reloads USING (year, revision, fl_date))
+SELECT deliveries.*, count(DISTINCT fl_date) AS n_days_lost, count(fl_date) AS n_flights_lost
+FROM deliveries LEFT JOIN lost USING (year, revision) GROUP BY ALL
+"""
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the corrections would move each carrier's yearly totals, to be looked at before merging them."""
+    winners = materialize(revisions.winning_corrections(read_table(spark, data_dir, "flight_corrections")), "winners")
+    return revisions.correction_impact(read_flights(spark, data_dir), winners)
+
+
+CORRECTION_IMPACT_SQL = f"""
+WITH winners AS ({WINNING_CORRECTIONS_SQL}),
+moved AS (
+    SELECT op_carrier, year, arr_delay, cancelled, -1 AS sign
+    FROM flights SEMI JOIN winners USING (fl_date, op_carrier, op_carrier_fl_num, origin, dest)
+    UNION ALL SELECT op_carrier, year, arr_delay, cancelled, 1 FROM winners WHERE NOT withdrawn)
+SELECT op_carrier, year, count(*) FILTER (sign < 0) AS n_removed, count(*) FILTER (sign > 0) AS n_added,
+       coalesce(sum(sign) FILTER (arr_delay >= 15), 0)::BIGINT AS delayed_change,
+       coalesce(sum(sign * cancelled), 0) AS cancelled_change,
+       coalesce(sum(sign * arr_delay), 0) AS delay_minutes_change
+FROM moved GROUP BY op_carrier, year
+"""
+
+
 def upsert_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flights, merge the corrections of single flights into them, and return the table."""
     table = stored_flights(spark, data_dir)

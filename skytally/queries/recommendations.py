@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import itineraries, recommendation, requests, sensitivity
+from skytally.operators import departure_times, itineraries, recommendation, requests, sensitivity
 from skytally.operators.marts import ROUTE_CARRIER_STATS
+from skytally.queries.airports import VALID_DEPARTURE_TIME_SQL
 from skytally.queries.carriers import CARRIER_LABEL_SQL
 from skytally.settings import DEFAULT_WEIGHTS, DEFAULT_YEARS, MIN_ROUTE_CARRIER_FLIGHTS, RiskWeights, YearRange
 from skytally.sources.dataset import read_flights, read_table
@@ -241,3 +242,30 @@ def least_risk_itineraries(
 ) -> DataFrame:
     """For every two connected airports, the fewest legs and the chain of legs with the least total risk."""
     return itineraries.least_risk_itineraries(recommendation.candidates(_stats(spark, data_dir), years, min_flights))
+
+
+def best_departure_time_per_route(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearRange = DEFAULT_YEARS,
+    min_flights: int = MIN_LEG_FLIGHTS,
+    weights: RiskWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """The part of the day with the lowest risk of delay and cancellation on every route."""
+    yearly = departure_times.ROUTE_DAY_PARTS.of(read_flights(spark, data_dir))
+    return departure_times.safest_day_parts(yearly, years, min_flights, weights)
+
+
+BEST_DEPARTURE_TIME_PER_ROUTE_SQL = f"""
+WITH parts AS (
+    SELECT origin, dest, count(*) AS n_flights, {RISK_SQL} AS risk_score,
+           CASE WHEN crs_dep_time % 2400 < 600 THEN 'night' WHEN crs_dep_time < 1200 THEN 'morning'
+                WHEN crs_dep_time < 1800 THEN 'afternoon' ELSE 'evening' END AS day_part
+    FROM flights
+    WHERE year BETWEEN 2009 AND 2018 AND origin IS NOT NULL AND dest IS NOT NULL AND {VALID_DEPARTURE_TIME_SQL}
+    GROUP BY origin, dest, day_part HAVING count(*) >= 10 AND count(arr_delay) > 0)
+SELECT origin, dest, count(*) OVER route AS n_candidates, day_part, n_flights, risk_score,
+       max(risk_score) OVER route - risk_score AS risk_saved
+FROM parts WINDOW route AS (PARTITION BY origin, dest)
+QUALIFY row_number() OVER (route ORDER BY round(risk_score, 9), day_part) = 1
+"""

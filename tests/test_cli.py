@@ -43,11 +43,13 @@ def test_from_raw_files_to_a_recommendation_and_through_later_changes(run, tmp_p
     assert recommended("--years 2014 2018 @export") == []
 
     write_rows(tmp_path / "fixes/1.parquet", [correction(1, withdrawn=True, **late)], schemas.CORRECTIONS)
+    assert run("check-corrections @fixes @table") == [["AA", "2013", "1", "0", "-1", "0.0", "-30.0"]]
     run("correct @fixes @table @rejected --refresh @results")
     assert recommended("@results") == ["DL - Delta Air Lines"]
 
     write_rows(tmp_path / "reloads/1.parquet", [flight(2015, revision=1)], schemas.RELOADS)
     assert [row[6] for row in run("compare-reload @reloads @table")] == ["added"]
+    assert run("check-reload @reloads @table") == [["2015", "1", "1", "2015-06-01", "2015-06-01", "1", "0", "0"]]
     run("reload @reloads @table")
     assert {row[1] for row in run("audit @table @results")} == {"2015"}
     run("marts @table @results --only-years 2015")

@@ -29,6 +29,8 @@ SQL_OF = {
     ingest.csv_to_busiest_routes: ingest.BUSIEST_LOADED_ROUTES_SQL,
     flight_table.replace_reloaded_years: flight_table.RELOADED_FLIGHTS_SQL,
     flight_table.reload_differences: flight_table.RELOAD_DIFFERENCES_SQL,
+    flight_table.reload_coverage: flight_table.RELOAD_COVERAGE_SQL,
+    flight_table.correction_impact: flight_table.CORRECTION_IMPACT_SQL,
     flight_table.upsert_flight_corrections: flight_table.CORRECTED_FLIGHTS_SQL,
     quality.yearly_flight_totals: quality.YEARLY_FLIGHT_TOTALS_SQL,
     quality.flight_column_profile: quality.FLIGHT_COLUMN_PROFILE_SQL,
@@ -56,6 +58,7 @@ SQL_OF = {
     carriers.haul_mix: carriers.HAUL_MIX_SQL,
     carriers.carrier_ranking_all_year_ranges: carriers.CARRIER_RANKING_ALL_YEAR_RANGES_SQL,
     carriers.carrier_year_over_year: carriers.CARRIER_YEAR_OVER_YEAR_SQL,
+    carriers.carrier_delay_change_split: carriers.CARRIER_DELAY_CHANGE_SPLIT_SQL,
     carriers.carrier_route_adjusted_delay: carriers.CARRIER_ROUTE_ADJUSTED_DELAY_SQL,
     carriers.punctuality_subtotals: carriers.PUNCTUALITY_SUBTOTALS_SQL,
     cancellations.cancellations_by_month: cancellations.CANCELLATIONS_BY_MONTH_SQL,
@@ -70,6 +73,8 @@ SQL_OF = {
     airports.airport_scorecard: airports.AIRPORT_SCORECARD_SQL,
     airports.delay_by_departure_hour: airports.DELAY_BY_DEPARTURE_HOUR_SQL,
     airports.airport_rolling_punctuality: airports.AIRPORT_ROLLING_PUNCTUALITY_SQL,
+    airports.taxi_out_by_queue_length: airports.TAXI_OUT_BY_QUEUE_LENGTH_SQL,
+    airports.missed_connection_risk: airports.MISSED_CONNECTION_RISK_SQL,
     routes.route_options: routes.ROUTE_OPTIONS_SQL,
     routes.busiest_routes: routes.BUSIEST_ROUTES_SQL,
     routes.busiest_routes_from_origin: routes.BUSIEST_ROUTES_FROM_ORIGIN_SQL,
@@ -87,6 +92,7 @@ SQL_OF = {
     recommendations.recommendation_margins: recommendations.RECOMMENDATION_MARGINS_SQL,
     recommendations.recommendation_weight_sensitivity: recommendations.RECOMMENDATION_WEIGHT_SENSITIVITY_SQL,
     recommendations.recommendation_backtest: recommendations.RECOMMENDATION_BACKTEST_SQL,
+    recommendations.best_departure_time_per_route: recommendations.BEST_DEPARTURE_TIME_PER_ROUTE_SQL,
     recommendations.one_stop_recommendations: recommendations.ONE_STOP_RECOMMENDATIONS_SQL,
     network.daily_network_components: network.DAILY_NETWORK_COMPONENTS_SQL,
     streams.stream_ingest_files: ingest.LOADED_FLIGHTS_WITH_FILE_SQL,

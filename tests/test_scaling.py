@@ -68,16 +68,20 @@ def largest_task_share(rows: DataFrame) -> float:
         ("airport_scorecard", 13),
         ("answer_route_requests", 6),
         ("best_carrier_per_route", 6),
+        ("best_departure_time_per_route", 6),
         ("busiest_routes", 6),
         ("cancellation_cause_shares", 3),
         ("cancellations_by_weekday", 3),
+        ("carrier_delay_change_split", 5),
         ("carrier_ranking", 5),
         ("carrier_ranking_all_year_ranges", 3),
         ("carrier_route_adjusted_delay", 5),
+        ("dominant_routes", 3),
         ("haul_mix", 4),
         ("longest_taxi_out", 4),
         ("punctuality_subtotals", 5),
         ("recommendation_backtest", 6),
+        ("reload_coverage", 2),
         ("route_network_changes", 4),
         ("route_options", 2),
     ],
