@@ -29,16 +29,17 @@ def add_commands(commands) -> None:
     aggregate = add_command(commands, "marts", _marts, "table_dir", "results_dir")
     aggregate.add_argument("--only-years", type=int, nargs="+", metavar="YEAR", help="refresh only these years")
     add_command(commands, "audit", _audit, "table_dir", "results_dir", has_result=True)
-    add_command(commands, "export", _export, "results_dir", "export_dir", has_result=True)
+    flat = add_command(commands, "export", _export, "results_dir", "export_dir", has_result=True)
+    flat.add_argument("--header-names", action="store_true", help="name code columns as the raw files do: OP_CARRIER")
     add_command(commands, "run-all", _run_all, "raw_dir", "work_dir", has_result=True)
 
     add_command(commands, "check-reload", _check_reload, "reloads_dir", "table_dir", has_result=True)
     add_command(commands, "compare-reload", _compare_reload, "reloads_dir", "table_dir", has_result=True)
     add_command(commands, "check-corrections", _check_corrections, "corrections_dir", "table_dir", has_result=True)
-    for change in (
-        add_command(commands, "reload", _reload, "reloads_dir", "table_dir"),
-        add_command(commands, "correct", _correct, "corrections_dir", "table_dir", "rejected_dir"),
-    ):
+    reload = add_command(commands, "reload", _reload, "reloads_dir", "table_dir")
+    reload.add_argument("--max-days-lost", type=int, metavar="N", help="refuse a year that lacks more stored days")
+    correct = add_command(commands, "correct", _correct, "corrections_dir", "table_dir", "rejected_dir")
+    for change in (reload, correct):
         change.add_argument("--refresh", metavar="RESULTS_DIR", help="also refresh the changed years in these marts")
 
 
@@ -92,7 +93,7 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish each mart as one plain Parquet file."""
-    export.export_marts(spark, args.results_dir, args.export_dir)
+    export.export_marts(spark, args.results_dir, args.export_dir, args.header_names)
     return export.export_inventory(spark, args.export_dir).orderBy("file_name")
 
 
@@ -117,7 +118,7 @@ def _compare_reload(spark: SparkSession, args: Namespace) -> DataFrame:
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Replace whole years with their latest delivery."""
     reloads = read_stored(spark, args.reloads_dir, schemas.RELOADS)
-    _refresh(spark, args, maintenance.apply_reloads(reloads, args.table_dir))
+    _refresh(spark, args, maintenance.apply_reloads(reloads, args.table_dir, args.max_days_lost))
 
 
 def _check_corrections(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import all_present, delayed
@@ -92,6 +92,18 @@ def restated_flights(winners: DataFrame) -> DataFrame:
     return winners.where("NOT withdrawn").selectExpr(*FLIGHT_COLUMNS)
 
 
+def within_corrected_dates(winners: DataFrame) -> Column:
+    """Whether a flight lies between the first and the last corrected date of its calendar year.
+
+    Unlike a join, this reaches the scan, which then skips the row groups of all other dates. The ``year``
+    column cannot do that, since a flight may be stored under another year than that of its date.
+    """
+    day = F.unix_date("fl_date")
+    spans = winners.groupBy(F.year("fl_date")).agg(F.min(day), F.max(day)).collect()
+    in_span = "fl_date BETWEEN date_from_unix_date({:d}) AND date_from_unix_date({:d})"
+    return F.expr(" OR ".join(in_span.format(first, last) for _, first, last in spans) or "false")
+
+
 def correction_impact(flights: DataFrame, winners: DataFrame) -> DataFrame:
     """Per carrier and year, the rows that :func:`winning_corrections` take out and put in, and how its totals move.
 
@@ -105,7 +117,7 @@ def correction_impact(flights: DataFrame, winners: DataFrame) -> DataFrame:
         return rows.groupBy(*FLIGHT_KEY, "year").agg((sign * F.count("*")).alias("n_rows"), *changes)
 
     return (
-        per_flight(flights, -1)
+        per_flight(flights.where(within_corrected_dates(winners)), -1)
         .join(winners.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
         .unionByName(per_flight(restated_flights(winners), 1))
         .groupBy("op_carrier", "year")
@@ -123,7 +135,8 @@ def superseded_flights(located: DataFrame, winners: DataFrame) -> DataFrame:
     ``located`` are stored flights with their ``file_name`` and ``block``. A key's copies are reduced to
     one per block before they meet the corrections.
     """
-    places = located.select(*FLIGHT_KEY, "year", "file_name", "block").distinct()
+    possible = located.where(within_corrected_dates(winners))
+    places = possible.select(*FLIGHT_KEY, "year", "file_name", "block").distinct()
     return places.join(winners.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
 
 

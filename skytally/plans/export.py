@@ -12,26 +12,31 @@ from skytally.operators.marts import ALL_MARTS, Mart
 from skytally.session import run_concurrently
 from skytally.sources import files
 from skytally.sources.mart_store import export_name, mart_table, read_mart
+from skytally.sources.schemas import REPORTED_COLUMNS
 from skytally.sources.scratch import ScratchFolder
 
 log = logging.getLogger(__name__)
 
 
-def export_marts(spark: SparkSession, results_dir: str, export_dir: str) -> None:
+def export_marts(spark: SparkSession, results_dir: str, export_dir: str, header_names: bool = False) -> None:
     """Write ``<mart>.parquet`` for all eight marts, in place of an earlier export.
 
     The earlier export is replaced only when all new files are complete. Afterwards the folder shows
     these eight files and nothing else: a folder with other content is refused rather than cleared.
+
+    With ``header_names``, the code columns are named as in the raw files' header, such as ``OP_CARRIER``,
+    for readers that expect those names and, unlike Spark, mind their case.
     """
     if foreign := set(files.visible_names(spark, export_dir)) - set(map(export_name, ALL_MARTS)):
         raise FileExistsError(f"{export_dir} holds entries that are no part of an export: {sorted(foreign)}")
     stored = {mart: _read_stored(spark, results_dir, mart) for mart in ALL_MARTS}
+    new_names = {name: name.upper() for name in REPORTED_COLUMNS} if header_names else {}
 
     with ScratchFolder(spark, "_exporting", parent=export_dir) as staging:
 
         def write_flat(mart: Mart) -> str:
             folder = staging / mart.name
-            stored[mart].coalesce(1).write.option("maxRecordsPerFile", 0).parquet(folder)
+            stored[mart].withColumnsRenamed(new_names).coalesce(1).write.option("maxRecordsPerFile", 0).parquet(folder)
             (data_file,) = files.visible_names(spark, folder)
             return f"{folder}/{data_file}"
 

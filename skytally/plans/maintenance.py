@@ -7,23 +7,37 @@ from pyspark.sql import functions as F
 
 from skytally.operators import revisions
 from skytally.sources import files
-from skytally.sources.flight_table import DataFile, FlightTable
+from skytally.sources.flight_table import DataFile, FlightTable, VerificationError
 from skytally.sources.scratch import ScratchFolder
 from skytally.sources.year_table import distinct_years, read_stored
 
 
-def apply_reloads(reloads: DataFrame, table_dir: str) -> list[int]:
-    """Replace or add each year in ``reloads`` with its highest revision. Returns those years."""
+def apply_reloads(reloads: DataFrame, table_dir: str, max_days_lost: int | None = None) -> list[int]:
+    """Replace or add each year in ``reloads`` with its highest revision. Returns those years.
+
+    With ``max_days_lost``, nothing is replaced if any of these deliveries lacks more of its year's stored days.
+    """
+    table = FlightTable(reloads.sparkSession, table_dir)
     flights, years = revisions.latest_deliveries(reloads)
-    FlightTable(reloads.sparkSession, table_dir).replace_years(flights, years)
+    if max_days_lost is not None:
+        _refuse_if_cut_short(table, flights, max_days_lost)
+    table.replace_years(flights, years)
     return years
 
 
+def _refuse_if_cut_short(table: FlightTable, delivered: DataFrame, max_days_lost: int) -> None:
+    table.open_for_change()
+    coverage = revisions.reload_coverage(table.read(), delivered.withColumn("revision", F.lit(0)))
+    if short := dict(coverage.where(F.col("n_days_lost") > max_days_lost).select("year", "n_days_lost").collect()):
+        losses = ", ".join(f"{n_days} of {year}" for year, n_days in sorted(short.items()))
+        raise VerificationError(f"the reload lacks days that {table.path} holds: {losses}")
+
+
 def merge_corrections(corrections: DataFrame, table_dir: str, rejected_dir: str) -> list[int]:
     """Replace, add or remove single flights, and return the years that changed.
 
-    A scan of the key columns finds the files that hold a corrected flight, and only those are
-    rewritten. Corrections that name no flight are added to ``rejected_dir``. A merge that was stopped
+    A scan of the corrected dates' key columns finds the files that hold a corrected flight, and only those
+    are rewritten. Corrections that name no flight are added to ``rejected_dir``. A merge that was stopped
     at any point can be run again. The table does not remember corrections, so a later merge overrides
     an earlier one whenever its corrections were issued.
     """

@@ -15,7 +15,7 @@ from skytally.plans.marts import compute_marts
 from skytally.queries.flight_table import partition_size_report
 from skytally.sources import files, schemas
 from skytally.sources.dataset import read_flights
-from skytally.sources.flight_table import SUPERSEDED_FOLDER, FlightTable
+from skytally.sources.flight_table import SUPERSEDED_FOLDER, FlightTable, VerificationError
 from skytally.sources.year_table import YearTable
 from tests.compare import assert_same_rows
 from tests.rows import correction, csv_line, flight, frame, snapshot, values, write_csv
@@ -57,6 +57,16 @@ def merge(spark, table, tmp_path):
     return lambda: maintenance.merge_corrections(corrections, table.path, str(tmp_path / "rejected"))
 
 
+def test_a_reload_that_is_cut_short_can_be_refused_before_any_year_is_replaced(spark, table):
+    whole, other_day = flight(2012, revision=1), flight(2012, revision=2, fl_date=date(2012, 1, 1))
+    reloads = frame(spark, [whole, other_day, flight(2020, revision=1)], schemas.RELOADS)
+    before = snapshot(table.path)
+    with pytest.raises(VerificationError, match="1 of 2012$"):
+        maintenance.apply_reloads(reloads, table.path, max_days_lost=0)
+    assert snapshot(table.path) == before
+    assert maintenance.apply_reloads(reloads, table.path, max_days_lost=1) == [2012, 2020]
+
+
 def test_reloads_replace_their_years_with_the_highest_revision(spark, table):
     reloads = [
         flight(2013, origin="DRAFT", revision=1),

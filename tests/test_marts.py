@@ -106,6 +106,14 @@ def test_an_export_refuses_a_folder_with_other_content(spark, odd_marts_dir, tmp
         export_marts(spark, odd_marts_dir, str(tmp_path))
 
 
+def test_an_export_can_name_codes_as_the_raw_files_do_and_stays_readable(spark, odd_marts_dir, tmp_path):
+    export_marts(spark, odd_marts_dir, str(tmp_path), header_names=True)
+    mart = marts.ROUTE_CARRIER_STATS
+    names = pq.read_schema(tmp_path / f"{mart.name}.parquet").names
+    assert names[:5] == ["ORIGIN", "DEST", "OP_CARRIER", "year", "n_flights"]
+    assert_same_rows(*(read_mart(spark, str(at), mart).where("origin = 'QAV'") for at in (tmp_path, odd_marts_dir)))
+
+
 def test_the_export_inventory_matches_the_files(spark, export_dir):
     expected = [(path.name, pq.read_metadata(path).num_rows, path.stat().st_size) for path in snapshot(export_dir)]
     assert_same_rows(export_inventory(spark, str(export_dir)), expected)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from io import StringIO
 from pathlib import Path
 from types import SimpleNamespace
@@ -136,6 +137,17 @@ def test_the_copies_of_a_hot_flight_are_shared_between_tasks_in_a_merge(large_sc
     assert largest_task_share(merged) < 0.5
 
 
+def test_a_merge_searches_only_the_corrected_dates_and_still_finds_its_rows_in_the_whole_file(large_scale, tmp_path):
+    table = FlightTable(large_scale, str(tmp_path))
+    copies = frame(large_scale, [flight()]).selectExpr("*", "explode(sequence(0, 299999)) AS number")
+    table.overwrite(copies.withColumn("fl_date", F.expr("fl_date + int(number div 25000)")))
+    winners = frame(large_scale, [correction(1, fl_date=date(2013, 6, 9))], schemas.CORRECTIONS)
+    superseded = revisions.superseded_flights(table.read_located(), winners)
+    (scan,) = [line for line in executed_plan(superseded) if "FileScan" in line]
+    assert "GreaterThanOrEqual(fl_date,2013-06-09), LessThanOrEqual(fl_date,2013-06-09)" in scan
+    assert revisions.apply_corrections(table.read_located(), superseded, winners).count() == 275_001
+
+
 def test_repeated_flights_are_found_when_the_suspects_are_too_many_to_broadcast(large_scale, odd_dir):
     repeated = flight_quality.repeated_flights(read_flights(large_scale, odd_dir), max_broadcast=0)
     assert_matches_sql(repeated, REPEATED_FLIGHTS_SQL, odd_dir)
