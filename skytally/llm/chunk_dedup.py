@@ -21,14 +21,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from skytally.llm.arrays import distinct, list_column, mix, offsets_of, runs, span_hashes, text_slices
 from skytally.llm.documents import document_key, packed, seniority, unpacked, utf8
+from skytally.llm.spans import ARROW_SPANS, cut_out
 from skytally.llm.storage import release_shuffles
 from skytally.sources.scratch import ScratchFolder
 
 _GEAR_BITS = 16
 _GEARS = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_TRIMMED = pa.struct({"n_chunks": pa.int64(), "removed": _SPANS, "rest": pa.binary()})
+_TRIMMED = pa.struct({"n_chunks": pa.int64(), "removed": ARROW_SPANS, "rest": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -137,9 +137,7 @@ def _trim(chunker: Chunker, min_run_bytes: int) -> Column:
             repeats |= np.isin(digests, lost.values.to_numpy())
         starts, ends = (offsets[edges].tolist() for edges in runs(repeats))
         removed = [(start, end) for start, end in zip(starts, ends) if end - start >= min_run_bytes]
-        edges = [0, *(edge for span in removed for edge in span), len(text)]
-        rest = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])) if removed else None
-        return len(digests), removed, rest
+        return len(digests), removed, cut_out(text, removed) if removed else None
 
     @F.arrow_udf(from_arrow_type(_TRIMMED))
     def without_repeats(texts: pa.Array, lost: pa.Array) -> pa.Array:

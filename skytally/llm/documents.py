@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
+from skytally.sources.scratch import broadcast_if_small, materialize
 
 _LARGEST_ID = 2**63 - 1
 
@@ -45,4 +45,5 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not a ``doc`` of ``rejected``."""
-    return unpacked(packed(docs).join(rejected.select("doc"), "doc", "left_anti"))
+    keys = broadcast_if_small(materialize(rejected.select("doc").distinct(), "rejected"))
+    return unpacked(packed(docs).join(keys, "doc", "left_anti"))

@@ -1,13 +1,20 @@
-"""Column expressions on a document's array of spans, each a ``start`` and an exclusive ``end``."""
+"""Working with a document's spans, each a ``start`` and an exclusive ``end``."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPANS_TYPE = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+
+
+def cut_out(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """``text`` without ordered spans that do not overlap."""
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
