@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from skytally.llm.mixing import Level, mix_sources, word_count
 from skytally.llm.secret_scan import find_secrets
+from skytally.llm.toxicity import ToxicityModel, fit_toxicity
 
 DOMAIN_WEIGHTS = {"note": 0.05, "article": 0.70, "long_form": 0.25}
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.02
 
+TOXIC_FROM = 0.5
+
 _ARTICLE_BYTES = 500, 10_000
 
 
@@ -38,3 +41,13 @@ def standard_mixture(docs: DataFrame) -> DataFrame:
 def secrets_by_source(docs: DataFrame) -> DataFrame:
     """The secrets of ``docs``, taking each source as an owner with one repository per language."""
     return find_secrets(docs, repository=F.col("lang"), owner=F.col("source"))
+
+
+def is_held_out() -> Column:
+    """Marks the fifth of all ids whose labels are kept for measuring a classifier. A null id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A classifier fitted on the labels that are not held out."""
+    return fit_toxicity(docs, labels.where(~is_held_out()))
