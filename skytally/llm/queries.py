@@ -13,8 +13,12 @@ from skytally.llm import recipe
 from skytally.llm.chunk_dedup import remove_repeated_chunks
 from skytally.llm.decontamination import find_contamination
 from skytally.llm.documents import document_key
+from skytally.llm.embedding_dedup import find_near_duplicates
+from skytally.llm.jaccard_join import jaccard_join
 from skytally.llm.secret_scan import RULES
 from skytally.llm.spans import total_length
+from skytally.llm.suffix_dedup import remove_repeated_strings
+from skytally.llm.toxicity import score_toxicity
 from skytally.llm.warc import read_archive, write_archive
 from skytally.sources.dataset import table_path
 from skytally.sources.scratch import ScratchFolder
@@ -24,6 +28,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur twice, and a digest of the rest."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, and how many of them look live or are widely copied examples."""
     docs = read_table(spark, data_dir, "documents")
@@ -66,6 +81,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has not seen the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, recipe.toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= recipe.TOXIC_FROM).cast("int")
+    return scored.select("doc_id", recipe.is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of embeddings that a cosine of 0.93 links within a label, with the audited recall of the links."""
+    found = find_near_duplicates(read_table(spark, data_dir, "embeddings"))
+    return found.rows.withColumn("audited_recall", F.lit(found.recall))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of documents that a Jaccard similarity of 0.75 between their five-word shingles links."""
+    joined = jaccard_join(read_table(spark, data_dir, "documents"))
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one holds, and how much that removes."""
     return remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
