@@ -91,7 +91,8 @@ def find_near_duplicates(
     for attempt in range(_ATTEMPTS):
         with ScratchFolder(embeddings.sparkSession, "graph") as work:
             cells = overlapping_cells(nodes.drop("first"), min_cosine, search.shard_size, search.overlap, work)
-            reports = work.store("reports", _search_shards(_shards(cells, search, work), min_cosine, search))
+            searched = _search_shards(_shards(cells, search, work), min_cosine, search)
+            reports = work.store("reports", searched.unionByName(_links_within_crowds(cells, work)))
             linked = scratch.store(f"classes-{attempt}", classes(nodes, reports))
         release_shuffles(embeddings.sparkSession)
         recall = _audit(nodes, linked, min_cosine, search.audit_queries)
@@ -120,6 +121,14 @@ def _shards(cells: DataFrame, search: GraphSearch, scratch: ScratchFolder) -> Da
     return numbered.withColumn("block", F.col("first_own") + F.pmod("node", "n_own"))
 
 
+def _links_within_crowds(cells: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    """Each member of a crowd is linked with all its other rows."""
+    members = cells.where("crowd IS NOT NULL").select("node", "weight", "crowd").distinct()
+    crowds = members.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("weight").alias("n_rows"))
+    linked = members.join(broadcast_if_small(scratch.store("crowds", crowds)), "crowd")
+    return linked.selectExpr("node", "root", "n_rows - weight AS n_links")
+
+
 def _search_shards(shards: DataFrame, min_cosine: float, search: GraphSearch) -> DataFrame:
     def with_neighbours(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
