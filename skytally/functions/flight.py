@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skytally.settings import YearRange
+from skytally.sources.schemas import REPORTED_COLUMNS
 
 # The US Department of Transportation calls a flight delayed from this many minutes late on arrival.
 DELAYED_FROM_MINUTES = 15
@@ -59,3 +60,10 @@ def clock_hour(hhmm: str) -> Column:
 def day_quarter() -> Column:
     """The six hours in which a flight is scheduled to leave, as a key of ``DAY_PARTS``."""
     return (clock_hour("crs_dep_time") / 6).cast("int")
+
+
+def fingerprint() -> list[Column]:
+    """``high`` and ``low``, a 128-bit hash of the reported columns and, as hashes skip nulls, of which are null."""
+    null_bits = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(REPORTED_COLUMNS))
+    hashed = f"{null_bits}, {', '.join(REPORTED_COLUMNS)}"
+    return [F.expr(f"xxhash64({seed}, {hashed}) AS {name}") for seed, name in enumerate(["high", "low"], 1)]

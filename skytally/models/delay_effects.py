@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import Model
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import all_present
-from skytally.models.effects import MAX_DIRECT_EFFECTS, fit_effects
+from skytally.models.ridge import fit_ridge
 from skytally.operators.marts import ROUTE_CARRIER_STATS
 from skytally.sources.scratch import materialize
 
@@ -18,7 +14,7 @@ FACTORS = ["op_carrier", "origin", "dest"]
 PENALTY = 50.0
 
 
-def delay_effects(stats: DataFrame, penalty: float = PENALTY, max_direct: int = MAX_DIRECT_EFFECTS) -> DataFrame:
+def delay_effects(stats: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Per carrier, origin and destination its effect in minutes, over all years of ``route_carrier_stats``.
 
     A flight's delay is fitted as a free base plus its three effects, minimising the squared errors
@@ -29,26 +25,5 @@ def delay_effects(stats: DataFrame, penalty: float = PENALTY, max_direct: int =
     cells = materialize(merged.selectExpr(*FACTORS, "avg_arr_delay AS label", "n_with_delay_data AS weight"), "cells")
     per_code = cells.unpivot("weight", FACTORS, "factor", "code").groupBy("factor", "code")
     codes = per_code.agg(F.sum("weight").alias("n_flights"))
-    total, squared_weights, mean, varies = cells.selectExpr(
-        "sum(weight)", "sum(pow(weight, 2))", "sum(weight * label) / sum(weight)", "max(label) > min(label)"
-    ).first()
-    if not varies:
-        return codes.withColumn("effect_minutes", F.lit(0.0))
-    squares = cells.agg(F.sum(F.col("weight") * (F.col("label") - mean) ** 2)).first()[0]
-
-    def fit_ridge(encoded: DataFrame, n_effects: int) -> Model:
-        direct = n_effects <= max_direct
-        # Spark minimises the mean squared error and divides regParam by the labels' standard deviation:
-        # that of the population in the direct solver, the unbiased one in the iterative solver.
-        deviation = math.sqrt(squares / (total if direct else total - squared_weights / total))
-        return LinearRegression(
-            weightCol="weight",
-            regParam=penalty * deviation / total,
-            standardization=False,
-            solver="normal" if direct else "l-bfgs",
-            tol=1e-15,
-            maxIter=5000,
-        ).fit(encoded)
-
-    effects = fit_effects(cells, FACTORS, fit_ridge)
+    effects = fit_ridge(cells, FACTORS, penalty)
     return codes.join(effects, ["factor", "code"]).withColumnRenamed("effect", "effect_minutes")

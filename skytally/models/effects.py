@@ -11,20 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.sources.schemas import DOUBLE, STRING, schema_of
-from skytally.sources.scratch import broadcast_if_small, kept_in_memory
+from skytally.sources.scratch import broadcast_if_small
 
 EFFECTS = schema_of({"factor": STRING, "code": STRING, "effect": DOUBLE})
 BASE = "base"
 
-# Spark solves the normal equations directly for up to this many effects.
-MAX_DIRECT_EFFECTS = 4096
 _NO_LIMIT = 2**31 - 1
 
 
-def fit_effects(cells: DataFrame, factors: Sequence[str], fit: Callable[[DataFrame, int], Model]) -> DataFrame:
-    """The ``EFFECTS`` that explain the ``label`` of ``cells``, each of which counts by its ``weight``.
+def encoded_cells(cells: DataFrame, factors: Sequence[str]) -> tuple[DataFrame, list[tuple[str, str | None]]]:
+    """``label``, ``weight`` and one-hot ``features`` of the cells, and the factor and code of each feature.
 
-    ``fit`` gives the linear model for the cells with their ``features``, whose number it is told.
     A null is a code too.
     """
     levels = F.array(*(F.concat_ws("=", F.lit(factor), factor) for factor in factors))
@@ -32,8 +29,13 @@ def fit_effects(cells: DataFrame, factors: Sequence[str], fit: Callable[[DataFra
     encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_NO_LIMIT).fit(rows)
     names = [level.partition("=") for level in encoder.vocabulary]
     codes = [(factor, code if has_code else None) for factor, has_code, code in names]
-    with kept_in_memory(encoder.transform(rows).drop("levels")) as encoded:
-        model = fit(encoded, len(codes))
+    return encoder.transform(rows).drop("levels"), codes
+
+
+def fit_effects(cells: DataFrame, factors: Sequence[str], fit: Callable[[DataFrame], Model]) -> DataFrame:
+    """The ``EFFECTS`` of the linear model that ``fit`` gives for the :func:`encoded_cells`."""
+    encoded, codes = encoded_cells(cells, factors)
+    model = fit(encoded)
     return effects_table(cells.sparkSession, model.intercept, dict(zip(codes, model.coefficients.toArray())))
 
 

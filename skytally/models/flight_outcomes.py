@@ -3,6 +3,7 @@
 Each model adds up one effect per carrier, airport, month and so on. Effects are pulled towards zero,
 so a rarely seen code stays near the average and an unseen one is the average. Flights that agree in
 all factors are trained on as one weighted row, so the cost of fitting stops growing with the flights.
+All models are fitted by L-BFGS, whose every step is a distributed pass over those rows.
 """
 
 from __future__ import annotations
@@ -13,18 +14,17 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import clock_hour, delayed
-from skytally.models.effects import EFFECTS, MAX_DIRECT_EFFECTS, effects_table, fit_effects, with_summed_effects
+from skytally.models.effects import EFFECTS, effects_table, fit_effects, with_summed_effects
 from skytally.sources.scratch import ScratchFolder
 
 log = logging.getLogger(__name__)
 
 SHORTEST_PREDICTED_MINUTES = 1.0
-_MAX_NEWTON_STEPS = 15
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ TAXI_OUT = Outcome(
 OUTCOMES = {"late-arrival": LATE_ARRIVAL, "cancellation": CANCELLATION, "taxi-out": TAXI_OUT}
 
 
-def train(outcome: Outcome, flights: DataFrame, model_dir: str, max_direct: int = MAX_DIRECT_EFFECTS) -> None:
+def train(outcome: Outcome, flights: DataFrame, model_dir: str) -> None:
     """Learn the outcome from ``flights`` and store its table of effects in ``model_dir``, which must be new."""
     labelled = _with_timetable_factors(flights).select(*outcome.factors, outcome.label().alias("value"))
     cells = (
@@ -72,7 +72,7 @@ def train(outcome: Outcome, flights: DataFrame, model_dir: str, max_direct: int
         .agg(F.avg("value").alias("label"), F.count("*").alias("weight"))
     )
     with ScratchFolder(flights.sparkSession, "training") as scratch:
-        effects = _fitted_effects(outcome, scratch.store("cells", cells), max_direct)
+        effects = _fitted_effects(outcome, scratch.store("cells", cells))
     effects.coalesce(1).write.parquet(model_dir)
 
 
@@ -110,26 +110,19 @@ def _with_timetable_factors(flights: DataFrame) -> DataFrame:
     )
 
 
-def _fitted_effects(outcome: Outcome, cells: DataFrame, max_direct: int) -> DataFrame:
-    n_flights, mean = cells.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
+def _fitted_effects(outcome: Outcome, cells: DataFrame) -> DataFrame:
+    n_flights = cells.agg(F.sum("weight")).first()[0]
     if not n_flights:
         log.warning("no flight to learn %s from: the model will say the same of every flight", outcome.prediction)
         return effects_table(cells.sparkSession, base=0.0, effects={})
-    penalty = outcome.shrinkage / n_flights
-
-    def fit_minutes(encoded: DataFrame, n_effects: int) -> Model:
-        return LinearRegression(weightCol="weight", regParam=penalty, standardization=False).fit(encoded)
-
-    def fit_chances(encoded: DataFrame, n_effects: int) -> Model:
-        """Newton's method needs a tenth of the passes, but only the search after it is sure to settle."""
-        if n_effects <= max_direct and 0 < mean < 1:
-            # This solver weighs the penalty against the variance of the event.
-            newton = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-3)
-            model = newton.setRegParam(penalty / (mean * (1 - mean))).setMaxIter(_MAX_NEWTON_STEPS).fit(encoded)
-            if model.summary.numIterations < _MAX_NEWTON_STEPS:
-                return model
+    settings = {"weightCol": "weight", "regParam": outcome.shrinkage / n_flights, "standardization": False}
+
+    def fit_minutes(encoded: DataFrame) -> Model:
+        return LinearRegression(solver="l-bfgs", **settings).fit(encoded)
+
+    def fit_chances(encoded: DataFrame) -> Model:
         with_and_without = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
-        search = LogisticRegression(family="binomial", weightCol="weight", regParam=penalty, standardization=False)
+        search = LogisticRegression(family="binomial", **settings)
         return search.fit(encoded.selectExpr("features", with_and_without).where("weight > 0"))
 
     return fit_effects(cells, outcome.factors, fit_chances if outcome.is_event else fit_minutes)

@@ -4,27 +4,21 @@ from __future__ import annotations
 
 import itertools
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import all_present
-from skytally.session import one_task_per_core
 from skytally.sources.schemas import ROUTE
 from skytally.sources.scratch import ScratchFolder
 
-# A day with up to this many linked pairs of airports, a few megabytes, is labelled within one task.
-MAX_LINKS_PER_TASK = 200_000
 
-
-def daily_components(flights: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+def daily_components(flights: DataFrame) -> DataFrame:
     """For each day and airport in its timetable, the smallest code and the size of its connected group.
 
-    Any flight that was not cancelled links its two airports, in either direction. Flights are reduced
-    to one row per day and pair of airports, and those are counted. Days that are small enough are
-    labelled independently of each other; larger ones stay distributed.
+    Any flight that was not cancelled links its two airports, in either direction. Flights are reduced to
+    one row per day and pair of airports. In each step an airport then takes the smallest label that it can
+    see: its neighbours', and that of the airport which it is labelled with, a short cut along chains.
+    A day on which no label changes is settled and takes no part in later steps.
     """
     scratch = ScratchFolder(flights.sparkSession, "components")
     links = scratch.store(
@@ -33,56 +27,17 @@ def daily_components(flights: DataFrame, max_links_per_task: int = MAX_LINKS_PER
         .groupBy("fl_date", F.least(*ROUTE).alias("one_end"), F.greatest(*ROUTE).alias("other_end"))
         .agg(F.bool_or(~F.col("cancelled").eqNullSafe(1)).alias("flown")),
     )
-    large_days = links.groupBy("fl_date").count().where(F.col("count") > max_links_per_task)
-    if large_days.isEmpty():
-        return _label_each_day(links)
-    small, large = (links.join(large_days, "fl_date", how) for how in ("left_anti", "left_semi"))
-    return _label_each_day(small).unionByName(_label_by_joins(large, scratch))
-
-
-def _label_each_day(links: DataFrame) -> DataFrame:
-    def label_day(day: pa.Table) -> pa.Table:
-        airports = pa.chunked_array([*day["one_end"].chunks, *day["other_end"].chunks]).unique().sort()
-        flown = day["flown"].to_numpy()
-        one, other = (pc.index_in(day[end], airports).to_numpy()[flown] for end in ("one_end", "other_end"))
-        # Hook the larger root of each link under the smaller one, then point every airport at its root.
-        root = np.arange(len(airports))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table(
-            {
-                "fl_date": pa.repeat(day["fl_date"][0], len(airports)),
-                "airport": airports,
-                "component": airports.take(root),
-                "component_size": np.bincount(root)[root],
-            }
-        )
-
-    return (
-        links.repartition(one_task_per_core(links.sparkSession), "fl_date")
-        .groupBy("fl_date")
-        .applyInArrow(label_day, "fl_date DATE, airport STRING, component STRING, component_size BIGINT")
-    )
-
-
-def _label_by_joins(links: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    """In each step an airport takes the smallest label that it can see, until no label changes.
-
-    It sees its neighbours' labels and that of the airport which it is labelled with. The latter is a
-    short cut along chains.
-    """
     ends = links.selectExpr("fl_date", "stack(2, one_end, other_end, other_end, one_end) AS (airport, seen)", "flown")
     neighbours = ends.where("flown").drop("flown")
-    labels = ends.selectExpr("fl_date", "airport", "airport AS component").distinct()
+    labels = ends.groupBy("fl_date", "airport").agg(F.expr("min(least(airport, IF(flown, seen, NULL))) AS component"))
+    settled = labels.limit(0)
     for step in itertools.count():
         offers = neighbours.union(labels).join(labels.toDF("fl_date", "seen", "offered"), ["fl_date", "seen"])
         best = offers.groupBy("fl_date", "airport").agg(F.min("offered").alias("best"))
-        compared = scratch.store(f"labels-{step}", labels.join(best, ["fl_date", "airport"]))
-        scratch.remove(f"labels-{step - 1}")
-        labels = compared.selectExpr("fl_date", "airport", "best AS component")
-        if compared.where("best < component").isEmpty():
-            break
-    sizes = labels.groupBy("fl_date", "component").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, ["fl_date", "component"])
+        day_changed = F.bool_or(F.col("best") < F.col("component")).over(Window.partitionBy("fl_date"))
+        compared = labels.join(best, ["fl_date", "airport"]).withColumn("day_changed", day_changed)
+        stored = scratch.store(f"labels-{step}", compared.drop("component").withColumnRenamed("best", "component"))
+        settled = settled.union(stored.where("NOT day_changed").drop("day_changed"))
+        labels = stored.where("day_changed").drop("day_changed")
+        if labels.isEmpty():
+            return settled.withColumn("component_size", F.count("*").over(Window.partitionBy("fl_date", "component")))

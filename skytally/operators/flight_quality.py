@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.flight import all_present
+from skytally.functions.flight import all_present, fingerprint
 from skytally.functions.labels import CANCELLATION_CAUSES, DELAY_CAUSES
 from skytally.sources.schemas import DOUBLE, FLIGHT_KEY, INT, REPORTED_COLUMNS, ROUTE_CARRIER
-from skytally.sources.scratch import materialize
-
-# Up to this many hashes of keys, some hundred megabytes, are sent to every executor.
-MAX_BROADCAST_SUSPECTS = 2_000_000
 
 # What the marts take for granted, each as the condition under which a flight breaks it.
 RULES = {
@@ -70,19 +66,15 @@ def column_profile(flights: DataFrame) -> DataFrame:
     )
 
 
-def repeated_flights(flights: DataFrame, max_broadcast: int = MAX_BROADCAST_SUSPECTS) -> DataFrame:
+def repeated_flights(flights: DataFrame) -> DataFrame:
     """The complete flight keys that occur more than once. ``n_versions`` is 1 where the rows are plain copies.
 
-    Rows are counted per version and then per key, so no task has to hold all rows of a key. Few flights
-    repeat, so a first pass shuffles only a hash of each key to find the suspects. If those are few
-    enough to broadcast, all other flights are dropped before whole rows are shuffled.
+    Rows are counted per version and then per key, so no task has to hold all rows of a key. A version is
+    shuffled as a fingerprint, not as a whole row.
     """
-    keyed = flights.where(all_present(*FLIGHT_KEY)).withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
-    suspects = materialize(keyed.groupBy("key_hash").count().where("count > 1").select("key_hash"), "repeated-keys")
-    if suspects.count() <= max_broadcast:
-        keyed = keyed.join(F.broadcast(suspects), "key_hash", "left_semi")
     return (
-        keyed.groupBy(*REPORTED_COLUMNS)
+        flights.where(all_present(*FLIGHT_KEY))
+        .groupBy(*FLIGHT_KEY, *fingerprint())
         .agg(F.count("*").alias("n_rows"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
         .groupBy(*FLIGHT_KEY)
         .agg(

@@ -2,27 +2,18 @@
 
 from __future__ import annotations
 
-import heapq
 import itertools
-from collections import defaultdict
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import risk
 from skytally.functions.flight import all_present
 from skytally.operators.skew import salted_join
-from skytally.session import one_task_per_core
 from skytally.sources.schemas import ROUTE, ROUTE_CARRIER
 from skytally.sources.scratch import ScratchFolder, materialize
 
-# A network of up to this many legs, some ten megabytes, is sent to every task.
-MAX_BROADCAST_LEGS = 500_000
-
 _STOP_SEPARATOR = " -> "
-_ITINERARY_COLUMNS = "origin STRING, dest STRING, fewest_legs INT, total_risk DOUBLE, itinerary STRING"
 
 
 def _usable_legs(route_candidates: DataFrame) -> DataFrame:
@@ -52,58 +43,18 @@ def one_stop_trips(route_candidates: DataFrame) -> DataFrame:
     )
 
 
-def least_risk_itineraries(route_candidates: DataFrame, max_broadcast_legs: int = MAX_BROADCAST_LEGS) -> DataFrame:
+def least_risk_itineraries(route_candidates: DataFrame) -> DataFrame:
     """For every two connected airports, the fewest legs between them and the chain of least total risk.
 
-    A leg costs the risk of its safest carrier, but not less than 0. If the counted legs are
-    few enough to broadcast, the origins are spread over the tasks and searched independently.
-    A larger network stays distributed and is extended by one leg per join.
+    A leg costs the risk of its safest carrier, but not less than 0. Among chains of equal risk the one
+    with the fewest legs wins, and then the first by its airports' codes.
+
+    This is Bellman-Ford from all origins at once: each join adds one leg to the chains that improved in
+    the step before, salted so that the chains through a hub are spread over the tasks.
     """
     scratch = ScratchFolder(route_candidates.sparkSession, "itineraries")
     cost = F.greatest(F.min("risk_score"), F.lit(0.0)).alias("cost")
     legs = scratch.store("legs", _usable_legs(route_candidates).groupBy(*ROUTE).agg(cost))
-    return _search_per_origin(legs) if legs.count() <= max_broadcast_legs else _extend_by_joins(legs, scratch)
-
-
-def _search_per_origin(legs: DataFrame) -> DataFrame:
-    spark = legs.sparkSession
-    departures = defaultdict(list)
-    for origin, dest, cost in legs.collect():
-        departures[origin].append((dest, cost))
-    network = spark.sparkContext.broadcast(dict(departures))
-
-    def cheapest(origin: str, count_legs: bool) -> dict[str, tuple[float, tuple[str, ...]]]:
-        """Dijkstra's search: the cost of, and the stops on, the cheapest way to each other airport."""
-        settled, queue = {}, [(0, (origin,))]
-        while queue:
-            total, stops = heapq.heappop(queue)
-            if stops[-1] not in settled:
-                settled[stops[-1]] = total, stops
-                for dest, cost in network.value.get(stops[-1], ()):
-                    if dest not in settled:
-                        heapq.heappush(queue, (total + (1 if count_legs else cost), (*stops, dest)))
-        del settled[origin]
-        return settled
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for origin in itertools.chain.from_iterable(batch["origin"].to_pylist() for batch in batches):
-            safest, shortest = cheapest(origin, count_legs=False), cheapest(origin, count_legs=True)
-            yield pa.record_batch(
-                {
-                    "origin": [origin] * len(safest),
-                    "dest": list(safest),
-                    "fewest_legs": pa.array([shortest[dest][0] for dest in safest], pa.int32()),
-                    "total_risk": [total for total, _ in safest.values()],
-                    "itinerary": [_STOP_SEPARATOR.join(stops) for _, stops in safest.values()],
-                }
-            )
-
-    origins = legs.select("origin").repartition(one_task_per_core(spark), "origin").distinct()
-    return origins.mapInArrow(search, _ITINERARY_COLUMNS)
-
-
-def _extend_by_joins(legs: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    """Bellman-Ford from all origins at once. Only the chains that improved in a step are extended in the next."""
     onward = legs.toDF("dest", "stop", "cost")
     known = legs.selectExpr(
         *ROUTE, "1 AS fewest_legs", "cost AS total_risk", "true AS improved", "array(origin, dest) AS stops"

@@ -71,15 +71,21 @@ def test_odd_flights_get_a_prediction_that_later_outcomes_do_not_affect(spark, t
     assert len(predicted) == len(later) and 0 < at["GOOD"] < at["UNSEEN"] < at["BAD"] and at[None] > 0
 
 
-def test_the_solver_for_many_codes_gives_nearly_the_same_chances(spark, odd_dir, tmp_path):
-    flights, outcome = read_flights(spark, odd_dir), flight_outcomes.LATE_ARRIVAL
-
-    def chances(max_direct: int) -> list[float]:
-        model_dir = str(tmp_path / f"model-{max_direct}")
-        flight_outcomes.train(outcome, flights, model_dir, max_direct)
-        return [row[0] for row in flight_outcomes.predict(outcome, flights, model_dir).select("p_delayed").collect()]
-
-    assert chances(max_direct=0) == pytest.approx(chances(max_direct=1000), abs=1e-3)
+def test_chances_are_those_of_the_penalised_logistic_regression_solved_directly(spark, tmp_path):
+    rng = random.Random(2)
+    codes = ["A", "BB", "CCCC"]
+    rows = [flight(origin=code, cancelled=float(rng.random() < 0.1 * len(code))) for code in codes * 80]
+    design = np.array([[row["origin"] == code for code in codes] + [True] for row in rows], float)
+    happened, effects = np.array([row["cancelled"] for row in rows]), np.zeros(4)
+    penalty = np.diag([flight_outcomes.CANCELLATION.shrinkage] * 3 + [0])
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-design @ effects))
+        curvature = design.T * chances * (1 - chances) @ design + penalty
+        effects -= np.linalg.solve(curvature, design.T @ (chances - happened) + penalty @ effects)
+
+    flight_outcomes.train(flight_outcomes.CANCELLATION, frame(spark, rows), str(tmp_path / "model"))
+    scored = flight_outcomes.predict(flight_outcomes.CANCELLATION, frame(spark, rows[:3]), str(tmp_path / "model"))
+    assert [row.p_cancelled for row in scored.orderBy("origin").collect()] == pytest.approx(chances[:3], abs=1e-3)
 
 
 def test_many_copies_and_one_hot_flight_do_not_derail_the_fit(spark, sample_dir, tmp_path):
@@ -113,11 +119,6 @@ def test_delay_effects_are_the_ridge_solution(spark, request, dataset):
     assert fitted == pytest.approx(solved_effects(data_dir), abs=1e-8)
 
 
-def test_the_solver_for_many_codes_finds_the_same_effects(spark, odd_dir):
-    result = delay_effects.delay_effects(ROUTE_CARRIER_STATS.of(read_flights(spark, odd_dir)), max_direct=0)
-    assert {row[:3]: row.effect_minutes for row in result.collect()} == pytest.approx(solved_effects(odd_dir), abs=1e-5)
-
-
 @pytest.mark.parametrize("other_delay", [7.0, 90.0], ids=["equal delays", "single carrier"])
 def test_delay_effects_where_little_varies(spark, tmp_path, other_delay):
     write_rows(tmp_path / "flights.parquet", [flight(arr_delay=7.0), flight(dest="a=b", arr_delay=other_delay)] * 30)

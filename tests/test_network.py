@@ -98,10 +98,16 @@ def test_a_network_without_routes_has_no_ranks(spark):
     assert importance.airport_importance(ROUTES.of(frame(spark, [flight(dest="QAV")]))).collect() == []
 
 
-@pytest.mark.parametrize("max_broadcast_legs", [1000, 0], ids=["broadcast", "joins"])
-def test_itineraries_are_the_safest_whether_or_not_the_legs_are_broadcast(spark, network_dir, max_broadcast_legs):
+def test_itineraries_are_the_safest(spark, network_dir):
     candidates = recommendation.candidates(ROUTE_CARRIER_STATS.of(read_flights(spark, network_dir)), min_flights=1)
-    assert_least_risk(itineraries.least_risk_itineraries(candidates, max_broadcast_legs), network_dir, min_flights=1)
+    assert_least_risk(itineraries.least_risk_itineraries(candidates), network_dir, min_flights=1)
+
+
+def test_among_equally_safe_itineraries_the_shortest_and_then_the_first_wins(spark):
+    legs = [flight(origin=origin, dest=dest) for origin, dest in ["AB", "BC", "AC", "BD", "CD"]]
+    candidates = recommendation.candidates(ROUTE_CARRIER_STATS.of(frame(spark, legs)), min_flights=1)
+    from_a = itineraries.least_risk_itineraries(candidates).where("origin = 'A'")
+    assert sorted(row.itinerary for row in from_a.collect()) == ["A -> B", "A -> B -> D", "A -> C"]
 
 
 def test_a_leg_never_costs_less_than_nothing(spark):
@@ -114,7 +120,6 @@ def test_itineraries_on_odd_rows(spark, odd_dir):
     assert_least_risk(recommendations.least_risk_itineraries(spark, odd_dir), odd_dir, min_flights=10)
 
 
-@pytest.mark.parametrize("max_links_per_task", [1000, 5], ids=["small days", "large and small days"])
-def test_components_do_not_depend_on_how_days_are_shared_out(spark, network_dir, max_links_per_task):
-    result = components.daily_components(read_flights(spark, network_dir), max_links_per_task)
+def test_components_of_days_that_settle_in_different_steps(spark, network_dir):
+    result = components.daily_components(read_flights(spark, network_dir))
     assert_matches_sql(result, network.DAILY_NETWORK_COMPONENTS_SQL, network_dir)

@@ -13,17 +13,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators import flight_quality, marts, revisions
+from skytally.operators import marts, revisions
 from skytally.operators.routes import busiest_routes
 from skytally.operators.skew import salted_join, with_running_total
 from skytally.queries.catalog import all_queries
-from skytally.queries.quality import REPEATED_FLIGHTS_SQL
 from skytally.sources import schemas
-from skytally.sources.dataset import read_flights
 from skytally.sources.flight_table import FlightTable
 from skytally.sources.mart_store import read_mart
 from skytally.sources.scratch import SHARED_FOLDER_SETTING, ScratchFolder, shared_folder
-from tests.compare import assert_matches_sql
 from tests.rows import correction, flight, frame
 
 
@@ -83,6 +80,7 @@ def largest_task_share(rows: DataFrame) -> float:
         ("punctuality_subtotals", 5),
         ("recommendation_backtest", 6),
         ("reload_coverage", 2),
+        ("repeated_flights", 28),
         ("route_network_changes", 4),
         ("route_options", 2),
     ],
@@ -148,11 +146,6 @@ def test_a_merge_searches_only_the_corrected_dates_and_still_finds_its_rows_in_t
     assert revisions.apply_corrections(table.read_located(), superseded, winners).count() == 275_001
 
 
-def test_repeated_flights_are_found_when_the_suspects_are_too_many_to_broadcast(large_scale, odd_dir):
-    repeated = flight_quality.repeated_flights(read_flights(large_scale, odd_dir), max_broadcast=0)
-    assert_matches_sql(repeated, REPEATED_FLIGHTS_SQL, odd_dir)
-
-
 def test_a_scratch_folder_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = ScratchFolder(spark, "test")
     with ScratchFolder(spark, "test") as scratch:
