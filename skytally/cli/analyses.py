@@ -45,7 +45,7 @@ def add_commands(commands) -> None:
 
 def _add_choices(parser: ArgumentParser) -> None:
     parser.set_defaults(**asdict(Choices()))
-    parser.add_argument("--carriers", metavar="DIR", help="Parquet table of carrier names (default: US carriers)")
+    parser.add_argument("--carriers", metavar="DIR", help="Parquet table with op_carrier and carrier_name")
 
     def add(option: str, meaning: str, **how) -> None:
         parser.add_argument(option, help=f"{meaning} (default: %(default)s)", **how)

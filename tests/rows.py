@@ -17,6 +17,12 @@ from skytally.sources.csv_format import HEADER
 
 START_OF_MARCH = datetime(2019, 3, 1, tzinfo=timezone.utc)
 
+CARRIER_NAMES = [
+    {"op_carrier": "AA", "carrier_name": "Amber Arrow"},
+    {"op_carrier": "DL", "carrier_name": "Dune Lark"},
+    {"op_carrier": "UA", "carrier_name": "Upland Aero"},
+]
+
 _PUNCTUAL_FLIGHT = dict.fromkeys(schemas.FLIGHT_COLUMNS) | {
     "op_carrier": "QV",
     "op_carrier_fl_num": 1,

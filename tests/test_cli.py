@@ -9,7 +9,17 @@ from skytally.queries import models, routes
 from skytally.queries.catalog import all_queries
 from skytally.sources import schemas
 from skytally.sources.flight_table import VerificationError
-from tests.rows import archived, correction, csv_line, flight, frame, route_request, write_csv, write_rows
+from tests.rows import (
+    CARRIER_NAMES,
+    archived,
+    correction,
+    csv_line,
+    flight,
+    frame,
+    route_request,
+    write_csv,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -35,17 +45,19 @@ def test_from_raw_files_to_a_recommendation_and_through_later_changes(run, tmp_p
     run("marts @table @results")
     assert len(run("export @results @export")) == 8
 
-    def recommended(options: str) -> list[str]:
-        return [row[4] for row in run(f"view {options} route_ranking --min-route-flights 1")]
+    def recommended(options: str, names: str = "--carriers @names") -> list[str]:
+        return [row[4] for row in run(f"view {options} route_ranking --min-route-flights 1 {names}")]
 
-    assert recommended("@export") == ["AA - American Airlines", "DL - Delta Air Lines"]
-    assert recommended("--weights 1 0 0 @export")[0] == "DL - Delta Air Lines"
+    write_rows(tmp_path / "names/1.parquet", CARRIER_NAMES, schemas.CARRIERS)
+    assert recommended("@export", names="") == ["AA - other carrier", "DL - other carrier"]
+    assert recommended("@export") == ["AA - Amber Arrow", "DL - Dune Lark"]
+    assert recommended("--weights 1 0 0 @export")[0] == "DL - Dune Lark"
     assert recommended("--years 2014 2018 @export") == []
 
     write_rows(tmp_path / "fixes/1.parquet", [correction(1, withdrawn=True, **late)], schemas.CORRECTIONS)
     assert run("check-corrections @fixes @table") == [["AA", "2013", "1", "0", "-1", "0.0", "-30.0"]]
     run("correct @fixes @table @rejected --refresh @results")
-    assert recommended("@results") == ["DL - Delta Air Lines"]
+    assert recommended("@results") == ["DL - Dune Lark"]
 
     write_rows(tmp_path / "reloads/1.parquet", [flight(2015, revision=1)], schemas.RELOADS)
     assert [row[6] for row in run("compare-reload @reloads @table")] == ["added"]

@@ -11,11 +11,10 @@ from skytally.plans.dashboard import VIEWS, Dashboard
 from skytally.queries.catalog import all_queries
 from skytally.queries.dashboard import CHOICES, publish_dashboard_views
 from skytally.settings import RiskWeights, YearRange
-from skytally.sources.carrier_names import read_carriers
 from skytally.sources.dataset import read_table
 from skytally.sources.mart_store import marts_in_memory, read_mart
 from tests.compare import assert_same_rows
-from tests.rows import flight, frame
+from tests.rows import CARRIER_NAMES, flight, frame
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +29,10 @@ def published(spark, dashboard, tmp_path_factory):
     return lambda view: spark.read.parquet(str(folder / VIEWS[view] / view))
 
 
+def names(spark):
+    return frame(spark, CARRIER_NAMES, schemas.CARRIERS)
+
+
 def candidates(spark, rows, **settings):
     return recommendation.candidates(marts.ROUTE_CARRIER_STATS.of(frame(spark, rows)), min_flights=1, **settings)
 
@@ -42,20 +45,20 @@ def test_the_risk_gives_no_credit_for_early_arrivals_and_ranks_the_unknown_last(
         flight(op_carrier="ZZ", arr_delay=-90.0),
         flight(op_carrier="UA"),
     ]
-    ranked = recommendation.ranked_carriers(candidates(spark, rows, weights=RiskWeights(1, 4, 2)), read_carriers(spark))
+    ranked = recommendation.ranked_carriers(candidates(spark, rows, weights=RiskWeights(1, 4, 2)), names(spark))
     assert sorted(ranked.select("risk_rank", "carrier", "risk_score").collect()) == [
-        (1, "UA - United Airlines", 0.0),
+        (1, "UA - Upland Aero", 0.0),
         (2, "ZZ - other carrier", 0.0),
-        (3, "DL - Delta Air Lines", 1 * 1.0 + 4 * 0.5 + 2 * 60 / 30),
-        (4, "AA - American Airlines", None),
+        (3, "DL - Dune Lark", 1 * 1.0 + 4 * 0.5 + 2 * 60 / 30),
+        (4, "AA - Amber Arrow", None),
     ]
 
 
 def test_shown_halves_round_to_even_and_zero_has_no_sign(spark):
     rows = [flight(arr_delay=15.0)] * 13 + [flight(arr_delay=-196.0, cancelled=1.0)] + [flight()] * 66
-    table = recommendation.comparison_tables(candidates(spark, rows), read_carriers(spark))
+    table = recommendation.comparison_tables(candidates(spark, rows), names(spark))
     assert table.select("pct_delayed", "avg_delay_min", "risk_score").collect() == [(16.2, -0.012, 0.188)]
-    assert recommendation.messages(candidates(spark, rows), read_carriers(spark)).first().message == (
+    assert recommendation.messages(candidates(spark, rows), names(spark)).first().message == (
         "Recommendation for QAV -> XLO (2009-2018): QV - other carrier - 16.2% of flights delayed, "
         "1.25% cancelled, avg delay 0.0 min (80 flights in sample)"
     )
@@ -63,7 +66,7 @@ def test_shown_halves_round_to_even_and_zero_has_no_sign(spark):
 
 def test_an_empty_selection_gives_no_rows(spark):
     nobody = candidates(spark, [flight(2013)], years=YearRange(2014, 2018))
-    assert recommendation.ranked_carriers(nobody, read_carriers(spark)).collect() == []
+    assert recommendation.ranked_carriers(nobody, names(spark)).collect() == []
     assert carriers.carrier_trend(marts.CARRIER_DELAYS.of(frame(spark, [flight()])), []).collect() == []
 
 
