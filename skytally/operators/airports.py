@@ -30,16 +30,13 @@ def _one_row_per_cause(sums: DataFrame, *kept: Column | str) -> DataFrame:
     return sums.unpivot(list(kept), minutes, "cause", "delay_minutes")
 
 
-def at_airport(airport_mart: DataFrame, preferred: str) -> DataFrame:
-    """The yearly rows of the ``preferred`` origin or, if it has none, of the first origin by code."""
-    return (
-        airport_mart.where(all_present("origin"))
-        .groupBy("origin")
-        .agg(F.collect_list(F.struct(*airport_mart.columns)).alias("years"))
-        .orderBy(F.col("origin") != preferred, "origin")
-        .limit(1)
-        .select(F.inline("years"))
-    )
+def at_airport(rows: DataFrame, preferred: str) -> DataFrame:
+    """The flights or mart rows of the ``preferred`` origin or, if it has none, of the first origin by code.
+
+    The airport is settled beforehand, so that it reaches the scan as a plain filter.
+    """
+    own = rows.where(F.col("origin") == preferred)
+    return rows.where(F.col("origin") == rows.agg(F.min("origin")).first()[0]) if own.isEmpty() else own
 
 
 def cause_shares(airport_delay_causes: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:

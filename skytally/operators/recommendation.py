@@ -43,11 +43,15 @@ def on_route(stats: DataFrame, origin: str, dest: str) -> DataFrame:
     return stats.where((F.col("origin") == origin) & (F.col("dest") == dest))
 
 
+def risk_rank() -> Column:
+    """A candidate's number within its route, from the safest."""
+    return F.row_number().over(Window.partitionBy(*ROUTE).orderBy(risk.safest_first("risk_score", "op_carrier")))
+
+
 def ranked_carriers(route_candidates: DataFrame, carriers: DataFrame) -> DataFrame:
     """The :func:`candidates`, labelled and numbered from the safest within each route."""
-    rank = F.row_number().over(Window.partitionBy(*ROUTE).orderBy(risk.safest_first("risk_score", "op_carrier")))
     labelled = with_carrier_label(route_candidates, carriers)
-    return labelled.select(*ROUTE, rank.alias("risk_rank"), "op_carrier", "carrier", *_FIGURES)
+    return labelled.select(*ROUTE, risk_rank().alias("risk_rank"), "op_carrier", "carrier", *_FIGURES)
 
 
 def safest_per_route(route_candidates: DataFrame) -> DataFrame:
@@ -95,9 +99,10 @@ def _shown_percentages() -> list[Column]:
     ]
 
 
-def comparison_tables(route_candidates: DataFrame, carriers: DataFrame) -> DataFrame:
-    """The :func:`candidates` as users read them: labelled, in percent and rounded."""
+def comparison_tables(route_candidates: DataFrame, carriers: DataFrame, *kept: str) -> DataFrame:
+    """The :func:`candidates` as users read them: the ``kept`` columns, then labelled, in percent and rounded."""
     return with_carrier_label(route_candidates, carriers).select(
+        *kept,
         *ROUTE_CARRIER,
         "carrier",
         "n_flights",

@@ -136,8 +136,8 @@ class Dashboard:
         return recommendation.ranked_carriers(self._route_candidates(), self._names)
 
     def recommendation_table(self) -> DataFrame:
-        table = recommendation.comparison_tables(self._route_candidates(), self._names)
-        return table.orderBy(F.asc_nulls_last("risk_score"), "op_carrier")
+        ranked = self._route_candidates().withColumn("risk_rank", recommendation.risk_rank())
+        return recommendation.comparison_tables(ranked, self._names, "risk_rank").orderBy("risk_rank")
 
     def recommendation_message(self) -> DataFrame:
         return recommendation.messages(self._route_candidates(), self._names, self._years)

@@ -22,6 +22,10 @@ FROM flights WHERE year BETWEEN 2009 AND 2018 AND origin IS NOT NULL
 """
 
 
+def _delay_causes_at(spark: SparkSession, data_dir: str, preferred: str) -> DataFrame:
+    return AIRPORT_DELAY_CAUSES.of(airports.at_airport(read_flights(spark, data_dir), preferred))
+
+
 def _delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return AIRPORT_DELAY_CAUSES.of(read_flights(spark, data_dir))
 
@@ -76,7 +80,7 @@ def airport_cause_shares(
     spark: SparkSession, data_dir: str, preferred: str = PREFERRED_AIRPORT, years: YearRange = DEFAULT_YEARS
 ) -> DataFrame:
     """One airport's delay minutes by cause: the preferred one's, or the first's if that has no departures."""
-    return airports.cause_shares(airports.at_airport(_delay_causes(spark, data_dir), preferred), years)
+    return airports.cause_shares(_delay_causes_at(spark, data_dir, preferred), years)
 
 
 AIRPORT_CAUSE_SHARES_SQL = f"SELECT * FROM ({CAUSE_SHARES_ALL_AIRPORTS_SQL}) WHERE origin = ({_CHOSEN_AIRPORT_SQL})"
@@ -86,7 +90,7 @@ def airport_causes_by_year(
     spark: SparkSession, data_dir: str, preferred: str = PREFERRED_AIRPORT, years: YearRange = DEFAULT_YEARS
 ) -> DataFrame:
     """One airport's delay minutes by cause and year: the preferred one's, or else the first's."""
-    return airports.causes_by_year(airports.at_airport(_delay_causes(spark, data_dir), preferred), years)
+    return airports.causes_by_year(_delay_causes_at(spark, data_dir, preferred), years)
 
 
 AIRPORT_CAUSES_BY_YEAR_SQL = f"""

@@ -75,9 +75,15 @@ FROM ({_RANKED_CANDIDATES_SQL}) WHERE risk_rank = 1
 """
 
 
-def recommendation_tables(spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+def recommendation_tables(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearRange = DEFAULT_YEARS,
+    min_flights: int = MIN_ROUTE_CARRIER_FLIGHTS,
+    weights: RiskWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
     """The rounded comparison of carriers that users read, for every route."""
-    candidates = recommendation.candidates(_stats(spark, data_dir), years)
+    candidates = recommendation.candidates(_stats(spark, data_dir), years, min_flights, weights)
     return recommendation.comparison_tables(candidates, read_table(spark, data_dir, "carriers"))
 
 
@@ -91,9 +97,15 @@ FROM ({_RANKED_CANDIDATES_SQL})
 """
 
 
-def recommendation_messages(spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+def recommendation_messages(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearRange = DEFAULT_YEARS,
+    min_flights: int = MIN_ROUTE_CARRIER_FLIGHTS,
+    weights: RiskWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
     """The recommendation for every route, as a sentence."""
-    candidates = recommendation.candidates(_stats(spark, data_dir), years)
+    candidates = recommendation.candidates(_stats(spark, data_dir), years, min_flights, weights)
     return recommendation.messages(candidates, read_table(spark, data_dir, "carriers"), years)
 
 

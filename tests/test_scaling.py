@@ -103,6 +103,13 @@ def test_a_view_reads_only_the_chosen_years_and_origin_of_a_stored_mart(large_sc
     assert "EqualTo(origin,QAV)" in scan
 
 
+@pytest.mark.parametrize("name", ["airport_cause_shares", "airport_causes_by_year"])
+def test_the_chosen_airport_and_years_reach_the_scan_of_the_flights(large_scale, odd_dir, name):
+    (scan,) = [line for line in executed_plan(all_queries()[name](large_scale, odd_dir)) if "FileScan" in line]
+    for pushed in ("EqualTo(origin,QAV)", "GreaterThanOrEqual(year,2009)", "LessThanOrEqual(year,2018)"):
+        assert pushed in scan
+
+
 def test_scoring_flights_needs_no_shuffle(large_scale, odd_dir):
     plan = "".join(executed_plan(all_queries()["predict_taxi_out"](large_scale, odd_dir)))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
