@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from skytally.cli.command import Run, add_command
 from skytally.operators.marts import ALL_MARTS
-from skytally.sources import raw_folder, schemas
+from skytally.sources import schemas
+from skytally.sources.raw_folder import RawFolder
 from skytally.streaming import corrections, feeds, flights, ingest, requests
 
 _MARTS = {mart.name: mart for mart in ALL_MARTS}
@@ -36,7 +37,7 @@ def _feed(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append each arriving YYYY.csv file to a flight table, once."""
-    arriving = raw_folder.stream_years(spark, args.feed_dir, args.files_per_batch)
+    arriving = RawFolder(spark, args.feed_dir).stream_years(args.files_per_batch)
     ingest.append_flights(arriving, args.table_dir, args.checkpoint_dir, args.every).awaitTermination()
 
 

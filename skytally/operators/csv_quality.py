@@ -36,7 +36,7 @@ def split_by_soundness(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     The faults are ``wrong_width``, ``bad_date`` and ``bad_number``; the last two name a ``bad_column``.
     """
     records = year_file_lines(lines).where(is_record())
-    faulty = csv_format.with_faults(records).where("wrong_width OR bad_date OR bad_number IS NOT NULL")
+    faulty = csv_format.with_faults(records).where(csv_format.ANY_FAULT)
     malformed = faulty.selectExpr(
         "file_path",
         "line_no",

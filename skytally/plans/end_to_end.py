@@ -11,10 +11,15 @@ from skytally.plans.ingest import ingest_pending_years
 from skytally.plans.marts import compute_marts
 from skytally.settings import DEFAULT_YEARS, TOP_ROUTES, YearRange
 from skytally.sources.mart_store import read_mart
+from skytally.sources.raw_folder import RawFolder
 
 
 def raw_to_busiest_routes(
-    spark: SparkSession, raw_dir: str, work_dir: str, years: YearRange = DEFAULT_YEARS, top_n: int = TOP_ROUTES
+    spark: SparkSession,
+    raw_dir: str | RawFolder,
+    work_dir: str,
+    years: YearRange = DEFAULT_YEARS,
+    top_n: int = TOP_ROUTES,
 ) -> DataFrame:
     """Ingest, aggregate and export, then read the busiest routes from the export.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 
 from skytally.operators.csv_quality import split_by_soundness
 from skytally.operators.flight_quality import control_totals
-from skytally.sources import raw_folder
+from skytally.sources import csv_format
 from skytally.sources.flight_table import FlightTable
 from skytally.sources.line_archive import StagedFiles, year_file_lines
+from skytally.sources.raw_folder import RawFolder
 from skytally.sources.year_table import YearTable, distinct_years
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,9 @@ class IngestReport(NamedTuple):
     loaded: list[int]
 
 
-def ingest_year(spark: SparkSession, year: int, raw_dir: str, table_dir: str) -> None:
+def ingest_year(spark: SparkSession, year: int, raw_dir: str | RawFolder, table_dir: str) -> None:
     """Load one year from all its files, in place of whatever the table holds for that year."""
-    flights = raw_folder.read_year(spark, raw_dir, year)
+    flights = _opened(spark, raw_dir).read_year(year)
     if not flights.inputFiles():
         raise FileNotFoundError(f"no file named {year:04d}.csv below {raw_dir}")
     table = FlightTable(spark, table_dir)
@@ -46,7 +46,7 @@ def ingest_year(spark: SparkSession, year: int, raw_dir: str, table_dir: str) ->
 
 def ingest_pending_years(
     spark: SparkSession,
-    raw_dir: str,
+    raw_dir: str | RawFolder,
     table_dir: str,
     discard_leftovers: bool = False,
     on_verified: Callable[[int], None] = lambda year: None,
@@ -61,7 +61,8 @@ def ingest_pending_years(
     table = FlightTable(spark, table_dir)
     table.open_for_change()
     finished = table.finished_years()
-    delivered = raw_folder.bytes_per_year(spark, raw_dir)
+    raw = _opened(spark, raw_dir)
+    delivered = raw.bytes_per_year()
     _clear_leftovers(table, table.unfinished_years() - set(delivered), discard_leftovers)
 
     for year in sorted(finished):
@@ -69,16 +70,17 @@ def ingest_pending_years(
         on_verified(year)
     pending = {year: size for year, size in sorted(delivered.items()) if year not in finished}
     for years in _commit_groups(pending, bytes_per_commit):
-        table.fill_years(years, partial(raw_folder.read_year, spark, raw_dir))
+        table.fill_years(years, raw.read_year)
         for year in years:
             on_verified(year)
     return IngestReport(sorted(finished), list(pending))
 
 
 def ingest_archived_lines(lines: DataFrame, table_dir: str, discard_leftovers: bool = False) -> IngestReport:
-    """:func:`ingest_pending_years` for archived lines. A year's staged CSV copies go once it is verified."""
-    staged = StagedFiles(lines)
-    return ingest_pending_years(lines.sparkSession, staged.path, table_dir, discard_leftovers, staged.clear)
+    """:func:`ingest_pending_years` for archived lines. Only pending years are staged, each until it is verified."""
+    finished = FlightTable(lines.sparkSession, table_dir).finished_years()
+    staged = StagedFiles(lines.where(~csv_format.file_year("file_path").isin(*finished)))
+    return ingest_pending_years(lines.sparkSession, staged, table_dir, discard_leftovers, staged.clear)
 
 
 def load_summary(spark: SparkSession, table_dir: str, report: IngestReport) -> DataFrame:
@@ -102,8 +104,12 @@ def ingest_strictly(lines: DataFrame, table_dir: str, quarantine_dir: str) -> Da
     return quarantine.read()
 
 
+def _opened(spark: SparkSession, raw_dir: str | RawFolder) -> RawFolder:
+    return RawFolder(spark, raw_dir) if isinstance(raw_dir, str) else raw_dir
+
+
 def _clear_leftovers(table: FlightTable, years: set[int], allowed: bool) -> None:
-    leftovers = sorted(year for year, n_rows in table.row_counts(years).items() if n_rows) if years else []
+    leftovers = table.years_with_rows(years)
     if leftovers and not allowed:
         raise RuntimeError(f"{table.path} holds unfinished years {leftovers} without raw files: adopt or discard them")
     for year in leftovers:

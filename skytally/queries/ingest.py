@@ -62,8 +62,8 @@ def ingest_one_year(spark: SparkSession, data_dir: str, year: int = 2013) -> Dat
     table = FlightTable(spark, ScratchFolder(spark, "flights").path)
     lines = _lines(spark, data_dir)
     with StagedFiles(lines.where(lines.file_path.endswith(f"{year:04d}.csv"))) as staged:
-        if staged.n_files:
-            ingest.ingest_year(spark, year, staged.path, table.path)
+        if year in staged.bytes_per_year():
+            ingest.ingest_year(spark, year, staged, table.path)
     return table.read([year])
 
 
@@ -73,7 +73,7 @@ LOADED_YEAR_SQL = f"SELECT * FROM ({LOADED_FLIGHTS_SQL}) WHERE year = 2013"
 def csv_to_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw files through flight table, marts and export, and read the busiest routes from the export."""
     with StagedFiles(_lines(spark, data_dir)) as staged:
-        return end_to_end.raw_to_busiest_routes(spark, staged.path, ScratchFolder(spark, "chain").path).drop("route")
+        return end_to_end.raw_to_busiest_routes(spark, staged, ScratchFolder(spark, "chain").path).drop("route")
 
 
 BUSIEST_LOADED_ROUTES_SQL = f"""

@@ -11,7 +11,6 @@ from skytally.operators.marts import CARRIER_DELAYS, ROUTE_CARRIER_STATS
 from skytally.plans.marts import save_mart
 from skytally.queries.flight_table import WINNING_CORRECTIONS_SQL
 from skytally.queries.recommendations import RISK_SQL
-from skytally.sources import raw_folder
 from skytally.sources.dataset import TABLE_SCHEMAS, read_flights, read_table, table_path
 from skytally.sources.line_archive import StagedFiles
 from skytally.sources.mart_store import read_mart
@@ -35,9 +34,9 @@ def _new_folders(spark: SparkSession) -> tuple[str, str]:
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw year files to a flight table, each once, with the file that every row came from."""
     table_dir, checkpoint_dir = _new_folders(spark)
-    with StagedFiles(read_table(spark, data_dir, "flight_csv_lines")) as staged:
-        arriving = raw_folder.stream_years(spark, staged.path, math.ceil(staged.n_files / feeds.REPLAY_BATCHES))
-        ingest.append_flights(staged.with_archived_paths(arriving), table_dir, checkpoint_dir).awaitTermination()
+    with StagedFiles(read_table(spark, data_dir, "flight_csv_lines"), by_file=True) as staged:
+        arriving = staged.stream_years(math.ceil(staged.n_files() / feeds.REPLAY_BATCHES))
+        ingest.append_flights(arriving, table_dir, checkpoint_dir).awaitTermination()
     return read_stored(spark, table_dir, ingest.APPENDED_FLIGHTS)
 
 

@@ -1,7 +1,7 @@
 """The format of the yearly CSV files: their names, their fields and what counts as a valid value.
 
-The lenient load, the strict load and the quality report all use Spark's CSV parser with the schema
-and dialect stated here, so they agree on every line.
+The lenient load, in batch and stream, the strict load and the quality report all convert lines by the one
+function here, so they agree on every line.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from skytally.sources.schemas import DATE, DOUBLE, INT, REPORTED_COLUMNS, STRING, schema_of
+from skytally.sources.schemas import DATE, DOUBLE, INT, REPORTED_COLUMNS, STRING
 
 YEAR_FILE_GLOB = "[0-9][0-9][0-9][0-9].csv"
 _YEAR_FILE_PATTERN = r"^[0-9]{4}\.csv\z"
@@ -18,10 +18,11 @@ _YEAR_FILE_PATTERN = r"^[0-9]{4}\.csv\z"
 # Every line ends in a comma, which makes an empty 28th field. Its name in the header is an export artifact.
 HEADER = ",".join([*(name.upper() for name in REPORTED_COLUMNS), "Unnamed: 27"])
 _FIELDS = {**REPORTED_COLUMNS, "trailing_field": STRING}
-RAW_SCHEMA = schema_of(_FIELDS)
 NUMBER_FIELDS = [name for name, data_type in REPORTED_COLUMNS.items() if data_type in (INT, DOUBLE)]
 
-DIALECT = {
+ANY_FAULT = "wrong_width OR bad_date OR bad_number IS NOT NULL"
+
+_DIALECT = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -32,16 +33,16 @@ DIALECT = {
     "maxColumns": str(1 << 20),
 }
 
-# What the parser accepts but no flight can hold: NaN, infinities, and years beyond four digits.
-_OUT_OF_RANGE = {
-    DOUBLE: "abs({0}) >= double('Infinity')",
-    DATE: "{0} NOT BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'",
+# What Spark's parser accepts but no flight can hold: NaN, infinities, Java's literals such as 12d and 0x1p3,
+# and years beyond four digits.
+_NOT_A_VALUE = {
+    DOUBLE: "abs(typed.{0}) >= double('Infinity') OR as_text.{0} RLIKE '[dDfFxX]'",
+    DATE: "typed.{0} NOT BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'",
 }
-_RANGE_CHECKS = {
-    name: _OUT_OF_RANGE[data_type].format(name)
+_VALUES = [
+    f"IF({_NOT_A_VALUE.get(data_type, 'false').format(name)}, NULL, typed.{name}) AS {name}"
     for name, data_type in REPORTED_COLUMNS.items()
-    if data_type in _OUT_OF_RANGE
-}
+]
 
 # Lines of this plain form are well-formed if their date is real. Most lines have it, and testing for it
 # costs far less than parsing.
@@ -64,48 +65,47 @@ def is_blank(text: Column | str) -> Column:
     return F.trim(text) == ""
 
 
-def valid_values(parsed: DataFrame, *extra: str) -> DataFrame:
-    """The 27 flight columns with null in place of values out of range, then the SQL expressions ``extra``."""
-    values = (
-        f"IF({_RANGE_CHECKS[name]}, NULL, {name}) AS {name}" if name in _RANGE_CHECKS else name
-        for name in REPORTED_COLUMNS
-    )
-    return parsed.selectExpr(*values, *extra)
+def typed_flights(lines: DataFrame, *kept: str) -> DataFrame:
+    """The 27 flight columns in ``line_text``, by position and with null for what is no valid value, then ``kept``."""
+    return _converted(lines, F.lit(True)).select(*REPORTED_COLUMNS, *kept)
 
 
 def well_formed_flights(lines: DataFrame, *kept: str) -> DataFrame:
-    """The flight columns, then ``kept``, of the lines in which :func:`with_faults` finds no fault."""
-    # A generator parses each line once; a plain projection would be copied into the filter.
-    parsed = lines.select(*kept, F.inline(F.array(_parse(_FIELDS))))
-    is_malformed = f"misfit IS NOT NULL OR {' OR '.join(_RANGE_CHECKS.values())}"
-    return parsed.where(f"({is_malformed}) IS NOT TRUE").selectExpr(*REPORTED_COLUMNS, *kept)
+    """:func:`typed_flights` of the lines in which :func:`with_faults` finds no fault."""
+    checked = _converted(lines, F.lit(True)).selectExpr("*", *_faults())
+    return checked.where(f"NOT ({ANY_FAULT})").select(*REPORTED_COLUMNS, *kept)
 
 
 def with_faults(lines: DataFrame) -> DataFrame:
-    """Add the ``fl_date`` in ``line_text`` and its faults: ``wrong_width``, ``bad_date``, the leftmost ``bad_number``.
+    """Add the ``fl_date`` in ``line_text`` and its faults: ``wrong_width``, ``bad_date``, the first ``bad_number``."""
+    date = "coalesce(plain_date, fl_date) AS fl_date"
+    return _converted(lines, F.isnull("plain_date")).selectExpr(*lines.columns, date, *_faults())
 
-    A line that is not plain is parsed twice, typed and as text, to tell an empty field from an invalid one.
-    """
 
-    def is_invalid(name: str) -> str:
-        return f"as_text.{name} IS NOT NULL AND {name} IS NULL"
+def _converted(lines: DataFrame, wanted: Column) -> DataFrame:
+    """Add the flight columns of the ``wanted`` lines.
 
+    A line that is not plain is also parsed ``as_text``, to see how each value was written.
+    """
     plain_date = F.when(F.col("line_text").rlike(_PLAIN_LINE), F.substring("line_text", 1, 10).try_cast("date"))
-    not_plain = F.isnull("plain_date")
-    parsed = (
+    return (
         lines.withColumn("plain_date", _evaluated_once(plain_date))
-        .withColumn("typed", _evaluated_once(F.when(not_plain, _parse(_FIELDS))))
-        .withColumn("as_text", _evaluated_once(F.when(not_plain, _parse(dict.fromkeys(_FIELDS, STRING)))))
-        .select(*lines.columns, "plain_date", "as_text", "typed.*")
+        .withColumn("typed", _evaluated_once(F.when(wanted, _parse(_FIELDS))))
+        .withColumn("as_text", _evaluated_once(F.when(F.isnull("plain_date"), _parse(dict.fromkeys(_FIELDS, STRING)))))
+        .selectExpr(*lines.columns, "plain_date", "as_text", *_VALUES)
     )
+
+
+def _faults() -> list[str]:
+    def is_invalid(name: str) -> str:
+        return f"as_text.{name} IS NOT NULL AND {name} IS NULL"
+
     bad_numbers = " ".join(f"WHEN {is_invalid(name)} THEN '{name}'" for name in NUMBER_FIELDS)
-    return valid_values(parsed, *lines.columns, "plain_date", "as_text").selectExpr(
-        *lines.columns,
-        "coalesce(plain_date, fl_date) AS fl_date",
+    return [
         "as_text.misfit IS NOT NULL AS wrong_width",
         f"{is_invalid('fl_date')} AS bad_date",
         f"CASE WHEN as_text IS NULL THEN NULL {bad_numbers} END AS bad_number",
-    )
+    ]
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -116,4 +116,4 @@ def _evaluated_once(value: Column) -> Column:
 def _parse(fields: dict[str, DataType]) -> Column:
     """``line_text`` as a struct. ``misfit`` is filled if there are not 28 fields, or if one does not convert."""
     layout = ", ".join(f"{name} {data_type.simpleString()}" for name, data_type in fields.items())
-    return F.from_csv("line_text", f"{layout}, misfit STRING", {**DIALECT, "columnNameOfCorruptRecord": "misfit"})
+    return F.from_csv("line_text", f"{layout}, misfit STRING", {**_DIALECT, "columnNameOfCorruptRecord": "misfit"})

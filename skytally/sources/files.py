@@ -38,6 +38,11 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in child_names(spark, folder) if not name.startswith(("_", "."))]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = hadoop_path(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     filesystem, location = hadoop_path(spark, path)

@@ -54,12 +54,16 @@ class FlightTable(YearTable):
             return set()
         return self.stored_years() - self.finished_years() - self._marked_years(_ONLY_MERGED)
 
+    def years_with_rows(self, years: Collection[int]) -> list[int]:
+        """Those of ``years`` that are not empty."""
+        return sorted(year for year, n_rows in self.row_counts(years).items() if n_rows) if years else []
+
     def read_settled(self) -> DataFrame:
-        """The whole table, unless a stopped merge has left it half changed."""
+        """The whole table, unless a stopped merge or load has left it half changed."""
         if self._merge.pending():
             raise RuntimeError(f"a merge into {self.path} was stopped; run it again first")
-        if unfinished := self.unfinished_years():
-            log.warning("the years %s of %s were never verified and may be incomplete", sorted(unfinished), self.path)
+        if unverified := self.years_with_rows(self.unfinished_years()):
+            raise VerificationError(f"the years {unverified} of {self.path} may be incomplete: ingest or adopt them")
         return self.read()
 
     def read_located(self, data_files: Collection[DataFile] | None = None) -> DataFrame:

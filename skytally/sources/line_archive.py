@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.session import one_task_per_core, run_concurrently
 from skytally.sources import csv_format, files
-from skytally.sources.scratch import ScratchFolder, broadcast_if_small
+from skytally.sources.raw_folder import RawFolder
+from skytally.sources.scratch import ScratchFolder, broadcast_if_small, materialize
 
-# Pieces are sized to give each core several, within these bounds.
-_PIECES_PER_CORE = 4
-_FEWEST_LINES_PER_PIECE, _MOST_LINES_PER_PIECE = 10_000, 1_000_000
+LINES_PER_PIECE = 1_000_000
 
 
 def year_file_lines(lines: DataFrame) -> DataFrame:
@@ -31,23 +26,22 @@ def _file_id() -> Column:
     return F.xxhash64("file_path").alias("file")
 
 
-class StagedFiles:
+class StagedFiles(RawFolder):
     """CSV copies of the archived year files in a scratch folder, which serves as a raw folder.
 
-    A long file is staged in pieces, each under the standard header, so that no task has to write all of it.
-    Archived paths are data and may hold anything, so only their hashes enter the names of folders:
-    ``year=2013/file=<hash>/piece=0/2013.csv``.
+    Tasks write the lines as they hold them, without a shuffle, and the pieces are read where they lie:
+    ``year=2013/part-*``, or with ``by_file``, which a stream needs, ``year=2013/file=<hash>/part-*``. Archived
+    paths are data and may hold anything, hence the hash. Headers are left blank, so any line may come first.
     """
 
-    def __init__(self, lines: DataFrame, lines_per_piece: int | None = None):
+    def __init__(self, lines: DataFrame, by_file: bool = False, lines_per_piece: int = LINES_PER_PIECE):
         self._lines = lines
-        self._spark = lines.sparkSession
-        self._folder = ScratchFolder(self._spark, "staged-csv")
-        self.path = self._folder.path
-        self._write_pieces(lines_per_piece or self._piece_size())
-        written = self._spark.read.option("recursiveFileLookup", True).text(self.path).inputFiles()
-        self.n_files = len(written)
-        run_concurrently(self._spark, self._name_after_year, map(unquote, written))
+        self._folder = ScratchFolder(lines.sparkSession, "staged-csv")
+        super().__init__(lines.sparkSession, self._folder.path)
+        folders = ["year", "file"] if by_file else ["year"]
+        copies = year_file_lines(lines).select("*", _file_id())
+        copies = copies.select(*folders, F.when(is_record(), F.col("line_text")).otherwise(""))
+        copies.write.mode("append").option("maxRecordsPerFile", lines_per_piece).partitionBy(*folders).text(self.path)
 
     def __enter__(self) -> StagedFiles:
         return self
@@ -57,36 +51,30 @@ class StagedFiles:
         if failure_type is None:
             self._folder.remove()
 
+    def n_files(self) -> int:
+        return files.list_data_files(self.spark, self.path).count()
+
+    def bytes_per_year(self) -> dict[int, int]:
+        years = (int(name.removeprefix("year=")) for name in files.visible_names(self.spark, self.path))
+        return {year: files.total_bytes(self.spark, self._folder / f"year={year:d}") for year in years}
+
+    def read_year(self, year: int) -> DataFrame:
+        lines = self.spark.read.text(self._folder / f"year={year:d}")
+        return _flights_in(lines).withColumn("year", F.lit(year))
+
+    def stream_years(self, files_per_batch: int | None = None) -> DataFrame:
+        """The flights with the ``file_path`` of their file in the archive."""
+        reader = self.spark.readStream.schema("value STRING, year INT, file BIGINT")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        paths = materialize(self._lines.select(_file_id(), "file_path").distinct(), "archived-paths")
+        return _flights_in(reader.text(self.path), "year", "file").join(broadcast_if_small(paths), "file").drop("file")
+
     def clear(self, year: int) -> None:
         """Free the space of one year's copies."""
         self._folder.remove(f"year={year:d}")
 
-    def with_archived_paths(self, rows: DataFrame) -> DataFrame:
-        """Replace the ``file_path`` of a staged copy with that of its file in the archive."""
-        paths = self._folder.store("paths", self._lines.select(_file_id(), "file_path").distinct())
-        staged_id = F.regexp_extract("file_path", r"/file=(-?\d+)/", 1).cast("bigint")
-        return rows.withColumn("file", staged_id).drop("file_path").join(broadcast_if_small(paths), "file").drop("file")
-
-    def _piece_size(self) -> int:
-        even_share = self._lines.count() // (_PIECES_PER_CORE * one_task_per_core(self._spark))
-        return min(max(even_share, _FEWEST_LINES_PER_PIECE), _MOST_LINES_PER_PIECE)
-
-    def _write_pieces(self, lines_per_piece: int) -> None:
-        piece = ["year", "file", "piece"]
-        opens_piece = F.row_number().over(Window.partitionBy(*piece).orderBy("line_no")) == 1
-        # Spark's reader would take a line of tabs for a blank one; an extra empty field keeps it a record.
-        record = F.regexp_replace("line_text", r"^([\x00-\x20]++)\z", "$1,")
-        (
-            year_file_lines(self._lines)
-            .select("year", _file_id(), F.expr(f"line_no div {lines_per_piece:d} AS piece"), "line_no", "line_text")
-            .withColumn("value", F.concat_ws("\n", F.when(opens_piece, csv_format.HEADER), F.when(is_record(), record)))
-            .sortWithinPartitions(*piece, "line_no")
-            .select(*piece, "value")
-            .write.mode("append")
-            .partitionBy(*piece)
-            .text(self.path)
-        )
-
-    def _name_after_year(self, path: str) -> None:
-        folder, year = re.fullmatch(r"(.*/year=(\d+)/file=[^/]+/piece=[^/]+)/[^/]+", path).groups()
-        files.move(self._spark, path, f"{folder}/{int(year):04d}.csv")
+
+def _flights_in(staged: DataFrame, *kept: str) -> DataFrame:
+    records = staged.where(~csv_format.is_blank("value")).withColumnRenamed("value", "line_text")
+    return csv_format.typed_flights(records, *kept)

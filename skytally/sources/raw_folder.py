@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.sources import csv_format, files
 from skytally.sources.scratch import ScratchFolder
 
-_READ_OPTIONS = {**csv_format.DIALECT, "header": True, "recursiveFileLookup": True}
-
 
 def _relative_path(spark: SparkSession, raw_dir: str, uri: str) -> Column:
     """The plain path below ``raw_dir`` of the file whose URI is in the column ``uri``."""
@@ -18,32 +20,54 @@ def _relative_path(spark: SparkSession, raw_dir: str, uri: str) -> Column:
     return F.url_decode(F.replace(F.regexp_replace(uri, prefix, ""), F.lit("+"), F.lit("%2B")))
 
 
-def bytes_per_year(spark: SparkSession, raw_dir: str) -> dict[int, int]:
-    """The years that have files, with the summed size of those files."""
-    listing = files.list_data_files(spark, raw_dir, csv_format.YEAR_FILE_GLOB)
-    return dict(listing.groupBy(csv_format.file_year("path")).sum("length").collect())
+class RawFolder:
+    """The year files below ``path``, as typed flights.
 
+    Each file's first line, whatever it holds, and blank lines are skipped. Fields go by position, values that
+    do not convert become null, and ``year`` is that of the file name. Large files are split between tasks.
+    """
 
-def read_year(spark: SparkSession, raw_dir: str, year: int) -> DataFrame:
-    """The typed flights in the files of one year.
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
-    Each file's header and blank lines are skipped. Fields go by position, values that do not convert
-    become null, and ``year`` is that of the file name. Large files are split between tasks.
-    """
-    reader = spark.read.schema(csv_format.RAW_SCHEMA).options(**_READ_OPTIONS, pathGlobFilter=f"{year:04d}.csv")
-    return csv_format.valid_values(reader.csv(raw_dir), f"{year:d} AS year")
+    def bytes_per_year(self) -> dict[int, int]:
+        """The years that have files, with the summed size of those files."""
+        listing = files.list_data_files(self.spark, self.path, csv_format.YEAR_FILE_GLOB)
+        return dict(listing.groupBy(csv_format.file_year("path")).sum("length").collect())
 
+    def read_year(self, year: int) -> DataFrame:
+        lines = self.spark.read.text(self.path, recursiveFileLookup=True, pathGlobFilter=f"{year:04d}.csv")
+        return csv_format.typed_flights(_records(lines)).withColumn("year", F.lit(year))
 
-def stream_years(spark: SparkSession, raw_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_year`, as a stream of every year file that arrives, with its ``file_path``."""
-    reader = spark.readStream.schema(csv_format.RAW_SCHEMA).options(
-        **_READ_OPTIONS, pathGlobFilter=csv_format.YEAR_FILE_GLOB, maxFileAge="36500d"
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    of_file = ["int(left(_metadata.file_name, 4)) AS year", "_metadata.file_path"]
-    flights = csv_format.valid_values(reader.csv(raw_dir), *of_file)
-    return flights.withColumn("file_path", _relative_path(spark, raw_dir, "file_path"))
+    def stream_years(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the flights in every year file that arrives, with its ``file_path``."""
+        reader = self.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        lines = reader.text(self.path, pathGlobFilter=csv_format.YEAR_FILE_GLOB)
+        records = _records(lines, "int(left(_metadata.file_name, 4)) AS year", "_metadata.file_path")
+        flights = csv_format.typed_flights(records, "year", "file_path")
+        return flights.withColumn("file_path", _relative_path(self.spark, self.path, "file_path"))
+
+
+def _records(lines: DataFrame, *of_file: str) -> DataFrame:
+    """The ``line_text`` of all lines but the blank ones and each file's first, and the SQL expressions ``of_file``.
+
+    Spark's own ``header`` option drops the first line that is not empty, and text sources number no lines. So
+    each task drops the line at which it enters a file's first split, which needs no shuffle and works in a stream.
+    """
+
+    def without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            opened = np.append(previous, batch["opened_file"])
+            yield batch.drop_columns("opened_file").filter((opened[1:] == 0) | (opened[1:] == opened[:-1]))
+            previous = opened[-1]
+
+    opened_file = "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opened_file"
+    marked = lines.selectExpr("value AS line_text", *of_file, opened_file)
+    later = marked.mapInArrow(without_first_lines, marked.drop("opened_file").schema)
+    return later.where(~csv_format.is_blank("line_text"))
 
 
 def read_lines(raw_dir: str, scratch: ScratchFolder) -> DataFrame:

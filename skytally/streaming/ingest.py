@@ -12,7 +12,7 @@ APPENDED_FLIGHTS = schema_of({**FLIGHT_COLUMNS, "file_path": STRING})
 
 
 def append_flights(flights: DataFrame, table_dir: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append the flights of ``raw_folder.stream_years`` to a table partitioned by year, each file exactly once.
+    """Append the flights of ``RawFolder.stream_years`` to a table partitioned by year, each file exactly once.
 
     A further file of a stored year adds to it. The table belongs to this stream: its commit log hides
     the files of a failed batch from readers, and the batch jobs refuse to change it.

@@ -16,6 +16,7 @@ from skytally.sources.csv_format import HEADER
 from skytally.sources.flight_table import FlightTable, VerificationError
 from skytally.sources.line_archive import StagedFiles
 from skytally.sources.scratch import ScratchFolder
+from skytally.streaming.ingest import append_flights
 from tests.compare import assert_same_rows
 from tests.odd_dataset import ODD_LINES
 from tests.rows import archived, csv_line, flight, frame, snapshot, values, write_csv, write_rows
@@ -63,6 +64,43 @@ def test_bad_values_become_null_and_the_row_stays(spark, raw, table):
     assert_same_rows(table.read(), values(expected))
 
 
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_batch_stream_and_report_agree_on_empty_first_lines_tabs_and_java_numbers(
+    with_settings, raw, table, tmp_path, split_bytes
+):
+    spark = with_settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"})
+    java_numbers = csv_line(dep_delay="12d", taxi_out="7F", distance="0x1p3", arr_delay="1e1")
+    write_csv(raw / "a/2013.csv", csv_line(), "\t\t", java_numbers, header="")
+    write_csv(raw / "b/2013.csv", *[csv_line()] * 20, header=csv_line())
+    of_tabs = dict.fromkeys(schemas.FLIGHT_COLUMNS) | {"year": 2013}
+    expected = values([*[flight()] * 21, of_tabs, flight(dep_delay=None, taxi_out=None, distance=None, arr_delay=10.0)])
+
+    ingest.ingest_pending_years(spark, str(raw), table.path)
+    assert_same_rows(table.read(), expected)
+    streamed = FlightTable(spark, str(tmp_path / "streamed"))
+    arriving = raw_folder.RawFolder(spark, str(raw)).stream_years()
+    append_flights(arriving, streamed.path, str(tmp_path / "checkpoint")).awaitTermination()
+    assert_same_rows(streamed.read(), expected)
+    report = quality_report(raw_folder.read_lines(str(raw), ScratchFolder(spark, "test")))
+    assert_same_rows(report.select("n_rows", "n_bad_number"), [(3, 1), (20, 0)])
+
+
+def test_bytes_that_are_not_utf8_cost_no_line(spark, raw, table):
+    raw.mkdir()
+    (raw / "2013.csv").write_bytes(f"{HEADER}\r\n{csv_line(origin='MÜC')}\r\n{csv_line()}".encode("latin-1"))
+    ingest.ingest_year(spark, 2013, str(raw), table.path)
+    assert_same_rows(table.read(), values([flight(origin="M\ufffdC"), flight()]))
+
+
+def test_a_second_load_of_an_archive_stages_nothing(spark, table, monkeypatch):
+    lines = frame(spark, archived("2013.csv", HEADER, csv_line()), schemas.CSV_LINES)
+    staged_years = []
+    monkeypatch.setattr(StagedFiles, "clear", lambda self, year: staged_years.append(list(self.bytes_per_year())))
+    assert ingest.ingest_archived_lines(lines, table.path) == ([], [2013])
+    assert ingest.ingest_archived_lines(lines, table.path) == ([2013], [])
+    assert staged_years == [[2013], []]
+
+
 def test_loading_a_year_replaces_that_year_only(spark, raw, table):
     table.overwrite(frame(spark, [flight(2012), flight(2013, origin="OLD")]))
     other_year = snapshot(table.year_folder(2012))
@@ -140,24 +178,24 @@ def test_a_task_that_fails_after_writing_rows_neither_doubles_nor_loses_them(spa
 
 def test_staged_copies_go_once_their_year_is_verified(spark, table):
     staged = StagedFiles(frame(spark, archived("2013.csv", HEADER, csv_line()), schemas.CSV_LINES))
-    ingest.ingest_pending_years(spark, staged.path, table.path, on_verified=staged.clear)
-    assert not list(Path(staged.path).rglob("2013.csv"))
+    ingest.ingest_pending_years(spark, staged, table.path, on_verified=staged.clear)
+    assert not list(Path(staged.path).rglob("part-*"))
 
 
 def test_a_year_that_fails_verification_stays_unfinished_and_staged(spark, table, lossy_storage):
     staged = StagedFiles(frame(spark, archived("2013.csv", HEADER, csv_line()), schemas.CSV_LINES))
     with pytest.raises(VerificationError, match="2013"):
-        ingest.ingest_pending_years(spark, staged.path, table.path, on_verified=staged.clear)
+        ingest.ingest_pending_years(spark, staged, table.path, on_verified=staged.clear)
     assert not table.finished_years()
-    assert list(Path(staged.path).rglob("2013.csv"))
+    assert list(Path(staged.path).rglob("part-*"))
 
 
 def test_a_long_archived_file_is_staged_in_pieces_without_loss(spark):
     flights = [flight(op_carrier_fl_num=number) for number in range(20)]
     lines = archived("2013.csv", HEADER, "", "", "", "", *(csv_line(**row) for row in flights))
-    with StagedFiles(frame(spark, lines, schemas.CSV_LINES), lines_per_piece=5) as staged:
-        assert staged.n_files == 6
-        assert_same_rows(raw_folder.read_year(spark, staged.path, 2013), values(flights))
+    with StagedFiles(frame(spark, lines, schemas.CSV_LINES).coalesce(1), lines_per_piece=5) as staged:
+        assert staged.n_files() == 5
+        assert_same_rows(staged.read_year(2013), values(flights))
 
 
 def test_a_strict_load_accounts_for_every_line_however_often_it_runs(spark, table, tmp_path):

@@ -100,10 +100,13 @@ def test_a_year_opened_by_a_correction_is_still_loaded_when_its_file_arrives(spa
     assert_same_rows(table.read(), values([*CORRECTED, flight(2014)]))
 
 
-def test_reading_an_unverified_year_gives_a_warning(spark, table, caplog):
+def test_marts_are_not_built_from_a_year_that_was_never_verified(spark, table, tmp_path):
+    table.empty_year(2016)
     frame(spark, [flight(2015)]).write.mode("append").partitionBy("year").parquet(table.path)
-    table.read_settled()
-    assert "[2015]" in caplog.text
+    with pytest.raises(VerificationError, match=r"\[2015\]"):
+        compute_marts(spark, table.path, str(tmp_path / "results"))
+    table.adopt_years([2015])
+    assert table.read_settled().count() == len(STORED) + 1
 
 
 def test_corrections_of_unknown_flights_fill_a_new_table(spark, tmp_path):

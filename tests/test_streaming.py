@@ -12,9 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from skytally.operators import marts
 from skytally.plans.ingest import ingest_year
 from skytally.plans.marts import save_mart
-from skytally.sources import raw_folder, schemas
+from skytally.sources import schemas
 from skytally.sources.flight_table import FlightTable
 from skytally.sources.mart_store import read_mart
+from skytally.sources.raw_folder import RawFolder
 from skytally.sources.year_table import read_stored
 from skytally.streaming import corrections, feeds, flights, ingest, requests
 from tests.compare import assert_same_rows
@@ -132,7 +133,7 @@ def test_each_arriving_file_is_appended_once_and_batch_jobs_only_read_the_table(
     raw, table, checkpoint = tmp_path / "raw", str(tmp_path / "table"), str(tmp_path / "checkpoint")
 
     def catch_up() -> list:
-        ingest.append_flights(raw_folder.stream_years(spark, str(raw)), table, checkpoint).awaitTermination()
+        ingest.append_flights(RawFolder(spark, str(raw)).stream_years(), table, checkpoint).awaitTermination()
         return sorted(read_stored(spark, table, ingest.APPENDED_FLIGHTS).select("file_path", "year").collect())
 
     write_csv(raw / "a/2012.csv", csv_line())
