@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.flight import all_present, delayed
 from skytally.functions.numeric import sum_or_zero
+from skytally.operators.bloom import may_be_among
 from skytally.sources.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 
 
@@ -104,11 +105,15 @@ def within_corrected_dates(winners: DataFrame) -> Column:
     return F.expr(" OR ".join(in_span.format(first, last) for _, first, last in spans) or "false")
 
 
+def _possibly_corrected(flights: DataFrame, winners: DataFrame) -> DataFrame:
+    """The corrected flights and few others, found without a shuffle."""
+    return flights.where(within_corrected_dates(winners) & may_be_among(winners, FLIGHT_KEY))
+
+
 def correction_impact(flights: DataFrame, winners: DataFrame) -> DataFrame:
     """Per carrier and year, the rows that :func:`winning_corrections` take out and put in, and how its totals move.
 
-    A key's copies are added up before they meet the corrections. If those are few enough for Spark to
-    broadcast, it drops all other flights first.
+    A key's copies are added up before they meet the corrections.
     """
     totals = {"delayed_change": delayed(), "cancelled_change": "cancelled", "delay_minutes_change": "arr_delay"}
 
@@ -117,7 +122,7 @@ def correction_impact(flights: DataFrame, winners: DataFrame) -> DataFrame:
         return rows.groupBy(*FLIGHT_KEY, "year").agg((sign * F.count("*")).alias("n_rows"), *changes)
 
     return (
-        per_flight(flights.where(within_corrected_dates(winners)), -1)
+        per_flight(_possibly_corrected(flights, winners), -1)
         .join(winners.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
         .unionByName(per_flight(restated_flights(winners), 1))
         .groupBy("op_carrier", "year")
@@ -135,15 +140,26 @@ def superseded_flights(located: DataFrame, winners: DataFrame) -> DataFrame:
     ``located`` are stored flights with their ``file_name`` and ``block``. A key's copies are reduced to
     one per block before they meet the corrections.
     """
-    possible = located.where(within_corrected_dates(winners))
-    places = possible.select(*FLIGHT_KEY, "year", "file_name", "block").distinct()
+    places = _possibly_corrected(located, winners).select(*FLIGHT_KEY, "year", "file_name", "block").distinct()
     return places.join(winners.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
 
 
 def apply_corrections(located: DataFrame, superseded: DataFrame, winners: DataFrame) -> DataFrame:
     """``located`` without the :func:`superseded_flights` and with the restated ones.
 
-    The block serves as salt, so the copies of one flight are spread over the tasks.
+    Only flights that pass a Bloom filter are joined. The result is cut into ranges of year and date, so that a
+    task writes into one year, or two, and the next merge can skip files by their dates. In both steps the block
+    serves as salt, so the copies of one flight are spread over the tasks.
     """
-    remaining = located.join(superseded, [*FLIGHT_KEY, "block"], "left_anti")
-    return remaining.selectExpr(*FLIGHT_COLUMNS).unionByName(restated_flights(winners))
+    suspect = may_be_among(superseded, FLIGHT_KEY)
+    cleared = located.where(suspect).join(superseded, [*FLIGHT_KEY, "block"], "left_anti")
+    restated = restated_flights(winners).withColumn("block", F.hash(*FLIGHT_KEY))
+    return (
+        located.where(~suspect)
+        .unionByName(cleared)
+        .select(*restated.columns)
+        .union(restated)
+        .repartitionByRange("year", "fl_date", "block")
+        .sortWithinPartitions("year", "fl_date")
+        .drop("block")
+    )

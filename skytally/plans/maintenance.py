@@ -34,12 +34,12 @@ def _refuse_if_cut_short(table: FlightTable, delivered: DataFrame, max_days_lost
 
 
 def merge_corrections(corrections: DataFrame, table_dir: str, rejected_dir: str) -> list[int]:
-    """Replace, add or remove single flights, and return the years that changed.
+    """Replace, add or remove single flights, and return the years whose marts are out of date.
 
     A scan of the corrected dates' key columns finds the files that hold a corrected flight, and only those
     are rewritten. Corrections that name no flight are added to ``rejected_dir``. A merge that was stopped
-    at any point can be run again. The table does not remember corrections, so a later merge overrides
-    an earlier one whenever its corrections were issued.
+    at any point can be run again, and the table remembers its years until their marts have been computed. It
+    does not remember corrections, so a later merge overrides an earlier one whenever its corrections were issued.
     """
     spark = corrections.sparkSession
     table = FlightTable(spark, table_dir)
@@ -49,8 +49,9 @@ def merge_corrections(corrections: DataFrame, table_dir: str, rejected_dir: str)
         winners = scratch.store("winners", revisions.winning_corrections(corrections))
         superseded = scratch.store("superseded", revisions.superseded_flights(table.read_located(), winners))
         outdated = [DataFile(*row) for row in superseded.select(*DataFile._fields).distinct().collect()]
+        table.note_merged({old.year for old in outdated}.union(distinct_years(revisions.restated_flights(winners))))
         table.replace_files(outdated, revisions.apply_corrections(table.read_located(outdated), superseded, winners))
-        return sorted({old.year for old in outdated}.union(distinct_years(revisions.restated_flights(winners))))
+    return table.unrefreshed_years()
 
 
 def _add_rejected(rejected: DataFrame, rejected_dir: str) -> None:

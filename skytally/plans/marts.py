@@ -24,7 +24,9 @@ _NOISE = 1e-9
 
 def compute_marts(spark: SparkSession, table_dir: str, results_dir: str, years: Collection[int] | None = None) -> None:
     """:func:`save_marts` for the flight table stored in ``table_dir``."""
-    save_marts(FlightTable(spark, table_dir).read_settled(), results_dir, years)
+    table = FlightTable(spark, table_dir)
+    save_marts(table.read_settled(), results_dir, years)
+    table.note_refreshed(table.unrefreshed_years() if years is None else years)
 
 
 def save_marts(flights: DataFrame, results_dir: str, years: Collection[int] | None = None) -> None:

@@ -17,6 +17,7 @@ from skytally.sources.year_table import YearTable
 log = logging.getLogger(__name__)
 
 SUPERSEDED_FOLDER = "_superseded"
+_MERGED_FOLDER = "_merged_years"
 _FINISHED, _ONLY_MERGED = "_FINISHED", "_ONLY_MERGED"
 _ROWS_PER_BLOCK = 10_000
 
@@ -118,6 +119,21 @@ class FlightTable(YearTable):
 
         self._merge.run(prepare)
 
+    def note_merged(self, years: Collection[int]) -> None:
+        """Remember that a merge changes ``years``, until :meth:`note_refreshed` is told of them."""
+        for year in years:
+            files.touch(self.spark, f"{self.path}/{_MERGED_FOLDER}/{year:d}")
+
+    def unrefreshed_years(self) -> list[int]:
+        """The years that merges have changed since their marts were last refreshed."""
+        folder = f"{self.path}/{_MERGED_FOLDER}"
+        names = files.visible_names(self.spark, folder)
+        return sorted(int(name) for name in names if not files.read_lines(self.spark, f"{folder}/{name}"))
+
+    def note_refreshed(self, years: Collection[int]) -> None:
+        for year in set(years).intersection(self.unrefreshed_years()):
+            files.write_lines(self.spark, f"{self.path}/{_MERGED_FOLDER}/{year:d}", ["refreshed"])
+
     def open_for_change(self) -> None:
         super().open_for_change()
         self._merge.finish_pending()

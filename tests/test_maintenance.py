@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.plans import maintenance
 from skytally.plans.ingest import ingest_pending_years
-from skytally.plans.marts import compute_marts
+from skytally.plans.marts import audit_marts, compute_marts
 from skytally.queries.flight_table import partition_size_report
 from skytally.sources import files, schemas
 from skytally.sources.dataset import read_flights
@@ -89,6 +89,19 @@ def test_corrections_replace_add_and_remove_flights(spark, table, merge, tmp_pat
     assert spark.read.parquet(str(tmp_path / "rejected")).select("correction_id").collect() == [(5,)]
 
 
+def test_a_repeated_withdrawal_names_its_year_until_the_marts_are_refreshed(spark, table, tmp_path):
+    def withdraw() -> list[int]:
+        withdrawal = frame(spark, CORRECTIONS[1:2], schemas.CORRECTIONS)
+        return maintenance.merge_corrections(withdrawal, table.path, str(tmp_path / "rejected"))
+
+    results = str(tmp_path / "results")
+    compute_marts(spark, table.path, results)
+    assert withdraw() == [2012]
+    compute_marts(spark, table.path, results, withdraw())
+    assert audit_marts(table.read_settled(), results).where("NOT is_current").isEmpty()
+    assert table.unrefreshed_years() == []
+
+
 def test_a_year_opened_by_a_correction_is_still_loaded_when_its_file_arrives(spark, table, merge, tmp_path):
     merge()
     write_csv(tmp_path / "raw/2013.csv", csv_line())

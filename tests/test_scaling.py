@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from contextlib import redirect_stdout
 from datetime import date
@@ -14,9 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators import marts, revisions
+from skytally.operators.bloom import may_be_among
 from skytally.operators.routes import busiest_routes
 from skytally.operators.skew import salted_join, with_running_total
+from skytally.plans.maintenance import merge_corrections
 from skytally.queries.catalog import all_queries
+from skytally.session import shuffle_partitions
 from skytally.sources import schemas
 from skytally.sources.flight_table import FlightTable
 from skytally.sources.mart_store import read_mart
@@ -153,6 +157,25 @@ def test_a_merge_searches_only_the_corrected_dates_and_still_finds_its_rows_in_t
     assert revisions.apply_corrections(table.read_located(), superseded, winners).count() == 275_001
 
 
+def test_a_merge_writes_about_one_file_per_task_and_keeps_dates_together(large_scale, tmp_path):
+    table = FlightTable(large_scale, str(tmp_path / "flights"))
+    days = [date(year, month, day) for year in range(2008, 2019) for month in range(1, 13) for day in (1, 9, 17)]
+    table.overwrite(frame(large_scale, [flight(day.year, fl_date=day) for day in days]).coalesce(1))
+    fixes = [correction(number, year=day.year, fl_date=day, arr_delay=9.0) for number, day in enumerate(days[::5])]
+    merge_corrections(frame(large_scale, fixes, schemas.CORRECTIONS), table.path, str(tmp_path / "rejected"))
+
+    per_file = table.read_located().groupBy("year", "file_name").agg(F.min("fl_date"), F.max("fl_date"))
+    spans = sorted(row[2:] for row in per_file.collect())
+    assert table.read().count() == len(days) and len(spans) < 11 + shuffle_partitions(large_scale)
+    assert all(earlier[1] <= later[0] for earlier, later in itertools.pairwise(spans))
+
+
+def test_a_bloom_filter_passes_every_stored_key_and_few_others(spark):
+    passed = spark.range(100_000).where(may_be_among(spark.range(0, 100_000, 10), ["id"]))
+    assert passed.where("id % 10 = 0").count() == 10_000
+    assert passed.count() < 12_000
+
+
 def test_a_scratch_folder_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = ScratchFolder(spark, "test")
     with ScratchFolder(spark, "test") as scratch:
