@@ -12,6 +12,7 @@ from skytally.operators.marts import ALL_MARTS
 from skytally.sources import schemas
 from skytally.sources.raw_folder import RawFolder
 from skytally.streaming import corrections, feeds, flights, ingest, requests
+from skytally.streaming.runner import STATE_PARTITIONS, session_for_totals
 
 _MARTS = {mart.name: mart for mart in ALL_MARTS}
 
@@ -24,8 +25,10 @@ def add_commands(commands) -> None:
         return parser
 
     add("stream-ingest", _ingest, "table_dir")
-    add("stream-mart", _mart, "results_dir").add_argument("mart", choices=_MARTS)
-    add("stream-best-carriers", _best_carriers, "table_dir")
+    mart = add("stream-mart", _mart, "results_dir")
+    mart.add_argument("mart", choices=_MARTS)
+    for totals in (mart, add("stream-best-carriers", _best_carriers, "table_dir")):
+        totals.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS, metavar="N")
     add("stream-cancellations", _cancellations, "table_dir")
     add("stream-corrections", _corrections, "table_dir")
     add("stream-answers", _answers, "marts_dir", "table_dir")
@@ -43,13 +46,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _mart(spark: SparkSession, args: Namespace) -> None:
     """Keep a mart current from arriving flights."""
-    arriving, mart = _feed(spark, args, schemas.FLIGHTS), _MARTS[args.mart]
+    session = session_for_totals(spark, args.state_partitions)
+    arriving, mart = _feed(session, args, schemas.FLIGHTS), _MARTS[args.mart]
     flights.maintain_mart(arriving, mart, args.results_dir, args.checkpoint_dir, args.every).awaitTermination()
 
 
 def _best_carriers(spark: SparkSession, args: Namespace) -> None:
     """Keep each route's recommended carrier current from arriving flights."""
-    arriving = _feed(spark, args, schemas.FLIGHTS)
+    arriving = _feed(session_for_totals(spark, args.state_partitions), args, schemas.FLIGHTS)
     flights.maintain_best_carriers(arriving, args.table_dir, args.checkpoint_dir, args.every).awaitTermination()
 
 

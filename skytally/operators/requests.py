@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from skytally.functions import risk
 from skytally.functions.flight import all_present
 from skytally.operators.marts import ROUTE_CARRIER_STATS
-from skytally.operators.skew import salted_join
 from skytally.settings import DEFAULT_WEIGHTS, DEFAULT_YEARS, MIN_ROUTE_CARRIER_FLIGHTS
 from skytally.sources.schemas import ROUTE
+from skytally.sources.scratch import ScratchFolder, broadcast_if_small
+
+# More requests than this for one route and range of years are shared between tasks.
+REQUESTS_PER_SALT = 200_000
 
 _DEFAULT_SETTINGS = {
     "year_from": DEFAULT_YEARS.first,
@@ -52,10 +55,17 @@ def _with_candidates(requests: DataFrame, stats: DataFrame) -> DataFrame:
     """Each request with the ``carriers`` of its route and years, and its ``candidates``, of which the least is safest.
 
     Years are merged once for each route and range that anybody asked for, however many did. Each
-    request then picks from that short list of carriers with its own threshold and weights.
+    request then picks from that short list of carriers with its own threshold and weights. The log is read once.
     """
-    asked = _as_understood(requests)
-    listed = salted_join(asked, _carrier_lists(asked, stats), _SELECTION, spread_by="request_id", how="left")
+    scratch = ScratchFolder(requests.sparkSession, "requests")
+    asked = scratch.store("asked", _as_understood(requests))
+    n_salts = F.ceil(F.count("*") / REQUESTS_PER_SALT).alias("n_salts")
+    selections = scratch.store("selections", asked.groupBy(*_SELECTION).agg(n_salts))
+    salted = asked.join(broadcast_if_small(selections.where("n_salts > 1")), _SELECTION, "left").selectExpr(
+        *asked.columns, "pmod(xxhash64(request_id), coalesce(n_salts, 1)) AS salt"
+    )
+    lists = _carrier_lists(selections, stats).selectExpr("*", "explode(sequence(0, n_salts - 1)) AS salt")
+    listed = salted.join(lists, [*_SELECTION, "salt"], "left")
     eligible = F.filter("carriers", lambda carrier: carrier.n_flights >= F.col("min_flights"))
     return listed.withColumn("candidates", F.transform(F.transform(eligible, _scored), _sort_key))
 
@@ -69,7 +79,7 @@ def _as_understood(requests: DataFrame) -> DataFrame:
     )
 
 
-def _carrier_lists(asked: DataFrame, stats: DataFrame) -> DataFrame:
+def _carrier_lists(selections: DataFrame, stats: DataFrame) -> DataFrame:
     """For each route and range asked for, ``carriers``: one record per carrier that flew it."""
     record = F.struct(
         "op_carrier",
@@ -79,13 +89,11 @@ def _carrier_lists(asked: DataFrame, stats: DataFrame) -> DataFrame:
         "avg_arr_delay",
     )
     return (
-        asked.select(*_SELECTION)
-        .distinct()
-        .join(stats.where(all_present("op_carrier")), ROUTE)
+        selections.join(stats.where(all_present("op_carrier")), ROUTE)
         .where("year BETWEEN year_from AND year_to")
-        .groupBy(*_SELECTION, "op_carrier")
+        .groupBy(*selections.columns, "op_carrier")
         .agg(*ROUTE_CARRIER_STATS.merged_measures())
-        .groupBy(*_SELECTION)
+        .groupBy(*selections.columns)
         .agg(F.collect_list(record).alias("carriers"))
     )
 

@@ -18,6 +18,7 @@ from skytally.sources.schemas import FLIGHT_KEY, ROUTE_CARRIER
 from skytally.sources.scratch import ScratchFolder
 from skytally.sources.year_table import read_stored
 from skytally.streaming import corrections, feeds, flights, ingest, requests
+from skytally.streaming.runner import session_for_totals
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -43,7 +44,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ``carrier_delays`` mart current as the flights arrive."""
     results_dir, checkpoint_dir = _new_folders(spark)
-    arriving = _replay(spark, data_dir, "flights", "op_carrier", "year", "dep_delay", "arr_delay", "cancelled")
+    columns = ["op_carrier", "year", "dep_delay", "arr_delay", "cancelled"]
+    arriving = _replay(session_for_totals(spark), data_dir, "flights", *columns)
     flights.maintain_mart(arriving, CARRIER_DELAYS, results_dir, checkpoint_dir).awaitTermination()
     return read_mart(spark, results_dir, CARRIER_DELAYS)
 
@@ -51,7 +53,7 @@ def stream_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_best_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each route's recommended carrier current as the flights arrive."""
     table_dir, checkpoint_dir = _new_folders(spark)
-    arriving = _replay(spark, data_dir, "flights", *ROUTE_CARRIER, "arr_delay", "cancelled")
+    arriving = _replay(session_for_totals(spark), data_dir, "flights", *ROUTE_CARRIER, "arr_delay", "cancelled")
     flights.maintain_best_carriers(arriving, table_dir, checkpoint_dir).awaitTermination()
     return read_stored(spark, table_dir, flights.BEST_CARRIERS)
 

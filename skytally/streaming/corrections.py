@@ -9,32 +9,52 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.functions.flight import all_present
 from skytally.operators.revisions import winning_corrections
 from skytally.sources.schemas import CORRECTION_COLUMNS, FLIGHT_KEY, INT, schema_of
+from skytally.sources.scratch import kept_in_memory
+from skytally.sources.two_step import TwoStepChange
 from skytally.sources.year_table import read_stored
-from skytally.streaming.runner import merge_batch, start_batches
+from skytally.streaming.runner import start_batches
 
 LATEST_CORRECTIONS = schema_of({**CORRECTION_COLUMNS, "reported_year": INT})
 
+_MONTH = ["year", "month"]
+
 
 def maintain_latest_corrections(
     corrections: DataFrame, table_dir: str, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per corrected flight. A withdrawal keeps its row, so that an older correction cannot undo it.
 
-    The table itself is the state: new corrections compete with the stored winners. It is partitioned by
-    the year of ``fl_date``, which all corrections of a flight share; a correction's own year is kept
-    as ``reported_year``.
+    The table itself is the state: new corrections compete with the stored winners. It is partitioned by the
+    year and month of ``fl_date``, which all corrections of a flight share, and a batch rewrites only its months.
+    A correction's own year is kept as ``reported_year``.
     """
 
-    def upsert(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return winning_corrections(stored.unionByName(arrived)).hint("rebalance", "year")
-
     def store(batch: DataFrame, batch_id: int) -> None:
         named = batch.where(all_present(*FLIGHT_KEY)).withColumnRenamed("year", "reported_year")
-        merge_batch(named.withColumn("year", F.year("fl_date")), table_dir, upsert)
+        with kept_in_memory(named.withColumns({"year": F.year("fl_date"), "month": F.month("fl_date")})) as arrived:
+            _upsert(arrived, table_dir)
 
     return start_batches(corrections, "append", store, table_dir, checkpoint_dir, every)
 
 
+def _upsert(arrived: DataFrame, table_dir: str) -> None:
+    spark = arrived.sparkSession
+
+    def prepare(folder: str) -> None:
+        month = F.col("year") * 12 + F.col("month")
+        months = [row[0] for row in arrived.select(month).distinct().collect()]
+        stored = read_stored(spark, table_dir, arrived.schema).where(month.isin(*months))
+        winning_corrections(stored.unionByName(arrived)).write.parquet(f"{folder}/rows")
+
+    def publish(folder: str) -> None:
+        writer = read_stored(spark, f"{folder}/rows", arrived.schema).hint("rebalance", *_MONTH).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_MONTH).parquet(table_dir)
+
+    change = TwoStepChange(spark, table_dir, "upsert", publish)
+    change.finish_pending()
+    change.run(prepare)
+
+
 def read_corrections(spark: SparkSession, path: str) -> DataFrame:
     """Corrections as they were issued, from a plain table of them or from :func:`maintain_latest_corrections`."""
     stored = read_stored(spark, path, LATEST_CORRECTIONS)

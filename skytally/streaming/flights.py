@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.flight import all_present, is_cancelled
+from skytally.functions.flight import all_present, fingerprint, is_cancelled
 from skytally.functions.numeric import percentage
 from skytally.operators import recommendation
 from skytally.operators.marts import ROUTE_CARRIER_STATS, Mart
 from skytally.settings import DEFAULT_WEIGHTS, MIN_ROUTE_CARRIER_FLIGHTS, RiskWeights
 from skytally.sources.mart_store import mart_table
 from skytally.sources.schemas import BIGINT, DATE, DOUBLE, INT, REPORTED_COLUMNS, ROUTE_CARRIER, STRING, schema_of
-from skytally.sources.year_table import YearTable
+from skytally.sources.year_table import YearTable, read_stored
 from skytally.streaming.ledger import record_batch
-from skytally.streaming.runner import small_state, start_batches, upsert_totals
+from skytally.streaming.runner import start_batches, upsert_totals
 
 BEST_CARRIERS = schema_of(
     {"origin": STRING, "dest": STRING, "op_carrier": STRING, "n_flights": BIGINT, "risk_score": DOUBLE}
@@ -46,8 +46,7 @@ def maintain_mart(
     def store(changed: DataFrame, batch_id: int) -> None:
         upsert_totals(changed, table_dir, mart.keys)
 
-    with small_state(flights.sparkSession):
-        return start_batches(mart.of(flights), "update", store, table_dir, checkpoint_dir, every)
+    return start_batches(mart.of(flights), "update", store, table_dir, checkpoint_dir, every)
 
 
 def maintain_best_carriers(
@@ -71,8 +70,7 @@ def maintain_best_carriers(
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_dir)
 
     stats = replace(ROUTE_CARRIER_STATS, keys=tuple(ROUTE_CARRIER)).of(flights.where(all_present(*ROUTE_CARRIER)))
-    with small_state(flights.sparkSession):
-        return start_batches(stats, "complete", store, table_dir, checkpoint_dir, every)
+    return start_batches(stats, "complete", store, table_dir, checkpoint_dir, every)
 
 
 def maintain_weekly_cancellations(
@@ -81,15 +79,21 @@ def maintain_weekly_cancellations(
     """Keep each airport's cancellations per Monday-to-Sunday week, partitioned by the year of that Monday.
 
     A row that is sent again counts once, even under another ``year``. To know that at any later time,
-    the stream's ledger keeps a 128-bit fingerprint of every row within its airport and week. The weeks
-    that a batch touches are counted again from the ledger, which is how late rows revise theirs.
+    the stream's ledger keeps a 128-bit fingerprint of every row within its airport and week. Each batch
+    stores what its new rows add to their weeks, and those weeks become the sum of what all batches have added.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         seen = record_batch(batch, batch_id, checkpoint_dir, ["high", "low", "origin", "week_start"], "week_start")
+        week, added_dir = ["year", "origin", "week_start"], f"{checkpoint_dir}/added"
+        counts = F.count("*").alias("n_flights"), F.count_if("is_cancelled").alias("n_cancelled")
+        added = seen.new.groupBy(*week).agg(*counts)
+        added.write.mode("overwrite").parquet(f"{added_dir}/batch={batch_id}")
         weeks = (
-            seen.rows.groupBy("year", "origin", "week_start")
-            .agg(F.count("*").alias("n_flights"), F.count_if("is_cancelled").alias("n_cancelled"))
+            read_stored(batch.sparkSession, added_dir, added.schema)
+            .where(seen.days)
+            .groupBy(*week)
+            .agg(*(F.sum(name).alias(name) for name in ("n_flights", "n_cancelled")))
             .withColumn("pct_cancelled", percentage("n_cancelled", "n_flights"))
         )
         table = YearTable(batch.sparkSession, table_dir, WEEKLY_CANCELLATIONS)
@@ -101,13 +105,6 @@ def maintain_weekly_cancellations(
         "origin",
         F.trunc("fl_date", "week").alias("week_start"),
         is_cancelled().alias("is_cancelled"),
-        _fingerprint(1).alias("high"),
-        _fingerprint(2).alias("low"),
+        *fingerprint(),
     )
     return start_batches(fingerprinted, "append", store, table_dir, checkpoint_dir, every)
-
-
-def _fingerprint(seed: int) -> Column:
-    """A hash of the reported columns. Hashes pass over nulls, so it also covers which of the columns are null."""
-    null_bits = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(REPORTED_COLUMNS))
-    return F.expr(f"xxhash64({seed}, {null_bits}, {', '.join(REPORTED_COLUMNS)})")

@@ -11,17 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.bloom import may_be_among
 from skytally.sources import files
 from skytally.sources.scratch import kept_in_memory
 from skytally.sources.year_table import read_stored
 
 
 class Recorded(NamedTuple):
-    """A batch's ``years``, a filter for its ``days``, all distinct ``rows`` of those days, and the ``new`` ones."""
+    """A batch's ``years``, a filter for its ``days``, and its ``new`` rows."""
 
     years: list[int]
     days: Column
-    rows: DataFrame
     new: DataFrame
 
 
@@ -29,8 +29,9 @@ def record_batch(batch: DataFrame, batch_id: int, checkpoint_dir: str, keys: lis
     """Add to the stream's ledger the rows whose ``keys`` no earlier batch brought.
 
     Rows with equal keys must be copies, and neither the keys nor the date column ``day`` may be null.
-    Each task drops its own copies before the shuffle, and only the days that occur in the batch are
-    looked up. A batch has its own folders, so a replay replaces what it wrote before.
+    Each task drops its own copies before the shuffle. Only the days that occur in the batch are looked up, and
+    a Bloom filter of the batch keeps the rest of them out of the shuffle. A batch has its own folders, so a
+    replay replaces what it wrote before.
     """
     spark, ledger_dir = batch.sparkSession, f"{checkpoint_dir}/ledger"
     files.make_folder(spark, ledger_dir)
@@ -38,13 +39,12 @@ def record_batch(batch: DataFrame, batch_id: int, checkpoint_dir: str, keys: lis
     with kept_in_memory(arrived):
         years, same_days = _calendar_of(arrived, day)
         earlier = read_stored(spark, ledger_dir, arrived.schema).where(same_days & (F.col("batch") < batch_id))
-        unseen = arrived.dropDuplicates(keys).join(earlier, keys, "left_anti")
+        unseen = arrived.dropDuplicates(keys).join(earlier.where(may_be_among(arrived, keys)), keys, "left_anti")
         # In order of days, so that later batches can skip the pages and row groups of other days.
         by_day = unseen.sortWithinPartitions("year", "batch", day)
         writer = by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("year", "batch").parquet(ledger_dir)
-    rows = read_stored(spark, ledger_dir, arrived.schema).where(same_days)
-    return Recorded(years, same_days, rows, rows.where(F.col("batch") == batch_id))
+    return Recorded(years, same_days, read_stored(spark, ledger_dir, arrived.schema).where(F.col("batch") == batch_id))
 
 
 def _calendar_of(rows: DataFrame, day: str) -> tuple[list[int], Column]:

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skytally.session import SHUFFLE_PARTITIONS_SETTING, one_task_per_core, shuffle_partitions
+from skytally.session import SHUFFLE_PARTITIONS_SETTING
 from skytally.sources import files
 from skytally.sources.scratch import kept_in_memory
 from skytally.sources.year_table import YearTable, distinct_years
 
-_CHANGING_SETTINGS = threading.Lock()
+# Enough for millions of groups, which is more than any mart has.
+STATE_PARTITIONS = 8
 
 
 def checkpointed(rows: DataFrame, checkpoint_dir: str, every: str | None) -> DataStreamWriter:
@@ -37,38 +36,27 @@ def start_batches(
     return checkpointed(rows, checkpoint_dir, every).outputMode(mode).foreachBatch(write_batch).start()
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """A query started in the block has one state store per core, instead of one per shuffle partition.
+def session_for_totals(spark: SparkSession, state_partitions: int = STATE_PARTITIONS) -> SparkSession:
+    """A copy of the session in which streams keep their state in ``state_partitions`` stores.
 
-    Every store writes checkpoint files in every batch, however little it holds. A query copies the
-    session's settings when it starts, so the setting is put back right afterwards.
+    Read a feed with it if the stream's state holds only totals. Otherwise there is one store per shuffle
+    partition, and each writes checkpoint files in every batch. A checkpoint keeps the number that it began with.
     """
-    with _CHANGING_SETTINGS:
-        before = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, one_task_per_core(spark))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, before)
-
-
-def merge_batch(batch: DataFrame, table_dir: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Rewrite the years that ``batch`` touches as ``merge(stored rows, batch)``, which must be idempotent."""
-    table = YearTable(batch.sparkSession, table_dir, batch.schema)
-    table.open_for_change()
-    with kept_in_memory(batch):
-        years = distinct_years(batch)
-        table.rewrite_years(merge(table.read(years), batch), years)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    session.conf.set(SHUFFLE_PARTITIONS_SETTING, state_partitions)
+    return session
 
 
 def upsert_totals(changed: DataFrame, table_dir: str, keys: Sequence[str]) -> None:
     """Put the ``changed`` groups in place of the stored ones with the same keys. Null keys match each other."""
     same_group = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in keys))
-
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        unchanged = stored.alias("stored").join(changed.alias("changed"), same_group, "left_anti")
+    table = YearTable(changed.sparkSession, table_dir, changed.schema)
+    table.open_for_change()
+    with kept_in_memory(changed):
+        years = distinct_years(changed)
+        unchanged = table.read(years).alias("stored").join(changed.alias("changed"), same_group, "left_anti")
         # Totals do not grow with the flights, so one file per year is enough.
-        return unchanged.unionByName(changed).repartition("year")
-
-    merge_batch(changed, table_dir, upsert)
+        table.rewrite_years(unchanged.unionByName(changed).repartition("year"), years)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators import marts, revisions
+from skytally.operators import marts, requests, revisions
 from skytally.operators.bloom import may_be_among
 from skytally.operators.routes import busiest_routes
 from skytally.operators.skew import salted_join, with_running_total
@@ -25,7 +25,7 @@ from skytally.sources import schemas
 from skytally.sources.flight_table import FlightTable
 from skytally.sources.mart_store import read_mart
 from skytally.sources.scratch import SHARED_FOLDER_SETTING, ScratchFolder, shared_folder
-from tests.rows import correction, flight, frame
+from tests.rows import correction, flight, frame, route_request
 
 
 @pytest.fixture
@@ -127,6 +127,24 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(large_scale):
     assert largest_task_share(joined) < 0.5
 
 
+def test_requests_are_read_once_and_only_a_hot_selection_is_spread(large_scale, monkeypatch):
+    monkeypatch.setattr(requests, "REQUESTS_PER_SALT", 100)
+    n_read = large_scale.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    asked = [*map(route_request, range(3000)), route_request(-1, dest="RARE")]
+    log = frame(large_scale, asked, schemas.ROUTE_REQUESTS).mapInArrow(counted, schemas.ROUTE_REQUESTS)
+    stats = marts.ROUTE_CARRIER_STATS.of(frame(large_scale, [flight(), flight(dest="RARE", op_carrier="XT")] * 50))
+    answers = requests.answer_requests(log, stats)
+    assert dict(answers.groupBy("op_carrier").count().collect()) == {"QV": 3000, "XT": 1}
+    assert n_read.value == len(asked)
+    assert largest_task_share(answers) < 0.5
+
+
 def test_running_totals_of_a_hot_group_are_shared_between_tasks(large_scale):
     rows = large_scale.range(9000).selectExpr("IF(id < 10, 'rare', 'hot') AS code", "-id AS position", "2L AS n")
     totals = with_running_total(rows, ["code"], "position", "n")

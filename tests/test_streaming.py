@@ -18,6 +18,7 @@ from skytally.sources.mart_store import read_mart
 from skytally.sources.raw_folder import RawFolder
 from skytally.sources.year_table import read_stored
 from skytally.streaming import corrections, feeds, flights, ingest, requests
+from skytally.streaming.runner import session_for_totals
 from tests.compare import assert_same_rows
 from tests.rows import correction, csv_line, flight, frame, route_request, snapshot, write_csv, write_rows
 
@@ -114,6 +115,25 @@ def test_an_older_correction_cannot_revive_a_withdrawn_flight(spark, tmp_path):
     )
 
 
+def test_a_correction_rewrites_only_its_own_month(spark, tmp_path):
+    stream = Stream(spark, tmp_path, schemas.CORRECTIONS, corrections.maintain_latest_corrections)
+    stream.deliver([correction(1), correction(2, fl_date=date(2013, 7, 1))])
+    july = snapshot(f"{stream.table}/year=2013/month=7")
+    stream.deliver([correction(3, hour=1)])
+    assert snapshot(f"{stream.table}/year=2013/month=7") == july
+    assert_same_rows(corrections.read_corrections(spark, stream.table).select("correction_id"), [(2,), (3,)])
+
+
+def test_the_number_of_state_stores_is_set_in_a_session_of_its_own(with_settings, tmp_path):
+    spark = with_settings({"spark.sql.shuffle.partitions": "40", "spark.sql.session.timeZone": "Asia/Tokyo"})
+    session = session_for_totals(spark, state_partitions=3)
+    stream = Stream(session, tmp_path, schemas.FLIGHTS, flights.maintain_best_carriers)
+    stream.deliver([flight()])
+    assert sorted(store.name for store in Path(stream.checkpoint).glob("state/0/[0-9]*")) == ["0", "1", "2"]
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+
+
 def test_a_request_is_answered_once_from_the_marts_as_they_then_are(spark, tmp_path):
     results = str(tmp_path / "results")
 
