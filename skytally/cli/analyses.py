@@ -13,8 +13,9 @@ from skytally.models import flight_outcomes
 from skytally.operators.marts import ROUTE_CARRIER_STATS
 from skytally.operators.requests import answer_requests
 from skytally.plans.dashboard import VIEWS, Choices, Dashboard
+from skytally.plans.summaries import SUMMARIES
 from skytally.queries.catalog import all_queries, typed_parameters
-from skytally.settings import RiskWeights, YearRange
+from skytally.settings import DEFAULT_YEARS, RiskWeights, YearRange
 from skytally.sources import schemas
 from skytally.sources.carrier_names import read_carriers
 from skytally.sources.flight_table import FlightTable
@@ -29,6 +30,12 @@ def add_commands(commands) -> None:
     _add_choices(add_command(commands, "publish", _publish, "marts_dir", "views_dir", has_result=True))
     add_command(commands, "answer", _answer, "requests_dir", "marts_dir", has_result=True)
 
+    summarize = add_command(commands, "summarize", _summarize, "table_dir", "summaries_dir")
+    summarize.add_argument("--only-years", type=int, nargs="+", metavar="YEAR", help="refresh only these years")
+    estimate = add_command(commands, "estimate", _estimate, "summaries_dir", has_result=True)
+    estimate.add_argument("summary", choices=SUMMARIES)
+    estimate.add_argument("--years", type=int, nargs=2, default=DEFAULT_YEARS, metavar=("FIRST", "LAST"))
+
     train = add_command(commands, "train", _train, "table_dir", "model_dir")
     train.add_argument("--until", type=int, metavar="YEAR", help="learn only from the years up to this one")
     evaluate = add_command(commands, "evaluate", _evaluate, "table_dir", "model_dir", has_result=True)
@@ -88,6 +95,18 @@ def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
     return answer_requests(requests, read_mart(spark, args.marts_dir, ROUTE_CARRIER_STATS))
 
 
+def _summarize(spark: SparkSession, args: Namespace) -> None:
+    """Store yearly sketches of each airport's taxi-out times and services."""
+    flights = FlightTable(spark, args.table_dir).read_settled()
+    for summary in SUMMARIES.values():
+        summary.store(flights, args.summaries_dir, args.only_years)
+
+
+def _estimate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Estimate taxi-out percentiles or distinct services for any years from the stored sketches."""
+    return SUMMARIES[args.summary].answer(spark, args.summaries_dir, YearRange(*args.years)).orderBy("origin")
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Learn an outcome from the flight table and store the model."""
     flights = FlightTable(spark, args.table_dir).read_settled()

@@ -2,56 +2,38 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flight import all_present, delayed
 from skytally.functions.numeric import percentage
-from skytally.session import shuffle_partitions
-from skytally.sources.scratch import ScratchFolder, broadcast_if_small
+from skytally.operators.skew import with_running_total
 
 SAMPLE_SIZE = 2000
-_COPIES_PER_CHUNK = 1 << 16
 
 
-def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0, spare: int | None = None) -> DataFrame:
+def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> DataFrame:
     """``size`` rows of each non-null group, or all of a smaller one, with the group's ``n_in_group``.
 
-    Every row draws a ticket from the seed, its values and its number among the rows equal to it,
-    and the lowest tickets win. So all rows are equally likely, copies are drawn independently, and
-    neither the order nor the partitioning of the input matters.
-
-    Only tickets low enough to leave about ``spare`` rows too many are ranked (Meng, "Scalable Simple
-    Random Sampling and Stratified Sampling", 2013). Should a group fall short, the bar is raised.
+    Equal rows are counted, and a group's counts are laid end to end in a seeded order. ``size`` evenly spaced
+    positions from a seeded start then pick the rows (systematic sampling). So all rows are equally likely,
+    none is drawn twice, and neither the order nor the partitioning of the input matters. Only the drawn
+    rows are ever generated.
     """
-    scratch = ScratchFolder(rows.sparkSession, "sample")
-    counted = scratch.store("counted", rows.where(all_present(group)).groupBy(*rows.columns).count())
-    groups = scratch.store("groups", counted.groupBy(group).agg(F.sum("count").alias("n_in_group")))
-    chunk_end = F.least(F.col("first_copy") + (_COPIES_PER_CHUNK - 1), "count")
     # Hashes pass over nulls, so each value is followed by whether it is null.
     identity = [part for name in rows.columns for part in (name, F.isnull(name))]
-    tickets = (
-        counted.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_CHUNK))))
-        .join(broadcast_if_small(groups), group)
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "first_copy")
-        .withColumn("copy", F.explode(F.sequence("first_copy", chunk_end)))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), *identity, "copy") / 2.0**64 + 0.5)
-        .select(*rows.columns, "n_in_group", "ticket")
-    )
-    wanted = groups.agg(F.sum(F.least("n_in_group", F.lit(size)))).first()[0] or 0
-    admitted = size + (8 * math.isqrt(size) + 32 if spare is None else spare)
-    while True:
-        winners = (
-            tickets.where(F.col("ticket") * F.col("n_in_group") <= admitted)
-            .withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy("ticket")))
-            .where(F.col("place") <= size)
-        )
-        sample = scratch.store(f"sample-{admitted}", winners.drop("ticket", "place"))
-        if sample.count() == wanted:
-            return sample
-        admitted *= 2
+    counted = rows.where(all_present(group)).groupBy(*rows.columns).agg(F.count("*").alias("n_equal"))
+    shuffled = counted.withColumn("lot", F.xxhash64(F.lit(seed), *identity))
+    lined_up = with_running_total(shuffled, [group], "lot", "n_equal")
+    n_in_group = F.col("group_total")
+
+    def n_picked_within(length: Column) -> Column:
+        start = F.pmod(F.xxhash64(F.lit(seed), group), n_in_group)
+        return F.call_function("div", length * F.least(n_in_group, F.lit(size)) + start, n_in_group)
+
+    n_drawn = n_picked_within(F.col("running_total")) - n_picked_within(F.col("running_total") - F.col("n_equal"))
+    copies = F.explode(F.array_repeat(n_in_group, n_drawn.cast("int")))
+    return lined_up.select(*rows.columns, copies.alias("n_in_group"))
 
 
 def sampled_punctuality(flights: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import airports, ground_times, options, summaries
+from skytally.operators import airports, ground_times, options
 from skytally.operators.marts import AIRPORT_DELAY_CAUSES, AIRPORT_TAXI_OUT
+from skytally.plans import summaries
 from skytally.settings import DEFAULT_YEARS, TOP_AIRPORTS, YearRange
 from skytally.sources.dataset import read_flights
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import ScratchFolder
 
 PREFERRED_AIRPORT = "QAV"
 
@@ -155,14 +156,18 @@ WINDOW four_weeks AS (PARTITION BY origin ORDER BY fl_date RANGE BETWEEN INTERVA
 
 def approx_taxi_out_percentiles(spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS) -> DataFrame:
     """Store a sketch of taxi-out times per airport and year, and estimate percentiles from those alone."""
-    stored = materialize(summaries.summarize_taxi_out(read_flights(spark, data_dir)), "taxi-out-summaries")
-    return summaries.taxi_out_percentiles(stored, years)
+    return _stored_and_answered(summaries.TAXI_OUT, read_flights(spark, data_dir), years)
 
 
 def approx_distinct_services(spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS) -> DataFrame:
     """Store a sketch of the services per airport and year, and estimate their number from those alone."""
-    stored = materialize(summaries.summarize_services(read_flights(spark, data_dir)), "service-summaries")
-    return summaries.distinct_services(stored, years)
+    return _stored_and_answered(summaries.SERVICES, read_flights(spark, data_dir), years)
+
+
+def _stored_and_answered(summary: summaries.Summary, flights: DataFrame, years: YearRange) -> DataFrame:
+    summaries_dir = ScratchFolder(flights.sparkSession, "summaries").path
+    summary.store(flights, summaries_dir)
+    return summary.answer(flights.sparkSession, summaries_dir, years)
 
 
 def taxi_out_by_queue_length(spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS) -> DataFrame:

@@ -100,6 +100,17 @@ def test_loading_archived_lines(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).select("origin", "year").collect() == [("QAV", 2015)]
 
 
+def test_any_years_are_estimated_from_sketches_that_were_stored_once(run, tmp_path):
+    flown = [flight(year, taxi_out=year - 2000.0, op_carrier_fl_num=year) for year in (2011, 2012, 2013)]
+    write_rows(tmp_path / "table/1.parquet", flown)
+    run("summarize @table @summaries")
+    write_rows(tmp_path / "table/1.parquet", [flight(2013, taxi_out=99.0)])
+    assert run("estimate @summaries taxi_out --years 2011 2011") == [["QAV", "1", "11.0", "11.0", "11.0"]]
+    assert run("estimate @summaries services --years 2012 2013") == [["QAV", "2", "2"]]
+    run("summarize @table @summaries --only-years 2013")
+    assert run("estimate @summaries taxi_out") == [["QAV", "3", "12.0", "99.0", "99.0"]]
+
+
 def test_training_and_scoring_a_bare_timetable(run, tmp_path):
     flown = [flight(taxi_out=10.0), flight(taxi_out=20.0), flight(2017, taxi_out=99.0)]
     write_rows(tmp_path / "table/1.parquet", flown)

@@ -101,7 +101,7 @@ def test_copies_are_drawn_like_any_other_rows_and_none_twice(population):
     assert set(drawn.values()) == {1}
 
 
-def test_a_sample_depends_on_the_seed_but_not_on_partitioning_or_a_first_draw_that_falls_short(population):
+def test_a_sample_depends_on_the_seed_but_not_on_partitioning(population):
     sample = sample_per_group(population, "code", 100).collect()
-    assert_same_rows(sample_per_group(population.repartition(5), "code", 100, spare=-60), sample)
+    assert_same_rows(sample_per_group(population.repartition(5), "code", 100), sample)
     assert sorted(sample_per_group(population, "code", 100, seed=1).collect()) != sorted(sample)
