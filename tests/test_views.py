@@ -7,10 +7,12 @@ from datetime import date
 import pytest
 
 from skytally.operators import airports, cancellations, carriers, marts, options, recommendation, routes
-from skytally.plans.dashboard import VIEWS, Dashboard
+from skytally.plans.dashboard import VIEWS, Choices, Dashboard
+from skytally.plans.marts import save_mart
 from skytally.queries.catalog import all_queries
 from skytally.queries.dashboard import CHOICES, publish_dashboard_views
 from skytally.settings import RiskWeights, YearRange
+from skytally.sources import schemas
 from skytally.sources.dataset import read_table
 from skytally.sources.mart_store import marts_in_memory, read_mart
 from tests.compare import assert_same_rows
@@ -129,6 +131,15 @@ def test_the_message_and_the_table_lead_with_the_best_ranked_carrier(dashboard,
     assert published("recommendation_message").select("op_carrier").collect() == [(ranked[0],)]
 
 
+def test_the_table_leads_with_the_recommended_carrier_when_risks_round_alike(spark, tmp_path):
+    rows = [flight(op_carrier="ZZ")] * 50 + [flight(op_carrier="AA")] * 49 + [flight(op_carrier="AA", arr_delay=1.0)]
+    save_mart(marts.ROUTE_CARRIER_STATS, frame(spark, rows), str(tmp_path))
+    near_tie = Dashboard(spark, str(tmp_path), names(spark), Choices())
+    table = near_tie.recommendation_table().collect()
+    assert [(row.risk_rank, row.op_carrier, row.risk_score) for row in table] == [(1, "ZZ", 0.0), (2, "AA", 0.0)]
+    assert near_tie.recommendation_message().first().op_carrier == "ZZ"
+
+
 def test_publishing_lists_every_view_with_its_rows(spark, odd_dir, published):
     expected = [(analysis, view, published(view).count()) for view, analysis in VIEWS.items()]
     assert all(n_rows for _, _, n_rows in expected)
