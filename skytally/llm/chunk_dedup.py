@@ -26,7 +26,7 @@ from skytally.llm.storage import release_shuffles
 from skytally.sources.scratch import ScratchFolder
 
 _GEAR_BITS = 16
-_GEARS = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
+GEARS = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
 _TRIMMED = pa.struct({"n_chunks": pa.int64(), "removed": ARROW_SPANS, "rest": pa.binary()})
 
@@ -69,7 +69,7 @@ class Chunker:
         """Flags for each position: whether a character starts there, and whether the gear hash also cuts there."""
         values = np.frombuffer(data, np.uint8)
         # The rolling ``hash = (hash << 1) + gear`` for all positions at once, doubling the bytes taken in.
-        rolled = _GEARS.take(values)
+        rolled = GEARS.take(values)
         for shift in (1, 2, 4, 8):
             rolled[shift:] += rolled[:-shift] << shift
         between_characters = (values & 0xC0) != 0x80

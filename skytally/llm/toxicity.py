@@ -34,7 +34,7 @@ _KIND_MASK = 3
 _PAIR_SCALE = 0.25
 _PRIOR_COUNT = 10
 _SHORT_TEXT_WORDS = 100
-_EXAMPLES_PER_SHARD = 8192
+EXAMPLES_PER_SHARD = 8192
 _SIEVE_BITS = 22
 
 
@@ -117,7 +117,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         features = _vocabulary(texts.where("toxic = 1"), training)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), prior)
-        n_shards = math.ceil(sum(counts.values()) / _EXAMPLES_PER_SHARD)
+        n_shards = math.ceil(sum(counts.values()) / EXAMPLES_PER_SHARD)
         examples = scratch.store("examples", _examples(texts, features, n_shards))
         release_shuffles(spark)
 

@@ -62,10 +62,11 @@ def test_links_across_shards_reach_the_recall_and_none_is_false(spark):
 def test_a_search_that_fails_its_audit_is_widened(spark, caplog):
     vectors = clustered([(2, 0.25)] * 300)
     rows = [(i, vector.tolist(), 1) for i, vector in enumerate(vectors)]
+    narrow = GraphSearch(shard_size=64, overlap=1, degree=6, beam=1, min_recall=0.99)
     with caplog.at_level("INFO", "skytally.llm.embedding_dedup"):
-        found = find_near_duplicates(embeddings(spark, rows), search=GraphSearch(64, overlap=1, degree=6, beam=1))
+        found = find_near_duplicates(embeddings(spark, rows), search=narrow)
     assert caplog.text.count("audited recall") > 1
-    assert sum(row.n_links for row in found.rows.collect()) >= 0.9 * links_of(vectors).sum()
+    assert sum(row.n_links for row in found.rows.collect()) >= 0.99 * links_of(vectors).sum()
 
 
 def test_odd_rows_equal_brute_force(spark):
