@@ -6,6 +6,8 @@ The folder holds what a query needs of ``documents.parquet``, ``labels.parquet``
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from skytally.llm.warc import read_archive, write_archive
 from skytally.sources.dataset import table_path
 from skytally.sources.scratch import ScratchFolder
 
+_FOLDED_SQL = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_WORDS_SQL = f"regexp_extract_all({_FOLDED_SQL}, '{{}}+')"
+_ALPHANUMERIC, _NOT_WHITE_SPACE = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]", r"[^\x20\x09-\x0D]"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -81,6 +87,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS_SQL.format(_ALPHANUMERIC)} AS words FROM documents),
+     items AS (SELECT item_id, {_WORDS_SQL.format(_ALPHANUMERIC)} AS words FROM benchmark),
+     windows AS (SELECT item_id, least(len(words), 13) AS size,
+                        unnest([words[i : i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS passage
+                 FROM items WHERE len(words) > 0),
+     places AS (SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
+                       unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS passage
+                FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM docs)),
+     hits AS (SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
+              FROM (SELECT *, unnest(range(start, start + size)) AS word FROM places JOIN windows USING (passage))
+              GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, by a model that has not seen the labels of the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
@@ -101,6 +126,24 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+WITH RECURSIVE
+     docs AS (SELECT doc_id, {_WORDS_SQL.format(_NOT_WHITE_SPACE)} AS words FROM documents),
+     sets AS (SELECT doc_id, list_distinct([array_to_string(words[i : i + 4], ' ')
+                                            FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]) AS own
+              FROM docs),
+     postings AS (SELECT doc_id, len(own) AS size, unnest(own) AS shingle FROM sets),
+     links AS MATERIALIZED (
+         SELECT a.doc_id, b.doc_id AS other FROM postings a JOIN postings b USING (shingle) WHERE a.doc_id <> b.doc_id
+         GROUP BY ALL HAVING 100 * count(*) >= 75 * (max(a.size) + max(b.size) - count(*))),
+     reached AS (SELECT doc_id, doc_id AS target FROM docs
+                 UNION SELECT links.doc_id, target FROM links JOIN reached ON other = reached.doc_id)
+SELECT doc_id, len(own) AS n_shingles, (SELECT min(target) FROM reached WHERE doc_id = sets.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE doc_id = sets.doc_id) AS n_links
+FROM sets
+"""
+
+
 def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one holds, and how much that removes."""
     return remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
@@ -125,3 +168,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archive(read_table(spark, data_dir, "pages"), folder)
     records = read_archive(spark, folder, with_payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest, IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+             IF(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+      FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+"""

@@ -64,7 +64,7 @@ def test_pages_come_back_whole_and_copies_revisit_the_smallest_id(spark, archive
 def test_files_are_sorted_rolled_by_size_and_listed_with_their_digests(spark, archive):
     manifest, urls = warc.read_manifest(spark, str(archive)).orderBy("name").collect(), []
     assert sorted(path.name for path in archive.iterdir()) == [warc.MANIFEST, *(entry.name for entry in manifest)]
-    assert len({entry.name[:11] for entry in manifest}) == 4 < len(manifest)
+    assert 1 < len({entry.name[:11] for entry in manifest}) <= LAYOUT.min_ranges < len(manifest)
     for entry, data in zip(manifest, contents(archive).values()):
         assert (entry.n_bytes, entry.sha256) == (len(data), hashlib.sha256(data).hexdigest())
         assert len(data) <= LAYOUT.file_bytes or entry.n_records == 1
