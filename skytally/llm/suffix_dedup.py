@@ -166,7 +166,7 @@ def _cut_segments(sources: DataFrame) -> DataFrame:
             for first, texts in text_slices(batch["text"]):
                 listed = batch["segments"].slice(first, len(texts))
                 found = pa.RecordBatch.from_struct_array(listed.flatten())
-                places = (column.to_numpy() for column in (pc.list_parent_indices(listed), found["at"], found["length"]))
+                places = map(np.asarray, (pc.list_parent_indices(listed), found["at"], found["length"]))
                 pieces = [texts[text][at : at + length] for text, at, length in zip(*places)]
                 yield found.select([*_SEGMENT, "hot"]).append_column("piece", pa.array(pieces, pa.binary()))
 

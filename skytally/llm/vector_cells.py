@@ -120,7 +120,8 @@ def _move_to_nearest(rows: DataFrame, centroids: DataFrame, min_cosine: float, o
         closeness = np.take_along_axis(similarity, nearest, axis=1)
         joins_crowd = own["crowded"].to_numpy()[nearest[:, 0]] & (closeness[:, 0] >= _crowd_cosine(min_cosine))
         crowd = pc.coalesce(some["crowd"], pa.array(cells[nearest[:, 0]], mask=~joins_crowd))
-        copies = some.select(unchanged).append_column("crowd", crowd).take(np.arange(len(some)).repeat(nearest.shape[1]))
+        originals = np.arange(len(some)).repeat(nearest.shape[1])
+        copies = some.select(unchanged).append_column("crowd", crowd).take(originals)
         copies = copies.append_column("group", pa.array(cells[nearest].ravel()))
         return copies.append_column("closeness", pa.array(closeness.ravel()))
 

@@ -76,7 +76,8 @@ def test_odd_rows_equal_brute_force(spark):
     usable = [(5, turned(0), 1), (5, turned(0), 1), (3, turned(21), 1), (4, turned(42), 1), (6, turned(64), 1)]
     usable += [(None, [3e38, 0.0], 1), (7, turned(0), 2), (8, [1.0, 0.0, 0.0], 1), (None, turned(180), 1)]
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
-    unusable = [*((20 + i, vector, 1) for i, vector in enumerate(broken * 2)), (1, turned(0), None), (2, turned(0), None)]
+    unusable = [(20 + i, vector, 1) for i, vector in enumerate(broken * 2)]
+    unusable += [(1, turned(0), None), (2, turned(0), None)]
 
     def linked(i: int, j: int) -> bool:
         (_, one, label), (_, other, other_label) = usable[i], usable[j]
