@@ -14,7 +14,7 @@ from skytally.operators import recommendation
 from skytally.operators.marts import ROUTE_CARRIER_STATS, Mart
 from skytally.settings import DEFAULT_WEIGHTS, MIN_ROUTE_CARRIER_FLIGHTS, RiskWeights
 from skytally.sources.mart_store import mart_table
-from skytally.sources.schemas import BIGINT, DATE, DOUBLE, INT, REPORTED_COLUMNS, ROUTE_CARRIER, STRING, schema_of
+from skytally.sources.schemas import BIGINT, DATE, DOUBLE, INT, ROUTE_CARRIER, STRING, schema_of
 from skytally.sources.year_table import YearTable, read_stored
 from skytally.streaming.ledger import record_batch
 from skytally.streaming.runner import start_batches, upsert_totals
