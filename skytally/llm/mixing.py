@@ -101,15 +101,16 @@ def mix_sources(
 
     in_prefix = F.coalesce(_draw(seed, "whole_epochs") <= F.col("last_draw"), F.lit(False))
     n_epochs = F.col("whole_epochs") + in_prefix.cast("int")
-    drawn = (
-        docs.select(document_key(), leaf, F.struct("*").alias("row"))
-        .join(broadcast_if_small(leaves), "leaf")
-        .withColumn("epoch", F.explode(F.when(n_epochs > 0, F.sequence(F.lit(0), n_epochs - 1))))
+    draws = F.transform(
+        F.when(n_epochs > 0, F.sequence(F.lit(0), n_epochs - 1)),
+        lambda epoch: F.struct(epoch.alias("number"), _draw(seed, epoch).alias("draw")),
     )
-    return Mixture(unpacked(drawn, leaf=F.col("leaf"), epoch=F.col("epoch"), draw=_draw(seed, "epoch")), leaves)
+    planned = docs.select(document_key(), leaf, F.struct("*").alias("row")).join(broadcast_if_small(leaves), "leaf")
+    drawn = unpacked(planned, leaf=F.col("leaf"), epoch=draws).withColumn("epoch", F.explode("epoch"))
+    return Mixture(drawn.withColumns({"epoch": F.col("epoch.number"), "draw": F.col("epoch.draw")}), leaves)
 
 
-def _draw(seed: int, epoch: str) -> Column:
+def _draw(seed: int, epoch: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, "doc"), 11) / float(2**53)
 
 
