@@ -17,7 +17,8 @@ _LARGEST_ID = 2**63 - 1
 
 def document_key() -> Column:
     """The column ``doc``. It is never null, and equal only for rows with the same id and the same text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc")
+    # With the very type that it has when read back from Parquet, joins need no cast and keep a partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast("STRUCT<doc_id: BIGINT, text_hash: BIGINT>").alias("doc")
 
 
 def seniority() -> Column:

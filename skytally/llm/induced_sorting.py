@@ -131,12 +131,11 @@ class _Level:
                 yield in_key_order(tuples)
 
         placed = (tuples.compress(tuples[_KEY] & 1 == 0, axis=1) for tuples in self._scan(seeds(), self._bands, 0))
-        falling = self._workspace.concatenate((tuples.T.ravel() for tuples in placed), self._dtype)
-        falling = falling.reshape(-1, width)[::-1]
+        falling = self._workspace.last_first(tuples for tuples in placed if tuples.size)
 
         def turned() -> Iterator[np.ndarray]:
-            for block in self._blocks(len(falling)):
-                tuples = falling[block].T.copy()
+            for ascending in falling:
+                tuples = ascending[:, ::-1].copy()
                 tuples[_KEY] = ~tuples[_KEY]
                 if with_common:
                     tuples[_COMMON] = np.where(changes(tuples[_KEY]), _UNKNOWN, np.roll(tuples[_COMMON], 1))

@@ -1,47 +1,59 @@
-"""Arrays and a priority queue that move to files when they outgrow a task's memory."""
+"""Arrays, a stack and a priority queue that move to files when they outgrow a task's memory."""
 
 from __future__ import annotations
 
 import itertools
 import uuid
+import weakref
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 from skytally.llm.storage import open_folder
 
+_CODEC = "zstd"
+
+
+class Spilled(NamedTuple):
+    """Where a compressed array lies in a run file."""
+
+    run: str
+    offset: int
+    n_bytes: int
+    shape: tuple[int, ...]
+    dtype: np.dtype
+
 
 class Workspace:
-    """A task attempt's own folder below ``uri``, removed at the end of the ``with`` block.
+    """A task attempt's own folder below ``uri``. Files go once they are used up, the folder with the ``with`` block.
 
-    No array or queue keeps more than ``memory_bytes`` in memory. Large arrays are memory-mapped files, which
-    needs a mounted file system; on an object store only the queues spill.
+    No array, stack or queue keeps more than ``memory_bytes`` in memory. Arrays are memory-mapped files beyond
+    that, which needs a mounted file system; on an object store only stacks and queues spill.
     """
 
     def __init__(self, uri: str, memory_bytes: int):
         self.memory_bytes = memory_bytes
-        self.store = open_folder(uri)
-        self._can_map = isinstance(self.store.base_fs, fs.LocalFileSystem)
+        self._store = open_folder(uri)
+        self._can_map = isinstance(self._store.base_fs, fs.LocalFileSystem)
         self._folder = f"task-{uuid.uuid4().hex}"
-        self._numbers = itertools.count()
+        self._names = (f"{self._folder}/{number}" for number in itertools.count())
+        self._unread: dict[str, int] = {}
 
     def __enter__(self) -> Workspace:
-        self.store.create_dir(self._folder)
+        self._store.create_dir(self._folder)
         return self
 
     def __exit__(self, *failure) -> None:
-        self.store.delete_dir(self._folder)
-
-    def new_name(self) -> str:
-        return f"{self._folder}/{next(self._numbers)}"
+        self._store.delete_dir(self._folder)
 
     def zeros(self, length: int, dtype) -> np.ndarray:
-        if not self._can_map or length * np.dtype(dtype).itemsize <= self.memory_bytes:
-            return np.zeros(length, dtype)
-        return np.asarray(np.memmap(self.store.base_path + self.new_name(), dtype, "w+", shape=length))
+        step = max(self.memory_bytes // np.dtype(dtype).itemsize, 1)
+        return self.concatenate((np.zeros(min(step, length - start), dtype) for start in range(0, length, step)), dtype)
 
     def concatenate(self, blocks: Iterable[np.ndarray], dtype) -> np.ndarray:
         """The blocks end to end, however many there turn out to be."""
@@ -51,19 +63,50 @@ class Workspace:
             held.append(block)
             held_bytes += block.nbytes
             if self._can_map and held_bytes > self.memory_bytes:
-                path = self.store.base_path + self.new_name()
-                with open(path, "wb") as file:
+                path = Path(self._store.base_path, next(self._names))
+                with path.open("wb") as file:
                     file.writelines(itertools.chain(held, blocks))
-                return np.asarray(np.memmap(path, dtype))
+                mapped = np.memmap(path, dtype)
+                weakref.finalize(mapped.base, path.unlink, missing_ok=True)
+                return np.asarray(mapped)
         return np.concatenate(held)
 
-
-class _Spilled(NamedTuple):
-    run: str
-    offset: int
-    n_bytes: int
-    shape: tuple[int, int]
-    dtype: np.dtype
+    def last_first(self, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """Put all blocks on a stack now, and give them back from the top."""
+        stack, held, held_bytes = [], [], 0
+        for block in blocks:
+            held.append(block)
+            held_bytes += block.nbytes
+            if held_bytes > self.memory_bytes:
+                stack += self.spill(held)
+                held, held_bytes = [], 0
+        stack += held
+        return (self.take_back(stack.pop()) for _ in range(len(stack)))
+
+    def spill(self, arrays: list[np.ndarray]) -> list[Spilled]:
+        """Write the arrays to one run file. Each can be taken back once."""
+        run, places = next(self._names), []
+        self._unread[run] = len(arrays)
+        with self._store.open_output_stream(run, compression=None) as file:
+            for array in arrays:
+                # Laid out byte plane by byte plane, the unused high bytes of the numbers compress to nothing.
+                data = pa.compress(array.ravel().view(np.uint8).reshape(-1, array.itemsize).T.ravel(), _CODEC)
+                places.append(Spilled(run, file.tell(), len(data), array.shape, array.dtype))
+                file.write(data)
+        return places
+
+    def take_back(self, piece: np.ndarray | Spilled) -> np.ndarray:
+        if not isinstance(piece, Spilled):
+            return piece
+        with self._store.open_input_file(piece.run) as file:
+            data = file.read_at(piece.n_bytes, piece.offset)
+        self._unread[piece.run] -= 1
+        if not self._unread[piece.run]:
+            self._store.delete_file(piece.run)
+        array = np.empty(piece.shape, piece.dtype)
+        planes = np.frombuffer(pa.decompress(data, array.nbytes, _CODEC), np.uint8).reshape(array.itemsize, array.size)
+        np.stack(planes, axis=1, out=array.reshape(-1, 1).view(np.uint8))
+        return array
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
@@ -87,8 +130,7 @@ class SpillingQueue:
 
     def __init__(self, workspace: Workspace, bounds: np.ndarray, batch_size: int):
         self._workspace, self._bounds, self._batch_size = workspace, bounds, batch_size
-        self._bands: dict[int, deque[np.ndarray | _Spilled]] = {}
-        self._unread: dict[str, int] = {}
+        self._bands: dict[int, deque[np.ndarray | Spilled]] = {}
         self._held_bytes = 0
 
     def __bool__(self) -> bool:
@@ -113,7 +155,8 @@ class SpillingQueue:
         single_key = end_key - first_key == 1
         line, pieces, count = self._bands[band], [], 0
         while line and not (single_key and count >= self._batch_size):
-            pieces.append(self._load(line.popleft()))
+            self._held_bytes -= 0 if isinstance(line[0], Spilled) else line[0].nbytes
+            pieces.append(self._workspace.take_back(line.popleft()))
             count += pieces[-1].shape[1]
         if not line:
             del self._bands[band]
@@ -121,27 +164,10 @@ class SpillingQueue:
         return (tuples, first_key) if single_key else (in_key_order(tuples), end_key)
 
     def _spill(self) -> None:
-        run = self._workspace.new_name()
-        self._unread[run] = 0
-        with self._workspace.store.open_output_stream(run, compression=None) as file:
-            for _, line in sorted(self._bands.items()):
-                newest = deque()
-                while line and not isinstance(line[-1], _Spilled):
-                    newest.appendleft(line.pop())
-                if newest:
-                    piece = np.concatenate(newest, axis=1)
-                    line.append(_Spilled(run, file.tell(), piece.nbytes, piece.shape, piece.dtype))
-                    file.write(piece.tobytes())
-                    self._unread[run] += 1
+        newest = {}
+        for band, line in sorted(self._bands.items()):
+            while line and not isinstance(line[-1], Spilled):
+                newest.setdefault(band, deque()).appendleft(line.pop())
+        for band, place in zip(newest, self._workspace.spill([np.hstack(pieces) for pieces in newest.values()])):
+            self._bands[band].append(place)
         self._held_bytes = 0
-
-    def _load(self, piece: np.ndarray | _Spilled) -> np.ndarray:
-        if not isinstance(piece, _Spilled):
-            self._held_bytes -= piece.nbytes
-            return piece
-        with self._workspace.store.open_input_file(piece.run) as file:
-            data = file.read_at(piece.n_bytes, piece.offset)
-        self._unread[piece.run] -= 1
-        if not self._unread[piece.run]:
-            self._workspace.store.delete_file(piece.run)
-        return np.frombuffer(data, piece.dtype).reshape(piece.shape)

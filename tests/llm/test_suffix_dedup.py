@@ -38,11 +38,13 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path_factory, unit,
     assert_sorted_with_common_prefixes(unit * repeats, max_common, *found)
 
 
-def test_a_text_larger_than_the_memory_limit_is_sorted_through_files_that_are_then_removed(tmp_path):
-    text = (prose(1500, 1) + prose(700, 1)).encode()
+def test_a_text_larger_than_the_memory_limit_is_sorted_through_files_that_are_then_removed(tmp_path, monkeypatch):
+    text, spilled = (prose(1500, 1) + prose(700, 1)).encode(), []
     with Workspace(tmp_path.as_uri(), memory_bytes=len(text) // 2) as workspace:
+        monkeypatch.setattr(workspace, "spill", lambda some: spilled.extend(some) or Workspace.spill(workspace, some))
         found = sort_suffixes(text, 200, workspace)
-        assert sum(file.stat().st_size for file in tmp_path.glob("*/*")) > 10 * workspace.memory_bytes
+        assert sum(array.nbytes for array in spilled) > 10 * workspace.memory_bytes
+        assert not list(tmp_path.glob("*/*"))
     assert_sorted_with_common_prefixes(text, 200, *found)
     assert not list(tmp_path.iterdir())
 
