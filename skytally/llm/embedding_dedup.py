@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import list_column
 from skytally.llm.flat_graph import build_graph, greedy_search
-from skytally.llm.links import Meeting, classes, meet_in_blocks, numbers_between
+from skytally.llm.links import Meeting, classes, cut_into_blocks, links_within_crowds, meet_in_blocks
 from skytally.llm.storage import release_shuffles
 from skytally.llm.vector_cells import overlapping_cells, unit_vectors
 from skytally.session import shuffle_partitions
-from skytally.sources.scratch import ScratchFolder, broadcast_if_small
+from skytally.sources.scratch import ScratchFolder
 
 log = logging.getLogger(__name__)
 
@@ -91,8 +91,9 @@ def find_near_duplicates(
     for attempt in range(_ATTEMPTS):
         with ScratchFolder(embeddings.sparkSession, "graph") as work:
             cells = overlapping_cells(nodes.drop("first"), min_cosine, search.shard_size, search.overlap, work)
-            searched = _search_shards(_shards(cells, search, work), min_cosine, search)
-            reports = work.store("reports", searched.unionByName(_links_within_crowds(cells, work)))
+            shards = cut_into_blocks(cells, F.count("*") / search.shard_size, work)
+            searched = _search_shards(shards, min_cosine, search)
+            reports = work.store("reports", searched.unionByName(links_within_crowds(cells, work)))
             linked = scratch.store(f"classes-{attempt}", classes(nodes, reports))
         release_shuffles(embeddings.sparkSession)
         recall = _audit(nodes, linked, min_cosine, search.audit_queries)
@@ -106,29 +107,6 @@ def find_near_duplicates(
     raise RuntimeError(f"the audited recall is {recall:.3f}; use larger shards, more overlap or a wider beam")
 
 
-def _shards(cells: DataFrame, search: GraphSearch, scratch: ScratchFolder) -> DataFrame:
-    """Number each cell's blocks, first those of the vectors outside any crowd and then those of each crowd."""
-    part = F.struct("group", "crowd").alias("part")
-    in_cell = Window.partitionBy("part.group")
-    parts = scratch.store(
-        "parts",
-        cells.groupBy(part)
-        .agg(F.ceil(F.count("*") / search.shard_size).alias("n_own"))
-        .withColumn("first_own", F.sum("n_own").over(in_cell.orderBy("part.crowd")) - F.col("n_own"))
-        .withColumn("n_blocks", F.sum("n_own").over(in_cell)),
-    )
-    numbered = cells.select("*", part).join(broadcast_if_small(parts), "part").drop("part")
-    return numbered.withColumn("block", F.col("first_own") + F.pmod("node", "n_own"))
-
-
-def _links_within_crowds(cells: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    """Each member of a crowd is linked with all its other rows."""
-    members = cells.where("crowd IS NOT NULL").select("node", "weight", "crowd").distinct()
-    crowds = members.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("weight").alias("n_rows"))
-    linked = members.join(broadcast_if_small(scratch.store("crowds", crowds)), "crowd")
-    return linked.selectExpr("node", "root", "n_rows - weight AS n_links")
-
-
 def _search_shards(shards: DataFrame, min_cosine: float, search: GraphSearch) -> DataFrame:
     def with_neighbours(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
@@ -148,10 +126,7 @@ def _search_shards(shards: DataFrame, min_cosine: float, search: GraphSearch) ->
             "groups": F.collect_list("group").over(everywhere),
         }
     )
-    # The blocks of one crowd need not meet each other.
-    resume_at = F.col("first_own") + F.when(F.col("crowd").isNull(), 0).otherwise(F.col("n_own"))
-    others = F.concat(numbers_between(F.lit(0), F.col("first_own")), numbers_between(resume_at, F.col("n_blocks")))
-    return meet_in_blocks(united, others, partial(_search_and_verify, min_cosine, search.beam))
+    return meet_in_blocks(united, partial(_search_and_verify, min_cosine, search.beam))
 
 
 def _search_and_verify(min_cosine: float, beam: int, meeting: Meeting) -> None:

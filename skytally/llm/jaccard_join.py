@@ -7,6 +7,8 @@
    prefixes of that order, where common phrases are not found.
 4. Sets meet in one group for each first holder of their prefix shingles. There an index that skips by
    position and derives answers from similar sets (:mod:`skytally.llm.set_index`) finds all links.
+5. A mass of near copies is first measured against its most typical set. Those that lie so close to it that they
+   must be linked with each other form a crowd, whose members are not compared.
 
 Shingles and sets are compared by 64-bit hashes.
 """
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import distinct, gram_hashes, list_column, text_slices
 from skytally.llm.documents import document_key, packed, seniority, unpacked, utf8
-from skytally.llm.links import Meeting, classes, meet_in_blocks, numbers_between
+from skytally.llm.links import Meeting, classes, cut_into_blocks, links_within_crowds, meet_in_blocks
 from skytally.llm.set_index import SetIndex
 from skytally.llm.storage import release_shuffles
 from skytally.llm.words import AT_WHITE_SPACE, Words
@@ -40,7 +42,11 @@ _COUNTED_SHARE_MARGIN = 4 / 3
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 75, sets_per_block: int = SETS_PER_BLOCK
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 75,
+    count_links: bool = True,
+    sets_per_block: int = SETS_PER_BLOCK,
 ) -> DataFrame:
     """For each row of ``docs``, the class of near copies that it belongs to.
 
@@ -51,6 +57,9 @@ def jaccard_join(
     of the row with the smallest id that links lead to) and its id as ``component_id``. Null and wordless
     texts have no shingles and no links, even with each other. Repeated rows are linked like any copies.
     Rows without an id come last, and equal ids are ordered by a hash of their text.
+
+    Without ``count_links`` the classes are the same and ``n_links`` is left out. All that are linked with the
+    typical set of a mass of near copies then form its crowd, so even a loose mass costs only its size.
     """
     if shingle_words < 1 or not 1 <= min_percent <= 100:
         raise ValueError("need at least one word per shingle and a min_percent from 1 to 100")
@@ -58,12 +67,15 @@ def jaccard_join(
     documents, nodes = _distinct_sets(docs, shingle_words, min_percent, scratch)
     candidates = nodes.where(100 * (F.col("n_shingles") - F.col("n_unique")) >= min_percent * F.col("n_shingles"))
     ordered = _in_order_of_frequency(docs, candidates, shingle_words, min_percent, scratch)
-    reports = scratch.store("reports", _find_links(ordered, min_percent, sets_per_block, scratch))
+    sets = _with_crowds(ordered, min_percent, count_links, sets_per_block, scratch)
+    found = _find_links(sets, min_percent, sets_per_block, scratch).unionByName(links_within_crowds(sets, scratch))
+    reports = scratch.store("reports", found)
     scratch.remove("ordered")
+    scratch.remove("crowded")
     release_shuffles(docs.sparkSession)
 
     first = F.coalesce("first.doc", "doc")
-    return documents.join(scratch.store("classes", classes(nodes, reports)), "node", "left").select(
+    joined = documents.join(scratch.store("classes", classes(nodes, reports)), "node", "left").select(
         "doc",
         "doc.doc_id",
         "n_shingles",
@@ -71,17 +83,13 @@ def jaccard_join(
         first.alias("first"),
         first.doc_id.alias("component_id"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def keep_first_of_class(docs: DataFrame, joined: DataFrame) -> DataFrame:
     """One row of ``docs`` for each class of its :func:`jaccard_join`, even if the first is a repeated row."""
-    surplus = (
-        joined.where("n_links > 0")
-        .groupBy("doc", (F.col("doc") == F.col("first")).alias("is_first"))
-        .count()
-        .where("NOT is_first OR count > 1")
-    )
-    surplus = materialize(surplus, "surplus")
+    keys = joined.where("n_shingles > 0").groupBy("doc", (F.col("doc") == F.col("first")).alias("is_first")).count()
+    surplus = materialize(keys.where("NOT is_first OR count > 1"), "surplus")
     kept = packed(docs).join(broadcast_if_small(surplus), "doc", "left_anti")
     repeated = surplus.where("is_first")
     if not repeated.isEmpty():
@@ -174,6 +182,9 @@ def _in_order_of_frequency(
             "n_shingles",
             F.col("held.shingle").alias("shingles"),
             F.array_distinct(F.slice("held.holder", 1, prefix_length)).alias("groups"),
+            F.expr("array_min(groups) AS smallest"),
+            F.expr("size(held) AS length"),
+            F.expr("aggregate(held.frequency, 0D, (total, own) -> total + own) / n_shingles AS mean_frequency"),
         ),
     )
     scratch.remove("sets")
@@ -190,21 +201,43 @@ def _shingles(shingle_words: int) -> Column:
     return shingles(utf8())
 
 
-def _find_links(ordered: DataFrame, min_percent: int, sets_per_block: int, scratch: ScratchFolder) -> DataFrame:
-    members = ordered.withColumns({"length": F.size("shingles"), "smallest": F.array_min("groups")})
-    members = members.withColumn("group", F.explode("groups"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("length") / SHINGLES_PER_BLOCK))
-    # Near copies share many groups. One whose members all meet in the same smaller group has nothing to add.
-    all_meet_earlier = (F.min("smallest") == F.max("smallest")) & (F.max("smallest") < F.col("group"))
-    groups = scratch.store(
-        "groups",
-        members.groupBy("group")
-        .agg(n_blocks.alias("n_blocks"), ((F.count("*") > 1) & ~all_meet_earlier).alias("needed"))
-        .where("needed")
-        .drop("needed"),
+def _with_crowds(
+    ordered: DataFrame, min_percent: int, count_links: bool, sets_per_block: int, scratch: ScratchFolder
+) -> DataFrame:
+    """Where more sets than fit in a block have the same smallest group, mark those close to the most typical one."""
+    typical = F.max(F.struct("mean_frequency", "node")).node.alias("node")
+    masses = ordered.groupBy("smallest").agg(typical, F.count("*").alias("n_sets"))
+    masses = scratch.store("masses", masses.where(F.col("n_sets") > sets_per_block))
+    if masses.isEmpty():
+        return ordered.withColumn("crowd", F.lit(None).cast("long"))
+    centres = ordered.join(broadcast_if_small(masses), "node", "left_semi").select(
+        "smallest", F.struct("node", "n_shingles", "shingles").alias("centre")
     )
-    blocked = members.join(broadcast_if_small(groups), "group").withColumn("block", F.pmod("node", "n_blocks"))
-    return meet_in_blocks(blocked, numbers_between(F.lit(0), F.col("n_blocks")), partial(_join_sets, min_percent))
+    missing, extra = F.size("centre.shingles") - F.col("overlap"), F.col("n_shingles") - F.col("overlap")
+    if count_links:
+        # At worst, two sets lack different shingles of the centre and add different ones.
+        close = 2 * (100 * missing + min_percent * extra) <= (100 - min_percent) * F.size("centre.shingles")
+    else:
+        linked = 100 * F.col("overlap") >= min_percent * (F.col("centre.n_shingles") + extra)
+        close = linked | (F.col("node") == F.col("centre.node"))
+    return scratch.store(
+        "crowded",
+        ordered.join(scratch.store("centres", centres), "smallest", "left")
+        .withColumn("overlap", F.array_size(F.array_intersect("shingles", "centre.shingles")).cast("long"))
+        .select(*ordered.columns, F.when(close, F.col("smallest")).alias("crowd")),
+    )
+
+
+def _find_links(sets: DataFrame, min_percent: int, sets_per_block: int, scratch: ScratchFolder) -> DataFrame:
+    members = sets.withColumn("group", F.explode("groups"))
+    # Near copies share many groups. One whose members all meet in a smaller group or in a crowd has nothing to add.
+    all_meet_earlier = "min(smallest) = max(smallest) AND max(smallest) < group"
+    one_crowd = "count(crowd) = count(*) AND min(crowd) = max(crowd)"
+    groups = members.groupBy("group").agg(F.expr(f"count(*) = 1 OR ({all_meet_earlier}) OR ({one_crowd}) AS idle"))
+    needed = scratch.store("groups", groups.where("NOT idle").select("group"))
+    n_blocks = F.greatest(F.count("*") / sets_per_block, F.sum("length") / SHINGLES_PER_BLOCK)
+    blocked = cut_into_blocks(members.join(broadcast_if_small(needed), "group"), n_blocks, scratch)
+    return meet_in_blocks(blocked, partial(_join_sets, min_percent))
 
 
 def _join_sets(min_percent: int, meeting: Meeting) -> None:

@@ -4,6 +4,9 @@ A *member* is a ``node`` in a ``group``. It carries its ``weight`` (the number o
 for) and all the ``groups`` that it is in. A large group is cut into blocks, and every two blocks meet in a
 task of their own. Each task reports only how many links each node has there, and a star for each connected
 piece. A pair that shares several groups counts in the smallest of them.
+
+A node may also belong to a ``crowd``, a mass of nodes that are known to be linked with each other. The blocks of
+one crowd never meet, so its cost grows only with its size, even if it holds a third of all rows.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import offsets_of, ranges
@@ -31,7 +34,7 @@ class Meeting:
     """The members of two blocks of a group, or of one with itself. ``seekers`` look for links among ``targets``."""
 
     def __init__(self, members: pa.Table):
-        self.members = members
+        self.members = members = members.sort_by("node")
         block = members["block"].to_numpy()
         self.is_within_block = members["low"][0] == members["high"][0]
         self._is_target = block == members["low"][0].as_py()
@@ -67,34 +70,62 @@ class Meeting:
         self._n_links[seeker] += self._weights[partners].sum()
         self._n_links[partners] += self._weights[seeker]
         joined = np.zeros(len(self._root), bool)
-        joined[self._root[partners]] = True
-        self._root[joined[self._root]] = self._root[seeker]
+        joined[self._root[partners]] = joined[self._root[seeker]] = True
+        self._root[joined[self._root]] = joined.argmax()
 
     def report(self) -> pa.Table:
         linked, nodes = np.flatnonzero(self._n_links), self.members["node"].to_numpy()
         return pa.table({"node": nodes[linked], "root": nodes[self._root[linked]], "n_links": self._n_links[linked]})
 
 
-def meet_in_blocks(members: DataFrame, other_blocks: Column, find_links: Callable[[Meeting], None]) -> DataFrame:
-    """Let each member's ``block`` meet its ``other_blocks``; return ``node``, ``root`` and ``n_links`` per meeting."""
+def cut_into_blocks(members: DataFrame, blocks_needed: Column, scratch: ScratchFolder) -> DataFrame:
+    """Give each member its ``block``: first those of the members outside any crowd, then those of each crowd.
+
+    ``blocks_needed`` aggregates the members of each such part of a group.
+    """
+    part = F.struct("group", "crowd").alias("part")
+    in_group = Window.partitionBy("part.group")
+    parts = scratch.store(
+        "parts",
+        members.groupBy(part)
+        .agg(F.ceil(blocks_needed).alias("n_own"))
+        .withColumn("first_own", F.sum("n_own").over(in_group.orderBy("part.crowd")) - F.col("n_own"))
+        .withColumn("n_blocks", F.sum("n_own").over(in_group)),
+    )
+    numbered = members.select("*", part).join(broadcast_if_small(parts), "part").drop("part")
+    return numbered.withColumn("block", F.col("first_own") + F.pmod("node", "n_own"))
+
+
+def meet_in_blocks(blocked: DataFrame, find_links: Callable[[Meeting], None]) -> DataFrame:
+    """Let the blocks of each group meet, and report ``node``, ``root`` and ``n_links`` for each meeting."""
 
     def meet(rows: pa.Table) -> pa.Table:
-        meeting = Meeting(rows.sort_by("node"))
+        meeting = Meeting(rows)
         if len(meeting.seekers) and len(meeting.targets):
             find_links(meeting)
         return meeting.report()
 
+    resume_at = F.col("first_own") + F.when(F.col("crowd").isNull(), 0).otherwise(F.col("n_own"))
+    others = F.concat(numbers_between(F.lit(0), F.col("first_own")), numbers_between(resume_at, F.col("n_blocks")))
     place = ["group", "low", "high"]
     # The work is large for its bytes, so the number of tasks is not left to Spark to lower.
     return (
-        members.withColumn("other", F.explode(other_blocks))
+        blocked.withColumn("other", F.explode(others))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(shuffle_partitions(members.sparkSession), *place)
+        .repartition(shuffle_partitions(blocked.sparkSession), *place)
         .groupBy(*place)
         .applyInArrow(meet, "node BIGINT, root BIGINT, n_links BIGINT")
     )
 
 
+def links_within_crowds(members: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    """Reports like those of meetings, by which each member of a crowd is linked with all its other rows."""
+    crowded = members.where("crowd IS NOT NULL").select("node", "weight", "crowd").distinct()
+    crowds = crowded.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("weight").alias("n_rows"))
+    linked = crowded.join(broadcast_if_small(scratch.store("crowds", crowds)), "crowd")
+    return linked.selectExpr("node", "root", "n_rows - weight AS n_links")
+
+
 def classes(nodes: DataFrame, reports: DataFrame) -> DataFrame:
     """For stored ``nodes`` (``node``, ``weight``, ``first``) and stored reports of meetings, a row per node.
 

@@ -74,6 +74,25 @@ def test_links_and_classes_equal_brute_force(spark, percent, sets_per_block):
     )
 
 
+def test_classes_are_the_same_when_links_are_not_counted(spark):
+    ids, texts = zip(*corpus())
+    sets = [brute_force.shingles(text) for text in texts]
+    expected = brute_force.classes(ids, lambda i, j: brute_force.similar(sets[i], sets[j], 75))
+    joined = jaccard_join(documents(spark, corpus()), count_links=False, sets_per_block=4)
+    assert "n_links" not in joined.columns
+    assert bag(joined, "doc_id", "component_id") == Counter((own, found[1]) for own, found in zip(ids, expected))
+
+
+def test_a_mass_of_close_copies_is_linked_without_being_compared(spark, monkeypatch):
+    def refuse(*arguments):
+        raise AssertionError("sets were compared")
+
+    monkeypatch.setattr("skytally.llm.jaccard_join._join_sets", refuse)
+    text = words(300, "mass")
+    rows = [(i, " ".join([*text[: i % 300], f"edit{i}", *text[i % 300 + 1 :]])) for i in range(1500)]
+    assert bag(jaccard_join(documents(spark, rows)), "n_links", "component_id") == {(1499, 0): 1500}
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(50, 1)
     docs = documents(spark, [(2, text), (2, text), (3, text + " more"), (None, text), (4, None), (4, None), (5, "own")])
