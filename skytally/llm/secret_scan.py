@@ -87,12 +87,15 @@ def find_secrets(
 def redact(docs: DataFrame, secrets: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with ``mask`` in place of the given rows of :func:`find_secrets`; overlapping ones share a mask.
 
-    All rows and all other columns stay as they are, as do texts without a secret, null ones included.
+    A column ``n_chars`` is set to the new length. Rows without a secret, null texts included, stay as they are.
     """
     spans = secrets.groupBy("doc").agg(merged_spans(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    text = F.col("row.text")
-    masked = F.when(F.col("spans").isNull(), text).otherwise(F.array_join(pieces_between(text, "spans"), mask))
-    return unpacked(packed(docs).join(spans, "doc", "left"), text=masked)
+    changes = {"text": F.array_join(pieces_between(F.col("row.text"), "spans"), mask)}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.length(changes["text"]).cast(docs.schema["n_chars"].dataType)
+    is_clean = F.col("spans").isNull()
+    columns = {name: F.when(is_clean, F.col("row")[name]).otherwise(new) for name, new in changes.items()}
+    return unpacked(packed(docs).join(spans, "doc", "left"), **columns)
 
 
 def _candidates(docs: DataFrame, repository: Column, owner: Column, rules: tuple[Rule, ...]) -> DataFrame:
