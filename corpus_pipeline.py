@@ -46,9 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all secrets but widely copied examples. Every row stays, and ``n_chars`` is the length of its text."""
-    redacted = redact(docs, recipe.secrets_by_source(docs).where("verdict != 'example'"))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    """Mask all secrets but widely copied examples. Every row stays, unchanged if it holds no such secret."""
+    return redact(docs, recipe.secrets_by_source(docs).where("verdict != 'example'"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
