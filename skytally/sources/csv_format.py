@@ -39,6 +39,7 @@ _NOT_A_VALUE = {
     DOUBLE: "abs(typed.{0}) >= double('Infinity') OR as_text.{0} RLIKE '[dDfFxX]'",
     DATE: "typed.{0} NOT BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'",
 }
+_MAYBE_JAVA_NUMBER = "[.-9][dDfFxX]"
 _VALUES = [
     f"IF({_NOT_A_VALUE.get(data_type, 'false').format(name)}, NULL, typed.{name}) AS {name}"
     for name, data_type in REPORTED_COLUMNS.items()
@@ -67,32 +68,33 @@ def is_blank(text: Column | str) -> Column:
 
 def typed_flights(lines: DataFrame, *kept: str) -> DataFrame:
     """The 27 flight columns in ``line_text``, by position and with null for what is no valid value, then ``kept``."""
-    return _converted(lines, F.lit(True)).select(*REPORTED_COLUMNS, *kept)
+    return _converted(lines, F.lit(True), F.col("line_text").rlike(_MAYBE_JAVA_NUMBER)).select(*REPORTED_COLUMNS, *kept)
 
 
 def well_formed_flights(lines: DataFrame, *kept: str) -> DataFrame:
     """:func:`typed_flights` of the lines in which :func:`with_faults` finds no fault."""
-    checked = _converted(lines, F.lit(True)).selectExpr("*", *_faults())
+    checked = _converted(lines, F.lit(True), _plain_date().isNull()).selectExpr("*", *_faults())
     return checked.where(f"NOT ({ANY_FAULT})").select(*REPORTED_COLUMNS, *kept)
 
 
 def with_faults(lines: DataFrame) -> DataFrame:
     """Add the ``fl_date`` in ``line_text`` and its faults: ``wrong_width``, ``bad_date``, the first ``bad_number``."""
+    dated, not_plain = lines.withColumn("plain_date", _evaluated_once(_plain_date())), F.isnull("plain_date")
     date = "coalesce(plain_date, fl_date) AS fl_date"
-    return _converted(lines, F.isnull("plain_date")).selectExpr(*lines.columns, date, *_faults())
+    return _converted(dated, not_plain, not_plain).selectExpr(*lines.columns, date, *_faults())
 
 
-def _converted(lines: DataFrame, wanted: Column) -> DataFrame:
-    """Add the flight columns of the ``wanted`` lines.
+def _plain_date() -> Column:
+    return F.when(F.col("line_text").rlike(_PLAIN_LINE), F.substring("line_text", 1, 10).try_cast("date"))
 
-    A line that is not plain is also parsed ``as_text``, to see how each value was written.
-    """
-    plain_date = F.when(F.col("line_text").rlike(_PLAIN_LINE), F.substring("line_text", 1, 10).try_cast("date"))
+
+def _converted(lines: DataFrame, wanted: Column, suspect: Column) -> DataFrame:
+    """Add the flight columns of the ``wanted`` lines. A ``suspect`` one is parsed ``as_text`` too."""
+    as_text = _parse({**dict.fromkeys(_FIELDS, STRING), "misfit": STRING})
     return (
-        lines.withColumn("plain_date", _evaluated_once(plain_date))
-        .withColumn("typed", _evaluated_once(F.when(wanted, _parse(_FIELDS))))
-        .withColumn("as_text", _evaluated_once(F.when(F.isnull("plain_date"), _parse(dict.fromkeys(_FIELDS, STRING)))))
-        .selectExpr(*lines.columns, "plain_date", "as_text", *_VALUES)
+        lines.withColumn("typed", _evaluated_once(F.when(wanted, _parse(_FIELDS))))
+        .withColumn("as_text", _evaluated_once(F.when(suspect, as_text)))
+        .selectExpr(*lines.columns, "as_text", *_VALUES)
     )
 
 
@@ -114,6 +116,6 @@ def _evaluated_once(value: Column) -> Column:
 
 
 def _parse(fields: dict[str, DataType]) -> Column:
-    """``line_text`` as a struct. ``misfit`` is filled if there are not 28 fields, or if one does not convert."""
+    """``line_text`` as a struct. A field ``misfit`` takes no value, but is filled if the others do not fit."""
     layout = ", ".join(f"{name} {data_type.simpleString()}" for name, data_type in fields.items())
-    return F.from_csv("line_text", f"{layout}, misfit STRING", {**_DIALECT, "columnNameOfCorruptRecord": "misfit"})
+    return F.from_csv("line_text", layout, {**_DIALECT, "columnNameOfCorruptRecord": "misfit"})
