@@ -14,6 +14,16 @@ from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, odd_documents, prose
 
 
+class MeteredWorkspace(Workspace):
+    """Counts what leaves memory, before it is compressed."""
+
+    spilled_bytes = 0
+
+    def spill(self, arrays):
+        self.spilled_bytes += sum(array.nbytes for array in arrays)
+        return super().spill(arrays)
+
+
 def sort_suffixes(text: bytes, max_common: int, workspace: Workspace) -> tuple[list[int], list[int]]:
     _, batches = sorted_suffixes([np.frombuffer(text, np.uint8)], 256, max_common, workspace)
     return tuple(np.concatenate(parts).tolist() for parts in zip(*batches))
@@ -38,12 +48,11 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path_factory, unit,
     assert_sorted_with_common_prefixes(unit * repeats, max_common, *found)
 
 
-def test_a_text_larger_than_the_memory_limit_is_sorted_through_files_that_are_then_removed(tmp_path, monkeypatch):
-    text, spilled = (prose(1500, 1) + prose(700, 1)).encode(), []
-    with Workspace(tmp_path.as_uri(), memory_bytes=len(text) // 2) as workspace:
-        monkeypatch.setattr(workspace, "spill", lambda some: spilled.extend(some) or Workspace.spill(workspace, some))
+def test_a_text_larger_than_the_memory_limit_is_sorted_through_files_that_are_then_removed(tmp_path):
+    text = (prose(1500, 1) + prose(700, 1)).encode()
+    with MeteredWorkspace(tmp_path.as_uri(), memory_bytes=len(text) // 2) as workspace:
         found = sort_suffixes(text, 200, workspace)
-        assert sum(array.nbytes for array in spilled) > 10 * workspace.memory_bytes
+        assert workspace.spilled_bytes > 10 * workspace.memory_bytes
         assert not list(tmp_path.glob("*/*"))
     assert_sorted_with_common_prefixes(text, 200, *found)
     assert not list(tmp_path.iterdir())
@@ -51,11 +60,11 @@ def test_a_text_larger_than_the_memory_limit_is_sorted_through_files_that_are_th
 
 def test_the_queue_spills_and_returns_equal_keys_as_they_came(tmp_path):
     tuples = np.array([np.random.default_rng(0).integers(20, size=5000), np.arange(5000)])
-    with Workspace(tmp_path.as_uri(), memory_bytes=4000) as workspace:
+    with MeteredWorkspace(tmp_path.as_uri(), memory_bytes=4000) as workspace:
         queue, popped = SpillingQueue(workspace, np.array([0, 1, 2, 10, 20]), batch_size=100), []
         for some in np.split(tuples, 50, axis=1):
             queue.push(in_key_order(some))
-        assert sum(file.stat().st_size for file in tmp_path.glob("*/*")) >= tuples.nbytes - 4000
+        assert workspace.spilled_bytes >= tuples.nbytes - 4000 and list(tmp_path.glob("*/*"))
         while queue:
             popped.append(queue.pop()[0])
         assert not list(tmp_path.glob("*/*"))
