@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
+_BLOCK_CHARACTERS = 512
+
 
 def cut_out(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """``text`` without ordered spans that do not overlap."""
@@ -43,10 +45,20 @@ def total_length(spans: Column | str) -> Column:
 
 
 def pieces_between(text: Column, spans: Column | str) -> Column:
-    """What is left of ``text`` before, between and after ordered spans that do not overlap."""
+    """What is left of ``text`` before, between and after ordered spans that do not overlap.
+
+    Finding a character in UTF-8 means counting from the start, so the text is first cut into short blocks.
+    """
     starts = F.array_prepend(_column(spans)["end"], F.lit(0).cast("long"))
     ends = F.array_append(_column(spans)["start"], F.length(text).cast("long"))
-    return F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        numbers = F.sequence(*((edge / _BLOCK_CHARACTERS).cast("int") for edge in (start, end)))
+        around = F.array_join(F.transform(numbers, lambda number: F.get(blocks, number)), "")
+        return F.substring(around, start % _BLOCK_CHARACTERS + 1, end - start)
+
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}+"), 0)
+    return let(cut, lambda blocks: F.zip_with(starts, ends, lambda start, end: piece(blocks, start, end)))
 
 
 def _column(column: Column | str) -> Column:
