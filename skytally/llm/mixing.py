@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from skytally.llm.documents import document_key, unpacked
 from skytally.sources.scratch import ScratchFolder, broadcast_if_small
 
-# An epoch's order is searched for the end of the prefix in stretches of about this many documents.
-DOCUMENTS_PER_STRETCH = 4096
-
 
 @dataclass(frozen=True)
 class Level:
@@ -70,7 +67,6 @@ def mix_sources(
     budget: int | None = None,
     max_epochs: int = 4,
     seed: int = 0,
-    documents_per_stretch: int = DOCUMENTS_PER_STRETCH,
 ) -> Mixture:
     """Draw ``budget`` tokens, by default as many as ``docs`` hold, in the proportions that ``levels`` ask for.
 
@@ -95,7 +91,7 @@ def mix_sources(
     if budget is None:
         budget = supply.agg(F.sum("n_tokens")).first()[0] or 0
     budgets = scratch.store("budgets", _leaf_budgets(supply, levels, budget, max_epochs))
-    prefixes = _prefix_ends(counted, budgets, seed, documents_per_stretch)
+    prefixes = _prefix_ends(counted, budgets, seed)
     leaves = scratch.store("leaves", budgets.join(prefixes, "leaf", "left"))
     scratch.remove("counted")
 
@@ -154,9 +150,12 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_ends(counted: DataFrame, budgets: DataFrame, seed: int, documents_per_stretch: int) -> DataFrame:
-    """The ``last_draw`` of each leaf. Totals per stretch locate it, so that only one stretch is ever sorted."""
-    n_stretches = F.ceil(F.col("n_documents") / documents_per_stretch)
+def _prefix_ends(counted: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
+    """The ``last_draw`` of each leaf. Totals per stretch of the order locate it, and only that stretch is sorted.
+
+    With as many stretches as each has documents, a leaf of ten billion brings 100,000 rows into one task.
+    """
+    n_stretches = F.ceil(F.sqrt("n_documents"))
     placed = (
         counted.join(broadcast_if_small(budgets), "leaf")
         .withColumns({"draw": _draw(seed, "whole_epochs"), "wanted": F.col("budget") % F.col("n_tokens")})

@@ -42,7 +42,7 @@ def test_a_shortage_goes_to_the_nearest_relatives_that_can_supply_it(spark, supp
 def test_the_last_epoch_is_the_closest_prefix_of_a_seeded_order_however_the_work_is_split(spark):
     docs, tokens, level = tree(spark, {"Aex": 3000}), F.col("doc_id") % 50, [Level(F.lit("all"))]
     whole = mix_sources(docs, level, tokens, budget=10**9, max_epochs=2).documents
-    orders = [[row.doc_id for row in whole.where(F.col("epoch") == epoch).orderBy("draw").collect()] for epoch in (0, 1)]
+    orders = [[row.doc_id for row in whole.orderBy("draw").collect() if row.epoch == epoch] for epoch in (0, 1)]
     assert orders[0] != orders[1] and sorted(orders[0]) == sorted(orders[1]) == list(range(300))
     totals = [0, *accumulate(doc_id % 50 for doc_id in orders[1])]
     prefix = orders[1][: min(range(301), key=lambda length: (abs(totals[length] - 3000), -length))]
@@ -51,7 +51,7 @@ def test_the_last_epoch_is_the_closest_prefix_of_a_seeded_order_however_the_work
         mixed = mix_sources(rows, level, tokens, budget=totals[-1] + 3000, **how).documents
         return {row.doc_id for row in mixed.where("epoch = 1").collect()}
 
-    assert last_epoch(docs) == last_epoch(docs.repartition(5), documents_per_stretch=2) == set(prefix)
+    assert last_epoch(docs) == last_epoch(docs.repartition(5)) == set(prefix)
     assert last_epoch(docs, seed=1) != set(prefix)
 
 
