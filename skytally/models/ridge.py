@@ -21,6 +21,8 @@ def fit_ridge(cells: DataFrame, factors: list[str], penalty: float) -> DataFrame
     aggregation over the cells, of one number per code. A search that compares losses, such as L-BFGS,
     would stall at half the digits.
     """
+    if penalty <= 0:
+        raise ValueError("without a positive penalty the effects are not unique")
     if cells.isEmpty():
         return effects_table(cells.sparkSession, base=0.0, effects={})
     encoded, codes = encoded_cells(cells, factors)
