@@ -21,7 +21,7 @@ from skytally.llm.spilling import SpillingQueue, Workspace, in_key_order, stable
 
 _KEY, _POSITION, _COMMON = range(3)
 _UNKNOWN = -1
-_COMPARED_AT_ONCE = 32
+_FIRST_COMPARED = 16
 _WORKING_BYTES_PER_TUPLE = 128
 
 
@@ -36,10 +36,10 @@ def sorted_suffixes(
 
     def terminated() -> Iterator[np.ndarray]:
         yield from (block.astype(np.uint16) + 1 for block in blocks)
-        yield np.zeros(1 + _COMPARED_AT_ONCE)
+        yield np.zeros(1 + max_common)
 
     symbols = workspace.concatenate(terminated(), np.uint16)
-    length = len(symbols) - _COMPARED_AT_ONCE
+    length = len(symbols) - max_common
     level = _Level(symbols, length, np.arange(2 * alphabet + 3), max_common, workspace)
     return length - 1, ((tuples[_POSITION], tuples[_COMMON]) for tuples in level.suffixes())
 
@@ -178,16 +178,20 @@ class _Level:
         return induced
 
     def _with_induced_below(self, end_key: int, tuples: np.ndarray, flip: int) -> np.ndarray:
-        """Complete a band of several keys with the suffixes that its own tuples induce into it, and so on."""
-        keys = self._keys.take(tuples[_POSITION] - 1) ^ flip
-        roots = tuples.compress((keys & 1 == 0) & (keys < end_key), axis=1)
-        chained = roots[:, :0]
-        while True:
-            longer = self._induced_by(in_key_order(np.hstack([roots, chained])), flip)
-            longer = longer[:, : np.searchsorted(longer[_KEY], end_key)]
-            if longer.shape == chained.shape:
-                return in_key_order(np.hstack([tuples, chained])) if chained.size else tuples
-            chained = longer
+        """Complete a band of several keys with the chains of suffixes that its own tuples induce into it.
+
+        Those with a chain of some length still to come are, in order, the given ones with such a chain merged
+        with what is induced by those with a longer one. So the band is built up from the longest chains.
+        """
+        layers = [tuples]
+        while layers[-1].size:
+            positions = layers[-1][_POSITION] - len(layers)
+            keys = self._keys.take(positions) ^ flip
+            layers.append(layers[-1].compress((keys & 1 == 0) & (keys < end_key) & (positions >= 0), axis=1))
+        completed = layers[-2]
+        for layer in layers[-3::-1]:
+            completed = in_key_order(np.hstack([layer, self._induced_by(completed, flip)]))
+        return completed
 
     def _measure_unknown(self, tuples: np.ndarray, previous: int | None) -> None:
         """Compare symbols where induction gave no length: between valleys, and where two pushes meet."""
@@ -196,11 +200,13 @@ class _Level:
             common[0] = previous = 0
         pairs = np.flatnonzero(common == _UNKNOWN)
         one, other = positions[pairs], np.where(pairs > 0, positions[pairs - 1], previous)
-        windows = sliding_window_view(self._symbols, _COMPARED_AT_ONCE)
-        for compared in range(0, self._max_common, _COMPARED_AT_ONCE):
-            differs = windows[one + compared] != windows[other + compared]
+        compared = 0
+        while compared < self._max_common:
+            width = min(3 * compared + _FIRST_COMPARED, self._max_common - compared)
+            windows = sliding_window_view(self._symbols[compared:], width)
+            differs = windows[one] != windows[other]
             first = differs.argmax(axis=1)
-            common[pairs] = np.minimum(compared + first, self._max_common)
+            common[pairs] = compared + first
             going = np.flatnonzero((first == 0) & ~differs[:, 0])
-            pairs, one, other = pairs[going], one[going], other[going]
+            pairs, one, other, compared = pairs[going], one[going], other[going], compared + width
         common[pairs] = self._max_common

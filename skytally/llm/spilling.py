@@ -112,7 +112,10 @@ class Workspace:
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort``. Sorting key and index as one number is several times faster."""
     index_bits = len(keys).bit_length()
-    return np.sort((keys.astype(np.int64) << index_bits) | np.arange(len(keys))) & ((1 << index_bits) - 1)
+    dtype = np.int32 if int(np.abs(keys).max(initial=0)).bit_length() + index_bits < 32 else np.int64
+    packed = np.arange(len(keys), dtype=dtype) | (keys.astype(dtype) << index_bits)
+    packed.sort()
+    return packed & ((1 << index_bits) - 1)
 
 
 def in_key_order(tuples: np.ndarray) -> np.ndarray:

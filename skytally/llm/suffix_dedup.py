@@ -1,7 +1,7 @@
 """Removing every long string that occurs twice anywhere in a corpus, by sharded suffix arrays.
 
 A suffix array finds repeats only within its own text, so the shards are cut by content, not by document.
-The *anchor* of a window is the smallest hash of 32 bytes in it, and a *segment* is a run of windows around
+The *anchor* of a window is the smallest hash of any third of it, and a *segment* is a run of windows around
 one occurrence of an anchor. Equal windows have equal anchors, so they meet if segments are sharded by anchor.
 
 Before any text moves, segments are counted: an anchor that occurs once needs no shard, and equal segments
@@ -34,7 +34,8 @@ from skytally.llm.storage import qualified, release_shuffles
 from skytally.session import shuffle_partitions
 from skytally.sources.scratch import ScratchFolder
 
-ANCHOR_BYTES = 32
+# Anchors are hashed eight bytes at a time. At a third of the window they are few, yet longer than common phrases.
+MIN_WINDOW = 3 * 8
 
 _SEGMENT = ["anchor", "digest"]
 _SEPARATOR = 256
@@ -62,8 +63,8 @@ def remove_repeated_strings(docs: DataFrame, window: int = 200, sharding: Shardi
 
     A null text is empty. Ids play no part and may be null or repeat; repeated rows are copies of each other.
     """
-    if window < ANCHOR_BYTES:
-        raise ValueError(f"window must be at least {ANCHOR_BYTES} bytes")
+    if window < MIN_WINDOW:
+        raise ValueError(f"window must be at least {MIN_WINDOW} bytes")
     spark = docs.sparkSession
     scratch = ScratchFolder(spark, "suffixes")
     texts = docs.select(document_key(), utf8().alias("text"))
@@ -118,8 +119,9 @@ def remove_repeated_strings(docs: DataFrame, window: int = 200, sharding: Shardi
 def cut_at_anchors(texts: list[bytes], window: int) -> pa.ListArray:
     """The segments of each text. Every window lies in exactly one, and no segment holds two equal windows."""
     data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
-    hashes = gram_hashes(octets(data + bytes(window)).copy(), ANCHOR_BYTES // 8, stride=8)
-    anchors = sliding_minima(hashes, window - ANCHOR_BYTES + 1)
+    n_octets = window // MIN_WINDOW
+    hashes = gram_hashes(octets(data + bytes(window)).copy(), n_octets, stride=8)
+    anchors = sliding_minima(hashes, window - 8 * n_octets + 1)
     # A segment ends where a smaller hash enters the window, where its anchor leaves, and with its text.
     opens = changes(anchors)
     opens[1:] |= hashes[: len(anchors) - 1] == anchors[:-1]
