@@ -30,12 +30,14 @@ from skytally.sources.scratch import ScratchFolder
 # Number of words and their distance: single words, adjacent pairs, and pairs that skip a word.
 GRAM_SHAPES = (1, 1), (2, 1), (2, 2)
 
+EXAMPLES_PER_SHARD = 8192
+
 _KIND_MASK = 3
 _PAIR_SCALE = 0.25
 _PRIOR_COUNT = 10
 _SHORT_TEXT_WORDS = 100
-EXAMPLES_PER_SHARD = 8192
 _SIEVE_BITS = 22
+_SUMMED_SLICES = 256
 
 
 @dataclass(frozen=True)
@@ -119,11 +121,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
             return ToxicityModel(features, np.zeros(0), prior)
         n_shards = math.ceil(sum(counts.values()) / EXAMPLES_PER_SHARD)
         examples = scratch.store("examples", _examples(texts, features, n_shards))
-        release_shuffles(spark)
+        scratch.remove("texts")
 
         scales = _feature_scales(features, _sum_over_shards(examples, _count_features, len(features)))
         state = np.zeros((2, len(scales)))
         for _ in range(training.epochs):
+            release_shuffles(spark)
             state = _sum_over_shards(examples, partial(_learn, training), (state, scales)) / n_shards
     weights = training.weights(*state) * scales
     used = np.flatnonzero(weights[:-1])
@@ -185,15 +188,25 @@ def _examples(texts: DataFrame, features: np.ndarray, n_shards: int) -> DataFram
 
 
 def _sum_over_shards(examples: DataFrame, work: Callable, argument) -> np.ndarray:
-    """Add up the two rows of numbers, one number per feature, that ``work(argument, shard)`` returns."""
-    shared = examples.sparkSession.sparkContext.broadcast(argument)
+    """Add up the two rows of numbers, one number per feature, that ``work(argument, shard)`` returns.
+
+    Tasks do the adding, slice by slice, so only one sum is collected however many shards there are.
+    """
+    shared, columns = examples.sparkSession.sparkContext.broadcast(argument), "slice BIGINT, numbers BINARY"
 
     def work_on(shard: pa.Table) -> pa.Table:
-        return pa.table({"shard": shard["shard"][:1], "numbers": [work(shared.value, shard).tobytes()]})
+        slices = np.array_split(work(shared.value, shard).ravel(), _SUMMED_SLICES)
+        return pa.table({"slice": range(_SUMMED_SLICES), "numbers": [numbers.tobytes() for numbers in slices]})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        # In a fixed order, the sum is the same to the last bit in every run.
+        total = sum(map(np.frombuffer, sorted(parts["numbers"].to_pylist())))
+        return pa.table({"slice": parts["slice"][:1], "numbers": [total.tobytes()]})
 
-    parts = examples.groupBy("shard").applyInArrow(work_on, "shard BIGINT, numbers BINARY").collect()
+    sums = examples.groupBy("shard").applyInArrow(work_on, columns).groupBy("slice").applyInArrow(add_up, columns)
+    numbers = b"".join(row.numbers for row in sorted(sums.collect()))
     shared.destroy()
-    return sum(np.frombuffer(part.numbers) for part in sorted(parts)).reshape(2, -1)
+    return np.frombuffer(numbers).reshape(2, -1)
 
 
 def _count_features(n_features: int, shard: pa.Table) -> np.ndarray:
