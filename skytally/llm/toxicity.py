@@ -25,7 +25,7 @@ from skytally.llm.arrays import distinct, gram_hashes, list_column, text_slices
 from skytally.llm.documents import utf8
 from skytally.llm.storage import release_shuffles
 from skytally.llm.words import AT_PUNCTUATION, Words
-from skytally.sources.scratch import ScratchFolder
+from skytally.sources.scratch import ScratchFolder, kept_in_memory
 
 # Number of words and their distance: single words, adjacent pairs, and pairs that skip a word.
 GRAM_SHAPES = (1, 1), (2, 1), (2, 2)
@@ -119,15 +119,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         features = _vocabulary(texts.where("toxic = 1"), training)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), prior)
+        release_shuffles(spark)
         n_shards = math.ceil(sum(counts.values()) / EXAMPLES_PER_SHARD)
-        examples = scratch.store("examples", _examples(texts, features, n_shards))
-        scratch.remove("texts")
-
-        scales = _feature_scales(features, _sum_over_shards(examples, _count_features, len(features)))
-        state = np.zeros((2, len(scales)))
-        for _ in range(training.epochs):
-            release_shuffles(spark)
-            state = _sum_over_shards(examples, partial(_learn, training), (state, scales)) / n_shards
+        with kept_in_memory(_examples(texts, features, n_shards)) as examples:
+            scales = _feature_scales(features, _sum_over_shards(examples, _count_features, len(features)))
+            state = np.zeros((2, len(scales)))
+            for _ in range(training.epochs):
+                state = _sum_over_shards(examples, partial(_learn, training), (state, scales)) / n_shards
     weights = training.weights(*state) * scales
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[used], weights[used], float(weights[-1]))
@@ -176,6 +174,7 @@ def _vocabulary(toxic_texts: DataFrame, training: Training) -> np.ndarray:
 
 
 def _examples(texts: DataFrame, features: np.ndarray, n_shards: int) -> DataFrame:
+    """The texts as lists of features, dealt out to their shards once for all epochs."""
     shared = texts.sparkSession.sparkContext.broadcast(features)
 
     @F.arrow_udf("known ARRAY<INT>, scale DOUBLE")
@@ -184,7 +183,8 @@ def _examples(texts: DataFrame, features: np.ndarray, n_shards: int) -> DataFram
         return pa.StructArray.from_arrays([list_column(known, np.int32), pa.array(scales)], ["known", "scale"])
 
     encoded = texts.select("toxic", F.xxhash64("text").alias("place"), encode(utf8()).alias("example"))
-    return encoded.select("toxic", "place", F.pmod("place", F.lit(n_shards)).alias("shard"), "example.*")
+    sharded = encoded.selectExpr("toxic", "place", f"int(pmod(place, {n_shards})) AS shard", "example.*")
+    return sharded.repartitionById(n_shards, "shard")
 
 
 def _sum_over_shards(examples: DataFrame, work: Callable, argument) -> np.ndarray:
