@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.cli.command import add_command
 from skytally.operators import csv_quality, revisions
-from skytally.plans import end_to_end, export, ingest, maintenance, marts
+from skytally.plans import cleaning, compaction, end_to_end, export, ingest, maintenance, marts
 from skytally.sources import raw_folder, schemas
 from skytally.sources.flight_table import FlightTable
 from skytally.sources.scratch import ScratchFolder, materialize
@@ -25,6 +25,11 @@ def add_commands(commands) -> None:
     add_command(commands, "check-raw", _check_raw, "raw_dir", has_result=True)
     add_command(commands, "adopt", _adopt, "table_dir").add_argument("years", type=int, nargs="+", metavar="year")
     add_command(commands, "sizes", _sizes, "table_dir", has_result=True)
+    add_command(commands, "clean", _clean, "table_dir", "clean_dir", "set_aside_dir")
+    compact = add_command(commands, "compact", _compact, "table_dir", has_result=True)
+    compact.add_argument(
+        "--target-mib", type=int, default=compaction.TARGET_FILE_BYTES >> 20, help="file size (default: %(default)s)"
+    )
 
     aggregate = add_command(commands, "marts", _marts, "table_dir", "results_dir")
     aggregate.add_argument("--only-years", type=int, nargs="+", metavar="YEAR", help="refresh only these years")
@@ -41,6 +46,7 @@ def add_commands(commands) -> None:
     correct = add_command(commands, "correct", _correct, "corrections_dir", "table_dir", "rejected_dir")
     for change in (reload, correct):
         change.add_argument("--refresh", metavar="RESULTS_DIR", help="also refresh the changed years in these marts")
+    add_command(commands, "correct-all", _correct_all, "corrections_dir", "work_dir", has_result=True)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -80,6 +86,16 @@ def _sizes(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.size_report(spark, args.table_dir).orderBy("year_label")
 
 
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of the flight table with standard codes and one row per flight."""
+    cleaning.clean_table(spark, args.table_dir, args.clean_dir, args.set_aside_dir)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the years of the flight table that lie in too many small files."""
+    return compaction.compact_table(spark, args.table_dir, args.target_mib << 20).orderBy("year")
+
+
 def _marts(spark: SparkSession, args: Namespace) -> None:
     """Build the eight marts from the flight table."""
     marts.compute_marts(spark, args.table_dir, args.results_dir, args.only_years)
@@ -134,6 +150,12 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     _refresh(spark, args, maintenance.merge_corrections(corrections, args.table_dir, args.rejected_dir))
 
 
+def _correct_all(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Carry corrections through the folders of run-all and show each route's carrier before and after."""
+    changes = end_to_end.corrections_to_recommendations(read_corrections(spark, args.corrections_dir), args.work_dir)
+    return changes.orderBy(changes.pick_changed.desc(), *schemas.ROUTE)
+
+
 def _refresh(spark: SparkSession, args: Namespace, changed_years: list[int]) -> None:
     if args.refresh:
         marts.compute_marts(spark, args.table_dir, args.refresh, changed_years)

@@ -52,6 +52,11 @@ def clock_minute(hhmm: str) -> Column:
     return F.expr(f"IF({hhmm} BETWEEN 0 AND 2400, {minute}, NULL)")
 
 
+def scheduled_minute() -> Column:
+    """When a flight is scheduled to leave, in local minutes since 1970; null without a date and a valid time."""
+    return F.unix_date("fl_date").cast("double") * MINUTES_PER_DAY + clock_minute("crs_dep_time")
+
+
 def clock_hour(hhmm: str) -> Column:
     """The hour, 0 to 23, of a local time written as hhmm with midnight as 2400; null if it is no such time."""
     return (clock_minute(hhmm) / 60).cast("int") % 24

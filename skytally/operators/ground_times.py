@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.flight import MINUTES_PER_DAY, all_present, clock_minute, in_years
+from skytally.functions.flight import all_present, in_years, scheduled_minute
 from skytally.operators.skew import with_running_total
 from skytally.settings import DEFAULT_YEARS, YearRange
 
@@ -26,10 +26,9 @@ def taxi_out_by_queue_length(flights: DataFrame, years: YearRange = DEFAULT_YEAR
     A flight leaves at its scheduled time plus its departure delay, possibly on another day. Aircraft that
     leave or take off at that very moment are not in its queue. Flights without a positive taxi time are left out.
     """
-    day_start = F.unix_date("fl_date").cast("double") * MINUTES_PER_DAY
     movements = (
         flights.where(in_years(years) & all_present("origin"))
-        .withColumn("leaves", day_start + clock_minute("crs_dep_time") + F.col("dep_delay"))
+        .withColumn("leaves", scheduled_minute() + F.col("dep_delay"))
         .where("leaves + taxi_out > leaves")
         .selectExpr("origin", "stack(2, leaves, 1, taxi_out, leaves + taxi_out, -1, NULL) AS (minute, change, taxied)")
         .groupBy("origin", "minute")

@@ -70,6 +70,13 @@ def best_carriers(route_candidates: DataFrame, carriers: DataFrame) -> DataFrame
     return labelled.select(*ROUTE, "n_candidates", "op_carrier", "carrier", *_FIGURES)
 
 
+def pick_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of :func:`safest_per_route` side by side. A route that has a pick in only one has changed too."""
+    old = before.selectExpr(*ROUTE, "op_carrier AS old_carrier", "risk_score AS old_risk")
+    new = after.selectExpr(*ROUTE, "op_carrier AS new_carrier", "risk_score AS new_risk")
+    return old.join(new, ROUTE, "full").withColumn("pick_changed", F.expr("NOT old_carrier <=> new_carrier"))
+
+
 def margins(route_candidates: DataFrame) -> DataFrame:
     """How far the safest carrier leads the runner-up, on each route with two :func:`candidates` of known risk.
 

@@ -1,17 +1,35 @@
-"""The whole chain, from raw CSV files to a first answer."""
+"""Whole chains of jobs: from raw CSV files to a first answer, and from late corrections to revised ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators.marts import ROUTES
+from skytally.operators import recommendation
+from skytally.operators.marts import ROUTE_CARRIER_STATS, ROUTES
 from skytally.operators.routes import busiest_routes
 from skytally.plans.export import export_marts
 from skytally.plans.ingest import ingest_pending_years
+from skytally.plans.maintenance import merge_corrections
 from skytally.plans.marts import compute_marts
-from skytally.settings import DEFAULT_YEARS, TOP_ROUTES, YearRange
+from skytally.settings import (
+    DEFAULT_WEIGHTS,
+    DEFAULT_YEARS,
+    MIN_ROUTE_CARRIER_FLIGHTS,
+    TOP_ROUTES,
+    RiskWeights,
+    YearRange,
+)
+from skytally.sources import files
 from skytally.sources.mart_store import read_mart
 from skytally.sources.raw_folder import RawFolder
+from skytally.sources.scratch import materialize
+
+_RUN_OPEN, _RUN_CLOSED = "_RUN_OPEN", "_RUN_CLOSED"
+
+
+def stage_folders(work_dir: str) -> tuple[str, str, str]:
+    """Where a chain keeps the flight table, the marts and their export."""
+    return f"{work_dir}/flights", f"{work_dir}/results", f"{work_dir}/export"
 
 
 def raw_to_busiest_routes(
@@ -31,3 +49,35 @@ def raw_to_busiest_routes(
     compute_marts(spark, table_dir, results_dir)
     export_marts(spark, results_dir, export_dir)
     return busiest_routes(read_mart(spark, export_dir, ROUTES), years, top_n=top_n)
+
+
+def corrections_to_recommendations(
+    corrections: DataFrame,
+    work_dir: str,
+    years: YearRange = DEFAULT_YEARS,
+    min_flights: int = MIN_ROUTE_CARRIER_FLIGHTS,
+    weights: RiskWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """Merge corrections, refresh the changed years of the marts, export them, and compare each route's picks.
+
+    ``work_dir`` holds the :func:`stage_folders` and receives ``rejected`` and ``earlier_picks``. Wherever a run
+    stops, the next one completes it and reports the same: the table remembers the years to refresh, and the
+    earlier picks are kept until a run has come to its end.
+    """
+    spark = corrections.sparkSession
+    table_dir, results_dir, export_dir = stage_folders(work_dir)
+    earlier_dir = f"{work_dir}/earlier_picks"
+
+    def exported_picks() -> DataFrame:
+        stats = read_mart(spark, export_dir, ROUTE_CARRIER_STATS)
+        return recommendation.safest_per_route(recommendation.candidates(stats, years, min_flights, weights))
+
+    if not files.exists(spark, f"{earlier_dir}/{_RUN_OPEN}"):
+        exported_picks().write.mode("overwrite").parquet(earlier_dir)
+        files.touch(spark, f"{earlier_dir}/{_RUN_OPEN}")
+    if changed_years := merge_corrections(corrections, table_dir, f"{work_dir}/rejected"):
+        compute_marts(spark, table_dir, results_dir, changed_years)
+    export_marts(spark, results_dir, export_dir)
+    changes = materialize(recommendation.pick_changes(spark.read.parquet(earlier_dir), exported_picks()), "picks")
+    files.move(spark, f"{earlier_dir}/{_RUN_OPEN}", f"{earlier_dir}/{_RUN_CLOSED}")
+    return changes

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.numeric import sum_or_zero
 from skytally.operators import revisions
 from skytally.sources import files
 from skytally.sources.flight_table import DataFile, FlightTable, VerificationError
@@ -63,16 +64,15 @@ def _add_rejected(rejected: DataFrame, rejected_dir: str) -> None:
 
 def size_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows, data files and bytes of each stored year, and a row labelled ``total``."""
-    folder_year = F.regexp_extract("path", "/year=([^/]+)/[^/]+$", 1)
-    sizes = files.list_data_files(spark, table_dir).select(folder_year.alias("year"), "length").where("year != ''")
-    rows = FlightTable(spark, table_dir).read().groupBy("year").count().selectExpr("string(year) AS year", "count")
+    table = FlightTable(spark, table_dir)
     return (
-        sizes.unionByName(rows, allowMissingColumns=True)
+        table.file_sizes()
+        .unionByName(table.read().groupBy("year").count(), allowMissingColumns=True)
         .rollup("year")
         .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
-            F.count("length").alias("n_files"),
-            F.sum("length").alias("n_bytes"),
+            sum_or_zero("count").alias("n_rows"),
+            sum_or_zero("n_files").alias("n_files"),
+            F.sum("n_bytes").alias("n_bytes"),
         )
-        .selectExpr("coalesce(year, 'total') AS year_label", "n_rows", "n_files", "n_bytes")
+        .selectExpr("coalesce(string(year), 'total') AS year_label", "n_rows", "n_files", "n_bytes")
     )

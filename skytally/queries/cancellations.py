@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import cancellations
+from skytally.operators import cancellations, rebooking
 from skytally.operators.marts import CANCELLATION_CAUSES, CANCELLATIONS_TIME
+from skytally.queries.airports import VALID_DEPARTURE_TIME_SQL
 from skytally.settings import DEFAULT_YEARS, YearRange
 from skytally.sources.dataset import read_flights
 
@@ -69,3 +70,27 @@ SELECT disrupted.origin, first_date, max(fl_date) AS last_date, count(*)::INT AS
 FROM disrupted ASOF JOIN openings ON disrupted.origin = openings.origin AND fl_date >= first_date
 GROUP BY ALL
 """
+
+
+def wait_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each cancelled flight's passengers waited for the route's next departure, and for their carrier's."""
+    return rebooking.waits_after_cancellation(read_flights(spark, data_dir))
+
+
+WAIT_AFTER_CANCELLATION_SQL = f"""
+WITH scheduled AS (
+    SELECT *, (fl_date - DATE '1970-01-01') * 1440 + floor(crs_dep_time / 100) * 60 + crs_dep_time % 100 AS due
+    FROM flights
+    WHERE fl_date IS NOT NULL AND op_carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+      AND {VALID_DEPARTURE_TIME_SQL}),
+own AS (
+    SELECT DISTINCT origin, dest, op_carrier, due + dep_delay AS leaves
+    FROM scheduled WHERE dep_delay IS NOT NULL AND cancelled IS DISTINCT FROM 1),
+anyone AS (SELECT origin, dest, leaves, min(op_carrier) AS next_carrier FROM own GROUP BY ALL)
+SELECT fl_date, c.op_carrier, op_carrier_fl_num, c.origin, c.dest,
+       anyone.leaves - due AS wait_minutes, next_carrier, own.leaves - due AS own_wait_minutes
+FROM (SELECT * FROM scheduled WHERE cancelled = 1) c
+ASOF LEFT JOIN anyone ON anyone.origin = c.origin AND anyone.dest = c.dest AND due <= anyone.leaves
+ASOF LEFT JOIN own ON own.origin = c.origin AND own.dest = c.dest AND own.op_carrier = c.op_carrier
+                  AND due <= own.leaves
+"""

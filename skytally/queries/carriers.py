@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import carriers, options, sampling, subtotals
+from skytally.operators import carriers, options, padding, sampling, subtotals
 from skytally.operators.marts import CARRIER_DELAYS, DISTANCE_CARRIERS, ROUTE_CARRIER_STATS
 from skytally.queries.marts import MART_DISTANCE_CARRIERS_SQL
 from skytally.settings import DEFAULT_YEARS, YearRange
@@ -181,3 +181,22 @@ LEFT JOIN route_before r ON r.op_carrier = a.op_carrier AND r.next_year = year
                         AND r.origin IS NOT DISTINCT FROM a.origin AND r.dest IS NOT DISTINCT FROM a.dest
 GROUP BY a.op_carrier, year
 """
+
+
+def carrier_schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each carrier's yearly punctuality comes from scheduling more time than its routes usually take."""
+    return padding.schedule_padding(read_flights(spark, data_dir))
+
+
+CARRIER_SCHEDULE_PADDING_SQL = """
+WITH padded AS (
+    SELECT op_carrier, year, arr_delay,
+           crs_elapsed_time - quantile_disc(actual_elapsed_time, 0.5) OVER (PARTITION BY origin, dest, year) AS padding
+    FROM flights
+    WHERE op_carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL AND arr_delay IS NOT NULL
+      AND crs_elapsed_time > 0 AND actual_elapsed_time > 0)
+SELECT op_carrier, year, count(*) AS n_flights, avg(padding) AS avg_padding,
+       100 * avg((arr_delay >= 15)::INT) AS pct_delayed,
+       100 * avg((arr_delay + padding >= 15)::INT) AS pct_delayed_unpadded
+FROM padded GROUP BY op_carrier, year
+"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import revisions
-from skytally.plans import maintenance
+from skytally.plans import cleaning, maintenance
 from skytally.sources.dataset import read_flights, read_table
 from skytally.sources.flight_table import FlightTable
+from skytally.sources.schemas import REPORTED_COLUMNS, STRING
 from skytally.sources.scratch import ScratchFolder, materialize
 
 _LATEST_DELIVERIES_SQL = """
@@ -120,3 +121,26 @@ SELECT flights.* FROM flights ANTI JOIN winners USING (fl_date, op_carrier, op_c
 UNION ALL
 SELECT * EXCLUDE (correction_id, issued_at, withdrawn) FROM winners WHERE NOT withdrawn
 """
+
+
+def build_clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a copy of the flights with standard codes and one row per flight, and return that table."""
+    folder = ScratchFolder(spark, "clean-flights")
+    return cleaning.save_clean_flights(read_flights(spark, data_dir), folder / "flights", folder / "set_aside")
+
+
+# Spark upper-cases a sharp s to SS, as Unicode does; DuckDB has to be told.
+_STANDARD_CODES_SQL = ", ".join(
+    f"nullif(upper(replace(trim({name}, ' '), 'ß', 'SS')), '') AS {name}"
+    for name, data_type in REPORTED_COLUMNS.items()
+    if data_type == STRING
+)
+CLEAN_FLIGHTS_SQL = f"""
+SELECT *, count(*) OVER flight AS n_source_rows
+FROM (SELECT * REPLACE ({_STANDARD_CODES_SQL}) FROM flights)
+WHERE fl_date IS NOT NULL AND op_carrier IS NOT NULL AND op_carrier_fl_num IS NOT NULL
+  AND origin IS NOT NULL AND dest IS NOT NULL
+WINDOW flight AS (PARTITION BY fl_date, op_carrier, op_carrier_fl_num, origin, dest)
+QUALIFY row_number() OVER (
+    flight ORDER BY year DESC, {", ".join(f"{name} DESC NULLS LAST" for name in REPORTED_COLUMNS)}) = 1
+"""

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import departure_times, itineraries, recommendation, requests, sensitivity
 from skytally.operators.marts import ROUTE_CARRIER_STATS
+from skytally.plans import end_to_end
+from skytally.plans.export import export_marts
+from skytally.plans.marts import compute_marts
 from skytally.queries.airports import VALID_DEPARTURE_TIME_SQL
 from skytally.queries.carriers import CARRIER_LABEL_SQL
+from skytally.queries.flight_table import CORRECTED_FLIGHTS_SQL
 from skytally.settings import DEFAULT_WEIGHTS, DEFAULT_YEARS, MIN_ROUTE_CARRIER_FLIGHTS, RiskWeights, YearRange
 from skytally.sources.dataset import read_flights, read_table
+from skytally.sources.flight_table import FlightTable
 from skytally.sources.schemas import ROUTE
+from skytally.sources.scratch import ScratchFolder
 
 MIN_LEG_FLIGHTS = 10
 
@@ -281,3 +287,37 @@ SELECT origin, dest, count(*) OVER route AS n_candidates, day_part, n_flights, r
 FROM parts WINDOW route AS (PARTITION BY origin, dest)
 QUALIFY row_number() OVER (route ORDER BY round(risk_score, 9), day_part) = 1
 """
+
+
+def corrections_to_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearRange = DEFAULT_YEARS,
+    min_flights: int = MIN_ROUTE_CARRIER_FLIGHTS,
+    weights: RiskWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """Store flights, marts and export, carry the corrections through them, and compare each route's picks."""
+    work_dir = ScratchFolder(spark, "corrected-chain").path
+    table_dir, results_dir, export_dir = end_to_end.stage_folders(work_dir)
+    FlightTable(spark, table_dir).overwrite(read_flights(spark, data_dir))
+    compute_marts(spark, table_dir, results_dir)
+    export_marts(spark, results_dir, export_dir)
+    corrections = read_table(spark, data_dir, "flight_corrections")
+    return end_to_end.corrections_to_recommendations(corrections, work_dir, years, min_flights, weights)
+
+
+PICKS_BEFORE_AND_AFTER_CORRECTIONS_SQL = f"""
+WITH versions AS (SELECT *, false AS corrected FROM flights UNION ALL SELECT *, true FROM ({CORRECTED_FLIGHTS_SQL})),
+risks AS (
+    SELECT corrected, origin, dest, op_carrier, {RISK_SQL} AS risk FROM versions
+    WHERE year BETWEEN 2009 AND 2018 AND origin IS NOT NULL AND dest IS NOT NULL AND op_carrier IS NOT NULL
+    GROUP BY corrected, origin, dest, op_carrier HAVING count(*) >= 50),
+picks AS (
+    SELECT * FROM risks
+    QUALIFY row_number() OVER (PARTITION BY corrected, origin, dest ORDER BY round(risk, 9) NULLS LAST, op_carrier) = 1)
+SELECT origin, dest,
+       max(op_carrier) FILTER (NOT corrected) AS old_carrier, max(risk) FILTER (NOT corrected) AS old_risk,
+       max(op_carrier) FILTER (corrected) AS new_carrier, max(risk) FILTER (corrected) AS new_risk,
+       old_carrier IS DISTINCT FROM new_carrier AS pick_changed
+FROM picks GROUP BY origin, dest
+"""

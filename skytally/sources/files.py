@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import closing
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,15 @@ def depth(spark: SparkSession, path: str) -> int:
     return filesystem.makeQualified(location).depth()
 
 
+def refuse_overlap(spark: SparkSession, *folders: str) -> None:
+    """Raise if one of the folders is or holds another, so that replacing it would take the other along."""
+    located = (hadoop_path(spark, folder) for folder in folders)
+    prefixes = [filesystem.makeQualified(location).toString().rstrip("/") + "/" for filesystem, location in located]
+    for outer, inner in permutations(prefixes, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"the folders {outer} and {inner} overlap")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries directly inside ``folder``; none if it does not exist."""
     filesystem, location = hadoop_path(spark, folder)

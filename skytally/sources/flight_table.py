@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.session import run_concurrently
 from skytally.sources import files, schemas
@@ -20,6 +21,7 @@ SUPERSEDED_FOLDER = "_superseded"
 _MERGED_FOLDER = "_merged_years"
 _FINISHED, _ONLY_MERGED = "_FINISHED", "_ONLY_MERGED"
 _ROWS_PER_BLOCK = 10_000
+_BLOCK = f"hash(_metadata.file_name, _metadata.row_index div {_ROWS_PER_BLOCK})"
 
 
 class VerificationError(RuntimeError):
@@ -42,8 +44,8 @@ class FlightTable(YearTable):
     Markers lie inside the year's folder, so they go whenever the year's content is replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.FLIGHTS)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = schemas.FLIGHTS):
+        super().__init__(spark, path, schema)
         self._merge = TwoStepChange(spark, path, "merge", self._publish_files)
 
     def finished_years(self) -> set[int]:
@@ -60,12 +62,15 @@ class FlightTable(YearTable):
         return sorted(year for year, n_rows in self.row_counts(years).items() if n_rows) if years else []
 
     def read_settled(self) -> DataFrame:
-        """The whole table, unless a stopped merge or load has left it half changed."""
+        """The whole table, unless a stopped merge, compaction or load has left it half changed."""
+        self.refuse_if_unsettled()
+        return self.read()
+
+    def refuse_if_unsettled(self) -> None:
         if self._merge.pending():
-            raise RuntimeError(f"a merge into {self.path} was stopped; run it again first")
+            raise RuntimeError(f"a compaction of or a merge into {self.path} was stopped; run it again first")
         if unverified := self.years_with_rows(self.unfinished_years()):
             raise VerificationError(f"the years {unverified} of {self.path} may be incomplete: ingest or adopt them")
-        return self.read()
 
     def read_located(self, data_files: Collection[DataFile] | None = None) -> DataFrame:
         """The rows of ``data_files``, or of all files, with their ``file_name`` and their ``block``.
@@ -76,8 +81,7 @@ class FlightTable(YearTable):
             return self.read_located().where("false")
         paths = [f"{self.path}/{data_file.relative_path}" for data_file in data_files] if data_files else [self.path]
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        block = f"hash(_metadata.file_name, _metadata.row_index div {_ROWS_PER_BLOCK}) AS block"
-        return rows.selectExpr("*", "_metadata.file_name", block)
+        return rows.selectExpr("*", "_metadata.file_name", f"{_BLOCK} AS block")
 
     def overwrite(self, rows: DataFrame) -> None:
         super().overwrite(rows)
@@ -119,6 +123,27 @@ class FlightTable(YearTable):
 
         self._merge.run(prepare)
 
+    def compact_year(self, year: int, n_files: int) -> None:
+        """Rewrite a year into at most ``n_files`` files, in order of date and with any further columns that it has.
+
+        The new files are compared with the old ones before they take their place, as in :meth:`replace_files`.
+        """
+        old_files = [DataFile(year, name) for name in files.visible_names(self.spark, self.year_folder(year))]
+        rows = self.spark.read.option("mergeSchema", True).parquet(self.year_folder(year))
+        # The block lets a date with a large share of the rows span several files.
+        ranges = rows.withColumn("_block", F.expr(_BLOCK)).repartitionByRange(n_files, "fl_date", "_block")
+        writer = ranges.drop("_block").sortWithinPartitions("fl_date").write.option("maxRecordsPerFile", 0)
+
+        def prepare(folder: str) -> None:
+            target = self._prepared_in(folder).year_folder(year)
+            writer.parquet(target)
+            if not _same_rows(rows, self.spark.read.schema(rows.schema).parquet(target)):
+                raise VerificationError(f"the compacted flights of {year} differ from those in {self.path}")
+            files.write_lines(self.spark, f"{folder}/replaced", (old.relative_path for old in old_files))
+
+        self._merge.run(prepare)
+        log.info("year %d: %d files compacted and verified", year, len(old_files))
+
     def note_merged(self, years: Collection[int]) -> None:
         """Remember that a merge changes ``years``, until :meth:`note_refreshed` is told of them."""
         for year in years:
@@ -175,3 +200,11 @@ class FlightTable(YearTable):
 
     def _marker(self, year: int, marker: str = _FINISHED) -> str:
         return f"{self.year_folder(year)}/{marker}"
+
+
+def _same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether both have as many rows and the same sum of row hashes. That needs no shuffle of rows."""
+    # Hashes skip nulls, so they are also told which values are null.
+    row_hash = F.xxhash64(*left.columns, *map(F.isnull, left.columns)).cast("decimal(19, 0)").alias("row_hash")
+    signed = left.select(row_hash, F.lit(1).alias("sign")).union(right.select(row_hash, F.lit(-1)))
+    return not any(signed.selectExpr("sum(sign)", "sum(sign * row_hash)").first())

@@ -65,6 +65,7 @@ ROUTE = ["origin", "dest"]
 ROUTE_CARRIER = ["origin", "dest", "op_carrier"]
 
 FLIGHTS = schema_of(FLIGHT_COLUMNS)
+CLEAN_FLIGHTS = schema_of({**FLIGHT_COLUMNS, "n_source_rows": BIGINT})
 RELOADS = schema_of({"revision": INT, **FLIGHT_COLUMNS})
 CORRECTIONS = schema_of(CORRECTION_COLUMNS)
 CSV_LINES = schema_of({"file_path": STRING, "line_no": BIGINT, "line_text": STRING})

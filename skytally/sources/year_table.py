@@ -54,6 +54,16 @@ class YearTable:
         """Stored rows of each of ``years``. Only Parquet footers are read."""
         return dict.fromkeys(years, 0) | dict(self.read(years).groupBy("year").count().collect())
 
+    def file_sizes(self) -> DataFrame:
+        """Per ``year``, the ``n_files`` and ``n_bytes`` of its data files. No content is read."""
+        return (
+            files.list_data_files(self.spark, self.path)
+            .withColumn("year", F.regexp_extract("path", "/year=([^/]+)/[^/]+$", 1).try_cast("int"))
+            .where("year IS NOT NULL")
+            .groupBy("year")
+            .agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
+        )
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. An empty table still gets a data file, which tells it from a lost one."""
         self._writer(rows, "static").parquet(self.path)
