@@ -64,11 +64,16 @@ def odd_flight(rng: random.Random) -> dict:
     )
 
 
+def odd_durations(rng: random.Random) -> dict:
+    minutes = [-10.0, 0.0, 55.0, 60.0, 60.5, 75.0, 90.0, 120.0, None]
+    return {"crs_elapsed_time": rng.choice(minutes), "actual_elapsed_time": rng.choice(minutes)}
+
+
 def tables() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+    rng, timing = random.Random(7), random.Random(8)
     hot_key = {name: flight(2012)[name] for name in FLIGHT_KEY}
-    varied = [odd_flight(rng) for _ in range(6000)]
-    flights = varied + varied[:200] + [odd_flight(rng) | hot_key for _ in range(3100)]
+    varied = [odd_flight(rng) | odd_durations(timing) for _ in range(6000)]
+    flights = varied + varied[:200] + [odd_flight(rng) | odd_durations(timing) | hot_key for _ in range(3100)]
     rng.shuffle(flights)
 
     stored_2012 = [row for row in flights if row["year"] == 2012]

@@ -161,3 +161,14 @@ def test_the_catalog_lists_queries_but_not_their_helpers():
     found = all_queries()
     assert found["busiest_routes"] is routes.busiest_routes and found["predict_taxi_out"] is models.predict_taxi_out
     assert not {"stored_marts", "stored_flights", "read_flights"} & found.keys()
+
+
+def test_correcting_compacting_and_cleaning_the_folders_of_a_whole_run(run, tmp_path):
+    write_csv(tmp_path / "raw/a/2013.csv", *[csv_line()] * 49)
+    write_csv(tmp_path / "raw/b/2013.csv", csv_line(op_carrier="qv"))
+    write_rows(tmp_path / "fixes/1.parquet", [correction(1, op_carrier_fl_num=2)], schemas.CORRECTIONS)
+    run("run-all @raw @work")
+    assert run("correct-all @fixes @work") == [["QAV", "XLO", "NULL", "NULL", "QV", "0.0", "true"]]
+    assert [(row[1], row[6]) for row in run("compact @work/flights --target-mib 1")] == [("51", "1")]
+    run("clean @work/flights @clean @aside")
+    assert run("sizes @clean")[-1][:2] == ["total", "2"]

@@ -14,11 +14,15 @@ from tests.rows import write_rows
 @pytest.mark.parametrize(
     "name",
     [
+        "build_clean_flight_table",
+        "carrier_schedule_padding",
         "correction_impact",
+        "corrections_to_recommendations",
         "missed_connection_risk",
         "reload_coverage",
         "taxi_out_by_queue_length",
         "upsert_flight_corrections",
+        "wait_after_cancellation",
     ],
 )
 def test_empty_tables_give_an_empty_result(spark, tmp_path, name):

@@ -19,6 +19,7 @@ from skytally.sources.flight_table import SUPERSEDED_FOLDER, FlightTable, Verifi
 from skytally.sources.year_table import YearTable
 from tests.compare import assert_same_rows
 from tests.rows import correction, csv_line, flight, frame, snapshot, values, write_csv
+from tests.stops import Stopped
 
 STORED = [
     flight(2011, origin="KEPT"),
@@ -40,10 +41,6 @@ CORRECTIONS = [
 CORRECTED = [STORED[0], *STORED[4:], flight(2014, arr_delay=None, **MOVED), flight(2011, origin="NEW")]
 
 
-class Stopped(BaseException):
-    """Stands for the end of the process: no handler of ordinary errors tidies up after it."""
-
-
 @pytest.fixture
 def table(spark, tmp_path) -> FlightTable:
     stored = FlightTable(spark, str(tmp_path / "flights"))

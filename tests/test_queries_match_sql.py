@@ -32,6 +32,7 @@ SQL_OF = {
     flight_table.reload_coverage: flight_table.RELOAD_COVERAGE_SQL,
     flight_table.correction_impact: flight_table.CORRECTION_IMPACT_SQL,
     flight_table.upsert_flight_corrections: flight_table.CORRECTED_FLIGHTS_SQL,
+    flight_table.build_clean_flight_table: flight_table.CLEAN_FLIGHTS_SQL,
     quality.yearly_flight_totals: quality.YEARLY_FLIGHT_TOTALS_SQL,
     quality.flight_column_profile: quality.FLIGHT_COLUMN_PROFILE_SQL,
     quality.flight_rule_violations: quality.FLIGHT_RULE_VIOLATIONS_SQL,
@@ -61,10 +62,12 @@ SQL_OF = {
     carriers.carrier_delay_change_split: carriers.CARRIER_DELAY_CHANGE_SPLIT_SQL,
     carriers.carrier_route_adjusted_delay: carriers.CARRIER_ROUTE_ADJUSTED_DELAY_SQL,
     carriers.punctuality_subtotals: carriers.PUNCTUALITY_SUBTOTALS_SQL,
+    carriers.carrier_schedule_padding: carriers.CARRIER_SCHEDULE_PADDING_SQL,
     cancellations.cancellations_by_month: cancellations.CANCELLATIONS_BY_MONTH_SQL,
     cancellations.cancellations_by_weekday: cancellations.CANCELLATIONS_BY_WEEKDAY_SQL,
     cancellations.cancellation_cause_shares: cancellations.CANCELLATION_CAUSE_SHARES_SQL,
     cancellations.airport_disruption_spells: cancellations.AIRPORT_DISRUPTION_SPELLS_SQL,
+    cancellations.wait_after_cancellation: cancellations.WAIT_AFTER_CANCELLATION_SQL,
     airports.airport_options: airports.AIRPORT_OPTIONS_SQL,
     airports.longest_taxi_out: airports.LONGEST_TAXI_OUT_SQL,
     airports.airport_cause_shares: airports.AIRPORT_CAUSE_SHARES_SQL,
@@ -94,6 +97,7 @@ SQL_OF = {
     recommendations.recommendation_backtest: recommendations.RECOMMENDATION_BACKTEST_SQL,
     recommendations.best_departure_time_per_route: recommendations.BEST_DEPARTURE_TIME_PER_ROUTE_SQL,
     recommendations.one_stop_recommendations: recommendations.ONE_STOP_RECOMMENDATIONS_SQL,
+    recommendations.corrections_to_recommendations: recommendations.PICKS_BEFORE_AND_AFTER_CORRECTIONS_SQL,
     network.daily_network_components: network.DAILY_NETWORK_COMPONENTS_SQL,
     streams.stream_ingest_files: ingest.LOADED_FLIGHTS_WITH_FILE_SQL,
     streams.stream_carrier_delays: marts.MART_CARRIER_DELAYS_SQL,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators import marts, requests, revisions
 from skytally.operators.bloom import may_be_among
+from skytally.operators.rebooking import waits_after_cancellation
 from skytally.operators.routes import busiest_routes
 from skytally.operators.skew import salted_join, with_running_total
 from skytally.plans.maintenance import merge_corrections
@@ -210,3 +211,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(on_cluster({SHARED_FOLDER_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(on_cluster({}))
+
+
+def test_the_copies_of_one_cancelled_flight_are_spread_over_the_tasks(large_scale):
+    large_scale.conf.set("spark.sql.files.minPartitionNum", "8")
+    one = flight(cancelled=1.0)
+    columns = (F.lit(one[field.name]).cast(field.dataType).alias(field.name) for field in schemas.FLIGHTS)
+    with ScratchFolder(large_scale, "copies") as scratch:
+        copies = scratch.store("flights", large_scale.range(0, 8000, numPartitions=8).select(*columns))
+        assert largest_task_share(waits_after_cancellation(copies).fillna(0)) <= 0.5
