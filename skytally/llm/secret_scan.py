@@ -57,6 +57,7 @@ def find_secrets(
     """One row per secret in a text, with how widely its value is held.
 
     Returns ``doc``, ``doc_id``, ``kind``, ``start`` and ``end`` (code points, the end exclusive),
+    ``match_start`` (where the rule's whole match begins, such as the name before an assigned value),
     ``tentative``, ``secret_hash``, ``n_repositories``, ``n_owners`` and a ``verdict``:
 
     - ``example``: ``example_owners`` or more owners hold the value;
@@ -79,7 +80,7 @@ def find_secrets(
         candidates.join(materialize(ownership, "secret-ownership"), "secret_hash")
         .withColumn("verdict", verdict)
         .where(~F.col("tentative") | (F.col("verdict") == "live"))
-        .select("doc", "doc.doc_id", "kind", "start", "end", "tentative", *ownership.columns, "verdict")
+        .select("doc", "doc.doc_id", "kind", "start", "end", "match_start", "tentative", *ownership.columns, "verdict")
         .distinct()
     )
 
@@ -116,7 +117,8 @@ def _candidates(docs: DataFrame, repository: Column, owner: Column, rules: tuple
         .withColumn("end", F.sum("advance").over(so_far))
         .where("long_enough")
         .withColumn("start", F.col("end") - F.col("length"))
-        .select(*holder, "kind", "start", "end", "tentative", "random", "secret_hash")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .select(*holder, "kind", "start", "end", "match_start", "tentative", "random", "secret_hash")
     )
 
 
@@ -128,6 +130,7 @@ def _describe(matches: Column, rule: Rule) -> Column:
             F.lit(rule.tentative).alias("tentative"),
             number.alias("number"),
             (F.length(pair.gap) + F.length(pair.match)).alias("advance"),
+            F.length(pair.match).alias("match_length"),
             F.length(value).alias("length"),
             (F.length(value) >= rule.min_length).alias("long_enough"),
             _looks_random(value).alias("random"),

@@ -51,12 +51,12 @@ def classes(ids: list[int | None], linked: Callable[[int, int], bool]) -> list[t
     return list(zip(n_links, smallest))
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    """Kind, start and end of the matches of the three trusted rules, by start."""
+def base_secrets(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the values, or of the whole matches, of the three trusted rules, by start."""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

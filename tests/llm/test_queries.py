@@ -43,13 +43,23 @@ def test_secret_spans_equal_brute_force(spark, sample_dir, texts):
     rows = queries.secret_spans(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.spans for row in rows)
     for row in rows:
-        found = brute_force.base_secrets(texts[row.doc_id])
+        found = brute_force.base_secrets(texts[row.doc_id], whole_match=True)
         listed, kinds = [":".join(map(str, secret)) for secret in found], [secret[0] for secret in found]
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, ("assign", "access", "hex")))
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    # The token is made up for the test.
+    row = (1, '😀 Token = "0123456789abcdef" passwd=short', "en", "web")
+    docs = spark.createDataFrame([row], "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (found,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    spans = "assign:2:27,hex:11:27"
+    assert found[:6] == (1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_toxicity_is_predicted_on_held_out_labels(spark, sample_dir, texts):
     scored = queries.toxicity_scores(spark, sample_dir).toPandas()
     assert len(scored) == len(texts) and scored.score.between(0, 1).all()
