@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from skytally.session import run_concurrently
 from skytally.sources import files, schemas
+from skytally.sources.sorting import write_sorted
 from skytally.sources.two_step import TwoStepChange
 from skytally.sources.year_table import YearTable
 
@@ -130,13 +131,10 @@ class FlightTable(YearTable):
         """
         old_files = [DataFile(year, name) for name in files.visible_names(self.spark, self.year_folder(year))]
         rows = self.spark.read.option("mergeSchema", True).parquet(self.year_folder(year))
-        # The block lets a date with a large share of the rows span several files.
-        ranges = rows.withColumn("_block", F.expr(_BLOCK)).repartitionByRange(n_files, "fl_date", "_block")
-        writer = ranges.drop("_block").sortWithinPartitions("fl_date").write.option("maxRecordsPerFile", 0)
 
         def prepare(folder: str) -> None:
             target = self._prepared_in(folder).year_folder(year)
-            writer.parquet(target)
+            write_sorted(rows, target, n_files, "fl_date", salt=F.expr(_BLOCK))
             if not _same_rows(rows, self.spark.read.schema(rows.schema).parquet(target)):
                 raise VerificationError(f"the compacted flights of {year} differ from those in {self.path}")
             files.write_lines(self.spark, f"{folder}/replaced", (old.relative_path for old in old_files))
