@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.sources import files
+from skytally.sources.open_files import ROW_GROUP_BYTES, one_open_file_per_partition
 from skytally.sources.two_step import TwoStepChange
 
 
@@ -66,7 +67,7 @@ class YearTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. An empty table still gets a data file, which tells it from a lost one."""
-        self._writer(rows, "static").parquet(self.path)
+        self._write(rows, "static")
         if not self.stored_years():
             self._no_rows().write.mode("append").parquet(self.path)
 
@@ -108,7 +109,7 @@ class YearTable:
         """Overwrite ``years`` and return how many rows were written to each."""
         tally = Observation()
         counted = rows.observe(tally, *(F.expr(f"count_if(year = {year:d}) AS `{year:d}`") for year in years))
-        self._writer(counted, "dynamic").parquet(self.path)
+        self._write(counted, "dynamic")
         written = {int(year): n_rows for year, n_rows in tally.get.items()}
         # A dynamic overwrite passes over the years for which it has no rows.
         for year, n_rows in written.items():
@@ -116,10 +117,12 @@ class YearTable:
                 self.empty_year(year)
         return written
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         self._refuse_if_streamed()
         writer = rows.selectExpr(*self.schema.names).write.mode("overwrite").partitionBy("year")
-        return writer.option("partitionOverwriteMode", overwrite_mode)
+        writer = writer.option("partitionOverwriteMode", overwrite_mode).option("parquet.block.size", ROW_GROUP_BYTES)
+        with one_open_file_per_partition(rows.sparkSession):
+            writer.parquet(self.path)
 
     def _refuse_if_streamed(self) -> None:
         if self.is_streamed():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from skytally.sources.flight_table import FlightTable
 from tests.rows import flight, snapshot
 
 N_FLIGHTS, ROWS_PER_SORT = 12_000, 1000
+# Far more than the buffers between a Python worker and its task hold.
+N_STREAMED = 300_000
 
 
 def many_flights(spark: SparkSession, n_flights: int = N_FLIGHTS, year: str = "2013") -> DataFrame:
@@ -49,3 +53,20 @@ def test_a_compacted_file_is_in_order_of_date_though_no_task_sorts_it_whole(spar
     dates = [day for days in per_file for day in days]
     assert (len(per_file), len(dates)) == (n_files, N_FLIGHTS) and dates == sorted(dates)
     assert len(files.visible_names(spark, table.year_folder(2013))) == n_files
+
+
+def flights_that_must_not_pile_up(spark: SparkSession, folder: Path) -> DataFrame:
+    """Flights of two years in turns, whose task fails unless it has begun both years' files before its last row."""
+
+    def checked(batches):
+        yield from batches
+        assert {path.parent.name for path in folder.rglob("part-*")} == {"year=2012", "year=2013"}
+
+    return many_flights(spark, N_STREAMED, year="2012 + id % 2").mapInArrow(checked, schemas.FLIGHTS)
+
+
+def test_storing_a_table_passes_rows_to_their_files_as_they_come(spark, tmp_path):
+    table = FlightTable(spark, str(tmp_path))
+    table.overwrite(flights_that_must_not_pile_up(spark, tmp_path))
+    assert table.row_counts([2012, 2013]) == {2012: N_STREAMED // 2, 2013: N_STREAMED // 2}
+    assert len(snapshot(tmp_path)) == 2
