@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from skytally.sources import files, schemas, sorting
 from skytally.sources.flight_table import FlightTable
+from skytally.sources.open_files import MAX_OPEN_FILES, OPEN_FILES_SETTING, one_open_file_per_partition
 from tests.rows import flight, snapshot
+from tests.stops import Stopped
 
 N_FLIGHTS, ROWS_PER_SORT = 12_000, 1000
 # Far more than the buffers between a Python worker and its task hold.
@@ -70,3 +73,14 @@ def test_storing_a_table_passes_rows_to_their_files_as_they_come(spark, tmp_path
     table.overwrite(flights_that_must_not_pile_up(spark, tmp_path))
     assert table.row_counts([2012, 2013]) == {2012: N_STREAMED // 2, 2013: N_STREAMED // 2}
     assert len(snapshot(tmp_path)) == 2
+
+
+@pytest.mark.parametrize(("own", "used"), [(None, MAX_OPEN_FILES), ("0", MAX_OPEN_FILES), ("5", 5)])
+def test_tables_written_side_by_side_keep_their_files_open_and_leave_the_session_as_it_was(with_settings, own, used):
+    session = with_settings({OPEN_FILES_SETTING: own} if own else {})
+    with pytest.raises(Stopped), ExitStack() as slower:
+        with one_open_file_per_partition(session):
+            slower.enter_context(one_open_file_per_partition(session))
+        assert session.conf.get(OPEN_FILES_SETTING) == str(used)
+        raise Stopped
+    assert session.conf.get(OPEN_FILES_SETTING, None) == own
