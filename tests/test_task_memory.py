@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.sources import files, schemas, sorting
+from skytally.plans.maintenance import size_report
+from skytally.sources import files, schemas, sorting, year_table
 from skytally.sources.flight_table import FlightTable
 from skytally.sources.open_files import MAX_OPEN_FILES, OPEN_FILES_SETTING, one_open_file_per_partition
 from tests.rows import flight, snapshot
@@ -84,3 +85,17 @@ def test_tables_written_side_by_side_keep_their_files_open_and_leave_the_session
         assert session.conf.get(OPEN_FILES_SETTING) == str(used)
         raise Stopped
     assert session.conf.get(OPEN_FILES_SETTING, None) == own
+
+
+def test_a_task_with_more_years_than_open_files_loses_no_row(with_settings, tmp_path):
+    session = with_settings({OPEN_FILES_SETTING: "2"})
+    FlightTable(session, str(tmp_path)).overwrite(many_flights(session, 50, year="2010 + id % 5"))
+    stored = dict(size_report(session, str(tmp_path)).select("year_label", "n_rows").collect())
+    assert stored == {str(year): 10 for year in range(2010, 2015)} | {"total": 50}
+
+
+def test_an_open_file_buffers_only_a_small_row_group(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(year_table, "ROW_GROUP_BYTES", 64 << 10)
+    FlightTable(spark, str(tmp_path)).overwrite(many_flights(spark))
+    (written,) = map(pq.read_metadata, snapshot(tmp_path))
+    assert written.num_rows == N_FLIGHTS and written.num_row_groups > 1
