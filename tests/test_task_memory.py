@@ -99,3 +99,9 @@ def test_an_open_file_buffers_only_a_small_row_group(spark, tmp_path, monkeypatc
     FlightTable(spark, str(tmp_path)).overwrite(many_flights(spark))
     (written,) = map(pq.read_metadata, snapshot(tmp_path))
     assert written.num_rows == N_FLIGHTS and written.num_row_groups > 1
+
+
+def test_replacing_years_passes_rows_to_their_files_as_they_come(spark, tmp_path):
+    table = FlightTable(spark, str(tmp_path))
+    table.replace_years(flights_that_must_not_pile_up(spark, tmp_path), [2012, 2013])
+    assert table.read_settled().count() == N_STREAMED and table.finished_years() == {2012, 2013}
