@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from skytally.functions.flight import all_present, delayed
 from skytally.functions.numeric import sum_or_zero
 from skytally.operators.bloom import may_be_among
+from skytally.session import one_task_per_core
 from skytally.sources.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
+from skytally.sources.sorting import sort_tasks
 
 
 def latest_deliveries(reloads: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -149,17 +151,20 @@ def apply_corrections(located: DataFrame, superseded: DataFrame, winners: DataFr
 
     Only flights that pass a Bloom filter are joined. The result is cut into ranges of year and date, so that a
     task writes into one year, or two, and the next merge can skip files by their dates. In both steps the block
-    serves as salt, so the copies of one flight are spread over the tasks.
+    serves as salt, so the copies of one flight are spread over the tasks. The number of ranges follows the number
+    of rows, unless these are so few that Spark may as well merge the ranges.
     """
     suspect = may_be_among(superseded, FLIGHT_KEY)
     cleared = located.where(suspect).join(superseded, [*FLIGHT_KEY, "block"], "left_anti")
     restated = restated_flights(winners).withColumn("block", F.hash(*FLIGHT_KEY))
+    n_tasks = sort_tasks(located.count() + winners.count())
+    n_ranges = [max(n_tasks, one_task_per_core(located.sparkSession))] if n_tasks > 1 else []
     return (
         located.where(~suspect)
         .unionByName(cleared)
         .select(*restated.columns)
         .union(restated)
-        .repartitionByRange("year", "fl_date", "block")
+        .repartitionByRange(*n_ranges, "year", "fl_date", "block")
         .sortWithinPartitions("year", "fl_date")
         .drop("block")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +11,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.plans.maintenance import size_report
+from skytally.plans.maintenance import merge_corrections, size_report
 from skytally.sources import files, schemas, sorting, year_table
 from skytally.sources.flight_table import FlightTable
 from skytally.sources.open_files import MAX_OPEN_FILES, OPEN_FILES_SETTING, one_open_file_per_partition
-from tests.rows import flight, snapshot
+from tests.rows import correction, flight, frame, snapshot
 from tests.stops import Stopped
 
 N_FLIGHTS, ROWS_PER_SORT = 12_000, 1000
@@ -87,6 +88,16 @@ def test_tables_written_side_by_side_keep_their_files_open_and_leave_the_session
     assert session.conf.get(OPEN_FILES_SETTING, None) == own
 
 
+def test_a_merge_sorts_few_rows_per_task_however_few_the_shuffle_partitions(with_settings, tmp_path, sorted_per_task):
+    session = with_settings({"spark.sql.shuffle.partitions": "2"})
+    table = FlightTable(session, str(tmp_path / "flights"))
+    table.overwrite(many_flights(session))
+    fix = frame(session, [correction(1, fl_date=date(2013, 1, 2), arr_delay=9.0)], schemas.CORRECTIONS)
+    assert merge_corrections(fix, table.path, str(tmp_path / "rejected")) == [2013]
+    assert max(sorted_per_task) < 2 * ROWS_PER_SORT
+    assert table.read().selectExpr("count(*)", "sum(arr_delay)").first() == (N_FLIGHTS, 9.0)
+
+
 def test_a_task_with_more_years_than_open_files_loses_no_row(with_settings, tmp_path):
     session = with_settings({OPEN_FILES_SETTING: "2"})
     FlightTable(session, str(tmp_path)).overwrite(many_flights(session, 50, year="2010 + id % 5"))
