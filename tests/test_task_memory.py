@@ -116,3 +116,12 @@ def test_replacing_years_passes_rows_to_their_files_as_they_come(spark, tmp_path
     table = FlightTable(spark, str(tmp_path))
     table.replace_years(flights_that_must_not_pile_up(spark, tmp_path), [2012, 2013])
     assert table.read_settled().count() == N_STREAMED and table.finished_years() == {2012, 2013}
+
+
+def test_new_flights_count_towards_the_rows_that_a_merge_sorts(with_settings, tmp_path, sorted_per_task):
+    session = with_settings({"spark.sql.shuffle.partitions": "2"})
+    table = FlightTable(session, str(tmp_path / "flights"))
+    issued = ["bigint(op_carrier_fl_num) AS correction_id", "TIMESTAMP'2019-03-01' AS issued_at", "false AS withdrawn"]
+    merge_corrections(many_flights(session).selectExpr(*issued, "*"), table.path, str(tmp_path / "rejected"))
+    assert max(sorted_per_task) < 2 * ROWS_PER_SORT
+    assert table.read().count() == N_FLIGHTS
