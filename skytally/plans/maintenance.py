@@ -46,7 +46,7 @@ def merge_corrections(corrections: DataFrame, table_dir: str, rejected_dir: str)
     table = FlightTable(spark, table_dir)
     table.open_for_change()
     _add_rejected(revisions.rejected_corrections(corrections), rejected_dir)
-    with ScratchFolder(spark, "corrections") as scratch:
+    with table.small_splits(), ScratchFolder(spark, "corrections") as scratch:
         winners = scratch.store("winners", revisions.winning_corrections(corrections))
         superseded = scratch.store("superseded", revisions.superseded_flights(table.read_located(), winners))
         outdated = [DataFile(*row) for row in superseded.select(*DataFile._fields).distinct().collect()]

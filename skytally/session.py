@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,10 +17,15 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # A cluster that adds executors on demand may have none yet when a job is planned.
 _FEWEST_CORES = 8
 
+_lock = threading.Lock()
+_open_blocks: Counter = Counter()
+_earlier_values: dict = {}
+
 
 def session_builder(app_name: str = "skytally") -> SparkSession.Builder:
     """A builder with the library's preferences. Master, memory and sizing are left to the caller."""
@@ -42,6 +50,37 @@ def one_task_per_core(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, _FEWEST_CORES))
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, adjust: Callable[[str], int]) -> Iterator[None]:
+    """Within the block, the setting ``name`` is what ``adjust`` makes of its value.
+
+    Blocks may overlap, and the last to end puts the setting back.
+    """
+    key = spark._jsparkSession, name
+    with _lock:
+        if not _open_blocks[key]:
+            _earlier_values[key] = spark.conf.get(name, None)
+            spark.conf.set(name, adjust(spark.conf.get(name)))
+        _open_blocks[key] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _open_blocks[key] -= 1
+            if not _open_blocks[key]:
+                del _open_blocks[key]
+                if (earlier := _earlier_values.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier)
+
+
+def splits_of_at_most(spark: SparkSession, n_bytes: int) -> AbstractContextManager[None]:
+    """Within the block, files are dealt to tasks in splits of ``n_bytes``, unless the session's are smaller."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return temporary_setting(spark, SPLIT_BYTES_SETTING, lambda own: min(as_bytes(own), n_bytes))
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark job per item side by side, for jobs too small to fill a cluster alone.
 

@@ -2,44 +2,22 @@
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from skytally.session import temporary_setting
+
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Each open file buffers up to one encoded row group. A task that meets more partitions sorts its remaining rows.
 MAX_OPEN_FILES = 64
 ROW_GROUP_BYTES = 16 << 20
 
-_lock = threading.Lock()
-_running_writes: Counter = Counter()
-_earlier_values: dict = {}
-
 
-@contextmanager
-def one_open_file_per_partition(spark: SparkSession) -> Iterator[None]:
+def one_open_file_per_partition(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, tasks pass each row straight to its partition's file instead of sorting all rows first.
 
     Spark takes this only as a setting of the session. Blocks may overlap, and the last to end puts it back.
     """
-    session = spark._jsparkSession
-    with _lock:
-        if not _running_writes[session]:
-            _earlier_values[session] = earlier = spark.conf.get(OPEN_FILES_SETTING, None)
-            spark.conf.set(OPEN_FILES_SETTING, int(earlier or 0) or MAX_OPEN_FILES)
-        _running_writes[session] += 1
-    try:
-        yield
-    finally:
-        with _lock:
-            _running_writes[session] -= 1
-            if not _running_writes[session]:
-                del _running_writes[session]
-                if (earlier := _earlier_values.pop(session)) is None:
-                    spark.conf.unset(OPEN_FILES_SETTING)
-                else:
-                    spark.conf.set(OPEN_FILES_SETTING, earlier)
+    return temporary_setting(spark, OPEN_FILES_SETTING, lambda own: int(own) or MAX_OPEN_FILES)

@@ -6,11 +6,13 @@ A table has one writer at a time. Any Parquet reader can read it.
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.session import splits_of_at_most
 from skytally.sources import files
 from skytally.sources.open_files import ROW_GROUP_BYTES, one_open_file_per_partition
 from skytally.sources.two_step import TwoStepChange
@@ -39,6 +41,14 @@ class YearTable:
         rows = read_stored(self.spark, self.path, self.schema)
         return rows if years is None else rows.where(F.col("year").isin(*years))
 
+    def small_splits(self) -> AbstractContextManager[None]:
+        """Within the block, a task of the session reads about as much as one of this table's row groups holds.
+
+        That suits jobs that shuffle whole rows. Before a shuffle into many partitions, a task gathers all rows of
+        its split in memory, at over ten times their stored size.
+        """
+        return splits_of_at_most(self.spark, ROW_GROUP_BYTES)
+
     def year_folder(self, year: int) -> str:
         return f"{self.path}/year={year:d}"
 

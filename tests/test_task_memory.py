@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.plans.maintenance import merge_corrections, size_report
+from skytally.session import SPLIT_BYTES_SETTING
 from skytally.sources import files, schemas, sorting, year_table
 from skytally.sources.flight_table import FlightTable
 from skytally.sources.open_files import MAX_OPEN_FILES, OPEN_FILES_SETTING, one_open_file_per_partition
@@ -125,3 +126,33 @@ def test_new_flights_count_towards_the_rows_that_a_merge_sorts(with_settings, tm
     merge_corrections(many_flights(session).selectExpr(*issued, "*"), table.path, str(tmp_path / "rejected"))
     assert max(sorted_per_task) < 2 * ROWS_PER_SORT
     assert table.read().count() == N_FLIGHTS
+
+
+def test_a_merge_shuffles_few_rows_per_task_however_large_the_splits(with_settings, tmp_path, monkeypatch):
+    session = with_settings({"spark.sql.files.minPartitionNum": "1"})
+    frame_type, shuffled_per_task = type(session.range(0)), []
+    shuffle = frame_type.repartitionByRange
+
+    def measured(rows: DataFrame, *keys: int | str) -> DataFrame:
+        shuffled_per_task.extend(n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect())
+        return shuffle(rows, *keys)
+
+    monkeypatch.setattr(year_table, "ROW_GROUP_BYTES", 64 << 10)
+    monkeypatch.setattr(frame_type, "repartitionByRange", measured)
+    table = FlightTable(session, str(tmp_path / "flights"))
+    table.overwrite(many_flights(session, 4 * N_FLIGHTS))
+    fix = frame(session, [correction(1, fl_date=date(2013, 1, 2), arr_delay=9.0)], schemas.CORRECTIONS)
+    merge_corrections(fix, table.path, str(tmp_path / "rejected"))
+    assert max(shuffled_per_task) < N_FLIGHTS
+    assert table.read().selectExpr("count(*)", "sum(arr_delay)").first() == (4 * N_FLIGHTS, 9.0)
+
+
+@pytest.mark.parametrize(("own", "used"), [(None, 16 << 20), ("1g", 16 << 20), ("2MB", 2 << 20)])
+def test_small_splits_are_never_larger_than_the_sessions_and_leave_it_as_it_was(with_settings, tmp_path, own, used):
+    session = with_settings({SPLIT_BYTES_SETTING: own} if own else {})
+    with pytest.raises(Stopped), FlightTable(session, str(tmp_path)).small_splits():
+        with one_open_file_per_partition(session):
+            assert session.conf.get(OPEN_FILES_SETTING) == str(MAX_OPEN_FILES)
+        assert session.conf.get(SPLIT_BYTES_SETTING) == str(used)
+        raise Stopped
+    assert (session.conf.get(SPLIT_BYTES_SETTING, None), session.conf.get(OPEN_FILES_SETTING, None)) == (own, None)
